@@ -34,9 +34,9 @@ def envelope_value(envelope: Column, value_type: str) -> Column:
     )
 
 
-def strict_json(text: Column | str, value_type: str) -> Column:
-    """Both steps in one expression. It may parse more than once, so it suits rare values."""
-    return envelope_value(read_envelope(text, value_type), value_type)
+def strict_strings(text: Column | str) -> Column:
+    """The elements of a JSON array as text. This may parse more than once, so it suits rare values."""
+    return _sole_value(read_envelope(text, "array<string>"))
 
 
 def _envelope_fields(value_type: str) -> str:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trialstar.functions.json_text import strict_json
+from trialstar.functions.json_text import strict_strings
 from trialstar.functions.text import trim_spaces
 
 _PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
@@ -16,7 +16,7 @@ def json_strings(text: Column) -> Column:
     """The elements of a JSON array as text; null for anything but a well-formed array."""
     # Nearly every list is strings without escapes, which a pattern reads three times faster.
     plain = F.regexp_extract_all(text, F.lit('"([^"]*+)"'), 1)
-    return F.when(text.rlike(_PLAIN_ARRAY), plain).otherwise(strict_json(text, "array<string>"))
+    return F.when(text.rlike(_PLAIN_ARRAY), plain).otherwise(strict_strings(text))
 
 
 @dataclass(frozen=True)

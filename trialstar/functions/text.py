@@ -26,6 +26,13 @@ def trim_spaces(text: Column | str) -> Column:
     return F.when(is_ascii, F.trim(text)).otherwise(F.btrim(text, F.lit(SPACES)))
 
 
+def one_line_sql(text: str) -> str:
+    """SQL for ``text`` with its line feeds as spaces and without carriage returns."""
+    # Looking for a character takes a third of the time of replacing it, and few texts have one.
+    has_break = rf"contains({text}, '\n') OR contains({text}, '\r')"
+    return rf"if({has_break}, replace(replace({text}, '\n', ' '), '\r', ''), {text})"
+
+
 def non_empty(text: Column | str) -> Column:
     """``text``, with the empty string as null."""
     return F.nullif(text, F.lit(""))

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from trialstar.functions.trials import has_id
 from trialstar.operators.checkpoints import checkpoint
+from trialstar.operators.reshape import union_all
 from trialstar.plans.star.dimensions import sponsor_dimension
 from trialstar.plans.updates import changes
 from trialstar.plans.updates.changes import LINK_KEY, UPDATE_ORDER
+from trialstar.plans.updates.history import status_periods
 from trialstar.schemas import RAW_COLUMNS, RAW_TYPES, ddl
 from trialstar.session import run_together
 from trialstar.sources.tables import write_table
@@ -49,11 +51,14 @@ class CurrentTrials:
 
     @staticmethod
     def _resolve(rows: DataFrame) -> DataFrame:
-        # A loaded record has no update order, which makes it older than every update.
+        # A loaded record loses to any update, so all that is read of it is that it exists.
+        is_loaded = F.col("change_type") == "kept"
+        loaded = rows.where(is_loaded).select("nct_id", "change_type")
+        versions = union_all([rows.where(~is_loaded), loaded])
         newest = F.max_by(F.struct(*RAW_COLUMNS, *UPDATE_ORDER), F.struct(*UPDATE_ORDER))
         was_loaded = F.bool_or(F.col("change_type") != "inserted")
         change_type = F.when(was_loaded, "updated").otherwise("inserted").alias("change_type")
-        merged = rows.groupBy("nct_id").agg(newest.alias("newest"), change_type)
+        merged = versions.groupBy("nct_id").agg(newest.alias("newest"), change_type)
         return merged.select("newest.*", "change_type")
 
 
@@ -148,3 +153,8 @@ def extend_sponsors(raw: DataFrame, updates: DataFrame, output_dir: str) -> Data
     if not added.isEmpty():
         dimension.write(dimension.next_number(), added.withColumn("is_new", F.lit(True)))
     return dimension.read()
+
+
+def keep_history(updates: DataFrame, output_dir: str) -> DataFrame:
+    """Write and return ``status_history``. It is rebuilt, as a late update can split any period."""
+    return write_table(status_periods(updates), output_dir, "status_history")

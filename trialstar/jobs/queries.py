@@ -13,11 +13,10 @@ from trialstar.plans.star import dimensions
 from trialstar.plans.star.fact import trial_fact
 from trialstar.plans.star.models import FACT, Models, build_models
 from trialstar.plans.star.staging import stage
-from trialstar.plans.updates.history import status_periods
 from trialstar.session import run_together, scratch_path
 from trialstar.sources import raw_csv
 from trialstar.sources.catalog import Schema, parquet_table
-from trialstar.sources.tables import read_table, read_tables, table_path, write_table
+from trialstar.sources.tables import read_table, read_tables, table_path
 
 
 def extract_pages_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +80,7 @@ def refresh_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from landed pages to tested, exported marts, and return the counts and headline rates."""
     return refresh(
         table_path(data_dir, "api_pages"),
-        parquet_table(table_path(data_dir, "condition_map")),
+        read_table(spark, data_dir, "condition_map"),
         Schema.scratch(spark, "marts"),
         scratch_path(spark, "export"),
     )
@@ -125,8 +124,8 @@ def extend_sponsor_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the periods in which each trial had each status."""
-    periods = status_periods(read_table(spark, data_dir, "trial_updates"))
-    return write_table(periods, scratch_path(spark, "history"), "status_history")
+    updates = read_table(spark, data_dir, "trial_updates")
+    return incremental.keep_history(updates, scratch_path(spark, "history"))
 
 
 def suggest_condition_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,5 +154,5 @@ def duration_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scratch_warehouse(spark: SparkSession, data_dir: str) -> Models:
     raw_table = parquet_table(table_path(data_dir, "raw_trials"))
-    mapping_table = parquet_table(table_path(data_dir, "condition_map"))
-    return warehouse.build(raw_table, mapping_table, Schema.scratch(spark, "marts"))
+    condition_map = read_table(spark, data_dir, "condition_map")
+    return warehouse.build(raw_table, condition_map, Schema.scratch(spark, "marts"))

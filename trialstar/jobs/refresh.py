@@ -20,7 +20,11 @@ from trialstar.sources.tables import write_table
 
 
 def refresh(
-    landing: str, mapping_table: str, target: Schema, export_dir: str, settings: Settings = DEFAULTS
+    landing: str,
+    condition_map: DataFrame,
+    target: Schema,
+    export_dir: str,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Load the newest version of each trial in scope, then build, test and export the warehouse.
 
@@ -42,7 +46,7 @@ def refresh(
         lambda: target.replace_table(RAW_TABLE, current),
         lambda: write_table(pages.unreadable_pages(flat.frame), target.location, "unreadable_pages"),
     )
-    models = warehouse.build(target.qualified(RAW_TABLE), mapping_table, target, settings)
+    models = warehouse.build(target.qualified(RAW_TABLE), condition_map, target, settings)
     checked, _ = run_together(
         spark,
         lambda: warehouse.check(models, target.location),

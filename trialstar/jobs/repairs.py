@@ -4,21 +4,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialstar.functions.trials import has_id
-from trialstar.plans.audits.repeats import one_record_per_trial
+from trialstar.plans.audits.repeats import one_record_per_trial, repeated_ids
 from trialstar.plans.audits.rules import rule_failures, screen_records
 from trialstar.plans.extraction.details import fill_primary_purpose
 from trialstar.session import run_together
 from trialstar.settings import DEFAULTS, Settings
-from trialstar.sources.tables import write_table
+from trialstar.sources.tables import reads_from, write_table
 
 
 def dedupe(raw: DataFrame, output_dir: str) -> DataFrame:
     """Write ``deduped_trials`` with one record per id, and ``trials_without_id``.
 
+    Given its own output, the job finds nothing to repair and leaves both tables as they are.
+
     Returns:
         The kept records with the numbers of their copies and versions.
     """
     kept = one_record_per_trial(raw)
+    if reads_from(raw, f"{output_dir}/deduped_trials") and repeated_ids(raw).isEmpty():
+        return kept
     run_together(
         raw.sparkSession,
         lambda: write_table(kept.select(*raw.columns), output_dir, "deduped_trials"),

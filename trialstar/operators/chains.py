@@ -30,16 +30,15 @@ def follow_to_end(links: DataFrame) -> DataFrame:
     before = None
     while walks.figures["under_way"] not in (0, before):
         before = walks.figures["under_way"]
-        onward = walks.select(node.alias("target"), F.struct(target, "hops", arrived).alias("next"))
-        advanced = lookup(walks.frame.where(~arrived), onward, "target").select(
+        onward = walks.select(node.alias("at"), F.struct(target, "hops", arrived).alias("next"))
+        looking = walks.frame.withColumn("at", F.when(~arrived, target))
+        advanced = lookup(looking, onward, "at").select(
             node,
             F.coalesce("next.target", target).alias("target"),
             (F.col("hops") + F.zeroifnull("next.hops")).alias("hops"),
             F.coalesce("next.arrived", F.lit(True)).alias("arrived"),
         )
-        walks = measure(
-            walks.frame.where(arrived).unionByName(advanced), under_way=F.count_if(~arrived)
-        )
+        walks = measure(advanced, under_way=F.count_if(~arrived))
     return walks.frame.select(
         node, F.when(arrived, target).alias("end"), F.when(arrived, F.col("hops")).alias("hops")
     )

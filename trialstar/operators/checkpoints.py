@@ -1,6 +1,5 @@
 """Reliable checkpoints that also measure what they store."""
 
-import json
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -8,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
+from trialstar.jvm import observed_metrics, without_estimates
 from trialstar.session import shared_folder
 
 _WORD_BYTES = 8
@@ -30,7 +30,7 @@ class Measured:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where the loss of an executor cannot harm it."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    return without_estimates(rows.checkpoint())
 
 
 def measure(rows: DataFrame, **figures: Column) -> Measured:
@@ -43,9 +43,7 @@ def measure(rows: DataFrame, **figures: Column) -> Measured:
         *(figure.alias(name) for name, figure in figures.items()),
     )
     frame = checkpoint(observed)
-    # An Observation object would wait on the listener bus, which drops events under load, and would
-    # leave the session unserializable, which MLlib's models trip over. The executed plan has the same.
-    seen = json.loads(observed._jdf.queryExecution().observedMetrics().apply("measured").json())
+    seen = observed_metrics(observed, "measured")
     return Measured(frame, seen["n_rows"], seen["n_bytes"], {name: seen[name] for name in figures})
 
 

@@ -1,22 +1,23 @@
 """Declarative data tests over a set of tables, evaluated together in one plan."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from trialstar.operators.reshape import union_all
 
-# Each test's failures for one distinct value, from how often the tested column and its parent
-# column hold that value.
+# Each test's failures among those values of a column that are alike in three respects.
 _FAILURES = {
-    "not_null": "if(value IS NULL, {own}, 0)",
-    "unique": "if(value IS NOT NULL AND {own} > 1, 1, 0)",
-    "relationships": "if(value IS NOT NULL AND {parent} = 0, {own}, 0)",
-    "not_negative": "if(value < 0, {own}, 0)",
+    "not_null": "if(is_null, n_rows, 0)",
+    "unique": "if(is_null, 0, n_repeated_values)",
+    "relationships": "if(is_null OR is_in_key, 0, n_rows)",
+    "not_negative": "if(is_negative, n_rows, 0)",
 }
 
 
@@ -46,37 +47,78 @@ class Check:
         if (self.test == "relationships") != (self.parent is not None):
             raise ValueError("a relationships test needs a parent, and no other test takes one")
 
+    @property
+    def key(self) -> Field:
+        """The column whose values the tested one draws on: its parent, or itself."""
+        return self.parent or self.field
 
-def run_checks(tables: Mapping[str, DataFrame], checks: Iterable[Check]) -> DataFrame:
+
+def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """Count the failures of every check. A failed one does not stop the others.
 
-    A key and all columns that point to it are counted by value in one aggregation. That answers
-    all their tests with a single shuffle and no join, and a hot value collapses before it.
+    A key and the columns that point to it form a family, in which each value is counted once per
+    member. That answers all tests with a single shuffle and no join, and a hot value collapses
+    before it.
 
     Returns:
         ``model_name``, ``column_name``, ``test_name``, ``failures`` and ``passed``.
     """
-    by_key: dict[Field, list[Check]] = defaultdict(list)
+    families = {check.key: [check.key] for check in checks}
     for check in checks:
-        by_key[check.parent or check.field].append(check)
-    results = union_all(_check_key(tables, key, group) for key, group in by_key.items())
-    return results.withColumn("passed", F.col("failures") == 0)
+        if check.field not in families[check.key]:
+            families[check.key].append(check.field)
+    outcomes = ", ".join(f"'{test}', {failures}" for test, failures in _FAILURES.items())
+    found = _profile_members(tables, list(families.values())).selectExpr(
+        "family", "member", f"stack({len(_FAILURES)}, {outcomes}) AS (test_name, failures)"
+    )
+    wanted = [
+        {
+            "family": list(families).index(check.key),
+            "member": families[check.key].index(check.field),
+            "model_name": check.field.table,
+            "column_name": check.field.column,
+            "test_name": check.test,
+        }
+        for check in checks
+    ]
+    return (
+        found.sparkSession.createDataFrame(pa.Table.from_pylist(wanted))
+        .join(found, ["family", "member", "test_name"], "left")
+        .groupBy("model_name", "column_name", "test_name")
+        .agg(F.zeroifnull(F.sum("failures")).alias("failures"))
+        .withColumn("passed", F.col("failures") == 0)
+    )
 
 
-def _check_key(tables: Mapping[str, DataFrame], key: Field, checks: list[Check]) -> DataFrame:
-    fields = list(dict.fromkeys([key, *(check.field for check in checks)]))
+def _profile_members(tables: Mapping[str, DataFrame], families: list[list[Field]]) -> DataFrame:
+    """Each member's rows and repeated values, by ``is_null``, ``is_negative`` and ``is_in_key``."""
+    # Each table is read once. Families of one data type share a column for their values.
+    kinds = [tables[key.table].schema[key.column].dataType for key, *_ in families]
+    slots = {kind: f"value_{kinds.index(kind)}" for kind in kinds}
+    cells = defaultdict(list)
+    for family, (fields, own_kind) in enumerate(zip(families, kinds)):
+        for member, (table, column) in enumerate(fields):
+            own = f"CAST(`{column}` AS {own_kind.simpleString()})"
+            filled = (own if kind == own_kind else "NULL" for kind in slots)
+            cells[table].append(f"{family}, {member}, {', '.join(filled)}")
+    names = f"family, member, {', '.join(slots.values())}"
     values = union_all(
-        tables[table].selectExpr(f"`{column}` AS value", f"{i} AS origin")
-        for i, (table, column) in enumerate(fields)
+        tables[table].selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS ({names})")
+        for table, rows in cells.items()
     )
-    counts = values.groupBy("value").agg(
-        *(F.expr(f"count_if(origin = {i}) AS n_{i}") for i in range(len(fields)))
+
+    members = range(max(map(len, families)))
+    counts = values.groupBy("family", *slots.values()).agg(
+        *(F.expr(f"count_if(member = {m}) AS n_{m}") for m in members)
+    )
+    is_null = " AND ".join(f"{slot} IS NULL" for slot in slots.values())
+    numeric = [slot for kind, slot in slots.items() if isinstance(kind, NumericType)]
+    is_negative = " OR ".join(f"{slot} < 0" for slot in numeric) or "false"
+    figures = (f"struct(sum(n_{m}) n_rows, count_if(n_{m} > 1) n_repeated_values)" for m in members)
+    return (
+        counts.selectExpr("*", f"{is_null} AS is_null", f"{is_negative} AS is_negative")
+        .groupBy("family", "is_null", "is_negative", F.expr("n_0 > 0 AS is_in_key"))
+        .agg(F.expr(f"array({', '.join(figures)}) AS members"))
+        .select("*", F.posexplode("members").alias("member", "figures"))
+        .select("*", "figures.*")
     )
-    results = []
-    for check in checks:
-        failures = _FAILURES[check.test].format(own=f"n_{fields.index(check.field)}", parent="n_0")
-        results.append(
-            f"struct('{check.field.table}' AS model_name, '{check.field.column}' AS column_name, "
-            f"'{check.test}' AS test_name, coalesce(sum({failures}), 0) AS failures)"
-        )
-    return counts.selectExpr(f"array({', '.join(results)}) AS results").select(F.inline("results"))

@@ -1,32 +1,44 @@
-"""Joining many rows to a table of few rows per key, whatever the table's size and the rows' skew."""
+"""Joining many rows to a table with few rows per key, whatever its size and their skew."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialstar.operators.checkpoints import Measured, measure
+from trialstar.session import shuffle_tasks
 
 # The session setting for the largest table, in measured bytes, that is sent to every executor.
 BROADCAST_LIMIT = "spark.trialstar.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
-# The smallest share that Spark's frequent-items sketch can look for.
-_FINEST_SHARE = 1e-4
+# In parts of a task's fair share of the rows: from when a key is hot, and how large its pieces are.
+_HOT_FROM = 1 / 2
+_PIECE_SIZE = 1 / 16
+
+_KEY_HASH_BYTES = 16
+_MAX_SKETCH_SIZE = 1_000_000
+_HASH = "_key_hash"
 _SALT = "_salt"
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame | Measured, on: str | Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame | Measured,
+    on: str | Sequence[str],
+    how: str = "left",
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` with ``table`` on the equally named columns ``on``.
 
     The table is measured first, unless the caller has done so to use it several times. If it is
     within the broadcast limit, ``rows`` is not shuffled at all. Otherwise both sides are, and the
-    keys that are frequent in ``rows``, null included, are spread over all tasks.
+    keys that are frequent in ``rows``, null included, are spread over many tasks.
 
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+        skewed_like: A table with the same hot keys, to look for them in if ``rows`` is costly.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
@@ -36,23 +48,42 @@ def lookup(
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_BYTES)))
     if table.n_bytes <= limit:
         return rows.join(F.broadcast(table.frame), keys, how)
-    return _salted_join(rows, table.frame, keys, how)
+
+    # If at least the hashes of its keys fit, rows without a partner can go before the shuffle.
+    if how in ("inner", "left_semi") and table.n_rows * _KEY_HASH_BYTES <= limit:
+        hashes = F.broadcast(table.frame.select(_key_hash(keys).alias(_HASH)))
+        rows = rows.join(hashes, _key_hash(keys) == F.col(_HASH), "left_semi")
+    n_tasks = shuffle_tasks(rows.sparkSession)
+    pieces = _hot_key_pieces(rows if skewed_like is None else skewed_like, keys, n_tasks)
+    if not pieces:
+        return rows.join(table.frame, keys, how)
+
+    # The pieces of a key go to neighbouring tasks, and its table rows to all of them. A row's piece
+    # follows from its input partition, which spreads exact copies too and is the same in a retry.
+    listed = F.expr(f"map({', '.join(f'{key_hash}L, {n}' for key_hash, n in pieces.items())})")
+    n_pieces = F.coalesce(F.try_element_at(listed, _key_hash(keys)), F.lit(1))
+    salted = rows.withColumn(_SALT, F.spark_partition_id() % n_pieces)
+    copied = table.frame.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_pieces - 1)))
+    task = ((F.pmod(_key_hash(keys), n_tasks) + F.col(_SALT)) % n_tasks).cast("int")
+    left, right = (
+        side.withColumn(_SALT, task).repartitionById(n_tasks, _SALT) for side in (salted, copied)
+    )
+    return left.join(right, [*keys, _SALT], how).drop(_SALT)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Give the rows of each hot key one of many salts, and its table rows all of them."""
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = _hot_key_test(rows, keys, share=max(0.25 / n_tasks, _FINEST_SHARE))
-    # The input partition spreads even exact copies, and is the same when a task is run again.
-    salt = F.when(is_hot, F.spark_partition_id() % n_tasks).otherwise(0)
-    salts = F.sequence(F.lit(0), F.when(is_hot, n_tasks - 1).otherwise(0))
-    salted_table = table.withColumn(_SALT, F.explode(salts)).hint("merge")
-    return rows.withColumn(_SALT, salt).join(salted_table, [*keys, _SALT], how).drop(_SALT)
+def _hot_key_pieces(rows: DataFrame, keys: list[str], n_tasks: int) -> dict[int, int]:
+    """The hash of each hot key with the number of pieces that it needs, from a one-pass sketch."""
+    most_keys = math.ceil(n_tasks / _HOT_FROM)
+    sketch = f"approx_top_k({_HASH}, {most_keys}, {min(16 * most_keys, _MAX_SKETCH_SIZE)})"
+    hashes = rows.select(_key_hash(keys).alias(_HASH))
+    frequent, n_rows = hashes.selectExpr(sketch, "count(*)").first()
+    return {
+        key_hash: min(math.ceil(load / _PIECE_SIZE), n_tasks)
+        for key_hash, count in frequent
+        if (load := count * n_tasks / n_rows) >= _HOT_FROM
+    }
 
 
-def _hot_key_test(rows: DataFrame, keys: list[str], share: float) -> Column:
-    """A test that holds for every key with ``share`` of the rows, and for ``1 / share`` at most."""
+def _key_hash(keys: list[str]) -> Column:
     # As text, a key hashes alike on both sides even if one has a wider number type.
-    key_hash = f"xxhash64({', '.join(f'CAST(`{key}` AS STRING)' for key in keys)})"
-    (hot,) = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], share).first()
-    return F.expr(f"{key_hash} IN ({', '.join(map(str, hot))})") if hot else F.lit(False)
+    return F.xxhash64(*(F.col(key).cast("string") for key in keys))

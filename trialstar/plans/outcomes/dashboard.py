@@ -81,8 +81,9 @@ def dashboard(
     own_bars = selection.frame.unpivot(list(parts), _ON_FACT, "visual", "label")
     trials = selection.frame.where(has_id()).groupBy("nct_id").agg(*sums(*parts))
     members = union_all(_members(models, visual) for visual in _ON_BRIDGES).distinct()
+    linked = lookup(members, trials, "nct_id", "inner", skewed_like=selection.frame)
     bars = (
-        union_all([own_bars, lookup(members, trials, "nct_id", "inner")])
+        union_all([own_bars, linked])
         .groupBy("visual", "label")
         .agg(*sums(*parts))
         .where(_is_shown(selection.n_rows, settings))

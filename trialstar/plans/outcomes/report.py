@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialstar.functions.lists import COUNTRIES, INTERVENTION_TYPES, PHASES
+from trialstar.functions.lists import BRIDGED_LISTS, COUNTRIES, INTERVENTION_TYPES, PHASES
+from trialstar.functions.outcomes import COUNT_COLUMNS, has_status, sums
 from trialstar.functions.trials import enrollment_band, has_id
 from trialstar.operators.checkpoints import checkpoint, measure
 from trialstar.operators.lookup import lookup
 from trialstar.operators.ordering import SortedGroups, number_few_rows, running_sum
 from trialstar.operators.reshape import union_all
-from trialstar.functions.outcomes import count_outcomes, has_status
 from trialstar.plans.outcomes.sections import all_sections
 from trialstar.plans.outcomes.tallies import tally, tally_conditions, tally_list
 from trialstar.plans.star import bridges
@@ -30,49 +30,34 @@ _ORDINAL_SECTIONS = ("phase", "enrollment")
 
 def record_tallies(trials: DataFrame, condition_map: DataFrame) -> dict[str, DataFrame]:
     """The tally of each factor, from raw or staged records."""
-    return {
-        **_attribute_tallies(trials),
-        "phase": tally_list(trials, PHASES),
-        "intervention": tally_list(trials, INTERVENTION_TYPES),
-        "condition": tally_conditions(trials, condition_map),
-        "country": tally_list(trials, COUNTRIES),
-    }
+    return _attribute_tallies(trials) | _list_tallies(trials, condition_map)
 
 
 def mart_tallies(models: Models) -> dict[str, DataFrame]:
     """The same tallies from the fact and the bridges.
 
     A bridge row names a trial, not one of its records, so joining it with the fact would count a
-    trial of ``k`` records ``k * k`` times. It is joined with one status per trial instead. Where
+    trial of ``k`` records ``k * k`` times. It is joined with one outcome per trial instead. Where
     the records of a trial disagree on that, the bridge cannot tell which of them listed an entry,
     and those few trials are read from staging.
     """
     fact = models[FACT]
-    status_id = F.zeroifnull("status_id")
-    trials = measure(
-        fact.where(has_id())
-        .groupBy("nct_id")
-        .agg(F.when(F.min(status_id) == F.max(status_id), F.min(status_id)).alias("status_id"))
-    )
-    in_dispute = trials.frame.where(F.col("status_id").isNull())
-    lists = models[STAGING].select(
-        "nct_id", "overall_status", *(bridge.listed.name for bridge in bridges.BRIDGES)
-    )
+    trials = measure(_outcome_per_trial(fact))
+    lists = models[STAGING].select("nct_id", "overall_status", *(c.name for c in BRIDGED_LISTS))
+    in_dispute = trials.frame.where("is_disputed").select("nct_id")
     disputed = checkpoint(lookup(lists, in_dispute, "nct_id", "left_semi"))
+    from_staging = _list_tallies(disputed, models["dim_condition"])
 
-    def links(factor: str, rows: DataFrame, *keep: str) -> DataFrame:
-        label = F.col(BRIDGED_FACTORS[factor].label).alias("label")
-        return rows.select(F.lit(factor).alias("factor"), label, *keep)
-
-    statuses = models["dim_status"].select("status_id", F.col("status_code").alias("overall_status"))
-    stored = union_all(links(f, models[b.name], "nct_id") for f, b in BRIDGED_FACTORS.items())
-    agreed = lookup(lookup(stored, trials, "nct_id", "inner"), statuses, "status_id", "inner")
-    rebuilt = [
-        links(factor, b.build(disputed, models[b.dimension], "overall_status"), "overall_status")
-        for factor, b in BRIDGED_FACTORS.items()
-    ]
-    entries = union_all([agreed, *rebuilt]).where(has_status())
-    counts = checkpoint(entries.groupBy("factor", "label").agg(*count_outcomes()))
+    links = union_all(
+        models[bridge.name].selectExpr("nct_id", f"'{factor}' AS factor", f"{bridge.label} AS label")
+        for factor, bridge in BRIDGED_FACTORS.items()
+    )
+    agreed = lookup(links, trials, "nct_id", skewed_like=fact).where("NOT is_disputed")
+    counts = checkpoint(
+        union_all([agreed, *(t.withColumn("factor", F.lit(f)) for f, t in from_staging.items())])
+        .groupBy("factor", "label")
+        .agg(*sums(*COUNT_COLUMNS))
+    )
     return _attribute_tallies(fact) | {
         factor: counts.where(F.col("factor") == factor).drop("factor") for factor in BRIDGED_FACTORS
     }
@@ -116,3 +101,27 @@ def _attribute_tallies(trials: DataFrame) -> dict[str, DataFrame]:
         "sponsor": tally(trials, F.col("lead_sponsor_class")),
         "enrollment": tally(trials, enrollment_band()),
     }
+
+
+def _list_tallies(trials: DataFrame, condition_map: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "phase": tally_list(trials, PHASES),
+        "intervention": tally_list(trials, INTERVENTION_TYPES),
+        "condition": tally_conditions(trials, condition_map),
+        "country": tally_list(trials, COUNTRIES),
+    }
+
+
+def _outcome_per_trial(fact: DataFrame) -> DataFrame:
+    """What a bridge row of each counted trial adds to the three counts, unless it ``is_disputed``."""
+    tests = dict(zip(COUNT_COLUMNS, (has_status(), F.col("is_completed"), F.col("is_abandoned"))))
+    is_unanimous = [F.count_if(test).isin(0, F.count("*")) for test in tests.values()]
+    return (
+        fact.where(has_id())
+        .groupBy("nct_id")
+        .agg(
+            *(F.least(F.count_if(test), F.lit(1)).alias(name) for name, test in tests.items()),
+            (~F.least(*is_unanimous)).alias("is_disputed"),
+        )
+        .where("total > 0")
+    )

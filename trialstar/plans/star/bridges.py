@@ -32,16 +32,16 @@ class Bridge:
     entry: str | None = None
     shown: str | None = None
 
-    def build(self, trials: DataFrame, dimension: DataFrame, *keep: str) -> DataFrame:
-        """One row per entry of each record, repeats included, with the columns ``keep`` added."""
+    def build(self, trials: DataFrame, dimension: DataFrame) -> DataFrame:
+        """One row per entry of each record, repeats included."""
         members = dimension.select(
             F.col(self.entry or self.label).alias("entry"),
             self.key,
             F.col(self.shown or self.label).alias(self.label),
         )
-        lists = trials.select("nct_id", self.listed.name, *keep)
+        lists = trials.select("nct_id", self.listed.name)
         linked = lookup(explode_entries(lists, self.listed, "entry"), members, "entry", "inner")
-        return linked.select("nct_id", self.key, self.label, *keep)
+        return linked.select("nct_id", self.key, self.label)
 
 
 PHASE_BRIDGE = Bridge("brg_trial_phase", "dim_phase", PHASES, "phase_id", "phase_code")

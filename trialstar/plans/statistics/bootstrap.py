@@ -7,6 +7,7 @@ from trialstar.functions.numeric import hashed_normal, poisson_from_normal
 from trialstar.functions.outcomes import has_status
 from trialstar.functions.trials import has_sponsor
 from trialstar.operators.reshape import compute_once
+from trialstar.session import shuffle_tasks
 
 
 def enrollment_intervals(
@@ -20,12 +21,12 @@ def enrollment_intervals(
     they are for, which makes every run give the same result.
     """
     group, size, n = "lead_sponsor_class", F.col("enrollment_count"), F.col("count")
-    n_tasks = int(trials.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The histogram is small but about to be multiplied, so it must not be left in a single task.
     histogram = (
         trials.where(has_status() & has_sponsor() & size.isNotNull())
         .groupBy(group, size)
         .count()
-        .repartition(n_tasks, group, size)
+        .repartition(shuffle_tasks(trials.sparkSession), group, size)
     )
     cells = histogram.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
     drawn = compute_once(cells, z=hashed_normal(F.xxhash64(group, size, "resample", F.lit(seed))))

@@ -58,7 +58,13 @@ def orphan_values(raw: DataFrame, updates: DataFrame) -> DataFrame:
     """The keys and list values in any update that no stored record has, so no dimension either."""
     key = ["column_name", "item_value"]
     incoming = _key_values(updates, keep=["update_id"]).distinct()
-    stored = _key_values(raw).withColumn("is_stored", F.lit(True))
+    # Coded columns repeat a lot, so only their distinct values are taken apart.
+    parts = (
+        raw.select("nct_id", "conditions"),
+        raw.select("overall_status", "lead_sponsor_class", "phases", "intervention_types").distinct(),
+        raw.select("countries").distinct(),
+    )
+    stored = union_all(map(_key_values, parts)).withColumn("is_stored", F.lit(True))
     return (
         union_all([incoming, stored])
         .groupBy(*key)
@@ -111,5 +117,6 @@ def new_sponsors(dimension: DataFrame, updates: DataFrame) -> DataFrame:
 def _key_values(records: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     values = {name: F.array(name) for name in _SINGLE_VALUED_KEYS}
     values |= {listed.name: listed.values() for listed in BRIDGED_LISTS}
-    exploded = explode_labelled(records, values, "column_name", "item_value", keep)
+    present = {name: array for name, array in values.items() if name in records.columns}
+    exploded = explode_labelled(records, present, "column_name", "item_value", keep)
     return exploded.where(F.col("item_value") != "")

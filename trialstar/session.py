@@ -32,6 +32,12 @@ def get_session(master: str | None = None, config: dict[str, str] | None = None)
     return builder.config(map=SESSION_DEFAULTS | (config or {})).getOrCreate()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Into how many tasks the session splits a large shuffle."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The scratch folder that all executors can reach, made ready for ``checkpoint()``.
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from trialstar.session import shared_folder, unique_name
+from trialstar.sources.tables import output_path
 
 
 def parquet_table(path: str) -> str:
@@ -46,7 +47,7 @@ class Schema:
     def replace_table(self, table: str, rows: DataFrame) -> DataFrame:
         """Create or replace ``table`` and return it as stored."""
         writer = rows.write.format("parquet").mode("overwrite")
-        writer.saveAsTable(self.qualified(table), path=self._path(table))
+        writer.saveAsTable(self.qualified(table), path=output_path(rows, self.location, table))
         return self.spark.table(self.qualified(table))
 
     def replace_view(self, view: str, query: str) -> DataFrame:
@@ -56,9 +57,7 @@ class Schema:
 
     def open_table(self, table: str) -> DataFrame:
         """The stored ``table``, registered from its files if this catalog has not seen it."""
-        if not self.spark.catalog.tableExists(self.qualified(table)):
-            self.spark.catalog.createTable(self.qualified(table), self._path(table), "parquet")
-        return self.spark.table(self.qualified(table))
-
-    def _path(self, table: str) -> str:
-        return f"{self.location}/{table}"
+        name = self.qualified(table)
+        if not self.spark.catalog.tableExists(name):
+            self.spark.catalog.createTable(name, f"{self.location}/{table}", "parquet")
+        return self.spark.table(name)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trialstar.schemas import TABLE_SCHEMAS
-from trialstar.sources.tables import read_source
+from trialstar.sources.tables import output_path, read_source
 
 # Quotes are doubled, and outer white space belongs to a name.
 _FORMAT = {
@@ -16,10 +16,10 @@ _FORMAT = {
 
 
 def read_mapping(spark: SparkSession, path: str) -> DataFrame:
-    """The mapping in ``path``: Parquet if it ends in ``.parquet``, else CSV."""
-    if path.endswith(".parquet"):
-        return read_source(spark, "condition_map", path)
-    return read_mapping_csv(spark, path)
+    """The mapping in ``path``: CSV if its name ends in ``csv``, else Parquet."""
+    if path.rstrip("/").lower().endswith("csv"):
+        return read_mapping_csv(spark, path)
+    return read_source(spark, "condition_map", path)
 
 
 def read_mapping_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -36,7 +36,7 @@ def read_mapping_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def write_mapping_csv(mapping: DataFrame, folder: str, name: str) -> str:
     """Write the two mapping columns as ``name`` in ``folder`` and return the path."""
-    path = f"{folder}/{name}"
+    path = output_path(mapping, folder, name)
     pairs = mapping.select("condition_name_raw", "condition_name_normalized")
     pairs.write.csv(path, mode="overwrite", **_FORMAT)
     return path

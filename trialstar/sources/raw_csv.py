@@ -7,14 +7,16 @@ quotes, with inner ones doubled. A backslash is an ordinary character.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialstar.functions.text import one_line_sql
 from trialstar.operators.reshape import compute_once
 from trialstar.schemas import RAW_COLUMNS, RAW_TYPES, ddl
+from trialstar.sources.tables import output_path
 
 HEADER = ",".join(RAW_COLUMNS)
 
 # How a value of each type is written, before it is quoted.
 _WRITTEN_AS = {
-    "string": r"""replace(replace(replace({0}, '"', '""'), '\n', ' '), '\r', '')""",
+    "string": """if(contains({0}, '"'), replace({0}, '"', '""'), {0})""",
     "bigint": "CAST({0} AS STRING)",
     "date": "CAST({0} AS STRING)",
     "boolean": "CASE {0} WHEN true THEN 'True' WHEN false THEN 'False' END",
@@ -30,14 +32,18 @@ _TEXT_FIELD = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 _READ_OPTIONS = {"quote": '"', "escape": '"', "emptyValue": "", "nullValue": ""}
 
+# Spark's CSV parser loses some NUL characters, so they pass through it as a Unicode noncharacter.
+_NUL, _NUL_STAND_IN = "chr(0)", r"'\uFDD0'"
 
-def format_line() -> Column:
-    """The line for a raw record, without its line end."""
+
+def format_lines(raw: DataFrame) -> DataFrame:
+    """The ``line_text`` for each raw record, without its line end."""
     fields = (
         f"""coalesce(concat('"', {_WRITTEN_AS[kind].format(name)}, '"'), '')"""
         for name, kind in RAW_TYPES.items()
     )
-    return F.expr(f"concat_ws(',', {', '.join(fields)})")
+    joined = compute_once(raw, joined=F.expr(f"concat_ws(',', {', '.join(fields)})"))
+    return joined.selectExpr(f"{one_line_sql('joined')} AS line_text")
 
 
 def write_csv(raw: DataFrame, folder: str, name: str = "raw_trials_csv") -> str:
@@ -46,10 +52,10 @@ def write_csv(raw: DataFrame, folder: str, name: str = "raw_trials_csv") -> str:
     Returns:
         The path of the files.
     """
-    path = f"{folder}/{name}"
+    path = output_path(raw, folder, name)
     # Spark's own quoting would also quote the header and the nulls. So the writer gets finished
     # lines in one column that is named like the header, and a separator that no line contains.
-    raw.select(format_line().alias(HEADER)).write.csv(
+    format_lines(raw).toDF(HEADER).write.csv(
         path,
         mode="overwrite",
         header=True,
@@ -84,10 +90,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     line = F.col("line_text")
     as_text = ddl(dict.fromkeys(RAW_COLUMNS, "string"))
-    fields = F.when(line.rlike(_line_pattern()), F.from_csv(line, as_text, _READ_OPTIONS))
-    split = compute_once(lines.where(holds_record()), _fields=fields)
+    has_nul = F.expr(f"contains(line_text, {_NUL})")
+    safe = F.when(has_nul, F.expr(f"replace(line_text, {_NUL}, {_NUL_STAND_IN})")).otherwise(line)
+    fields = F.when(line.rlike(_line_pattern()), F.from_csv(safe, as_text, _READ_OPTIONS))
+    split = compute_once(lines.where(holds_record()), _fields=fields, _has_nul=has_nul)
 
-    texts = {name: f"nullif(_fields.{name}, '')" for name in RAW_COLUMNS}
+    restored = f"if(_has_nul, replace(_fields.{{0}}, {_NUL_STAND_IN}, {_NUL}), _fields.{{0}})"
+    texts = {name: restored.format(name) for name in RAW_COLUMNS}
     values = {name: f"try_cast({texts[name]} AS {kind})" for name, kind in RAW_TYPES.items()}
     all_fit = " AND ".join(
         f"({texts[name]} IS NULL OR {values[name]} IS NOT NULL)"

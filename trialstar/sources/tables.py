@@ -1,7 +1,10 @@
 """Parquet tables that are addressed by path."""
 
+from urllib.parse import urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 
+from trialstar.jvm import find_paths, input_file_listing
 from trialstar.schemas import TABLE_SCHEMAS
 
 # The most input that one micro-batch takes on, which bounds the work lost in a failure.
@@ -41,12 +44,29 @@ def stream_table(
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
 
+def reads_from(rows: DataFrame, path: str) -> bool:
+    """Whether computing ``rows`` reads files in the folder ``path``."""
+    folders = (urlsplit(uri) for uri in find_paths(rows.sparkSession, path))
+    return any(f"://{uri.netloc}{uri.path}/" in input_file_listing(rows) for uri in folders)
+
+
+def output_path(rows: DataFrame, folder: str, name: str) -> str:
+    """The path at which ``rows`` may replace the table ``name`` in ``folder``.
+
+    Spark empties that path before it computes the rows, so it must not hold their input.
+    """
+    path = f"{folder}/{name}"
+    if reads_from(rows, path):
+        raise ValueError(f"cannot replace {path} with rows that are read from it")
+    return path
+
+
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Store ``rows`` as the table ``name`` in ``folder``, in place of an earlier one.
 
     Returns:
         The table as read from its files.
     """
-    path = f"{folder}/{name}"
+    path = output_path(rows, folder, name)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
