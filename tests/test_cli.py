@@ -51,6 +51,15 @@ def test_a_command_writes_its_table(run, tmp_path, line, table):
     assert list((tmp_path / "out" / table).rglob("_SUCCESS"))
 
 
+def test_merged_updates_become_the_raw_table(spark, run):
+    publish = "publish-upserts --merged @/out --warehouse @/dw --raw-schema merged"
+    with pytest.raises(ValueError, match="nothing to publish"):
+        run(publish)
+    run("upsert --raw @/raw_trials.parquet --updates @/trial_updates.parquet --output @/out")
+    run(publish)
+    assert [row.asDict() for row in spark.table("merged.raw_trials").collect()] == [trial("T1")]
+
+
 def test_the_help_describes_every_query(capsys):
     with pytest.raises(SystemExit):
         cli.main(["query", "--help"])

@@ -41,6 +41,7 @@ _OPTIONS = {
     "--warehouse": {"metavar": "DIR", "help": "the folder under which the schemas are stored"},
     "--export": {"metavar": "DIR", "help": "the folder of the exported marts"},
     "--output": {"metavar": "DIR", "help": "the folder in which the job writes its tables"},
+    "--merged": {"metavar": "DIR", "help": "the output folder of upsert"},
     "--raw-schema": {"default": "raw", "help": "the schema of the loaded tables"},
     "--schema": {"default": "marts", "help": "the schema of the models"},
     "--every": {"default": None, "help": "keep running at this interval, such as '1 minute'"},
@@ -186,6 +187,13 @@ def upsert(run: Run) -> None:
     incremental.upsert(run.raw, run.updates, run.args.output)
 
 
+@_command("--merged", "--warehouse", "--raw-schema")
+def publish_upserts(run: Run) -> None:
+    """Replace the raw table with the merged records, ready for a build."""
+    table = incremental.CurrentTrials(run.spark, run.args.merged)
+    table.publish(run.schema(run.args.raw_schema))
+
+
 @_command("--raw", "--updates", "--output")
 def refresh_links(run: Run) -> None:
     """Add and remove the bridge links of updated trials."""

@@ -46,11 +46,6 @@ def count_outcomes() -> list[Column]:
     ]
 
 
-def sums(*columns: str) -> list[Column]:
-    """Aggregates that add up ``columns`` under their own names."""
-    return [F.sum(column).alias(column) for column in columns]
-
-
 def percent(part: Column | str, whole: Column | str, decimals: int = 1) -> Column:
     """``part`` as a percentage of ``whole``, halves rounded up; null if ``whole`` is 0."""
     part = F.col(part) if isinstance(part, str) else part

@@ -22,8 +22,7 @@ _PLAIN_LETTERS = {
 def trim_spaces(text: Column | str) -> Column:
     """``text`` without outer Unicode spaces."""
     # ASCII text can only hold the plain space, which is several times cheaper to look for.
-    is_ascii = F.length(text) == F.octet_length(text)
-    return F.when(is_ascii, F.trim(text)).otherwise(F.btrim(text, F.lit(SPACES)))
+    return F.when(_is_ascii(text), F.trim(text)).otherwise(F.btrim(text, F.lit(SPACES)))
 
 
 def one_line_sql(text: str) -> str:
@@ -56,5 +55,11 @@ def match_key(name: Column | str) -> Column:
 
 def plain_words(name: Column | str) -> Column:
     """The words of ``name`` in order, lower-cased and without Latin accents."""
-    plain = F.translate(F.lower(name), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    lower = F.lower(name)
+    unaccented = F.translate(lower, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    plain = F.when(_is_ascii(name), lower).otherwise(unaccented)
     return F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
+def _is_ascii(text: Column | str) -> Column:
+    return F.length(text) == F.octet_length(text)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialstar.functions.trials import has_id
+from trialstar.jobs.ingest import RAW_TABLE
 from trialstar.operators.checkpoints import checkpoint
 from trialstar.operators.reshape import union_all
 from trialstar.plans.star.dimensions import sponsor_dimension
@@ -15,6 +16,7 @@ from trialstar.plans.updates.changes import LINK_KEY, UPDATE_ORDER
 from trialstar.plans.updates.history import status_periods
 from trialstar.schemas import RAW_COLUMNS, RAW_TYPES, ddl
 from trialstar.session import run_together
+from trialstar.sources.catalog import Schema
 from trialstar.sources.tables import write_table
 from trialstar.sources.versioned import MergedTable, Versions
 
@@ -49,6 +51,12 @@ class CurrentTrials:
         """The records, each with its ``update_id`` and as 'kept', 'updated' or 'inserted'."""
         return self._table.read().drop("extracted_at")
 
+    def publish(self, raw_schema: Schema) -> DataFrame:
+        """Replace the raw table with the current records, and return it."""
+        if not self._table.next_number():
+            raise ValueError("nothing has been loaded here, so there is nothing to publish")
+        return raw_schema.replace_table(RAW_TABLE, self.read().select(*RAW_COLUMNS))
+
     @staticmethod
     def _resolve(rows: DataFrame) -> DataFrame:
         # A loaded record loses to any update, so all that is read of it is that it exists.

@@ -6,11 +6,16 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and from its root, as Spark's readers resolve it."""
+    file_system, parsed = _locate(spark, path)
+    return file_system.makeQualified(parsed).toString()
+
+
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The full URIs that match a glob pattern, on any file system that Spark can read."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return [status.getPath().toUri().toString() for status in found or ()]
+    file_system, parsed = _locate(spark, pattern)
+    return [status.getPath().toUri().toString() for status in file_system.globStatus(parsed) or ()]
 
 
 def input_file_listing(rows: DataFrame) -> str:
@@ -37,3 +42,8 @@ def without_estimates(checkpointed: DataFrame) -> DataFrame:
     spark, plan = checkpointed.sparkSession, checkpointed._jdf
     rows = plan.queryExecution().analyzed().rdd()
     return DataFrame(spark._jsparkSession.internalCreateDataFrame(rows, plan.schema(), False), spark)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    parsed = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return parsed.getFileSystem(spark._jsc.hadoopConfiguration()), parsed

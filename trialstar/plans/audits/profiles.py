@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialstar.functions import lists
+from trialstar.functions.aggregates import sum_where
 from trialstar.functions.dates import DAY_OR_MONTH_SHAPE, DAY_SHAPE, partial_date
 from trialstar.functions.text import trim_spaces
 from trialstar.operators.reshape import compute_once, union_all
@@ -73,8 +74,8 @@ def column_profile(table: DataFrame) -> DataFrame:
         .groupBy("column_name")
         .agg(
             F.sum(uses).alias("n_rows"),
-            _sum_where(value.isNull(), uses).alias("n_null"),
-            _sum_where(value == "", uses).alias("n_empty"),
+            sum_where(value.isNull(), "count").alias("n_null"),
+            sum_where(value == "", "count").alias("n_empty"),
             F.count(value).alias("n_distinct"),
             F.when(is_text, F.max("length")).cast("bigint").alias("max_length"),
         )
@@ -91,19 +92,14 @@ def _flaws(counted: DataFrame, listed: lists.ListColumn) -> DataFrame:
     text, uses = F.col(listed.name), F.col("count").cast("bigint")
     n_written, n_filled = F.array_size("written"), F.array_size("filled")
     padded = F.expr("filter(trimmed, (element, i) -> element != '' AND element != written[i])")
+    has_repeats = F.array_size(F.array_distinct("filled")) < n_filled
     return examined.agg(
         F.lit(listed.name).alias("column_name"),
-        _sum_where(text.isNull() | (text == ""), uses).alias("missing_lists"),
-        _sum_where((text != "") & n_written.isNull(), uses).alias("malformed_lists"),
+        sum_where(text.isNull() | (text == ""), "count").alias("missing_lists"),
+        sum_where((text != "") & n_written.isNull(), "count").alias("malformed_lists"),
         F.zeroifnull(F.sum(uses * n_written)).alias("n_elements"),
         F.zeroifnull(F.sum(uses * (n_written - n_filled))).alias("blank_elements"),
         F.zeroifnull(F.sum(uses * F.array_size(padded))).alias("padded_elements"),
-        _sum_where(F.array_size(F.array_distinct("filled")) < n_filled, uses).alias(
-            "lists_with_repeats"
-        ),
+        sum_where(has_repeats, "count").alias("lists_with_repeats"),
         F.zeroifnull(F.max(n_written)).cast("bigint").alias("max_elements"),
     )
-
-
-def _sum_where(condition: Column, amount: Column) -> Column:
-    return F.zeroifnull(F.sum(F.when(condition, amount)))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trialstar.operators.variants import spelling_variants
 from trialstar.plans.audits import profiles, scope
 from trialstar.plans.star.staging import stage
 from trialstar.sources.tables import read_table
@@ -31,3 +32,8 @@ def list_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A catalogue of the raw columns, which exposes those that the extract never fills."""
     return profiles.column_profile(read_table(spark, data_dir, "raw_trials"))
+
+
+def sponsor_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sponsor names that split one sponsor in two through case, spacing or punctuation."""
+    return spelling_variants(read_table(spark, data_dir, "raw_trials"), "lead_sponsor_name")

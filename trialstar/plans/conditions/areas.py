@@ -1,14 +1,15 @@
-"""Therapeutic areas: groups of conditions that are studied under the same keywords and together."""
+"""Therapeutic areas: conditions that are studied under the same keywords, or together."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trialstar.functions.aggregates import sums, top_by
 from trialstar.functions.lists import KEYWORDS
 from trialstar.functions.outcomes import has_status, is_abandoned, is_completed, outcome_rates
 from trialstar.functions.trials import has_id, is_medical_condition
 from trialstar.operators.checkpoints import Measured, checkpoint, measure
 from trialstar.operators.lookup import lookup
-from trialstar.operators.reshape import union_all
+from trialstar.operators.reshape import explode_entries, union_all
 from trialstar.plans.conditions.mapping import condition_entries
 from trialstar.vocabulary import NONE_LABEL
 
@@ -28,12 +29,12 @@ def condition_mentions(trials: DataFrame, condition_map: DataFrame) -> DataFrame
     return checkpoint(entries.select("nct_id", NAME, "keywords", "is_completed", "is_abandoned"))
 
 
-def assign_areas(mentions: DataFrame, max_passes: int = 10, tolerance: float = 0.01) -> DataFrame:
-    """Give every condition an ``area``, labelled with one of its keywords.
+def assign_areas(mentions: DataFrame, max_passes: int = 6, tolerance: float = 0.05) -> DataFrame:
+    """Give every condition an ``area``, labelled with one of the area's keywords.
 
-    Areas are the communities that label propagation finds between conditions and keywords, so their
-    number comes from the data. A condition whose trials have no keywords joins the area of the
-    conditions it is studied with, and is in the area ``(none)`` if there are none either.
+    Areas are the communities that label propagation finds among the keywords, so their number comes
+    from the data. A condition joins the area that its keywords vote for. Without keywords it joins
+    that of the conditions it is studied with, and failing that the area ``(none)``.
 
     Args:
         mentions: The result of :func:`condition_mentions`.
@@ -42,21 +43,36 @@ def assign_areas(mentions: DataFrame, max_passes: int = 10, tolerance: float = 0
     Returns:
         ``condition_name``, ``area`` and the ``evidence``: 'keywords', 'trials' or 'none'.
     """
-    by_keywords = _propagate(mentions, max_passes, tolerance)
+    links = measure(
+        explode_entries(mentions, KEYWORDS, "keyword")
+        .groupBy(NAME, "keyword")
+        .agg(F.count("*").alias("uses")),
+        uses=F.zeroifnull(F.sum("uses")),
+    )
+    # A keyword that is used everywhere says little, and would otherwise pull all areas into one.
+    rarity = F.log(links.figures["uses"] / F.sum("uses"))
+    keywords = measure(
+        links.frame.groupBy("keyword")
+        .agg(F.ceil(100 * rarity * rarity).alias("weight"))
+        .withColumn("area", F.col("keyword"))
+    )
+    graph = _keyword_graph(links.frame, keywords)
+    by_keywords = _condition_areas(links.frame, _propagate(graph, keywords, max_passes, tolerance))
 
     placed = lookup(mentions.select("nct_id", NAME), by_keywords, NAME)
-    unplaced = placed.where(F.col("area").isNull()).drop("area")
-    trial_areas = _elect(placed.where(F.col("area").isNotNull()), "nct_id", F.lit(1))
-    neighbours = lookup(unplaced, trial_areas, "nct_id")
-    by_trials = _elect(neighbours, NAME, F.col("area").isNotNull().cast("int"))
+    has_area = F.col("area").isNotNull()
+    unplaced = checkpoint(placed.where(~has_area).drop("area"))
+    their_trials = unplaced.select("nct_id").distinct()
+    companions = lookup(placed.where(has_area), their_trials, "nct_id", "left_semi")
+    votes = lookup(unplaced, _elect(companions, "nct_id", F.lit(1)), "nct_id")
+    by_trials = _elect(votes, NAME, has_area.cast("int"))
 
-    evidence = F.when(F.col("area").isNull(), "none").otherwise("trials")
     return union_all(
         [
             by_keywords.frame.withColumn("evidence", F.lit("keywords")),
-            by_trials.withColumn("evidence", evidence).fillna({"area": NONE_LABEL}),
+            by_trials.withColumn("evidence", F.when(has_area, "trials").otherwise("none")),
         ]
-    )
+    ).fillna({"area": NONE_LABEL})
 
 
 def area_outcomes(mentions: DataFrame, areas: DataFrame) -> DataFrame:
@@ -67,7 +83,7 @@ def area_outcomes(mentions: DataFrame, areas: DataFrame) -> DataFrame:
         .count()
         .groupBy("area")
         .agg(
-            F.min(F.struct(-F.col("count"), NAME))[NAME].alias("leading_condition"),
+            top_by(NAME, "count").alias("leading_condition"),
             F.count("*").alias("n_conditions"),
         )
     )
@@ -84,38 +100,34 @@ def area_outcomes(mentions: DataFrame, areas: DataFrame) -> DataFrame:
     return conditions.join(outcomes, "area").withColumns(outcome_rates("n_trials"))
 
 
-def _propagate(mentions: DataFrame, max_passes: int, tolerance: float) -> Measured:
-    """Let conditions and keywords take turns in adopting the area that most of their links have."""
-    links = measure(
-        mentions.select(NAME, F.explode(KEYWORDS.values()).alias("keyword"))
-        .groupBy(NAME, "keyword")
-        .agg(F.count("*").alias("uses")),
-        uses=F.sum("uses"),
-    )
-    # A keyword that is used everywhere says little, and would otherwise pull all areas into one.
-    rarity = F.log((links.figures["uses"] or 0) / F.sum("uses"))
-    keywords = measure(
-        links.frame.groupBy("keyword")
-        .agg(F.ceil(100 * rarity * rarity).alias("weight"))
-        .withColumn("area", F.col("keyword"))
-    )
+def _keyword_graph(links: DataFrame, keywords: Measured) -> DataFrame:
+    """How often each ``neighbour`` goes with each ``keyword``; once with itself.
+
+    A condition's keywords are tied to its most telling one rather than all to each other.
+    """
+    ties = lookup(links, _condition_areas(links, keywords), NAME).where("keyword != area")
+    both_ways = ties.selectExpr("stack(2, keyword, area, area, keyword) AS (neighbour, keyword)", "uses")
+    loops = keywords.frame.selectExpr("keyword AS neighbour", "keyword", "1L AS uses")
+    return checkpoint(both_ways.union(loops).groupBy("neighbour", "keyword").agg(*sums("uses")))
 
-    def condition_areas() -> Measured:
-        votes = lookup(links.frame, keywords, "keyword")
-        return measure(_elect(votes, NAME, F.col("uses") * F.col("weight")))
 
-    conditions = condition_areas()
+def _propagate(graph: DataFrame, keywords: Measured, max_passes: int, tolerance: float) -> Measured:
+    """Let every keyword adopt the area that most of its ties have, until few of them move."""
     for _ in range(max_passes):
-        elected = _elect(lookup(links.frame, conditions, NAME), "keyword", F.col("uses"))
+        votes = lookup(graph, keywords, "keyword", "inner")
+        elected = _elect(votes, "neighbour", F.col("uses") * F.col("weight")).toDF("keyword", "area")
         former = keywords.frame.select("keyword", "weight", F.col("area").alias("former_area"))
         keywords = measure(
-            elected.join(former, "keyword"),
-            moved=F.count_if(F.col("area") != F.col("former_area")),
+            elected.join(former, "keyword"), moved=F.count_if(F.expr("area != former_area"))
         )
         if keywords.figures["moved"] <= tolerance * keywords.n_rows:
             break
-        conditions = condition_areas()
-    return conditions
+    return keywords
+
+
+def _condition_areas(links: DataFrame, keywords: Measured) -> Measured:
+    votes = lookup(links, keywords, "keyword", "inner")
+    return measure(_elect(votes, NAME, F.col("uses") * F.col("weight")))
 
 
 def _elect(votes: DataFrame, voter: str, weight: Column) -> DataFrame:
@@ -124,5 +136,5 @@ def _elect(votes: DataFrame, voter: str, weight: Column) -> DataFrame:
         votes.groupBy(voter, "area")
         .agg(F.sum(weight).alias("votes"))
         .groupBy(voter)
-        .agg(F.min(F.struct(-F.col("votes"), "area"))["area"].alias("area"))
+        .agg(top_by("area", "votes").alias("area"))
     )

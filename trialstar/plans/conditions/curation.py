@@ -12,6 +12,7 @@ from trialstar.operators.lookup import lookup
 from trialstar.operators.ordering import number_rows
 from trialstar.operators.reshape import explode_entries, union_all
 from trialstar.operators.similarity import one_edit_links, within_distance
+from trialstar.operators.variants import most_used, spelling_variants
 from trialstar.plans.conditions.mapping import SPELLING, TARGET, spelling_uses
 
 # In shorter names one changed letter too often makes another illness.
@@ -45,18 +46,9 @@ def unmapped_queue(trials: DataFrame, condition_map: DataFrame) -> DataFrame:
 
 def suggest_mappings(trials: DataFrame) -> DataFrame:
     """Map spellings that differ only in case, spacing or punctuation to the most used of them."""
-    keyed = spelling_uses(trials).withColumn("match_key", match_key(SPELLING))
-    spellings = checkpoint(keyed).where(F.col("match_key") != "")
-    return (
-        lookup(spellings, _most_used(spellings, "match_key"), "match_key", "inner")
-        .where(F.col(SPELLING) != F.col("leader"))
-        .select(
-            SPELLING,
-            F.col("leader").alias(TARGET),
-            "match_key",
-            F.col("uses").alias("raw_uses"),
-            F.col("leader_uses").alias("canonical_uses"),
-        )
+    variants = spelling_variants(explode_entries(trials, CONDITIONS, SPELLING), SPELLING)
+    return variants.withColumnsRenamed(
+        {"variant": SPELLING, "canonical": TARGET, "variant_uses": "raw_uses"}
     )
 
 
@@ -101,9 +93,9 @@ def variant_clusters(trials: DataFrame, condition_map: DataFrame) -> DataFrame:
     members = checkpoint(
         members.select(SPELLING, "uses", F.coalesce("component", "node").alias("cluster"))
     )
-    return lookup(members, _most_used(members, "cluster"), "cluster").select(
+    return lookup(members, most_used(members, SPELLING, "cluster"), "cluster").select(
         SPELLING,
-        F.coalesce("leader", SPELLING).alias("cluster_name"),
+        F.coalesce("canonical", SPELLING).alias("cluster_name"),
         F.coalesce("n_members", F.lit(1)).alias("cluster_size"),
     )
 
@@ -117,16 +109,3 @@ def _curated_links(spellings: DataFrame, condition_map: DataFrame) -> DataFrame:
         ends = nodes.select(F.col(SPELLING).alias(name), F.col("node").alias(end))
         links = lookup(links, ends, name, "inner")
     return links.select("a", "b")
-
-
-def _most_used(spellings: DataFrame, group: str) -> DataFrame:
-    """For each group of several spellings: its ``leader``, ``leader_uses`` and ``n_members``."""
-    return (
-        spellings.groupBy(group)
-        .agg(
-            F.min(F.struct(-F.col("uses"), SPELLING))[SPELLING].alias("leader"),
-            F.max("uses").alias("leader_uses"),
-            F.count("*").alias("n_members"),
-        )
-        .where(F.col("n_members") > 1)
-    )

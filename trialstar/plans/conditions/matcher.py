@@ -6,11 +6,12 @@ keys that do not resemble it, which is how synonyms and abbreviations are learne
 fitted on the curated pairs, then weighs the signs of similarity between a spelling and an alias.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trialstar.functions.aggregates import top_by
 from trialstar.functions.lists import CONDITIONS
 from trialstar.functions.numeric import logistic
 from trialstar.functions.text import plain_words
@@ -20,15 +21,21 @@ from trialstar.operators.regression import fit_logistic
 from trialstar.operators.reshape import compute_once, explode_entries, union_all
 from trialstar.plans.conditions.mapping import SPELLING, TARGET, chosen_targets
 
-PIECE_LENGTH = 5
-
 # Every alias of which a spelling covers at least this share, by weight, is certain to be compared.
 ASSURED_COVERAGE = 0.5
 
 # Keys whose length is a multiple of this are kept out of training, to measure the matcher on.
 HOLD_OUT_EVERY = 5
 
-_SIGNS = ("alias_covered", "spelling_covered", "same_letters")
+# Five characters within a word and its enclosing spaces, or all of a shorter word. They overlap.
+_PIECE = r"(?=(.\S{3}.| \S{1,2} ))"
+
+# The signs of similarity between a spelling's ``text`` and an ``alias``, each from 0 to 1.
+_SIGNS = {
+    "alias_covered": "covered",
+    "spelling_covered": "least(covered * length(alias) / length(text), 1)",
+    "nearly_same_letters": "if(edits < 0, 0, 1 - edits / 3)",
+}
 
 # The intercept and the weights of the signs, for a mapping too small to learn them from.
 _PRIOR_WEIGHTS = (-7.0, 7.0, 3.0, 2.0)
@@ -37,56 +44,67 @@ _MIN_TRAINING_KEYS = 100
 
 @dataclass(frozen=True)
 class Matcher:
-    """A trained matcher; see :func:`train_matcher`."""
+    """The aliases with their weighted pieces, the index from pieces to them, and the weights."""
 
     aliases: Measured
     index: Measured
-    weights: tuple[float, ...]
+    weights: tuple[float, ...] = _PRIOR_WEIGHTS
+
+    @classmethod
+    def train(cls, examples: DataFrame, targets: DataFrame) -> "Matcher":
+        """Learn from ``examples``, one target per spelling, to choose among ``targets``."""
+        aliases = _weigh_pieces(_aliases(examples, targets))
+        untrained = cls(aliases, _index(aliases.frame))
+        if examples.count() < _MIN_TRAINING_KEYS:
+            return untrained
+        pairs = untrained._compare(examples.withColumnRenamed(TARGET, "truth")).select(
+            F.sequence(F.lit(1), F.lit(len(_SIGNS))).alias("indices"),
+            F.array(*_SIGNS).alias("values"),
+            F.lit(1).alias("n"),
+            (F.col(TARGET) == F.col("truth")).cast("int").alias("positives"),
+        )
+        weights = fit_logistic(pairs, len(_SIGNS))
+        return untrained if weights is None else replace(untrained, weights=(*weights.tolist(),))
 
     def propose(self, spellings: DataFrame) -> DataFrame:
         """Add ``proposed_name`` and its ``score`` to rows with distinct spellings.
 
-        A spelling that has nothing in common with any alias gets the first target, with score 0.
+        A spelling that has nothing in common with any alias gets an arbitrary target and score 0.
         """
         intercept, *slopes = self.weights
         log_odds = sum((w * F.col(sign) for w, sign in zip(slopes, _SIGNS)), F.lit(intercept))
         # Initials often fit several targets, which makes each of them less likely.
-        score = F.round(F.zeroifnull(logistic(log_odds) / F.col("n_meanings")), 6)
-        proposal = F.coalesce(TARGET, F.lit(self.aliases.figures["first_target"]).cast("string"))
+        chance = F.round(logistic(log_odds) / F.col("n_meanings"), 6)
+        score = F.when(F.col("alias_covered") > 0, chance).otherwise(0.0)
         return (
-            _compare(spellings, self.aliases, self.index)
+            self._compare(spellings)
+            .withColumn("score", score)
             .groupBy(*spellings.columns)
-            .agg(F.min(F.struct((-score).alias("doubt"), proposal.alias("name"))).alias("best"))
-            .select(
-                *spellings.columns,
-                F.col("best.name").alias("proposed_name"),
-                F.abs("best.doubt").alias("score"),
-            )
+            .agg(top_by(TARGET, "score").alias("proposed_name"), F.max("score").alias("score"))
         )
 
-
-def train_matcher(examples: DataFrame, targets: DataFrame) -> Matcher:
-    """Learn from ``examples``, one target per spelling, to choose among ``targets``."""
-    known = measure(examples)
-    aliases, index = _index_aliases(_aliases(known.frame, targets))
-    weights = None
-    if known.n_rows >= _MIN_TRAINING_KEYS:
-        compared = _compare(known.frame.withColumnRenamed(TARGET, "truth"), aliases, index)
-        pairs = compared.where(F.col(TARGET).isNotNull()).select(
-            F.sequence(F.lit(1), F.lit(len(_SIGNS))).alias("indices"),
-            F.array(*_SIGNS).alias("values"),
-            F.lit(1).alias("n"),
-            (F.col(TARGET) == F.col("truth")).cast("int").alias("positives"),
+    def _compare(self, spellings: DataFrame) -> DataFrame:
+        """Each spelling with its signs of similarity to every alias that the index leads to."""
+        probes = compute_once(spellings, text=_spaced(plain_words(SPELLING))).withColumn(
+            "piece", F.explode(F.array_append(_pieces("text"), ""))
         )
-        weights = fit_logistic(pairs, len(_SIGNS))
-    return Matcher(aliases, index, _PRIOR_WEIGHTS if weights is None else tuple(weights.tolist()))
+        found = lookup(probes, self.index, "piece", "inner").drop("piece").distinct()
+        compared = compute_once(
+            lookup(found, self.aliases, "alias"),
+            covered=F.expr(
+                "aggregate(pieces, 0D, (sum, p) -> if(contains(text, p.piece), sum + p.share, sum))"
+            ),
+            edits=F.expr("levenshtein(replace(text, ' '), replace(alias, ' '), 2)"),
+        )
+        signs = (f"{sign} AS {name}" for name, sign in _SIGNS.items())
+        return compared.selectExpr(*spellings.columns, TARGET, "n_meanings", *signs)
 
 
 def propose_names(trials: DataFrame, condition_map: DataFrame) -> DataFrame:
     """Proposals for the spellings that the mapping does not know, and for its held-out keys."""
     examples = checkpoint(chosen_targets(condition_map))
     is_held_out = F.length(SPELLING) % HOLD_OUT_EVERY == 0
-    matcher = train_matcher(examples.where(~is_held_out), examples.select(TARGET))
+    matcher = Matcher.train(examples.where(~is_held_out), examples.select(TARGET))
 
     known = examples.select(F.explode(F.array(SPELLING, TARGET)).alias(SPELLING)).distinct()
     in_use = explode_entries(trials, CONDITIONS, SPELLING).select(SPELLING)
@@ -108,97 +126,69 @@ def held_out_accuracy(proposals: DataFrame, condition_map: DataFrame) -> DataFra
     )
 
 
-def _pieces(words: str) -> Column:
-    """The distinct hashed pieces of an array of words; one that is too short is a piece itself."""
-    return F.expr(
-        f"""array_distinct(flatten(transform({words}, word -> transform(
-            sequence(1, greatest(length(word) + 3 - {PIECE_LENGTH}, 1)),
-            i -> xxhash64(substring(concat(' ', word, ' '), i, {PIECE_LENGTH}))))))"""
-    )
+def _spaced(words: Column) -> Column:
+    """The words with one space before, between and after them."""
+    return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
 
 
-def _aliases(examples: DataFrame, targets: DataFrame) -> DataFrame:
-    """One row per ``alias``, with the target it most likely means and its ``n_meanings``."""
-    names = targets.select(TARGET, plain_words(TARGET).alias("words"))
-    initials = F.array_join(F.transform("words", lambda word: F.left(word, F.lit(1))), "")
-    shortened = names.where(F.size("words") > 1).withColumn("words", F.array(initials))
+def _pieces(spaced: Column | str) -> Column:
+    return F.regexp_extract_all(spaced, F.lit(_PIECE), 1)
+
 
+def _aliases(examples: DataFrame, targets: DataFrame) -> DataFrame:
+    """One row per ``alias``, with the target that it most likely means and its ``n_meanings``."""
+    names = compute_once(targets, target_words=plain_words(TARGET))
+    initials = F.expr("array(array_join(transform(target_words, word -> left(word, 1)), ''))")
     pairs = compute_once(examples, words=plain_words(SPELLING), target_words=plain_words(TARGET))
-    own, wanted = _pieces("words"), _pieces("target_words")
-    unlike = pairs.where(F.size(F.array_intersect(own, wanted)) < ASSURED_COVERAGE * F.size(wanted))
+    own, wanted = (_pieces(_spaced(F.col(words))) for words in ("words", "target_words"))
+    is_unlike = F.size(F.array_intersect(own, wanted)) < ASSURED_COVERAGE * F.size(wanted)
 
     # An alias means a target of that very name first, then a curated one, then one by initials.
-    kinds = union_all(
-        rows.select(TARGET, F.array_join("words", " ").alias("alias"), F.lit(rank).alias("rank"))
-        for rank, rows in enumerate((names, unlike, shortened))
+    kinds = (
+        names.withColumn("words", F.col("target_words")),
+        pairs.where(is_unlike),
+        names.where(F.size("target_words") > 1).withColumn("words", initials),
     )
     return (
-        kinds.groupBy("alias", "rank")
-        .agg(F.min(TARGET).alias(TARGET), F.count_distinct(TARGET).alias("n_meanings"))
+        union_all(rows.withColumn("rank", F.lit(rank)) for rank, rows in enumerate(kinds))
+        .groupBy(_spaced(F.col("words")).alias("alias"), "rank")
+        .agg(F.min(TARGET).alias(TARGET), F.count_distinct("target_words").alias("n_meanings"))
         .groupBy("alias")
         .agg(F.min_by(F.struct(TARGET, "n_meanings"), "rank").alias("meaning"))
         .select("alias", "meaning.*")
     )
 
 
-def _index_aliases(aliases: DataFrame) -> tuple[Measured, Measured]:
-    """The aliases with their weighted pieces, and the index from pieces to aliases.
+def _weigh_pieces(aliases: DataFrame) -> Measured:
+    """Add each alias's ``pieces`` with their shares of its weight, and those it is ``found_by``.
 
-    A piece weighs less the more aliases have it. Each alias is indexed under its rarest pieces,
-    until the rest weighs too little to reach the assured coverage (prefix filtering). So that a
-    spelling with common pieces alone still gets a related name, a piece that starts a word also
-    leads to the first alias that has it.
+    A piece weighs less the more aliases have it. An alias is found by its rarest pieces, until the
+    rest weighs too little to reach the assured coverage (prefix filtering). So that a spelling of
+    common words alone still gets a related name, the start of a word also finds one alias with it.
     """
-    pieces = measure(
-        aliases.withColumn("piece", F.explode(_pieces("split(alias, ' ')"))),
-        first_target=F.min(TARGET),
-    )
-    spread = measure(
-        pieces.frame.groupBy("piece").agg(
-            (1 / F.sqrt(F.count("*"))).alias("weight"), F.min("alias").alias("first_alias")
-        )
+    piece = F.col("piece")
+    held = aliases.withColumn("piece", F.explode_outer(F.array_distinct(_pieces("alias"))))
+    held = checkpoint(held)
+    spread = held.groupBy(piece).agg(
+        (1 / F.sqrt(F.count("*"))).alias("weight"), F.min("alias").alias("first_alias")
     )
     whole = Window.partitionBy("alias")
-    rest = whole.orderBy(F.desc("weight"), "piece").rowsBetween(0, Window.unboundedFollowing)
-    share = F.col("weight") / F.sum("weight").over(whole)
-    weighted = checkpoint(
-        lookup(pieces.frame, spread, "piece")
-        .withColumn("share", share)
-        .withColumn("is_rare", F.sum("share").over(rest) >= ASSURED_COVERAGE - 1e-9)
-    )
-    starts_word = F.expr(
-        f"""exists(split(alias, ' '),
-            word -> piece = xxhash64(left(concat(' ', word, ' '), {PIECE_LENGTH})))"""
-    )
-    index = weighted.where(F.col("is_rare") | (F.col("alias") == F.col("first_alias")) & starts_word)
-    described = weighted.groupBy("alias", TARGET, "n_meanings").agg(
-        F.sort_array(F.collect_list(F.struct("piece", "share"))).alias("alias_pieces")
+    rest = whole.orderBy("weight", piece).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_rare = F.sum("share").over(rest) >= ASSURED_COVERAGE - 1e-9
+    stands_for_word = piece.startswith(" ") & (F.col("alias") == F.col("first_alias"))
+    return measure(
+        lookup(held, spread, "piece")
+        .withColumn("share", F.col("weight") / F.sum("weight").over(whole))
+        .withColumn("finder", F.when(is_rare | stands_for_word, piece))
+        .groupBy(*aliases.columns)
+        .agg(
+            F.sort_array(F.collect_list(F.struct(piece, "share"))).alias("pieces"),
+            F.collect_list("finder").alias("found_by"),
+        )
     )
-    return measure(described, first_target=F.min(TARGET)), measure(index.select("piece", "alias"))
-
 
-def _compare(spellings: DataFrame, aliases: Measured, index: Measured) -> DataFrame:
-    """Each spelling with the signs of similarity to every alias that the index leads to.
 
-    One that leads nowhere keeps a single row with a null alias.
-    """
-    worded = compute_once(spellings, words=plain_words(SPELLING))
-    probes = worded.select(*spellings.columns, F.explode_outer(_pieces("words")).alias("piece"))
-    found = (
-        lookup(probes, index, "piece")
-        .drop("piece")
-        .distinct()
-        .groupBy(*spellings.columns)
-        .agg(F.collect_list("alias").alias("found"))
-    )
-    described = compute_once(compute_once(found, words=plain_words(SPELLING)), pieces=_pieces("words"))
-    pairs = lookup(described.withColumn("alias", F.explode_outer("found")).drop("found"), aliases, "alias")
-    shared = F.expr("filter(alias_pieces, own -> array_contains(pieces, own.piece))")
-    return compute_once(pairs, shared=shared).selectExpr(
-        *spellings.columns,
-        TARGET,
-        "n_meanings",
-        "aggregate(shared, 0D, (sum, own) -> sum + own.share) AS alias_covered",
-        "try_divide(size(shared), size(pieces)) AS spelling_covered",
-        "CAST(array_join(words, '') = replace(alias, ' ') AS DOUBLE) AS same_letters",
-    )
+def _index(aliases: DataFrame) -> Measured:
+    """The aliases by ``piece``. Every spelling has the empty piece, so none is left without one."""
+    last_resort = aliases.agg(F.lit("").alias("piece"), F.min("alias").alias("alias"))
+    return measure(last_resort.union(aliases.select(F.explode("found_by"), "alias")))

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialstar.functions.dates import days_between, partial_date
-from trialstar.functions.outcomes import outcome_rates
+from trialstar.functions.outcomes import is_abandoned, outcome_rates
 from trialstar.functions.text import non_empty, or_label, trim_spaces
+from trialstar.functions.trials import has_id
 from trialstar.operators.lookup import lookup
+from trialstar.operators.ordering import first_per_key
 from trialstar.operators.reshape import compute_once, with_json
 from trialstar.plans.outcomes.tallies import tally
 from trialstar.sources.pages import VERSION_COLUMNS, explode_studies, newest_versions, parse_pages
@@ -73,6 +75,20 @@ def disposition_events(raw: DataFrame) -> DataFrame:
     )
 
 
+def abandonment_reasons(raw: DataFrame) -> DataFrame:
+    """Why trials were abandoned and how far in, by the last described event of each."""
+    events = disposition_events(raw.where(has_id() & is_abandoned())).dropna(subset="description")
+    latest_first = map(F.desc, ("event_date", "event_no", "description", "days_from_start"))
+    return (
+        first_per_key(events, ["nct_id"], list(latest_first))
+        .groupBy(F.col("description").alias("reason"))
+        .agg(
+            F.count("*").alias("n_trials"),
+            F.round(F.avg("days_from_start")).alias("avg_days_from_start"),
+        )
+    )
+
+
 def _study_values(pages: DataFrame, module: str, path: str) -> DataFrame:
     """Every version of every study, with just its id and the ``value`` at ``path`` in a module."""
     return explode_studies(parse_pages(pages, ["identificationModule", module])).select(

@@ -30,3 +30,8 @@ def sites_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 def unpack_disposition_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The disposition events that the records carry as JSON text, as rows."""
     return details.disposition_events(read_table(spark, data_dir, "raw_trials"))
+
+
+def stop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reasons that abandoned trials give, and how long after their start."""
+    return details.abandonment_reasons(read_table(spark, data_dir, "raw_trials"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialstar.functions.outcomes import sums
+from trialstar.functions.aggregates import sums
 from trialstar.functions.text import non_empty
 from trialstar.operators.chains import number_from_start
 from trialstar.operators.checkpoints import checkpoint, measure

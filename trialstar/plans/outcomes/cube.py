@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trialstar.functions.aggregates import sums
 from trialstar.functions.lists import PHASES
-from trialstar.functions.outcomes import COUNT_COLUMNS, count_outcomes, has_status, sums
+from trialstar.functions.outcomes import COUNT_COLUMNS, count_outcomes, has_status
 from trialstar.functions.text import or_label
 from trialstar.functions.trials import enrollment_band
 from trialstar.vocabulary import ALL_LABEL, NONE_LABEL

@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialstar.functions.outcomes import percent, sums
+from trialstar.functions.aggregates import sums
+from trialstar.functions.outcomes import percent
 from trialstar.functions.text import label_of
 from trialstar.functions.trials import enrollment_band, has_id, is_medical_condition
 from trialstar.operators.checkpoints import measure

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from trialstar.functions.lists import COUNTRIES, INTERVENTION_TYPES, PHASES
 from trialstar.functions.trials import enrollment_band
 from trialstar.plans.outcomes import by_condition, geography, headline, sections, tie_out
+from trialstar.plans.outcomes.activity import monthly_activity
 from trialstar.plans.outcomes.cube import filter_cube
 from trialstar.plans.outcomes.dashboard import dashboard
 from trialstar.plans.outcomes.report import completion_spread
 from trialstar.plans.outcomes.sponsors import scorecard
 from trialstar.plans.outcomes.tallies import tally, tally_conditions, tally_list
+from trialstar.plans.star.dimensions import date_dimension
 from trialstar.plans.star.models import build_models
 from trialstar.plans.star.staging import stage
 from trialstar.sources.tables import read_table, read_tables
@@ -36,6 +38,11 @@ def kpi_yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return headline.yearly_trend(stage(read_table(spark, data_dir, "raw_trials")))
 
 
+def monthly_trial_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trials were started, ended and registered in each month of the calendar."""
+    return monthly_activity(stage(read_table(spark, data_dir, "raw_trials")), date_dimension(spark))
+
+
 def sponsor_class_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many trials the comparable sponsor classes cover, and what falls outside."""
     return headline.sponsor_coverage(read_table(spark, data_dir, "raw_trials"))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trialstar.functions.aggregates import sums, top_by
 from trialstar.functions.lists import BRIDGED_LISTS, COUNTRIES, INTERVENTION_TYPES, PHASES
-from trialstar.functions.outcomes import COUNT_COLUMNS, has_status, sums
+from trialstar.functions.outcomes import COUNT_COLUMNS, has_status
 from trialstar.functions.trials import enrollment_band, has_id
 from trialstar.operators.checkpoints import checkpoint, measure
 from trialstar.operators.lookup import lookup
@@ -88,7 +89,7 @@ def completion_spread(
             F.count("*").alias("n_groups"),
             F.min(F.struct(rate, "label"))["label"].alias("lowest_label"),
             F.min(rate).alias("lowest_pct"),
-            F.min(F.struct(-rate, "label"))["label"].alias("highest_label"),
+            top_by("label", "c_pct").alias("highest_label"),
             F.max(rate).alias("highest_pct"),
             F.round(F.max(rate) - F.min(rate), 1).alias("spread"),
         )

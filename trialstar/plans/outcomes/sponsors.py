@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trialstar.functions.outcomes import COUNT_COLUMNS, count_outcomes, has_status, sums
+from trialstar.functions.aggregates import sums
+from trialstar.functions.outcomes import COUNT_COLUMNS, count_outcomes, has_status
 from trialstar.functions.trials import SPONSOR_KEY, has_sponsor, sponsor_name
 from trialstar.operators.checkpoints import checkpoint
 from trialstar.operators.lookup import lookup

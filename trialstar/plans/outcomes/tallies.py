@@ -8,8 +8,9 @@ Since a record carries both its lists and its status, no tally joins two large t
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trialstar.functions.aggregates import sums
 from trialstar.functions.lists import ListColumn
-from trialstar.functions.outcomes import COUNT_COLUMNS, count_outcomes, has_status, sums
+from trialstar.functions.outcomes import COUNT_COLUMNS, count_outcomes, has_status
 from trialstar.functions.trials import has_id
 from trialstar.operators.reshape import explode_entries
 from trialstar.plans.conditions.mapping import condition_entries

@@ -26,7 +26,7 @@ def enrollment_intervals(
         trials.where(has_status() & has_sponsor() & size.isNotNull())
         .groupBy(group, size)
         .count()
-        .repartition(shuffle_tasks(trials.sparkSession), group, size)
+        .repartition(shuffle_tasks(trials.sparkSession), F.xxhash64(group, size))
     )
     cells = histogram.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
     drawn = compute_once(cells, z=hashed_normal(F.xxhash64(group, size, "resample", F.lit(seed))))

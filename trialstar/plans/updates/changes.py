@@ -57,7 +57,8 @@ def changed_columns(raw: DataFrame, updates: DataFrame) -> DataFrame:
 def orphan_values(raw: DataFrame, updates: DataFrame) -> DataFrame:
     """The keys and list values in any update that no stored record has, so no dimension either."""
     key = ["column_name", "item_value"]
-    incoming = _key_values(updates, keep=["update_id"]).distinct()
+    checked = [*_SINGLE_VALUED_KEYS, *(listed.name for listed in BRIDGED_LISTS)]
+    incoming = _key_values(updates.select("update_id", *checked).distinct(), keep=["update_id"])
     # Coded columns repeat a lot, so only their distinct values are taken apart.
     parts = (
         raw.select("nct_id", "conditions"),

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trialstar.jvm import absolute_path
 from trialstar.session import shared_folder, unique_name
 from trialstar.sources.tables import output_path
 
@@ -30,6 +31,8 @@ class Schema:
         """The schema ``name``, created if the catalog lacks it."""
         if not re.fullmatch(r"\w+", name, re.ASCII):
             raise ValueError(f"a schema name holds only letters, digits and '_', not {name!r}")
+        # The catalog would look for a relative path under its own folder.
+        location = absolute_path(spark, location)
         quoted = location.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{name}` LOCATION '{quoted}'")
         return cls(spark, name, location)

@@ -7,7 +7,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialstar.functions.outcomes import has_status, is_abandoned, is_completed, sums
+from trialstar.functions.aggregates import sums
+from trialstar.functions.outcomes import has_status, is_abandoned, is_completed
 from trialstar.operators.checkpoints import checkpoint
 from trialstar.operators.reshape import union_all
 from trialstar.plans.conditions.mapping import condition_entries
