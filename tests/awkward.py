@@ -24,7 +24,8 @@ NAMES = ["Acme"] * 4 + ["Unknown", None, "", "acme", "Zed", "Émile", "\U0001d6f
 PHASES = ["PHASE1", "PHASE2", "PHASE3", "PHASE4", " PHASE2", "PHASE3\xa0", "PHASE1\t", "PHASE2B"]
 PHASES += ["EARLY_PHASE1", "PHASE0", "NA", "phase2", "(all)", "(none)", " ", ""]
 CONDITIONS = ["Marsh Fever"] * 4 + ["marsh fever", "MARSH-FEVER", "Marsh Fevers", "Marsh Fever\t"]
-CONDITIONS += ["\N{IDEOGRAPHIC SPACE}Gout\N{THIN SPACE}", "Gout", "Goût", "Healthy", "unHEALTHY diet"]
+CONDITIONS += ["\N{IDEOGRAPHIC SPACE}Gout\N{THIN SPACE}", "Gout", "Goût"]
+CONDITIONS += ["Healthy", "unHEALTHY diet"]
 CONDITIONS += ["Zed", "abc", "Ｖ", "\U0001d6fd", "---", "A", "B", "C", "Loop 1", " ", ""]
 COUNTRIES = ["Northland"] * 4 + [" Northland", "Île d'Or", "Korvia, Republic of", 'Say "Hi"']
 COUNTRIES += ["Back\\slash", "Tab\t", ",", ", ", "\xa0", " ", "", None]
@@ -68,7 +69,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
         update(37 * i - 500, hour=rng.randrange(60), late=rng.choice([0, 1, 1.01, 400]), **record)
         for i, record in enumerate([_record(rng, rng.choice(known)) for _ in range(200)] + raw[-5:])
     ]
-    updates += [update(2**40, "NEW4", 70, lead_sponsor_class="NEW", conditions="Rare Pox| Rare Pox")]
+    unheard_of = {"lead_sponsor_class": "NEW", "conditions": "Rare Pox| Rare Pox"}
+    updates.append(update(2**40, "NEW4", 70, **unheard_of))
     saves = [
         (i, rng.choice([1, 2, 3, 9]), at(rng.randrange(0, 12, 4)), rng.choice(["", "p2"]), i, 5 * i)
         for i in range(10)

@@ -38,7 +38,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def spark_at_scale(spark: SparkSession) -> SparkSession:
-    """A session that treats small tables as a cluster does large ones: split up, never broadcast."""
+    """A session that treats small tables like large ones: split up, and never broadcast."""
     session = spark.newSession()
     session.conf.set(BROADCAST_LIMIT, "-1")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

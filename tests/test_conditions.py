@@ -13,7 +13,8 @@ from trialstar.queries import duckdb_sql
 from trialstar.sources.mapping_csv import read_mapping
 from trialstar.sources.tables import read_table, read_tables
 
-NAMES = ["Marsh Fever Type 2", "Marsh Fever Type 3", "Gout", "Жар Болотный", "\U0001d6fd Cell Tumor"]
+NAMES = ["Marsh Fever Type 2", "Marsh Fever Type 3", "Gout"]
+NAMES += ["Жар Болотный", "\U0001d6fd Cell Tumor"]
 
 
 def trials_listing(spark, spellings):
@@ -26,7 +27,8 @@ def misspellings(seed, count):
     for name in rng.choices(NAMES, k=count):
         for _ in range(rng.randrange(4)):
             i = rng.randrange(len(name) + 1)
-            name = name[:i] + rng.choice(["", "a", "é", "-", "\U0001d6fd"]) + name[i + rng.randrange(2) :]
+            slip = rng.choice(["", "a", "é", "-", "\U0001d6fd"])
+            name = name[:i] + slip + name[i + rng.randrange(2) :]
         yield rng.choice([name, name.upper()]).strip()
 
 
@@ -49,13 +51,14 @@ def test_nearest_targets_equal_a_comparison_of_all_pairs(either_spark):
 def test_clusters_equal_a_comparison_of_all_pairs(either_spark):
     extra = ["---", "+++", "MF2", "Ague", "Alone", "abcdefghi", "abcdefghij", "abcdefghijk", *NAMES]
     uses = Counter([*misspellings(2, 300), *extra])
-    mapping = [("MF2", NAMES[0]), ("MF2", "Ague"), ("+++", "Gout"), ("Alone", "Unused"), (None, "Gout")]
-    mapping += [("Unused", "Gout")]
+    mapping = [("MF2", NAMES[0]), ("MF2", "Ague"), ("+++", "Gout"), (None, "Gout")]
+    mapping += [("Alone", "Unused"), ("Unused", "Gout")]
 
     def are_linked(a, b):
         keys = ["".join(filter(str.isalnum, name.lower())) for name in (a, b)]
         is_typo = min(map(len, keys)) >= 10 and brute_force.levenshtein(*keys) == 1
-        return a == b or keys[0] == keys[1] != "" or is_typo or (a, b) in mapping or (b, a) in mapping
+        is_curated = (a, b) in mapping or (b, a) in mapping
+        return a == b or keys[0] == keys[1] != "" or is_typo or is_curated
 
     pairs = itertools.combinations_with_replacement(uses, 2)
     expected = [
@@ -70,7 +73,8 @@ def test_clusters_equal_a_comparison_of_all_pairs(either_spark):
 
 
 def test_suggestions_are_written_in_the_mapping_format(spark, awkward_dir, tmp_path):
-    proposals = learning.suggest_mapping(read_table(spark, awkward_dir, "raw_trials"), str(tmp_path))
+    raw = read_table(spark, awkward_dir, "raw_trials")
+    proposals = learning.suggest_mapping(raw, str(tmp_path))
     written = read_mapping(spark, f"{tmp_path}/proposed_mapping_csv")
     assert ("Marsh Fever\t", "Marsh Fever") in written.collect()
     assert_same_rows(written, proposals.select(*written.columns).collect())
@@ -98,7 +102,8 @@ def test_the_matcher_names_held_out_keys_and_doubts_strangers(spark, sample_dir,
 def test_the_matcher_handles_word_order_initials_and_learned_synonyms(either_spark):
     targets = ["Marsh Fever Type 2", "Marsh Fever Type 3", "Non-Small Cell Pox", "Gout"]
     # "Bright Toe" has ten characters and is held out, so its pairing must stay unknown.
-    mapping = [(f"{name}.", name) for name in targets] + [("Podagra", "Gout"), ("Bright Toe", "Gout")]
+    mapping = [("Podagra", "Gout"), ("Bright Toe", "Gout")]
+    mapping += [(f"{name}.", name) for name in targets]
     expected = {
         "Type 3 Fever, Marsh": "Marsh Fever Type 3",
         "MARSH FÉVERS (type 2)": "Marsh Fever Type 2",
@@ -132,15 +137,17 @@ def test_planted_areas_are_found_despite_a_keyword_that_all_trials_share(spark):
                 overall_status="TERMINATED" if area == "A" else "COMPLETED",
             )
         )
-    records += [records[0], trial("U1", conditions="B Companion|B Pox 1"), trial("U2", conditions="Loner")]
-    mentions = areas.condition_mentions(frame(spark, "raw_trials", records), frame(spark, "condition_map", []))
+    records += [records[0], trial("U1", conditions="B Companion|B Pox 1")]
+    raw = frame(spark, "raw_trials", [*records, trial("U2", conditions="Loner")])
+    mentions = areas.condition_mentions(raw, frame(spark, "condition_map", []))
     assigned = areas.assign_areas(mentions)
 
     members = assigned.collect()
     assert len(members) == 32
     assert all(row.area[0] == row[0][0].lower() for row in members if row.evidence != "none")
     assert_same_rows(
-        assigned.where("evidence != 'keywords'").drop("area"), [("B Companion", "trials"), ("Loner", "none")]
+        assigned.where("evidence != 'keywords'").drop("area"),
+        [("B Companion", "trials"), ("Loner", "none")],
     )
     assert_same_rows(
         areas.area_outcomes(mentions, assigned).select("n_conditions", "n_trials", "a_pct"),

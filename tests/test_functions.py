@@ -59,7 +59,8 @@ def test_trimming_removes_unicode_spaces_but_not_tabs(spark):
 
 
 def test_match_keys_keep_accents_and_words_lose_them(spark):
-    check(spark, "t string", text.match_key("t"), {"Typé-2, POX": "typé2pox", "--": "", "Ж 症": "ж症"})
+    keys = {"Typé-2, POX": "typé2pox", "--": "", "Ж 症": "ж症"}
+    check(spark, "t string", text.match_key("t"), keys)
     check(spark, "t string", text.plain_words("t"), {"TypÉ-2, POX": ["type", "2", "pox"], "--": []})
 
 
@@ -93,7 +94,8 @@ def test_json_lists_agree_with_a_strict_parser(spark):
         separators = rng.choice([(",", ":"), (", ", ": "), (" ,", ":")])
         listed = rng.choices(elements, k=rng.randrange(4))
         whole = json.dumps(listed, ensure_ascii=False, separators=separators)
-        texts |= {whole, whole[: rng.randrange(len(whole))], whole + rng.choice(["]", " ", ",1", "x"])}
+        torn = whole[: rng.randrange(len(whole))]
+        texts |= {whole, torn, whole + rng.choice(["]", " ", ",1", "x"])}
 
     def strictly(source):
         try:

@@ -102,7 +102,7 @@ def test_refreshed_links_equal_those_of_a_full_reload(spark, raw, updates, tmp_p
 
 def test_sponsor_ids_never_change_and_a_rerun_appends_nothing(spark, tmp_path):
     raw = frame(spark, "raw_trials", [trial(lead_sponsor_name=name) for name in ("M", None)])
-    feed = [update(i, "T1", i, lead_sponsor_name=name) for i, name in enumerate(["Z", "M", "B", "A"])]
+    feed = [update(i, "T1", i, lead_sponsor_name=name) for i, name in enumerate("ZMBA")]
 
     def extend(n_updates):
         arrived = frame(spark, "trial_updates", feed[:n_updates])

@@ -13,7 +13,7 @@ from tests.builders import frame
 from tests.compare import assert_same_rows
 from trialstar.operators import ordering
 from trialstar.operators.chains import follow_to_end, number_from_start
-from trialstar.operators.checkpoints import measure
+from trialstar.operators.checkpoints import checkpoint, measure
 from trialstar.operators.checks import Check, Field, run_checks
 from trialstar.operators.components import connected_components
 from trialstar.operators.lookup import BROADCAST_LIMIT, lookup
@@ -28,18 +28,27 @@ def random_texts(seed, count, longest):
 
 
 def test_measuring_gives_size_and_figures(spark):
-    rows = spark.range(10).select("id", F.lit("x" * 1000).alias("text"), F.array("id").alias("list"))
+    rows = spark.range(10).selectExpr("id", "repeat('x', 1000) AS text", "array(id) AS list")
     measured = measure(rows, top=F.max("id"))
     assert (measured.n_rows, measured.figures) == (10, {"top": 9})
     assert 10_000 < measured.n_bytes < 11_000
     assert measure(rows.where("id < 0"), top=F.max("id")).figures == {"top": None}
 
 
+def test_a_checkpoint_outlives_its_input(spark, tmp_path):
+    spark.range(100).write.parquet(f"{tmp_path}/input")
+    kept = checkpoint(spark.read.parquet(f"{tmp_path}/input"))
+    spark.range(0).write.parquet(f"{tmp_path}/input", mode="overwrite")
+    assert kept.count() == 100
+    assert b"ReliableCheckpointRDD" in kept.rdd.toDebugString()
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(either_spark, how):
     key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key"
     rows = either_spark.range(0, 600, numPartitions=8).selectExpr("id", key)
-    table = frame(either_spark, "key int, value string", [(7, "a"), (7, "b"), (4, "c"), (None, "d")])
+    values = [(7, "a"), (7, "b"), (4, "c"), (None, "d")]
+    table = frame(either_spark, "key int, value string", values)
     assert_same_rows(lookup(rows, table, "key", how), rows.join(table, "key", how).collect())
 
 
@@ -62,6 +71,15 @@ def test_lookup_broadcasts_only_what_it_has_measured_as_small(spark, n_rows, is_
     assert ("Broadcast" in joined._jdf.queryExecution().executedPlan().toString()) == is_broadcast
 
 
+@pytest.mark.parametrize("how", ["inner", "left_semi"])
+def test_lookup_filters_by_key_hashes_when_only_those_fit(spark, how):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT, "1000")
+    rows = session.range(600).selectExpr("nullif(id % 50, 3) AS id")
+    wide = session.range(10).withColumn("text", F.lit("x" * 500))
+    assert_same_rows(lookup(rows, wide, "id", how), rows.join(wide, "id", how).collect())
+
+
 def test_lookup_refuses_joins_that_salting_would_falsify(spark):
     with pytest.raises(ValueError, match="full"):
         lookup(spark.range(1), spark.range(1), "id", "full")
@@ -141,14 +159,17 @@ def test_one_edit_links_connect_what_all_pairs_would(either_spark):
     short = [text for text in texts if len(text) < 10]
     pairs = [p for p in itertools.combinations(short, 2) if brute_force.levenshtein(*p) == 1]
     links = one_edit_links(frame(either_spark, "text string", zip(texts))).collect()
-    assert brute_force.components(links) == brute_force.components([*pairs, ("x" * 3000, "x" * 2999)])
+    pairs.append(("x" * 3000, "x" * 2999))
+    assert brute_force.components(links) == brute_force.components(pairs)
 
 
 @pytest.mark.parametrize("limit", [1, 2, 3])
 def test_no_pair_within_the_distance_is_missed(spark, limit):
     probes, targets = random_texts(4, 250, 9), random_texts(5, 120, 9)
     found = within_distance(
-        frame(spark, "probe string", zip(probes)), frame(spark, "target string", zip(targets)), limit
+        frame(spark, "probe string", zip(probes)),
+        frame(spark, "target string", zip(targets)),
+        limit,
     )
     distances = ((p, t, brute_force.levenshtein(p, t)) for p in probes for t in targets)
     assert_same_rows(found, [row for row in distances if row[2] <= limit])

@@ -29,7 +29,9 @@ def test_rates_read_only_their_columns_and_push_their_filter(spark, sample_dir,
     assert re.search(r"PushedFilters: .*IsNotNull\(overall_status\)", plan)
 
 
-@pytest.mark.parametrize("name", ["stg_trials", "scope_filter", "fct_trials", "brg_trial_condition"])
+@pytest.mark.parametrize(
+    "name", ["stg_trials", "scope_filter", "fct_trials", "brg_trial_condition"]
+)
 def test_records_are_not_shuffled_while_dimensions_are_small(spark, sample_dir, name):
     assert "hashpartitioning" not in plan_of(spark, sample_dir, name)
 

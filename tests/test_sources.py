@@ -61,11 +61,12 @@ def random_line(rng):
     for kind in RAW_TYPES.values():
         free = "".join(rng.choices([*CHARACTERS, "\r", "\n"], k=rng.randrange(5)))
         text = rng.choice(typed.get(kind, [free]))
-        must_quote = '"' in text or "," in text
-        fields.append('"' + text.replace('"', '""') + '"' if must_quote or rng.random() < 0.5 else text)
+        is_quoted = '"' in text or "," in text or rng.random() < 0.5
+        fields.append('"' + text.replace('"', '""') + '"' if is_quoted else text)
     line = ",".join(fields)
     cut = rng.randrange(len(line))
-    return rng.choice([line] * 8 + [line[:cut], line + line, f"{line},", f'{line[:cut]}"{line[cut:]}'])
+    damaged = [line[:cut], line + line, f"{line},", f'{line[:cut]}"{line[cut:]}']
+    return rng.choice([line] * 8 + damaged)
 
 
 def test_lines_are_judged_as_a_hand_written_parser_does(spark):
@@ -104,7 +105,10 @@ def test_a_study_is_flattened_into_a_raw_record(spark):
     nested = study(
         "T1",
         descriptionModule={"briefSummary": " Two\r\nlines"},
-        designModule={"phases": ["PHASE1", "PHASE2"], "enrollmentInfo": {"count": "many", "type": "X"}},
+        designModule={
+            "phases": ["PHASE1", "PHASE2"],
+            "enrollmentInfo": {"count": "many", "type": "X"},
+        },
         conditionsModule="not an object",
         contactsLocationsModule={"locations": [{"country": c} for c in ("É", "", "A", "É", None)]},
         dispositionEventsModule={"dispositionEvents": [{"dispositionDescription": "a\nb"}]},
@@ -157,9 +161,8 @@ def test_a_version_counts_only_when_complete_and_is_then_final(spark, tmp_path):
     versions = Versions(spark, str(tmp_path), "id bigint")
     assert versions.latest().collect() == []
     versions.write(0, spark.range(1))
-    spark.range(50).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
-        str(tmp_path / "v00000001")
-    )
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    spark.range(50).write.options(**unmarked).parquet(str(tmp_path / "v00000001"))
     assert versions.numbers() == [0]
     versions.write(1, spark.range(5, 6))
     versions.write(1, spark.range(9))
@@ -176,10 +179,12 @@ def test_merging_gives_the_same_rows_before_and_after_compaction(spark, tmp_path
     for step in range(4):
         for _ in range(2):
             table.merge(step, frame(spark, schema, [("all", 1), (f"only {step}", 1)]))
-        assert_same_rows(table.read(), [("all", step + 1)] + [(f"only {i}", 1) for i in range(step + 1)])
+        so_far = [(f"only {i}", 1) for i in range(step + 1)]
+        assert_same_rows(table.read(), [("all", step + 1), *so_far])
     assert Versions(spark, str(tmp_path / "full"), schema).numbers() == [0, 2]
     for step in (2, 3):
-        assert_same_rows(table.rows_before(step, frame(spark, "key string", [("all",)])), [("all", step)])
+        before = table.rows_before(step, frame(spark, "key string", [("all",)]))
+        assert_same_rows(before, [("all", step)])
 
 
 def test_schema_names_cannot_carry_sql(spark, tmp_path):

@@ -74,7 +74,8 @@ def test_bootstrap_errors_agree_with_theory(spark, data_dir):
 def test_the_bootstrap_copes_with_extremes_and_ignores_partitioning(spark, spark_at_scale):
     sizes = {"SAME": [7] * 30, "OUTLIER": [1] * 40 + [10**6], "FEW": list(range(29))}
     records = [trial(lead_sponsor_class=c, enrollment_count=n) for c in sizes for n in sizes[c]]
-    outlier, same = sorted(bootstrap.enrollment_intervals(frame(spark, "raw_trials", records)).collect())
+    raw = frame(spark, "raw_trials", records)
+    outlier, same = sorted(bootstrap.enrollment_intervals(raw).collect())
     assert tuple(same) == ("SAME", 30, 7.0, 0.0, 7.0, 7.0)
     assert outlier.ci_low == 1.0
     assert outlier.std_error == pytest.approx(np.std(sizes["OUTLIER"]) / math.sqrt(41), rel=0.12)
@@ -100,7 +101,8 @@ def test_odds_ratios_equal_those_of_a_dense_solver(spark, data_dir):
     features = [term for term, count in counts.items() if 100 * count >= len(records)]
     x = np.array([[term in terms for term in features] for terms in held], dtype=float)
     y = np.array([record[0] for record in records])
-    ridge, weights = np.diag([float(term != "intercept") for term in features]), np.zeros(len(features))
+    ridge = np.diag([float(term != "intercept") for term in features])
+    weights = np.zeros(len(features))
     for _ in range(30):
         p = 1 / (1 + np.exp(-x @ weights))
         weights -= np.linalg.solve(x.T * (p * (1 - p)) @ x + ridge, x.T @ (p - y) + ridge @ weights)
@@ -112,7 +114,8 @@ def test_odds_need_both_outcomes_but_no_features(spark):
     no_mapping = frame(spark, "condition_map", [])
     assert odds.odds_ratios(frame(spark, "raw_trials", [trial()]), no_mapping).collect() == []
     bare = [{"overall_status": status} for status in ["COMPLETED"] * 4 + ["WITHDRAWN"]]
-    assert_same_rows(odds.odds_ratios(frame(spark, "raw_trials", bare), no_mapping), [("intercept", 5, 0.25)])
+    ratios = odds.odds_ratios(frame(spark, "raw_trials", bare), no_mapping)
+    assert_same_rows(ratios, [("intercept", 5, 0.25)])
 
 
 @pytest.mark.parametrize(
@@ -122,9 +125,9 @@ def test_odds_need_both_outcomes_but_no_features(spark):
 )
 def test_the_prior_is_as_strong_as_sponsors_are_alike(spark, abandoned_of_concluded, strength):
     records = [
-        trial(lead_sponsor_name=f"S{s}", overall_status="WITHDRAWN" if i < abandoned else "COMPLETED")
+        trial(lead_sponsor_name=f"S{s}", overall_status=status)
         for s, (abandoned, concluded) in enumerate(abandoned_of_concluded)
-        for i in range(concluded)
+        for status in ["WITHDRAWN"] * abandoned + ["COMPLETED"] * (concluded - abandoned)
     ]
     rates = shrinkage.shrunken_rates(frame(spark, "raw_trials", records)).collect()
     assert {row.prior_strength for row in rates} == {strength}
@@ -148,11 +151,13 @@ def test_risks_separate_the_newer_trials(spark, sample_dir, tmp_path):
 
 
 def test_forecasts_beat_the_median(spark, sample_dir, tmp_path):
-    forecast = learning.forecast_durations(read_table(spark, sample_dir, "raw_trials"), str(tmp_path))
+    raw = read_table(spark, sample_dir, "raw_trials")
+    forecast = learning.forecast_durations(raw, str(tmp_path))
     newer = sql_rows(sample_dir, f"SELECT nct_id, {ACTUAL_DAYS} FROM {TRIALS} WHERE {IS_NEWER}")
     assert_same_rows(forecast.drop("predicted_days"), newer)
 
-    [(median,)] = sql_rows(sample_dir, f"SELECT median({ACTUAL_DAYS}) FROM {TRIALS} WHERE NOT {IS_NEWER}")
+    older = f"{TRIALS} WHERE NOT {IS_NEWER}"
+    [(median,)] = sql_rows(sample_dir, f"SELECT median({ACTUAL_DAYS}) FROM {older}")
     judged = forecast.where("actual_days IS NOT NULL").toPandas()
     model_error = np.abs(np.log(judged.predicted_days / judged.actual_days)).mean()
     median_error = np.abs(np.log(median / judged.actual_days)).mean()
@@ -181,6 +186,7 @@ def test_what_reveals_the_outcome_is_no_input(spark, awkward_dir, predict):
 
 @pytest.mark.parametrize("older", [[], [trial()]], ids=["nothing", "one outcome"])
 def test_models_still_answer_with_too_little_to_learn_from(spark, older):
-    raw = frame(spark, "raw_trials", [*older, trial("NEW", study_first_posted_date=date(2020, 1, 1))])
+    newer = trial("NEW", study_first_posted_date=date(2020, 1, 1))
+    raw = frame(spark, "raw_trials", [*older, newer])
     assert 0 <= forecasts.abandonment_risk(raw).first().risk <= 1
     assert 0 < forecasts.trial_duration(raw).first().predicted_days < math.inf

@@ -26,7 +26,7 @@ def feed(job, folder, *files):
 
 
 def run_roughly(new_job, folder):
-    """Feed the awkward rows in random order, and stop after a batch is written but not yet saved."""
+    """Feed the awkward rows in random order, and stop between writing a batch and noting it."""
     job = new_job()
     rows = awkward_tables()[job.source]
     random.Random(1).shuffle(rows)
@@ -73,7 +73,8 @@ def test_no_page_is_lost_or_doubled(spark, awkward_dir, tmp_path):
     without_id = f"SELECT * EXCLUDE (age) FROM {studies} WHERE nct_id IS NULL"
     columns = [*RAW_COLUMNS, "fetch_id"]
     assert_same_rows(job.result().select(*columns, "times_seen"), sql_rows(awkward_dir, newest))
-    assert_same_rows(job.studies_without_id.read().select(*columns), sql_rows(awkward_dir, without_id))
+    set_aside = job.studies_without_id.read().select(*columns)
+    assert_same_rows(set_aside, sql_rows(awkward_dir, without_id))
     assert_same_rows(job.unreadable_pages.read().select("fetch_id", "body"), enumerate(NOT_PAGES))
 
 

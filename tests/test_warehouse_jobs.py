@@ -70,11 +70,14 @@ def test_data_tests_notice_a_damaged_dimension(models, tmp_path):
     assert checked.n_failed == checked.results.where("failures > 0").count()
     assert_same_rows(
         checked.results.where("column_name = 'country_id' AND NOT passed").drop("column_name"),
-        [("dim_country", "unique", 1, False), ("brg_trial_country", "relationships", n_orphans, False)],
+        [
+            ("dim_country", "unique", 1, False),
+            ("brg_trial_country", "relationships", n_orphans, False),
+        ],
     )
 
 
-def test_the_report_folder_holds_sections_and_headline_figures(spark, models, awkward_dir, tmp_path):
+def test_the_report_holds_sections_and_headline_figures(spark, models, awkward_dir, tmp_path):
     reports.publish_report(models, str(tmp_path))
     for table, query in [
         ("sections", "outcome_report"),
@@ -163,7 +166,11 @@ def test_loading_the_mapping_reports_null_and_contested_keys(spark, tmp_path):
     ingest.load_mapping(str(source), str(tmp_path), schema)
     assert_same_rows(
         spark.table(schema.qualified("condition_map")),
-        [("a", "B", 2, 2, False, True), ("B", "E", 1, 1, False, False), (" b", "E", 1, 1, True, False)],
+        [
+            ("a", "B", 2, 2, False, True),
+            ("B", "E", 1, 1, False, False),
+            (" b", "E", 1, 1, True, False),
+        ],
     )
     assert_same_rows(
         spark.read.parquet(str(tmp_path / "mapping_flaws")),

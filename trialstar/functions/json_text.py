@@ -35,7 +35,7 @@ def envelope_value(envelope: Column, value_type: str) -> Column:
 
 
 def strict_strings(text: Column | str) -> Column:
-    """The elements of a JSON array as text. This may parse more than once, so it suits rare values."""
+    """The elements of a JSON array as text. It may parse several times, so it suits rare values."""
     return _sole_value(read_envelope(text, "array<string>"))
 
 

@@ -27,9 +27,8 @@ class CurrentTrials:
     _SCHEMA = f"{ddl(RAW_TYPES)}, extracted_at timestamp_ntz, update_id bigint, change_type string"
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        self._table = MergedTable(
-            spark, f"{output_dir}/current_trials", self._SCHEMA, ["nct_id"], self._resolve
-        )
+        path = f"{output_dir}/current_trials"
+        self._table = MergedTable(spark, path, self._SCHEMA, ["nct_id"], self._resolve, self._prune)
 
     def load(self, raw: DataFrame) -> None:
         """Store the records to start from, unless the table exists."""
@@ -58,15 +57,18 @@ class CurrentTrials:
         return raw_schema.replace_table(RAW_TABLE, self.read().select(*RAW_COLUMNS))
 
     @staticmethod
-    def _resolve(rows: DataFrame) -> DataFrame:
-        # A loaded record loses to any update, so all that is read of it is that it exists.
+    def _prune(rows: DataFrame) -> DataFrame:
+        """A loaded record loses to any update, so all that matters of it is that it exists."""
         is_loaded = F.col("change_type") == "kept"
         loaded = rows.where(is_loaded).select("nct_id", "change_type")
-        versions = union_all([rows.where(~is_loaded), loaded])
+        return union_all([rows.where(~is_loaded), loaded])
+
+    @staticmethod
+    def _resolve(rows: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*RAW_COLUMNS, *UPDATE_ORDER), F.struct(*UPDATE_ORDER))
         was_loaded = F.bool_or(F.col("change_type") != "inserted")
         change_type = F.when(was_loaded, "updated").otherwise("inserted").alias("change_type")
-        merged = versions.groupBy("nct_id").agg(newest.alias("newest"), change_type)
+        merged = rows.groupBy("nct_id").agg(newest.alias("newest"), change_type)
         return merged.select("newest.*", "change_type")
 
 

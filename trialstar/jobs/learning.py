@@ -28,14 +28,14 @@ def match_conditions(raw: DataFrame, condition_map: DataFrame, output_dir: str)
 
 
 def score_risks(raw: DataFrame, output_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Write and return ``abandonment_risks``; ``risk_quality`` gets the area under the ROC curve."""
+    """Write and return ``abandonment_risks``; ``risk_quality`` gets the area under their ROC."""
     risks = write_table(forecasts.abandonment_risk(raw, settings), output_dir, "abandonment_risks")
     _report(forecasts.risk_quality(risks), output_dir, "risk_quality")
     return risks
 
 
 def forecast_durations(raw: DataFrame, output_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Write and return ``durations``; ``duration_quality`` gets the model's and a baseline's error."""
+    """Write and return ``durations``; ``duration_quality`` gets their error and the median's."""
     durations = write_table(forecasts.trial_duration(raw, settings), output_dir, "durations")
     _report(forecasts.duration_quality(durations, raw, settings), output_dir, "duration_quality")
     return durations

@@ -21,8 +21,8 @@ from trialstar.sources.tables import read_table, read_tables, table_path
 
 def extract_pages_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the landed pages into the 28-column raw table."""
-    landing = table_path(data_dir, "api_pages")
-    return ingest.extract_pages(landing, scratch_path(spark, "extract"), Schema.scratch(spark, "raw"))
+    landing, output_dir = table_path(data_dir, "api_pages"), scratch_path(spark, "extract")
+    return ingest.extract_pages(landing, output_dir, Schema.scratch(spark, "raw"))
 
 
 def write_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,8 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse and report the failures of each of its 45 data tests."""
-    return warehouse.check(_scratch_warehouse(spark, data_dir), scratch_path(spark, "tests")).results
+    models = _scratch_warehouse(spark, data_dir)
+    return warehouse.check(models, scratch_path(spark, "tests")).results
 
 
 def export_marts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +63,8 @@ def export_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse and report completion and abandonment by all six factors."""
-    return reports.publish_report(_scratch_warehouse(spark, data_dir), scratch_path(spark, "report"))
+    models = _scratch_warehouse(spark, data_dir)
+    return reports.publish_report(models, scratch_path(spark, "report"))
 
 
 def tie_out_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,10 +41,11 @@ def refresh(
         studies=F.count_if(pages.is_study()),
     )
     current = pages.newest_versions(flat.frame).where(in_scope(settings)).select(*RAW_COLUMNS)
+    unreadable = pages.unreadable_pages(flat.frame)
     raw, _ = run_together(
         spark,
         lambda: target.replace_table(RAW_TABLE, current),
-        lambda: write_table(pages.unreadable_pages(flat.frame), target.location, "unreadable_pages"),
+        lambda: write_table(unreadable, target.location, "unreadable_pages"),
     )
     models = warehouse.build(target.qualified(RAW_TABLE), condition_map, target, settings)
     checked, _ = run_together(

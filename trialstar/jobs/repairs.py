@@ -39,14 +39,15 @@ def quarantine(raw: DataFrame, output_dir: str, settings: Settings = DEFAULTS) -
     """
     screened = screen_records(raw, settings)
     is_clean = F.col("broken_rules") == ""
+    clean = screened.where(is_clean).select(*raw.columns)
     _, quarantined = run_together(
         raw.sparkSession,
-        lambda: write_table(screened.where(is_clean).select(*raw.columns), output_dir, "clean_trials"),
+        lambda: write_table(clean, output_dir, "clean_trials"),
         lambda: write_table(screened.where(~is_clean), output_dir, "quarantined_trials"),
     )
     return rule_failures(quarantined, settings)
 
 
 def backfill_purpose(raw: DataFrame, pages: DataFrame, output_dir: str) -> DataFrame:
-    """Write and return ``backfilled_trials``: all records, their purposes filled in from the pages."""
+    """Write and return ``backfilled_trials``: all records, with purposes taken from the pages."""
     return write_table(fill_primary_purpose(raw, pages), output_dir, "backfilled_trials")

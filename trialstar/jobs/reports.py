@@ -29,7 +29,7 @@ def publish_report(models: Models, report_dir: str, settings: Settings = DEFAULT
 def tie_out_export(
     raw: DataFrame, exported: Models, report_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Write and return ``tie_out``: headline figures of the raw table next to those of the export."""
+    """Write and return ``tie_out``: the raw table's headline figures next to the export's."""
     figures = write_table(tie_out.headline_figures(raw, exported, settings), report_dir, "tie_out")
     if n_mismatches := figures.where("NOT is_match").count():
         log.warning("%d figures of the export differ from the source", n_mismatches)

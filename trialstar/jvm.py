@@ -41,7 +41,8 @@ def without_estimates(checkpointed: DataFrame) -> DataFrame:
     """
     spark, plan = checkpointed.sparkSession, checkpointed._jdf
     rows = plan.queryExecution().analyzed().rdd()
-    return DataFrame(spark._jsparkSession.internalCreateDataFrame(rows, plan.schema(), False), spark)
+    fresh = spark._jsparkSession.internalCreateDataFrame(rows, plan.schema(), False)
+    return DataFrame(fresh, spark)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:

@@ -22,9 +22,7 @@ def follow_to_end(links: DataFrame) -> DataFrame:
         ``node``, ``end`` and the number of ``hops``; both null if the walk runs in circles.
     """
     node, target, arrived = F.col("node"), F.col("target"), F.col("arrived")
-    start = links.select(
-        node, target, (node != target).cast("bigint").alias("hops"), (node == target).alias("arrived")
-    )
+    start = links.selectExpr("*", "bigint(node != target) AS hops", "node = target AS arrived")
     walks = measure(start, under_way=F.count_if(~arrived))
     # As long as any walk that has an end is under way, one of them arrives in every pass.
     before = None
@@ -55,19 +53,24 @@ def number_from_start(links: DataFrame) -> DataFrame:
     """
     node, target, place = F.col("node"), F.col("target"), F.col("place")
     first_place = F.when(F.col("is_start"), F.lit(1).cast("bigint")).alias("place")
-    state = measure(links.select(node, target, first_place), reached=F.count(place))
-    stride, before = 1, 0
-    while state.figures["reached"] > before:
-        before = state.figures["reached"]
-        met = state.frame.where(place.isNotNull() & target.isNotNull()).select(
-            target.alias("node"), (place + stride).alias("place")
+    states = [measure(links.select(node, target, first_place), newly_met=F.count(place))]
+    while states[-1].figures["newly_met"]:
+        stride = 2 ** (len(states) - 1)
+        # A node whose link has run off the end of its chain is done, so short chains drop out.
+        linked = states[-1].frame.where(target.isNotNull())
+        met = linked.where(place.isNotNull()).select(
+            target.alias("node"), (place + stride).alias("met_at")
         )
-        onward = state.select(node.alias("target"), target.alias("onward"))
-        doubled = lookup(state.frame, onward, "target").select(node, "onward", place)
-        merged = union_all([doubled, met]).groupBy(node)
-        state = measure(
-            merged.agg(F.max("onward").alias("target"), F.min(place).alias("place")),
-            reached=F.count(place),
+        onward = states[-1].select(node.alias("target"), target.alias("onward"))
+        merged = (
+            union_all([lookup(linked, onward, "target"), met])
+            .groupBy(node)
+            .agg(
+                F.max("onward").alias("target"),
+                F.least(F.min(place), F.min("met_at")).alias("place"),
+                (F.count(place) == 0).alias("was_unmet"),
+            )
         )
-        stride *= 2
-    return state.frame.where(place.isNotNull()).select(node, place)
+        states.append(measure(merged, newly_met=F.count_if(F.col("was_unmet") & place.isNotNull())))
+    placed = union_all(state.frame.where(place.isNotNull()) for state in states)
+    return placed.groupBy(node).agg(F.min(place).alias("place"))

@@ -28,7 +28,7 @@ class Measured:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where the loss of an executor cannot harm it."""
+    """Compute ``rows`` once into the shared folder, where losing an executor cannot harm them."""
     shared_folder(rows.sparkSession)
     return without_estimates(rows.checkpoint())
 

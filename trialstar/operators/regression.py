@@ -64,8 +64,8 @@ def fit_logistic(examples: DataFrame, n_features: int, penalty: float = 1.0) ->
 def _derivatives(examples: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
     """The log loss at ``weights`` with its gradient and Hessian, from one pass."""
     listed = ", ".join(f"{weight!r}D" for weight in weights.tolist())
-    margin = f"""aggregate(
-        zip_with(indices, values, (i, x) -> array({listed})[i] * x), 0D, (sum, term) -> sum + term)"""
+    products = f"zip_with(indices, values, (i, x) -> array({listed})[i] * x)"
+    margin = f"aggregate({products}, 0D, (sum, product) -> sum + product)"
     scored = compute_once(examples, margin=F.expr(margin)).selectExpr(
         "indices",
         "values",

@@ -106,7 +106,9 @@ def _keyword_graph(links: DataFrame, keywords: Measured) -> DataFrame:
     A condition's keywords are tied to its most telling one rather than all to each other.
     """
     ties = lookup(links, _condition_areas(links, keywords), NAME).where("keyword != area")
-    both_ways = ties.selectExpr("stack(2, keyword, area, area, keyword) AS (neighbour, keyword)", "uses")
+    both_ways = ties.selectExpr(
+        "stack(2, keyword, area, area, keyword) AS (neighbour, keyword)", "uses"
+    )
     loops = keywords.frame.selectExpr("keyword AS neighbour", "keyword", "1L AS uses")
     return checkpoint(both_ways.union(loops).groupBy("neighbour", "keyword").agg(*sums("uses")))
 
@@ -115,7 +117,8 @@ def _propagate(graph: DataFrame, keywords: Measured, max_passes: int, tolerance:
     """Let every keyword adopt the area that most of its ties have, until few of them move."""
     for _ in range(max_passes):
         votes = lookup(graph, keywords, "keyword", "inner")
-        elected = _elect(votes, "neighbour", F.col("uses") * F.col("weight")).toDF("keyword", "area")
+        weight = F.col("uses") * F.col("weight")
+        elected = _elect(votes, "neighbour", weight).withColumnRenamed("neighbour", "keyword")
         former = keywords.frame.select("keyword", "weight", F.col("area").alias("former_area"))
         keywords = measure(
             elected.join(former, "keyword"), moved=F.count_if(F.expr("area != former_area"))

@@ -52,7 +52,9 @@ def suggest_mappings(trials: DataFrame) -> DataFrame:
     )
 
 
-def nearest_targets(trials: DataFrame, condition_map: DataFrame, max_distance: int = 2) -> DataFrame:
+def nearest_targets(
+    trials: DataFrame, condition_map: DataFrame, max_distance: int = 2
+) -> DataFrame:
     """Match each spelling that the mapping does not know to the target fewest edits away.
 
     Case is ignored. ``n_nearest`` above 1 warns that other targets are just as near.

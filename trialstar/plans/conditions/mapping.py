@@ -15,9 +15,8 @@ TARGET = "condition_name_normalized"
 
 def chosen_targets(condition_map: DataFrame) -> DataFrame:
     """One target per spelling, the smallest, so that a repeated key never multiplies rows."""
-    return condition_map.dropna(subset=[SPELLING, TARGET]).groupBy(SPELLING).agg(
-        F.min(TARGET).alias(TARGET)
-    )
+    complete = condition_map.dropna(subset=[SPELLING, TARGET])
+    return complete.groupBy(SPELLING).agg(F.min(TARGET).alias(TARGET))
 
 
 def normalize(rows: DataFrame, condition_map: DataFrame, name: str = "condition_name") -> DataFrame:

@@ -167,8 +167,8 @@ def _weigh_pieces(aliases: DataFrame) -> Measured:
     common words alone still gets a related name, the start of a word also finds one alias with it.
     """
     piece = F.col("piece")
-    held = aliases.withColumn("piece", F.explode_outer(F.array_distinct(_pieces("alias"))))
-    held = checkpoint(held)
+    distinct_pieces = F.array_distinct(_pieces("alias"))
+    held = checkpoint(aliases.withColumn("piece", F.explode_outer(distinct_pieces)))
     spread = held.groupBy(piece).agg(
         (1 / F.sqrt(F.count("*"))).alias("weight"), F.min("alias").alias("first_alias")
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trialstar.functions.aggregates import sum_where
 from trialstar.functions.lists import COUNTRIES
 from trialstar.functions.outcomes import is_abandoned, is_completed, percent
 from trialstar.functions.trials import is_medical_condition
@@ -43,13 +44,10 @@ def distinct_outcomes(trials: DataFrame, condition_map: DataFrame) -> DataFrame:
         .groupingSets([[name, "nct_id"], [name, SPELLING]], name, "nct_id", SPELLING)
         .agg(F.count("*").alias("entries"), *_any_outcome())
     )
-    return (
-        parts.groupBy(name, is_medical_condition(name).alias("is_medical_condition"))
-        .agg(
-            F.sum(F.when(F.col("nct_id").isNull(), F.col("entries"))).alias("n_entries"),
-            F.count(SPELLING).alias("n_spellings"),
-            *_count_trials(),
-        )
+    return parts.groupBy(name, is_medical_condition(name).alias("is_medical_condition")).agg(
+        sum_where(F.col("nct_id").isNull(), "entries").alias("n_entries"),
+        F.count(SPELLING).alias("n_spellings"),
+        *_count_trials(),
     )
 
 

@@ -96,7 +96,7 @@ def dashboard(
 def _labelled_facts(models: Models, date_role: str) -> DataFrame:
     """The fact rows that have a status, with a column for each visual that needs no bridge."""
     statuses = models["dim_status"].select("status_id", F.col("status_label").alias("status"))
-    years = models["dim_date"].select(F.col("date_id").alias(date_role), F.col("year").cast("string"))
+    years = models["dim_date"].selectExpr(f"date_id AS {date_role}", "string(year) AS year")
     facts = lookup(lookup(models[FACT], statuses, "status_id", "inner"), years, date_role)
     sponsor_class = F.col("lead_sponsor_class")
     return facts.withColumns(

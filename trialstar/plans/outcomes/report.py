@@ -50,8 +50,8 @@ def mart_tallies(models: Models) -> dict[str, DataFrame]:
     from_staging = _list_tallies(disputed, models["dim_condition"])
 
     links = union_all(
-        models[bridge.name].selectExpr("nct_id", f"'{factor}' AS factor", f"{bridge.label} AS label")
-        for factor, bridge in BRIDGED_FACTORS.items()
+        models[bridge.name].selectExpr("nct_id", f"'{name}' AS factor", f"{bridge.label} AS label")
+        for name, bridge in BRIDGED_FACTORS.items()
     )
     agreed = lookup(links, trials, "nct_id", skewed_like=fact).where("NOT is_disputed")
     counts = checkpoint(
@@ -114,7 +114,7 @@ def _list_tallies(trials: DataFrame, condition_map: DataFrame) -> dict[str, Data
 
 
 def _outcome_per_trial(fact: DataFrame) -> DataFrame:
-    """What a bridge row of each counted trial adds to the three counts, unless it ``is_disputed``."""
+    """What a bridge row of each trial adds to the three counts, unless that ``is_disputed``."""
     tests = dict(zip(COUNT_COLUMNS, (has_status(), F.col("is_completed"), F.col("is_abandoned"))))
     is_unanimous = [F.count_if(test).isin(0, F.count("*")) for test in tests.values()]
     return (

@@ -23,7 +23,7 @@ def headline_figures(raw: DataFrame, marts: Models, settings: Settings = DEFAULT
     """Status counts and overview figures of all raw records, next to what the dashboard shows.
 
     The report side reads the fact through its status dimension and uses the stored flags and
-    durations, as the dashboard does. Records without a status drop out there and so cause a mismatch.
+    durations, as the dashboard does. Records without a status drop out there, as a mismatch shows.
     """
     statuses = marts["dim_status"].select("status_id", "status_code")
     shown = lookup(marts[FACT], statuses, "status_id", "inner")

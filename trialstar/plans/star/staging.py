@@ -9,13 +9,12 @@ from trialstar.settings import DEFAULTS, Settings
 
 def stage(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Parse the three trial dates. One that is malformed or outside the window becomes null."""
-    return raw.withColumns({name: partial_date(name, settings.window) for name in DATE_TEXT_COLUMNS})
+    dates = {name: partial_date(name, settings.window) for name in DATE_TEXT_COLUMNS}
+    return raw.withColumns(dates)
 
 
 def staging_view_sql(raw_table: str, settings: Settings = DEFAULTS) -> str:
     """:func:`stage` as the definition of a view over the table named ``raw_table``."""
-    columns = (
-        f"{partial_date_sql(name, settings.window)} AS {name}" if name in DATE_TEXT_COLUMNS else name
-        for name in RAW_COLUMNS
-    )
+    dates = {name: partial_date_sql(name, settings.window) for name in DATE_TEXT_COLUMNS}
+    columns = (f"{dates.get(name, name)} AS {name}" for name in RAW_COLUMNS)
     return f"SELECT {', '.join(columns)} FROM {raw_table}"

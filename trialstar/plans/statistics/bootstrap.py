@@ -50,12 +50,12 @@ def enrollment_intervals(
             F.percentile("mean", [0.025, 0.975]).alias("bounds"),
         )
     )
-    centre = F.expr("aggregate(means, 0D, (sum, m) -> sum + m) / size(means)")
+    centre = F.expr("aggregate(means, 0D, (s, m) -> s + m) / size(means)")
     return compute_once(classes, centre=centre).selectExpr(
         group,
         "n_rows",
         "avg_enrollment",
-        "sqrt(aggregate(means, 0D, (sum, m) -> sum + pow(m - centre, 2)) / size(means)) AS std_error",
+        "sqrt(aggregate(means, 0D, (s, m) -> s + pow(m - centre, 2)) / size(means)) AS std_error",
         "bounds[0] AS ci_low",
         "bounds[1] AS ci_high",
     )

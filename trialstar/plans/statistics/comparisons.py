@@ -63,7 +63,7 @@ def size_correlation(trials: DataFrame) -> DataFrame:
     size_from_mean = size - F.col("size_sum") / F.col("n_all")
     rank_from_mean = F.col("through") - (n + F.col("n_all")) / 2
     # A row that counts nothing keeps a population without records in the result.
-    placeholders = trials.sparkSession.sql("VALUES ('all', 0), ('concluded', 0) AS t(population, n)")
+    placeholders = trials.sparkSession.sql("VALUES ('all', 0), ('concluded', 0) t(population, n)")
     return (
         union_all([cumulated.rows(), placeholders])
         .groupBy("population")

@@ -9,7 +9,7 @@ from trialstar.functions.lists import CONDITIONS, COUNTRIES, INTERVENTION_TYPES,
 from trialstar.functions.outcomes import is_abandoned, is_concluded
 from trialstar.functions.text import non_empty
 from trialstar.functions.trials import enrollment_band
-from trialstar.operators.checkpoints import checkpoint, measure
+from trialstar.operators.checkpoints import Measured, checkpoint, measure
 from trialstar.operators.lookup import lookup
 from trialstar.operators.regression import fit_logistic
 from trialstar.plans.conditions.mapping import SPELLING, TARGET, chosen_targets
@@ -25,7 +25,20 @@ def odds_ratios(raw: DataFrame, condition_map: DataFrame, min_percent: int = 1)
     the features at a hundred for each term of the average record, whatever the size of the table.
     There are no rows unless both outcomes occur.
     """
-    spark = raw.sparkSession
+    records = _labelled_terms(raw, condition_map)
+    counts = records.frame.select(F.explode("terms").alias("term")).groupBy("term").count()
+    is_common = 100 * F.col("count") >= min_percent * records.n_rows
+    features = dict(sorted(counts.where(is_common).collect()))
+
+    weights = fit_logistic(_patterns(records.frame, list(features)), len(features))
+    if weights is None:
+        return raw.sparkSession.createDataFrame(_RESULT.empty_table())
+    columns = [["intercept", *features], [records.n_rows, *features.values()], np.exp(weights)]
+    return raw.sparkSession.createDataFrame(pa.table(columns, schema=_RESULT))
+
+
+def _labelled_terms(raw: DataFrame, condition_map: DataFrame) -> Measured:
+    """One row per concluded record: whether it ``is_abandoned``, and its distinct ``terms``."""
     terms = terms_of(
         single={"sponsor": non_empty("lead_sponsor_class"), "band": enrollment_band()},
         several={
@@ -35,11 +48,11 @@ def odds_ratios(raw: DataFrame, condition_map: DataFrame, min_percent: int = 1)
             "condition": CONDITIONS.entries(),
         },
     )
-    # The checkpoint pins the record numbers, which would otherwise differ between readers.
-    records = measure(
+    # The checkpoint pins the record numbers, which a task that is run again could give out anew.
+    numbered = checkpoint(
         raw.where(is_concluded()).select(
             F.monotonically_increasing_id().alias("record"),
-            is_abandoned().alias("label"),
+            is_abandoned().alias("is_abandoned"),
             terms.alias("terms"),
         )
     )
@@ -47,25 +60,19 @@ def odds_ratios(raw: DataFrame, condition_map: DataFrame, min_percent: int = 1)
         F.concat(F.lit("condition="), SPELLING).alias("term"),
         F.concat(F.lit("condition="), TARGET).alias("normalized"),
     )
-    spelled = records.frame.select("record", "label", F.explode_outer("terms").alias("term"))
-    held = checkpoint(
-        lookup(spelled, renamed, "term")
-        .groupBy("record", "label")
+    return measure(
+        lookup(numbered.withColumn("term", F.explode_outer("terms")), renamed, "term")
+        .groupBy("record", "is_abandoned")
         .agg(F.collect_set(F.coalesce("normalized", "term")).alias("terms"))
     )
-    counts = held.select(F.explode("terms").alias("term")).groupBy("term").count()
-    features = sorted(counts.where(100 * F.col("count") >= min_percent * records.n_rows).collect())
-    names = [term for term, _ in features]
 
-    known = F.lit(names).cast("array<string>")
+
+def _patterns(records: DataFrame, features: list[str]) -> DataFrame:
+    """Training rows, in which all records with the same features are one."""
+    known = F.lit(features).cast("array<string>")
     positions = F.transform("terms", lambda term: F.array_position(known, term).cast("int"))
-    patterns = (
-        held.groupBy(F.sort_array(F.array_remove(positions, 0)).alias("indices"))
-        .agg(F.count("*").alias("n"), F.count_if("label").alias("positives"))
+    return (
+        records.groupBy(F.sort_array(F.array_remove(positions, 0)).alias("indices"))
+        .agg(F.count("*").alias("n"), F.count_if("is_abandoned").alias("positives"))
         .withColumn("values", F.array_repeat(F.lit(1.0), F.size("indices")))
     )
-    weights = fit_logistic(patterns, len(names))
-    if weights is None:
-        return spark.createDataFrame(_RESULT.empty_table())
-    sizes = [records.n_rows, *(count for _, count in features)]
-    return spark.createDataFrame(pa.table([["intercept", *names], sizes, np.exp(weights)], schema=_RESULT))

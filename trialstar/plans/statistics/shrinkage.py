@@ -35,7 +35,7 @@ def shrunken_rates(trials: DataFrame) -> DataFrame:
 
 
 def _likeliest_strength(rated: DataFrame) -> int:
-    """The strength with the greatest beta-binomial likelihood; of equally good ones the smallest."""
+    """The strength with the greatest beta-binomial likelihood; ties go to the smallest."""
     # A single trial is equally likely under every strength, and would only add numerical noise.
     informative = rated.where("class_rate > 0 AND class_rate < 1 AND concluded > 1")
     # Up to a constant, the likelihood is a ratio of three rising factorials.

@@ -28,10 +28,11 @@ def distinct_by_country(trials: DataFrame) -> DataFrame:
     )
     entries = listed.select("*", F.posexplode_outer("spellings").alias("place", "spelling"))
     opens_record = F.zeroifnull("place") == 0
+    trial, sponsor = (F.when(opens_record, F.col(name)) for name in ("nct_id", "lead_sponsor_name"))
     return entries.groupBy("country_name").agg(
         F.count_if(opens_record).alias("n_rows"),
-        _estimate_distinct(F.when(opens_record, F.col("nct_id"))).alias("approx_trials"),
-        _estimate_distinct(F.when(opens_record, F.col("lead_sponsor_name"))).alias("approx_sponsors"),
+        _estimate_distinct(trial).alias("approx_trials"),
+        _estimate_distinct(sponsor).alias("approx_sponsors"),
         _estimate_distinct(F.col("spelling")).alias("approx_conditions"),
     )
 

@@ -74,6 +74,8 @@ def incidence_curves(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
 def _started_in_window(raw: DataFrame, settings: Settings) -> DataFrame:
     """The records that ``started`` in the window, with the day they ``ended``, however late."""
     dated = compute_once(
-        raw, started=partial_date("start_date", settings.window), ended=partial_date("completion_date")
+        raw,
+        started=partial_date("start_date", settings.window),
+        ended=partial_date("completion_date"),
     )
     return dated.where(F.col("started").isNotNull())

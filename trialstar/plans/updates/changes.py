@@ -33,9 +33,8 @@ def changed_columns(raw: DataFrame, updates: DataFrame) -> DataFrame:
     A column has changed if none of the trial's stored records has the newest update's value.
     """
     compared = list(enumerate(RAW_COLUMNS[1:]))
-    newest = measure(
-        newest_updates(updates).select("nct_id", "update_id", F.struct(*RAW_COLUMNS[1:]).alias("new"))
-    )
+    values = F.struct(*RAW_COLUMNS[1:]).alias("new")
+    newest = measure(newest_updates(updates).select("nct_id", "update_id", values))
     # One bit per column lets all records of a trial be combined before the shuffle.
     equal_bits = " | ".join(f"if({name} <=> new.{name}, {1 << i}, 0)" for i, name in compared)
     matches = lookup(raw, newest, "nct_id", "inner").selectExpr(
@@ -60,9 +59,10 @@ def orphan_values(raw: DataFrame, updates: DataFrame) -> DataFrame:
     checked = [*_SINGLE_VALUED_KEYS, *(listed.name for listed in BRIDGED_LISTS)]
     incoming = _key_values(updates.select("update_id", *checked).distinct(), keep=["update_id"])
     # Coded columns repeat a lot, so only their distinct values are taken apart.
+    codes = ("overall_status", "lead_sponsor_class", "phases", "intervention_types")
     parts = (
         raw.select("nct_id", "conditions"),
-        raw.select("overall_status", "lead_sponsor_class", "phases", "intervention_types").distinct(),
+        raw.select(*codes).distinct(),
         raw.select("countries").distinct(),
     )
     stored = union_all(map(_key_values, parts)).withColumn("is_stored", F.lit(True))

@@ -16,7 +16,8 @@ def status_periods(updates: DataFrame) -> DataFrame:
     one trial may be spread over any number of tasks.
     """
     status, one = F.col("overall_status"), F.lit(1)
-    distinct = updates.where(has_id() & has_status()).select("nct_id", *UPDATE_ORDER, status).distinct()
+    usable = updates.where(has_id() & has_status())
+    distinct = usable.select("nct_id", *UPDATE_ORDER, status).distinct()
     openings = (
         SortedGroups.of(distinct, ["nct_id"], UPDATE_ORDER)
         .with_columns(
@@ -49,7 +50,8 @@ def transition_counts(periods: DataFrame) -> DataFrame:
     moves = (
         periods.where(F.col("previous_status").isNotNull())
         .groupBy(
-            F.col("previous_status").alias("from_status"), F.col("overall_status").alias("to_status")
+            F.col("previous_status").alias("from_status"),
+            F.col("overall_status").alias("to_status"),
         )
         .agg(F.count("*").alias("n_moves"), F.count_distinct("nct_id").alias("n_trials"))
     )

@@ -17,6 +17,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Keeps a sketch for each of a few hundred countries in memory instead of sorting their rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Streaming state is never expired, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

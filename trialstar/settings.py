@@ -18,7 +18,7 @@ class DateRange:
 
 @dataclass(frozen=True)
 class Support:
-    """The size from which a group's rates are trusted: ``rows``, or ``percent`` of a small table."""
+    """The size from which a group's rates are trusted: ``rows``, or ``percent`` if that is less."""
 
     rows: int
     percent: int

@@ -85,8 +85,8 @@ def holds_record() -> Column:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Judge each line that holds a record on its own, so that a torn one cannot harm the next.
 
-    A line ``is_good`` if it has exactly 28 properly quoted fields, of which the typed ones are empty
-    or valid. A good line gets the 28 typed raw columns, and only a bad one keeps its ``line_text``.
+    A line ``is_good`` if it has exactly 28 properly quoted fields whose typed ones are empty or
+    valid. A good line gets the 28 typed raw columns, and only a bad one keeps its ``line_text``.
     """
     line = F.col("line_text")
     as_text = ddl(dict.fromkeys(RAW_COLUMNS, "string"))

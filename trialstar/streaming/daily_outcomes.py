@@ -20,9 +20,9 @@ _SCHEMA = (
 class DailyOutcomes(StreamingJob):
     """Keeps ``days``, in which a late update corrects the day on which it was extracted.
 
-    The state holds one bit per update and count, in words of 64 neighbouring ids. Setting a bit twice
-    changes nothing, so repeated deliveries need no separate step and collapse before the shuffle,
-    and the state is up to 64 times smaller than a row for each id.
+    The state holds one bit per update and count, in words of 64 neighbouring ids. Setting a bit
+    twice changes nothing, so repeated deliveries need no separate step and collapse before the
+    shuffle, and the state is up to 64 times smaller than with a row for each id.
     """
 
     output_mode = "complete"
@@ -35,9 +35,8 @@ class DailyOutcomes(StreamingJob):
         is_late = F.expr(f"landed_at - extracted_at > {LATE_AFTER}")
         tests = (F.lit(True), is_completed(), is_abandoned(), is_late)
         bit = F.expr("shiftleft(1L, int(update_id & 63))")
-        return stream.groupBy(
-            F.to_date("extracted_at").alias("extract_day"), F.shiftright("update_id", 6).alias("word")
-        ).agg(
+        day = F.to_date("extracted_at").alias("extract_day")
+        return stream.groupBy(day, F.shiftright("update_id", 6).alias("word")).agg(
             *(F.bit_or(F.when(test, bit)).alias(name) for name, test in zip(_COUNTS, tests)),
             F.max("landed_at").alias("last_landed_at"),
         )
@@ -47,7 +46,7 @@ class DailyOutcomes(StreamingJob):
             *(F.zeroifnull(F.sum(F.bit_count(name))).alias(name) for name in _COUNTS),
             F.max("last_landed_at").alias("last_landed_at"),
         )
-        # Spark saves a batch's state only if the batch is read, even when its days are stored already.
+        # Spark saves the state only if the batch is read, so it is read even if already stored.
         self.days.write(number, checkpoint(days))
 
     def result(self) -> DataFrame:

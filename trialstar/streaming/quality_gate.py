@@ -56,10 +56,12 @@ class QualityGate(StreamingJob):
         if number == 0:
             return batch
         update_id = F.col("update_id")
-        ids = measure(batch.select(update_id).distinct(), low=F.min(update_id), high=F.max(update_id))
+        arrived = batch.select(update_id).distinct()
+        ids = measure(arrived, low=F.min(update_id), high=F.max(update_id))
         stored = union_all(
             table.read(range(number)).select(update_id) for table in (self.staged, self.quarantine)
         )
         # Ids rise over time, so the range lets the scan skip most older files by their statistics.
         nearby = stored.where(update_id.between(ids.figures["low"], ids.figures["high"]))
-        return lookup(batch, lookup(nearby, ids, "update_id", "left_semi"), "update_id", "left_anti")
+        seen = lookup(nearby, ids, "update_id", "left_semi")
+        return lookup(batch, seen, "update_id", "left_anti")

@@ -1,4 +1,4 @@
-"""Totals over the newest update of each trial, kept current by taking back what an update replaces."""
+"""Totals over each trial's newest update, kept current by taking back what an update replaces."""
 
 from abc import abstractmethod
 from collections.abc import Mapping
@@ -106,7 +106,8 @@ class ConditionOutcomes(RunningTotals):
 
     @cached_property
     def _condition_map(self) -> DataFrame:
-        """The mapping of the first run: a trial must be taken back under the name it was added to."""
-        kept = Versions(self.spark, f"{self.output_dir}/condition_map", TABLE_SCHEMAS["condition_map"])
+        """The first run's mapping: a trial must be taken back under the name it was added to."""
+        path = f"{self.output_dir}/condition_map"
+        kept = Versions(self.spark, path, TABLE_SCHEMAS["condition_map"])
         kept.write(0, self._given_map)
         return kept.latest()
