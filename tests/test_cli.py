@@ -43,7 +43,7 @@ def test_the_steps_chain_up_and_exit_codes_tell_of_failures(spark, run, tmp_path
         ("--window 2015-01-01 2015-12-31 quarantine --raw @/raw_trials.parquet", "clean_trials"),
         ("upsert --raw @/raw_trials.parquet --updates @/trial_updates.parquet", "current_trials"),
         ("status-history --updates @/trial_updates.parquet", "status_history"),
-        ("stream-alerts --data @", "alerts"),
+        ("stream-alerts --data @", "abandonment_alerts/alerts"),
     ],
 )
 def test_a_command_writes_its_table(run, tmp_path, line, table):

@@ -162,7 +162,7 @@ def test_a_version_counts_only_when_complete_and_is_then_final(spark, tmp_path):
     assert versions.latest().collect() == []
     versions.write(0, spark.range(1))
     unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-    spark.range(50).write.options(**unmarked).parquet(str(tmp_path / "v00000001"))
+    spark.range(50).write.options(**unmarked).parquet(str(tmp_path / "version=1"))
     assert versions.numbers() == [0]
     versions.write(1, spark.range(5, 6))
     versions.write(1, spark.range(9))

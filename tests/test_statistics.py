@@ -166,6 +166,26 @@ def test_forecasts_beat_the_median(spark, sample_dir, tmp_path):
     assert tuple(reported) == pytest.approx((len(judged), model_error, median_error), abs=1e-3)
 
 
+def test_models_recover_a_planted_effect_on_unseen_trials(spark):
+    def record(i, year):
+        is_late_phase = i % 2 == 1
+        return trial(
+            None,
+            phases="PHASE3\xa0|" if is_late_phase else "PHASE1",
+            overall_status="TERMINATED" if i % 20 < (12 if is_late_phase else 2) else "COMPLETED",
+            completion_date="2019-01" if is_late_phase else "2016-01",
+            conditions=f"Pox {year} {i}",
+            study_first_posted_date=date(year, 1, 1),
+        )
+
+    older = [record(i, 2015) for i in range(4000)]
+    raw = frame(spark, "raw_trials", [*older, record(18, 2021), record(19, 2021)])
+    risks = sorted(row.risk for row in forecasts.abandonment_risk(raw).collect())
+    assert risks == pytest.approx([0.1, 0.6], abs=0.02)
+    for row in forecasts.trial_duration(raw).collect():
+        assert row.predicted_days == pytest.approx(row.actual_days, rel=0.05)
+
+
 @pytest.mark.parametrize("predict", [forecasts.abandonment_risk, forecasts.trial_duration])
 def test_what_reveals_the_outcome_is_no_input(spark, awkward_dir, predict):
     posted = {"study_first_posted_date": date(2022, 1, 1)}

@@ -78,6 +78,13 @@ def test_no_page_is_lost_or_doubled(spark, awkward_dir, tmp_path):
     assert_same_rows(job.unreadable_pages.read().select("fetch_id", "body"), enumerate(NOT_PAGES))
 
 
+def test_tables_without_their_progress_are_not_continued(spark, tmp_path):
+    job = StatusCounts(spark, f"{tmp_path}/output")
+    job.totals.write(0, job.result())
+    with pytest.raises(RuntimeError, match="no progress"):
+        feed(job, tmp_path, [update(1, "T1", 1)])
+
+
 def test_a_trial_leaves_its_former_status_unless_the_update_is_older(spark, tmp_path):
     job = StatusCounts(spark, f"{tmp_path}/output")
     first = [update(1, "T1", 1, overall_status="RECRUITING")]

@@ -57,8 +57,8 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
     """Count the failures of every check. A failed one does not stop the others.
 
     A key and the columns that point to it form a family, in which each value is counted once per
-    member. That answers all tests with a single shuffle and no join, and a hot value collapses
-    before it.
+    member. That answers all tests without joining the tables, in one large shuffle before which a
+    hot value collapses.
 
     Returns:
         ``model_name``, ``column_name``, ``test_name``, ``failures`` and ``passed``.
@@ -67,8 +67,9 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
     for check in checks:
         if check.field not in families[check.key]:
             families[check.key].append(check.field)
+    values = _stack_values(tables, list(families.values()))
     outcomes = ", ".join(f"'{test}', {failures}" for test, failures in _FAILURES.items())
-    found = _profile_members(tables, list(families.values())).selectExpr(
+    found = _profile_members(values, max(map(len, families.values()))).selectExpr(
         "family", "member", f"stack({len(_FAILURES)}, {outcomes}) AS (test_name, failures)"
     )
     wanted = [
@@ -90,35 +91,45 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
     )
 
 
-def _profile_members(tables: Mapping[str, DataFrame], families: list[list[Field]]) -> DataFrame:
-    """Each member's rows and repeated values, by ``is_null``, ``is_negative`` and ``is_in_key``."""
-    # Each table is read once. Families of one data type share a column for their values.
-    kinds = [tables[key.table].schema[key.column].dataType for key, *_ in families]
-    slots = {kind: f"value_{kinds.index(kind)}" for kind in kinds}
+def _stack_values(tables: Mapping[str, DataFrame], families: list[list[Field]]) -> DataFrame:
+    """Every tested cell as a row with its ``family`` and ``member``, from one scan per table.
+
+    The value stands in the one of the further columns that has its family's data type.
+    """
+    kinds = [tables[key.table].schema[key.column].dataType.simpleString() for key, *_ in families]
+    slots = list(dict.fromkeys(kinds))
     cells = defaultdict(list)
-    for family, (fields, own_kind) in enumerate(zip(families, kinds)):
+    for family, (fields, kind) in enumerate(zip(families, kinds)):
         for member, (table, column) in enumerate(fields):
-            own = f"CAST(`{column}` AS {own_kind.simpleString()})"
-            filled = (own if kind == own_kind else "NULL" for kind in slots)
+            filled = (f"CAST(`{column}` AS {kind})" if slot == kind else "NULL" for slot in slots)
             cells[table].append(f"{family}, {member}, {', '.join(filled)}")
-    names = f"family, member, {', '.join(slots.values())}"
-    values = union_all(
+    names = ", ".join(["family", "member", *(f"value_{i}" for i in range(len(slots)))])
+    return union_all(
         tables[table].selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS ({names})")
         for table, rows in cells.items()
     )
 
-    members = range(max(map(len, families)))
-    counts = values.groupBy("family", *slots.values()).agg(
-        *(F.expr(f"count_if(member = {m}) AS n_{m}") for m in members)
+
+def _profile_members(values: DataFrame, n_members: int) -> DataFrame:
+    """Each member's rows and repeated values, by ``is_null``, ``is_negative`` and ``is_in_key``."""
+    slots = values.drop("family", "member").schema
+    counts = values.groupBy("family", *slots.names).agg(
+        *(F.expr(f"count_if(member = {m}) AS n_{m}") for m in range(n_members))
+    )
+    is_null = " AND ".join(f"{slot.name} IS NULL" for slot in slots)
+    signs = [f"{slot.name} < 0" for slot in slots if isinstance(slot.dataType, NumericType)]
+    figures = ", ".join(
+        f"struct(sum(n_{m}) AS n_rows, count_if(n_{m} > 1) AS n_repeated_values)"
+        for m in range(n_members)
     )
-    is_null = " AND ".join(f"{slot} IS NULL" for slot in slots.values())
-    numeric = [slot for kind, slot in slots.items() if isinstance(kind, NumericType)]
-    is_negative = " OR ".join(f"{slot} < 0" for slot in numeric) or "false"
-    figures = (f"struct(sum(n_{m}) n_rows, count_if(n_{m} > 1) n_repeated_values)" for m in members)
     return (
-        counts.selectExpr("*", f"{is_null} AS is_null", f"{is_negative} AS is_negative")
-        .groupBy("family", "is_null", "is_negative", F.expr("n_0 > 0 AS is_in_key"))
-        .agg(F.expr(f"array({', '.join(figures)}) AS members"))
+        counts.groupBy(
+            "family",
+            F.expr(is_null).alias("is_null"),
+            F.expr(" OR ".join(signs) or "false").alias("is_negative"),
+            F.expr("n_0 > 0").alias("is_in_key"),
+        )
+        .agg(F.expr(f"array({figures}) AS members"))
         .select("*", F.posexplode("members").alias("member", "figures"))
         .select("*", "figures.*")
     )

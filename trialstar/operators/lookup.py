@@ -37,7 +37,8 @@ def lookup(
     keys that are frequent in ``rows``, null included, are spread over many tasks.
 
     Args:
-        how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+        how: ``left``, ``inner``, ``left_semi`` or ``left_anti``. Prefer ``left`` to ``inner``
+            where nearly all rows have a partner, which spares looking for those that have none.
         skewed_like: A table with the same hot keys, to look for them in if ``rows`` is costly.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):

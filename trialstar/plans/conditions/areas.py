@@ -116,7 +116,7 @@ def _keyword_graph(links: DataFrame, keywords: Measured) -> DataFrame:
 def _propagate(graph: DataFrame, keywords: Measured, max_passes: int, tolerance: float) -> Measured:
     """Let every keyword adopt the area that most of its ties have, until few of them move."""
     for _ in range(max_passes):
-        votes = lookup(graph, keywords, "keyword", "inner")
+        votes = lookup(graph, keywords, "keyword")
         weight = F.col("uses") * F.col("weight")
         elected = _elect(votes, "neighbour", weight).withColumnRenamed("neighbour", "keyword")
         former = keywords.frame.select("keyword", "weight", F.col("area").alias("former_area"))
@@ -129,7 +129,7 @@ def _propagate(graph: DataFrame, keywords: Measured, max_passes: int, tolerance:
 
 
 def _condition_areas(links: DataFrame, keywords: Measured) -> Measured:
-    votes = lookup(links, keywords, "keyword", "inner")
+    votes = lookup(links, keywords, "keyword")
     return measure(_elect(votes, NAME, F.col("uses") * F.col("weight")))
 
 

@@ -82,7 +82,7 @@ def dashboard(
     own_bars = selection.frame.unpivot(list(parts), _ON_FACT, "visual", "label")
     trials = selection.frame.where(has_id()).groupBy("nct_id").agg(*sums(*parts))
     members = union_all(_members(models, visual) for visual in _ON_BRIDGES).distinct()
-    linked = lookup(members, trials, "nct_id", "inner", skewed_like=selection.frame)
+    linked = lookup(members, trials, "nct_id", skewed_like=selection.frame).where("n_trials > 0")
     bars = (
         union_all([own_bars, linked])
         .groupBy("visual", "label")

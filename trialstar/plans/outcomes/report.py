@@ -1,5 +1,8 @@
 """The report over all six factors, and which factor makes the greatest difference."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +50,7 @@ def mart_tallies(models: Models) -> dict[str, DataFrame]:
     lists = models[STAGING].select("nct_id", "overall_status", *(c.name for c in BRIDGED_LISTS))
     in_dispute = trials.frame.where("is_disputed").select("nct_id")
     disputed = checkpoint(lookup(lists, in_dispute, "nct_id", "left_semi"))
+    # The condition dimension has the mapping's two columns, as they were when the marts were built.
     from_staging = _list_tallies(disputed, models["dim_condition"])
 
     links = union_all(
@@ -116,13 +120,13 @@ def _list_tallies(trials: DataFrame, condition_map: DataFrame) -> dict[str, Data
 def _outcome_per_trial(fact: DataFrame) -> DataFrame:
     """What a bridge row of each trial adds to the three counts, unless that ``is_disputed``."""
     tests = dict(zip(COUNT_COLUMNS, (has_status(), F.col("is_completed"), F.col("is_abandoned"))))
-    is_unanimous = [F.count_if(test).isin(0, F.count("*")) for test in tests.values()]
+    is_split = (F.count_if(test).between(1, F.count("*") - 1) for test in tests.values())
     return (
         fact.where(has_id())
         .groupBy("nct_id")
         .agg(
             *(F.least(F.count_if(test), F.lit(1)).alias(name) for name, test in tests.items()),
-            (~F.least(*is_unanimous)).alias("is_disputed"),
+            reduce(or_, is_split).alias("is_disputed"),
         )
         .where("total > 0")
     )

@@ -33,14 +33,17 @@ class Bridge:
     shown: str | None = None
 
     def build(self, trials: DataFrame, dimension: DataFrame) -> DataFrame:
-        """One row per entry of each record, repeats included."""
+        """One row per entry of each record, repeats included.
+
+        An entry that ``dimension`` lacks gets a null key, which the data tests report.
+        """
         members = dimension.select(
             F.col(self.entry or self.label).alias("entry"),
             self.key,
             F.col(self.shown or self.label).alias(self.label),
         )
         lists = trials.select("nct_id", self.listed.name)
-        linked = lookup(explode_entries(lists, self.listed, "entry"), members, "entry", "inner")
+        linked = lookup(explode_entries(lists, self.listed, "entry"), members, "entry")
         return linked.select("nct_id", self.key, self.label)
 
 

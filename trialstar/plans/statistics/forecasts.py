@@ -6,7 +6,7 @@ date means that their reported quality is measured on trials they have never see
 
 from pyspark.ml import Predictor
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
@@ -16,13 +16,13 @@ from trialstar.functions import lists
 from trialstar.functions.dates import days_between, partial_date
 from trialstar.functions.outcomes import count_outcomes, is_abandoned, is_completed, is_concluded
 from trialstar.functions.trials import enrollment_band
-from trialstar.operators.checkpoints import measure
-from trialstar.plans.statistics.terms import terms_of
+from trialstar.operators.checkpoints import checkpoint, measure
+from trialstar.plans.statistics.terms import common_terms, terms_of
 from trialstar.settings import DEFAULTS, Settings
 
-# A term is a feature if this share of the training records has it. The vocabulary stays within
-# what MLlib's one-pass linear solver takes.
-MIN_TERM_SHARE = 0.002
+# A term is a feature if one in so many training records has it, up to the number of features that
+# MLlib's one-pass linear solver takes.
+FEATURE_ONE_IN = 500
 MAX_FEATURES = 4_096
 
 # Ridge penalties on the summed loss. They matter less as the training data grows.
@@ -141,17 +141,17 @@ def _fit_and_predict(
     default: float,
 ) -> DataFrame:
     """Learn ``label`` from ``terms``, and replace the terms of ``unseen`` by an ``estimate``."""
-    examples = measure(training.select("terms", "label"), low=F.min("label"), high=F.max("label"))
+    examples = measure(
+        training.select("terms", "label"),
+        mean=F.coalesce(F.avg("label"), F.lit(default)),
+        varies=F.min("label") < F.max("label"),
+    )
     kept = [column for column in unseen.columns if column != "terms"]
-    low, high = examples.figures["low"], examples.figures["high"]
-    if low == high:
-        return unseen.select(*kept, F.lit(default if low is None else low).alias("estimate"))
-
-    # A term that every record has keeps the vocabulary from being empty.
-    padded = F.array_append("terms", "any")
-    known, unseen = (rows.withColumn("terms", padded) for rows in (examples.frame, unseen))
-    encoder = CountVectorizer(
-        inputCol="terms", outputCol="features", minDF=MIN_TERM_SHARE, vocabSize=MAX_FEATURES
-    ).fit(known)
-    model = learner.fit(encoder.transform(known), {learner.regParam: penalty / examples.n_rows})
+    vocabulary = list(common_terms(examples, FEATURE_ONE_IN))[:MAX_FEATURES]
+    if not (vocabulary and examples.figures["varies"]):
+        return unseen.select(*kept, F.lit(examples.figures["mean"]).alias("estimate"))
+
+    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
+    encoded = checkpoint(encoder.transform(examples.frame).drop("terms"))
+    model = learner.fit(encoded, {learner.regParam: penalty / examples.n_rows})
     return model.transform(encoder.transform(unseen)).select(*kept, estimate.alias("estimate"))

@@ -13,23 +13,19 @@ from trialstar.operators.checkpoints import Measured, checkpoint, measure
 from trialstar.operators.lookup import lookup
 from trialstar.operators.regression import fit_logistic
 from trialstar.plans.conditions.mapping import SPELLING, TARGET, chosen_targets
-from trialstar.plans.statistics.terms import terms_of
+from trialstar.plans.statistics.terms import common_terms, terms_of
 
 _RESULT = pa.schema([("term", pa.string()), ("n_rows", pa.int64()), ("odds_ratio", pa.float64())])
 
 
-def odds_ratios(raw: DataFrame, condition_map: DataFrame, min_percent: int = 1) -> DataFrame:
+def odds_ratios(raw: DataFrame, condition_map: DataFrame, one_in: int = 100) -> DataFrame:
     """Odds ratios from a ridge logistic regression of abandonment among concluded trials.
 
-    Every value of a factor that ``min_percent`` of these trials have is a 0/1 feature. That bounds
-    the features at a hundred for each term of the average record, whatever the size of the table.
+    Every value of a factor that at least ``one_in`` so many of these trials has is a 0/1 feature.
     There are no rows unless both outcomes occur.
     """
     records = _labelled_terms(raw, condition_map)
-    counts = records.frame.select(F.explode("terms").alias("term")).groupBy("term").count()
-    is_common = 100 * F.col("count") >= min_percent * records.n_rows
-    features = dict(sorted(counts.where(is_common).collect()))
-
+    features = common_terms(records, one_in)
     weights = fit_logistic(_patterns(records.frame, list(features)), len(features))
     if weights is None:
         return raw.sparkSession.createDataFrame(_RESULT.empty_table())

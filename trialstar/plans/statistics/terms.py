@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from trialstar.operators.checkpoints import Measured
+
 
 def terms_of(single: Mapping[str, Column], several: Mapping[str, Column]) -> Column:
     """``name=value`` for each non-null value in ``single`` and each element in ``several``."""
@@ -17,3 +19,14 @@ def terms_of(single: Mapping[str, Column], several: Mapping[str, Column]) -> Col
 
     scalars = F.array_compact(F.array(*(term(name, value) for name, value in single.items())))
     return F.concat(scalars, *(terms(name, values) for name, values in several.items()))
+
+
+def common_terms(records: Measured, one_in: int) -> dict[str, int]:
+    """The ``terms`` that one in so many records has, with their counts, the most common first.
+
+    There are at most ``one_in`` of them for each term of the average record, however many records
+    there are.
+    """
+    counts = records.frame.select(F.explode("terms").alias("term")).groupBy("term").count()
+    common = counts.where(one_in * F.col("count") >= records.n_rows).collect()
+    return dict(sorted(common, key=lambda row: (-row["count"], row["term"])))

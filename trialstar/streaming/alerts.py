@@ -30,11 +30,13 @@ class AbandonmentAlerts(StreamingJob):
     An alert stays if the trial resumes, and is corrected if an earlier update arrives late.
     """
 
+    name = "abandonment_alerts"
+
     def __init__(self, spark: SparkSession, output_dir: str, raw: DataFrame) -> None:
         super().__init__(spark, output_dir)
         self._raw = raw
         self.alerts = MergedTable(
-            spark, f"{output_dir}/alerts", ddl(_ALERT_TYPES), ["nct_id"], _earliest
+            spark, f"{self.folder}/alerts", ddl(_ALERT_TYPES), ["nct_id"], _earliest
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -25,11 +25,12 @@ class DailyOutcomes(StreamingJob):
     shuffle, and the state is up to 64 times smaller than with a row for each id.
     """
 
+    name = "daily_outcomes"
     output_mode = "complete"
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self.days = Versions(spark, f"{output_dir}/days", _SCHEMA)
+        self.days = Versions(spark, f"{self.folder}/days", _SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         is_late = F.expr(f"landed_at - extracted_at > {LATE_AFTER}")

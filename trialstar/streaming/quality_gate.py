@@ -22,12 +22,14 @@ class QualityGate(StreamingJob):
     The two tables are themselves the record of what has been seen, so no state grows beside them.
     """
 
+    name = "quality_gate"
+
     def __init__(self, spark: SparkSession, output_dir: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, output_dir)
         self.settings = settings
         rejected = f"{TABLE_SCHEMAS['trial_updates']}, broken_rules string"
-        self.staged = Versions(spark, f"{output_dir}/staged", ddl(DELIVERY_TYPES | STAGED_TYPES))
-        self.quarantine = Versions(spark, f"{output_dir}/quarantine", rejected)
+        self.staged = Versions(spark, f"{self.folder}/staged", ddl(DELIVERY_TYPES | STAGED_TYPES))
+        self.quarantine = Versions(spark, f"{self.folder}/quarantine", rejected)
 
     def apply_batch(self, batch: DataFrame, number: int) -> None:
         fresh = first_per_key(self._unseen(batch, number), ["update_id"], ["landed_at"])

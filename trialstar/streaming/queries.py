@@ -17,7 +17,7 @@ from trialstar.streaming.running_totals import ConditionOutcomes, StatusCounts
 
 def extract_resume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of each trial in the landed pages, and how often it was seen."""
-    return _catch_up(PageIngest(spark, scratch_path(spark, "ingest")), data_dir).select(
+    return _catch_up(PageIngest(spark, scratch_path(spark, "stream")), data_dir).select(
         "nct_id",
         "fetch_id",
         "overall_status",
@@ -30,30 +30,30 @@ def extract_resume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_current_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trials and their enrollment by the status of their newest update."""
-    return _catch_up(StatusCounts(spark, scratch_path(spark, "statuses")), data_dir)
+    return _catch_up(StatusCounts(spark, scratch_path(spark, "stream")), data_dir)
 
 
 def stream_daily_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The update feed's volume, outcomes and late arrivals by day of extraction."""
-    return _catch_up(DailyOutcomes(spark, scratch_path(spark, "days")), data_dir)
+    return _catch_up(DailyOutcomes(spark, scratch_path(spark, "stream")), data_dir)
 
 
 def stream_condition_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcomes per normalized condition, by each trial's newest update."""
     condition_map = read_table(spark, data_dir, "condition_map")
-    job = ConditionOutcomes(spark, scratch_path(spark, "conditions"), condition_map)
+    job = ConditionOutcomes(spark, scratch_path(spark, "stream"), condition_map)
     return _catch_up(job, data_dir)
 
 
 def stream_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each update was staged or quarantined, and for which rules."""
-    return _catch_up(QualityGate(spark, scratch_path(spark, "gate")), data_dir)
+    return _catch_up(QualityGate(spark, scratch_path(spark, "stream")), data_dir)
 
 
 def stream_abandonment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each loaded, open trial that an update reports as abandoned."""
     raw = read_table(spark, data_dir, "raw_trials")
-    return _catch_up(AbandonmentAlerts(spark, scratch_path(spark, "alerts"), raw), data_dir)
+    return _catch_up(AbandonmentAlerts(spark, scratch_path(spark, "stream"), raw), data_dir)
 
 
 def _catch_up(job: StreamingJob, data_dir: str) -> DataFrame:

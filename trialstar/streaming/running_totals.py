@@ -37,8 +37,8 @@ class RunningTotals(StreamingJob):
         self._summed = ("n_trials", *self.amounts)
         state = ddl({name: (DELIVERY_TYPES | RAW_TYPES)[name] for name in self._columns})
         totals = ddl({self.group: "string"} | dict.fromkeys(self._summed, "bigint"))
-        self.trials = MergedTable(spark, f"{output_dir}/trials", state, ["nct_id"], newest_updates)
-        self.totals = Versions(spark, f"{output_dir}/totals", totals)
+        self.trials = MergedTable(spark, f"{self.folder}/trials", state, ["nct_id"], newest_updates)
+        self.totals = Versions(spark, f"{self.folder}/totals", totals)
 
     @abstractmethod
     def contributions(self, trials: DataFrame) -> DataFrame:
@@ -77,6 +77,7 @@ class RunningTotals(StreamingJob):
 class StatusCounts(RunningTotals):
     """Trials and their enrollment by current status."""
 
+    name = "status_counts"
     inputs = ("overall_status", "enrollment_count")
     group = "overall_status"
     amounts = ("total_enrollment",)
@@ -88,6 +89,7 @@ class StatusCounts(RunningTotals):
 class ConditionOutcomes(RunningTotals):
     """Trials and their outcomes by the normalized conditions that they currently list."""
 
+    name = "condition_outcomes"
     inputs = ("overall_status", "conditions")
     group = "condition_name"
     amounts = ("completed", "abandoned")
@@ -107,7 +109,7 @@ class ConditionOutcomes(RunningTotals):
     @cached_property
     def _condition_map(self) -> DataFrame:
         """The first run's mapping: a trial must be taken back under the name it was added to."""
-        path = f"{self.output_dir}/condition_map"
+        path = f"{self.folder}/condition_map"
         kept = Versions(self.spark, path, TABLE_SCHEMAS["condition_map"])
         kept.write(0, self._given_map)
         return kept.latest()
