@@ -2,14 +2,17 @@
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
 from tests.builders import land
+from tests.compare import assert_matches_sql
 from trialstar import get_session
 from trialstar.operators.lookup import BROADCAST_LIMIT
+from trialstar.queries import named_queries
 from trialstar.schemas import TABLE_SCHEMAS
 
 
@@ -75,3 +78,26 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     for name in TABLE_SCHEMAS:
         land(folder, name, [])
     return str(folder)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def sql_comparisons(request: pytest.FixtureRequest, spark) -> Iterator[dict[tuple, Future]]:
+    """The selected comparisons of queries with their SQL, by query name and ``sql_case``.
+
+    A small query leaves most cores idle, so they run in the background from the start.
+    """
+
+    def compare(name: str, session: SparkSession, data_dir: str) -> None:
+        assert_matches_sql(named_queries()[name](session, data_dir), name, data_dir)
+
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["sql_case"])
+        for item in request.session.items
+        if "sql_case" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (name, case): pool.submit(compare, name, *map(request.getfixturevalue, case))
+        for name, case in selected
+    }
+    pool.shutdown(cancel_futures=True)

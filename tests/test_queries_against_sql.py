@@ -1,11 +1,7 @@
 """Every query that SQL can state gives the same rows as DuckDB, on four kinds of input."""
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
 import pytest
 
-from tests.compare import assert_matches_sql
 from trialstar.queries import named_queries, sql_files
 
 QUERIES = named_queries()
@@ -20,30 +16,10 @@ CASES = {
 }
 
 
-def compare(name: str, spark, data_dir: str) -> None:
-    assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
-
-
-@pytest.fixture(scope="module")
-def comparisons(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Future]]:
-    """The selected comparisons, run side by side since one small query leaves most cores idle."""
-    selected = [
-        (item.callspec.params["name"], item.callspec.params["case"])
-        for item in request.session.items
-        if "comparisons" in item.fixturenames
-    ]
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {
-        (name, case): pool.submit(compare, name, *map(request.getfixturevalue, CASES[case]))
-        for name, case in selected
-    }
-    pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.parametrize("name", WITH_SQL)
-@pytest.mark.parametrize("case", CASES)
-def test_query_matches_sql(comparisons, name, case):
-    comparisons[name, case].result()
+@pytest.mark.parametrize("sql_case", CASES.values(), ids=list(CASES))
+def test_query_matches_sql(sql_comparisons, name, sql_case):
+    sql_comparisons[name, sql_case].result()
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITH_SQL])
