@@ -138,7 +138,8 @@ def test_planted_areas_are_found_despite_a_keyword_that_all_trials_share(spark):
             )
         )
     records += [records[0], trial("U1", conditions="B Companion|B Pox 1")]
-    raw = frame(spark, "raw_trials", [*records, trial("U2", conditions="Loner")])
+    loner = trial("U2", conditions="Loner", keywords="one-off|never again")
+    raw = frame(spark, "raw_trials", [*records, loner])
     mentions = areas.condition_mentions(raw, frame(spark, "condition_map", []))
     assigned = areas.assign_areas(mentions)
 

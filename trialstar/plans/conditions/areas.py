@@ -29,16 +29,19 @@ def condition_mentions(trials: DataFrame, condition_map: DataFrame) -> DataFrame
     return checkpoint(entries.select("nct_id", NAME, "keywords", "is_completed", "is_abandoned"))
 
 
-def assign_areas(mentions: DataFrame, max_passes: int = 6, tolerance: float = 0.05) -> DataFrame:
+def assign_areas(
+    mentions: DataFrame, max_passes: int = 6, tolerance: float = 0.05, min_keywords: int = 6
+) -> DataFrame:
     """Give every condition an ``area``, labelled with one of the area's keywords.
 
     Areas are the communities that label propagation finds among the keywords, so their number comes
-    from the data. A condition joins the area that its keywords vote for. Without keywords it joins
+    from the data. A condition joins the area that its keywords vote for. Without any votes it joins
     that of the conditions it is studied with, and failing that the area ``(none)``.
 
     Args:
         mentions: The result of :func:`condition_mentions`.
         tolerance: Propagation ends when no more than this share of the keywords changes its area.
+        min_keywords: Smaller communities are chance meetings of rare keywords, and get no votes.
 
     Returns:
         ``condition_name``, ``area`` and the ``evidence``: 'keywords', 'trials' or 'none'.
@@ -56,21 +59,14 @@ def assign_areas(mentions: DataFrame, max_passes: int = 6, tolerance: float = 0.
         .agg(F.ceil(100 * rarity * rarity).alias("weight"))
         .withColumn("area", F.col("keyword"))
     )
-    graph = _keyword_graph(links.frame, keywords)
-    by_keywords = _condition_areas(links.frame, _propagate(graph, keywords, max_passes, tolerance))
-
-    placed = lookup(mentions.select("nct_id", NAME), by_keywords, NAME)
-    has_area = F.col("area").isNotNull()
-    unplaced = checkpoint(placed.where(~has_area).drop("area"))
-    their_trials = unplaced.select("nct_id").distinct()
-    companions = lookup(placed.where(has_area), their_trials, "nct_id", "left_semi")
-    votes = lookup(unplaced, _elect(companions, "nct_id", F.lit(1)), "nct_id")
-    by_trials = _elect(votes, NAME, has_area.cast("int"))
-
+    settled = _propagate(_keyword_graph(links.frame, keywords), keywords, max_passes, tolerance)
+    broad = settled.frame.groupBy("area").count().where(F.col("count") >= min_keywords)
+    by_keywords = _condition_areas(links.frame, lookup(settled.frame, broad, "area", "left_semi"))
+    by_trials = _companion_areas(mentions, by_keywords)
     return union_all(
         [
             by_keywords.frame.withColumn("evidence", F.lit("keywords")),
-            by_trials.withColumn("evidence", F.when(has_area, "trials").otherwise("none")),
+            by_trials.withColumn("evidence", F.nvl2("area", F.lit("trials"), F.lit("none"))),
         ]
     ).fillna({"area": NONE_LABEL})
 
@@ -128,11 +124,23 @@ def _propagate(graph: DataFrame, keywords: Measured, max_passes: int, tolerance:
     return keywords
 
 
-def _condition_areas(links: DataFrame, keywords: Measured) -> Measured:
-    votes = lookup(links, keywords, "keyword")
+def _condition_areas(links: DataFrame, keywords: DataFrame | Measured) -> Measured:
+    """The area of each condition that has any of ``keywords``."""
+    votes = lookup(links, keywords, "keyword").dropna(subset="area")
     return measure(_elect(votes, NAME, F.col("uses") * F.col("weight")))
 
 
+def _companion_areas(mentions: DataFrame, known: Measured) -> DataFrame:
+    """For the conditions that ``known`` lacks: the area of most of their trials, or null."""
+    placed = lookup(mentions.select("nct_id", NAME), known, NAME)
+    has_area = F.col("area").isNotNull()
+    unplaced = checkpoint(placed.where(~has_area).drop("area"))
+    their_trials = unplaced.select("nct_id").distinct()
+    companions = lookup(placed.where(has_area), their_trials, "nct_id", "left_semi")
+    votes = lookup(unplaced, _elect(companions, "nct_id", F.lit(1)), "nct_id")
+    return _elect(votes, NAME, has_area.cast("int"))
+
+
 def _elect(votes: DataFrame, voter: str, weight: Column) -> DataFrame:
     """The ``area`` with the greatest summed weight for each ``voter``; ties go to the smallest."""
     return (
