@@ -63,6 +63,15 @@ def test_lookup_spreads_a_hot_key_over_all_tasks(spark_at_scale, hot_key):
     assert max(task_sizes) < 24_000 / 6
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_salted_lookup_shuffles_each_side_once(spark_at_scale, how):
+    rows = spark_at_scale.range(600).selectExpr("if(id % 3 = 0, 7, id) AS key")
+    joined = lookup(rows, spark_at_scale.range(9).toDF("key"), "key", how)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "_salt" in plan
+    assert plan.count("Exchange ") == 2
+
+
 @pytest.mark.parametrize(("n_rows", "is_broadcast"), [(10, True), (1000, False)])
 def test_lookup_broadcasts_only_what_it_has_measured_as_small(spark, n_rows, is_broadcast):
     session = spark.newSession()

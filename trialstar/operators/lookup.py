@@ -58,17 +58,32 @@ def lookup(
     pieces = _hot_key_pieces(rows if skewed_like is None else skewed_like, keys, n_tasks)
     if not pieces:
         return rows.join(table.frame, keys, how)
+    return _salted_join(rows, table.frame, keys, how, pieces, n_tasks)
 
-    # The pieces of a key go to neighbouring tasks, and its table rows to all of them. A row's piece
-    # follows from its input partition, which spreads exact copies too and is the same in a retry.
+
+def _salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    how: str,
+    pieces: dict[int, int],
+    n_tasks: int,
+) -> DataFrame:
+    """Cut the rows of each hot key into ``pieces``, and give every piece the key's table rows."""
     listed = F.expr(f"map({', '.join(f'{key_hash}L, {n}' for key_hash, n in pieces.items())})")
     n_pieces = F.coalesce(F.try_element_at(listed, _key_hash(keys)), F.lit(1))
-    salted = rows.withColumn(_SALT, F.spark_partition_id() % n_pieces)
-    copied = table.frame.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_pieces - 1)))
-    task = ((F.pmod(_key_hash(keys), n_tasks) + F.col(_SALT)) % n_tasks).cast("int")
-    left, right = (
-        side.withColumn(_SALT, task).repartitionById(n_tasks, _SALT) for side in (salted, copied)
-    )
+    # The input partition spreads even exact copies, and is the same when a task is run again.
+    # Marking it as never null lets a semi and an anti join of the same rows share their shuffle.
+    left = rows.withColumn(_SALT, F.zeroifnull(F.spark_partition_id() % n_pieces))
+    right = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_pieces - 1)))
+
+    # Sending pieces to neighbouring tasks is more even than hashing them. The optimizer would move
+    # a semi or anti join below such a shuffle, though, and so shuffle the rows twice.
+    if how in ("left", "inner"):
+        task = ((F.pmod(_key_hash(keys), n_tasks) + F.col(_SALT)) % n_tasks).cast("int")
+        left, right = (
+            side.withColumn(_SALT, task).repartitionById(n_tasks, _SALT) for side in (left, right)
+        )
     return left.join(right, [*keys, _SALT], how).drop(_SALT)
 
 
