@@ -100,6 +100,20 @@ def test_refreshed_links_equal_those_of_a_full_reload(spark, raw, updates, tmp_p
     assert_same_rows(links.read(), reloaded)
 
 
+def test_a_late_older_update_does_not_bring_back_old_links(spark, tmp_path):
+    raw = frame(spark, "raw_trials", [trial("T1", conditions="Fever")])
+
+    def changes_from(*batch):
+        arrived = frame(spark, "trial_updates", batch)
+        changed = incremental.refresh_links(raw, arrived, str(tmp_path))
+        return changed.select("item_value", "change_type")
+
+    newer, older = update(1, "T1", 9, conditions="Pox"), update(2, "T1", 3, late=400)
+    assert_same_rows(changes_from(newer), [("Fever", "remove"), ("Pox", "add")])
+    assert_same_rows(changes_from(older), [])
+    assert_same_rows(changes_from(older, update(3, "T1", 10, conditions=None)), [("Pox", "remove")])
+
+
 def test_sponsor_ids_never_change_and_a_rerun_appends_nothing(spark, tmp_path):
     raw = frame(spark, "raw_trials", [trial(lead_sponsor_name=name) for name in ("M", None)])
     feed = [update(i, "T1", i, lead_sponsor_name=name) for i, name in enumerate("ZMBA")]

@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialstar.functions.lists import BRIDGED_LISTS
 from trialstar.functions.trials import has_id
 from trialstar.jobs.ingest import RAW_TABLE
 from trialstar.operators.checkpoints import checkpoint
@@ -73,20 +74,40 @@ class CurrentTrials:
 
 
 class TrialLinks:
-    """The stored links between trials and the values of their lists."""
+    """The stored links between trials and their lists' values, and the updates they reflect."""
 
     _SCHEMA = "nct_id string, list_name string, item_value string, is_linked boolean, step int"
+    _SOURCE_SCHEMA = "nct_id string, extracted_at timestamp_ntz, update_id bigint"
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self._table = MergedTable(
             spark, f"{output_dir}/trial_links", self._SCHEMA, LINK_KEY, self._resolve
         )
+        path = f"{output_dir}/linked_updates"
+        self._sources = MergedTable(
+            spark, path, self._SOURCE_SCHEMA, ["nct_id"], changes.newest_updates
+        )
 
     def load(self, raw: DataFrame) -> None:
         """Store the distinct links of the raw records, unless the table exists."""
         links = changes.trial_links(raw).distinct()
         self._table.merge(0, links.withColumns({"is_linked": F.lit(True), "step": F.lit(0)}))
 
+    def refresh(self, updates: DataFrame) -> DataFrame:
+        """Apply and return the changes that ``updates`` call for. A late, older one has none."""
+        identity = ["nct_id", *UPDATE_ORDER]
+        lists = updates.select(*identity, *(listed.name for listed in BRIDGED_LISTS))
+        step = self._sources.next_number()
+        newest = checkpoint(changes.newest_updates(lists))
+        if step:
+            known = union_all([self._sources.rows_before(step, newest), newest.select(*identity)])
+            newest = checkpoint(newest.join(changes.newest_updates(known), identity, "left_semi"))
+        # An update that is noted already still passes above, so a stop here is mended by a rerun.
+        self._sources.merge(step, newest.select(*identity))
+        changed = checkpoint(changes.link_changes(self.read(), newest))
+        self.apply(changed)
+        return changed
+
     def apply(self, link_changes: DataFrame) -> None:
         """Add and remove links. Applying the same changes again has no effect."""
         step = self._table.next_number()
@@ -134,14 +155,11 @@ def arrival_batches(updates: DataFrame, n_batches: int) -> Iterator[DataFrame]:
 def refresh_links(raw: DataFrame, updates: DataFrame, output_dir: str) -> DataFrame:
     """Bring ``trial_links`` in line with each trial's newest update, and return what changed.
 
-    The table starts from ``raw`` if it does not exist. ``updates`` must hold the newest update of
-    every trial that it mentions, as the whole feed does.
+    The table starts from ``raw`` if it does not exist.
     """
     links = TrialLinks(raw.sparkSession, output_dir)
     links.load(raw)
-    changed = checkpoint(changes.link_changes(links.read(), updates))
-    links.apply(changed)
-    return changed
+    return links.refresh(updates)
 
 
 def extend_sponsors(raw: DataFrame, updates: DataFrame, output_dir: str) -> DataFrame:

@@ -85,14 +85,14 @@ def trial_links(records: DataFrame) -> DataFrame:
     return explode_labelled(records.where(has_id()), values, *LINK_KEY[1:], keep=["nct_id"])
 
 
-def link_changes(links: DataFrame, updates: DataFrame) -> DataFrame:
-    """The links to ``add`` and ``remove`` so that updated trials have their newest update's lists.
+def link_changes(links: DataFrame, records: DataFrame) -> DataFrame:
+    """The links to ``add`` and ``remove`` so that trials have the lists of their ``records``.
 
-    Trials without an update are not compared, and keep their links.
+    There must be one record per trial. Trials without one are not compared, and keep their links.
     """
-    updated = updates.where(has_id()).select("nct_id").distinct()
-    present = lookup(links, updated, "nct_id", "left_semi").withColumn("is_wanted", F.lit(False))
-    wanted = trial_links(newest_updates(updates)).withColumn("is_wanted", F.lit(True))
+    present = lookup(links, records.select("nct_id"), "nct_id", "left_semi")
+    present = present.withColumn("is_wanted", F.lit(False))
+    wanted = trial_links(records).withColumn("is_wanted", F.lit(True))
     only_wanted, only_present = F.bool_and("is_wanted"), ~F.bool_or("is_wanted")
     return (
         union_all([present, wanted])
