@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from trialstar.jvm import observed_metrics, without_estimates
-from trialstar.session import shared_folder
+from trialstar.session import scratch_path, shared_folder
 
 _WORD_BYTES = 8
 
@@ -33,6 +33,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return without_estimates(rows.checkpoint())
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet, so that each reader gets only its own columns."""
+    path = scratch_path(rows.sparkSession, "staged")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def measure(rows: DataFrame, **figures: Column) -> Measured:
     """Checkpoint ``rows``, taking its size and the aggregates ``figures`` in the same pass."""
     row_bytes = " + ".join([f"{_WORD_BYTES}L", *map(_bytes_sql, rows.schema.fields)])
