@@ -25,7 +25,9 @@ class BlockMaxIndex:
         self._run_max = np.maximum.reduceat(self._weights, self._run_start)
         self._first_run = np.searchsorted(terms[self._run_start], np.arange(n_terms + 1))
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(
+        self, terms: np.ndarray, weights: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` rows with the highest positive inner product, and those; ties to the first row.
 
         Blocks are read in the order of their bounds, in waves that double, until none of the others

@@ -1,5 +1,6 @@
-"""Gradient-boosted trees for the logistic loss (Friedman, 2001), over small whole-number features."""
+"""Gradient-boosted trees for the logistic loss (Friedman, 2001), over small whole numbers."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +15,7 @@ _LEAF_PENALTY = 1.0
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Complete binary trees, one per row. Node 1 is the root, and node ``i`` has ``2i`` and ``2i+1``."""
+    """Complete binary trees, one per row. The root is node 1, and node i has 2i and 2i + 1."""
 
     features: np.ndarray
     thresholds: np.ndarray
@@ -22,19 +23,26 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, inputs: np.ndarray, labels: np.ndarray, n_trees: int = 60, depth: int = 5, rate: float = 0.3
+        cls,
+        inputs: np.ndarray,
+        labels: np.ndarray,
+        n_trees: int = 60,
+        depth: int = 5,
+        rate: float = 0.3,
     ) -> "BoostedTrees":
-        """Grow each tree level by level on the gradient and curvature that the earlier ones leave."""
+        """Grow each tree level by level on the errors that the earlier ones leave."""
         n_leaves = 2**depth
         model = cls(*np.zeros((2, n_trees, n_leaves), int), np.zeros((n_trees, n_leaves)))
         columns, margins = inputs.T.astype(np.intp, order="C"), np.zeros(len(inputs))
-        for features, thresholds, leaves in zip(model.features, model.thresholds, model.leaves, strict=True):
+        for features, thresholds, leaves in model.trees():
             fitted = sigmoid(margins)
             errors, curvatures = labels - fitted, fitted * (1 - fitted)
             node = np.ones(len(inputs), np.intp)
             for width in 2 ** np.arange(depth):
                 level = slice(width, 2 * width)
-                features[level], thresholds[level] = _best_splits(columns, node - width, width, errors, curvatures)
+                features[level], thresholds[level] = _best_splits(
+                    columns, node - width, width, errors, curvatures
+                )
                 node = _descend(inputs, node, features, thresholds)
             leaf = node - n_leaves
             leaves[:] = rate * np.bincount(leaf, errors, n_leaves)
@@ -42,11 +50,15 @@ class BoostedTrees:
             margins += leaves[leaf]
         return model
 
+    def trees(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Each tree's features, thresholds and leaves."""
+        return zip(self.features, self.thresholds, self.leaves, strict=True)
+
     def margins(self, inputs: np.ndarray) -> np.ndarray:
         """The log odds of each row of ``inputs``."""
         n_leaves = self.leaves.shape[1]
         total = np.zeros(len(inputs))
-        for features, thresholds, leaves in zip(self.features, self.thresholds, self.leaves, strict=True):
+        for features, thresholds, leaves in self.trees():
             node = np.ones(len(inputs), np.intp)
             for _ in range(n_leaves.bit_length() - 1):
                 node = _descend(inputs, node, features, thresholds)
@@ -54,7 +66,9 @@ class BoostedTrees:
         return total
 
 
-def _descend(inputs: np.ndarray, node: np.ndarray, features: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+def _descend(
+    inputs: np.ndarray, node: np.ndarray, features: np.ndarray, thresholds: np.ndarray
+) -> np.ndarray:
     return 2 * node + (inputs[np.arange(len(inputs)), features[node]] > thresholds[node])
 
 

@@ -23,7 +23,8 @@ class Calibration:
     def fit(cls, scores: np.ndarray, labels: np.ndarray) -> "Calibration":
         """Fit the curve to the scores of examples that the classifier did not learn from.
 
-        The labels are softened by their counts, so that few or separable examples give no certainty.
+        The labels are softened by their counts, so that few or separable examples give no
+        certainty.
         """
         n_positive = np.count_nonzero(labels)
         targets = np.where(labels, 1 - 1 / (n_positive + 2), 1 / (len(labels) - n_positive + 2))

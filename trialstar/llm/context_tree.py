@@ -1,12 +1,13 @@
 """Scoring texts by context-tree weighting (Willems, Shtarkov and Tjalkens, 1995).
 
-A byte is coded as eight binary decisions. Each of the 255 possible decisions has a tree of contexts,
-which branches on the bytes before, the latest first. Every node holds a Krichevsky-Trofimov estimate
-and mixes it half and half with the product of its children, which weighs all depths at once.
+A byte is coded as eight binary decisions. Each of the 255 possible decisions has a tree of
+contexts, which branches on the bytes before, the latest first. Every node holds a
+Krichevsky-Trofimov estimate and mixes it half and half with the product of its children, which
+weighs all depths at once.
 
 The estimates depend only on counts, not on their order, so training is one aggregation of grams: a
-byte with the ``depth`` bytes before it. As a number, a gram has that byte highest and the oldest one
-lowest. A node has its decision in place of the byte, so a shift by eight bits gives its parent.
+byte with the ``depth`` bytes before it. As a number, a gram has that byte highest and the oldest
+one lowest. A node has its decision in place of the byte, so a shift by eight bits gives its parent.
 """
 
 import math
@@ -113,9 +114,11 @@ def _gram_model(docs: DataFrame, is_training: Column, depth: int) -> KeyValues:
     totals = roots.groupBy("parent").agg(*(F.sum(name).alias(name) for name in figures))
     top = share(docs.sparkSession, _top_mixture(totals.toArrow().sort_by("parent")))
     scored = grams.mapInArrow(
-        lambda batches: _gram_scores(batches, depth, top.value), "key long, n_all long, score double"
+        lambda batches: _gram_scores(batches, depth, top.value),
+        "key long, n_all long, score double",
     )
-    return KeyValues(grams_of, staged(scored).withColumn("n_bytes", F.lit(1.0)), ("score", "n_bytes"))
+    table = staged(scored).withColumn("n_bytes", F.lit(1.0))
+    return KeyValues(grams_of, table, ("score", "n_bytes"))
 
 
 def _grams(texts: pa.Array, depth: int) -> Iterator[tuple[np.ndarray, pa.Array]]:
@@ -142,7 +145,7 @@ class _Level(NamedTuple):
 
 
 class _Mixture(NamedTuple):
-    """Ancestors turn a node's prediction ``p`` of a bit into ``own[node, bit] + passed[node] * p``."""
+    """Ancestors turn a node's prediction ``p`` into ``own[node, bit] + passed[node] * p``."""
 
     own: np.ndarray
     passed: np.ndarray
@@ -224,7 +227,7 @@ def _next_bit(counts: np.ndarray) -> np.ndarray:
 
 
 def _log_estimate(counts: np.ndarray) -> np.ndarray:
-    """The log Krichevsky-Trofimov probability of a sequence with these numbers of zeros and ones."""
+    """The log Krichevsky-Trofimov probability of a sequence with so many zeros and ones."""
     zeros, ones = counts.T
     halves = _log_gamma(zeros, 0.5) + _log_gamma(ones, 0.5) - 2 * math.lgamma(0.5)
     return halves - _log_gamma(zeros + ones, 1.0)

@@ -1,4 +1,4 @@
-"""Exact top-k search by branch and bound on vertically stored vectors (de Vries and others, 2002)."""
+"""Exact top-k search by branch and bound in a vertical layout (de Vries and others, 2002)."""
 
 from collections.abc import Iterator
 from functools import partial
@@ -56,8 +56,8 @@ def surviving_candidates(
     """Those of the candidates ``alive`` that may be among the best ``k``, and their exact scores.
 
     Dimensions are added block by block, the query's largest first. What the remaining ones can add
-    is at most the root of the product of both remaining masses. Completing the current leaders gives
-    a score that ``k`` candidates reach, and whoever cannot reach it is compacted away.
+    is at most the root of the product of both remaining masses. Completing the current leaders
+    gives a score that ``k`` candidates reach, and whoever cannot reach it is compacted away.
 
     Args:
         columns: One row per dimension, one column per vector.
@@ -91,6 +91,7 @@ def _search_shard(
         raise OverflowError(f"inner products at the scale {scale} may not fit 64 bits")
     columns = points.T.astype(np.int64, order="C")
     for query_id, query in zip(query_ids, queries.astype(np.int64), strict=True):
-        alive, scores = surviving_candidates(columns, masses, np.flatnonzero(ids != query_id), query, k)
+        others = np.flatnonzero(ids != query_id)
+        alive, scores = surviving_candidates(columns, masses, others, query, k)
         best = np.lexsort((ids[alive], -scores))[:k]
         yield ids[alive[best]], scores[best]

@@ -49,7 +49,8 @@ def build_index(
     """Index every row of ``vec_id`` and ``embedding``, in shards of about ``shard_rows``.
 
     Rows are read as :func:`~trialstar.llm.vectors.usable_vectors` says, and zero vectors take no
-    part either. Equal vectors within a shard share a node, so they cannot use up each other's edges.
+    part either. Equal vectors within a shard share a node, so they cannot use up each other's
+    edges.
     """
 
     def build_shard(shard: pa.Table) -> pa.Table:
@@ -81,14 +82,19 @@ def nearest_neighbours(
         precision; fewer rows if candidates run out.
     """
     search = partial(_search_shard, k=k, beam=beam and max(beam, k + 1))
-    found = search_shards(index.nodes, index.n_shards, _non_zero(queries), search, "double", block_rows)
+    found = search_shards(
+        index.nodes, index.n_shards, _non_zero(queries), search, "double", block_rows
+    )
     return best_per_query(found, k, F.asc("score"))
 
 
-def measure_recall(index: GraphIndex, queries: DataFrame, k: int = 10, beam: int = SEARCH_BEAM) -> float:
+def measure_recall(
+    index: GraphIndex, queries: DataFrame, k: int = 10, beam: int = SEARCH_BEAM
+) -> float:
     """The share of the ``k`` nearest by brute force that the graphs find; 1 if there are none."""
     exact = checkpoint(nearest_neighbours(index, queries, k, beam=None))
-    missed = exact.join(nearest_neighbours(index, queries, k, beam), ["query_id", "vec_id"], "left_anti")
+    found = nearest_neighbours(index, queries, k, beam)
+    missed = exact.join(found, ["query_id", "vec_id"], "left_anti")
     return 1 - missed.count() / max(exact.count(), 1)
 
 
@@ -125,8 +131,8 @@ def _search_shard(
     points, id_lists = as_matrix(shard["embedding"]), shard["vec_ids"].combine_chunks()
     all_ids, offsets = id_lists.values.to_numpy(), id_lists.offsets.to_numpy()
     if beam:
-        edges, entries = as_matrix(shard["neighbours"]).astype(np.int64), np.flatnonzero(shard["is_entry"])
-        graph = Graph(_single_precision(points, points), edges, entries)
+        edges = as_matrix(shard["neighbours"]).astype(np.int64)
+        graph = Graph(_single_precision(points, points), edges, np.flatnonzero(shard["is_entry"]))
         beams = beam_search(graph, _single_precision(queries, points), beam)
     else:
         beams = np.broadcast_to(np.arange(len(points)), (len(queries), len(points)))

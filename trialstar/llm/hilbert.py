@@ -33,15 +33,16 @@ def assign_shards(
         raise ValueError("need a shard, 1 to 16 bits per dimension, and 1 to 62 bits in all")
 
     def along_curve(cells: pa.Array) -> pa.Array:
-        return pa.array(hilbert_index(cells.flatten().to_numpy().reshape(-1, len(dimensions)), bits))
+        coordinates = cells.flatten().to_numpy().reshape(-1, len(dimensions))
+        return pa.array(hilbert_index(coordinates, bits))
 
     quantisers = (partial(_level, rows, dimension, 2**bits) for dimension in dimensions)
     cell = F.array(*run_together(rows.sparkSession, *quantisers))
     indexed = rows.withColumn("curve_index", F.arrow_udf(along_curve, "long")(cell))
     placed, n_rows = in_order(indexed, F.col("curve_index"))
     shard = f"position * {n_shards} div {max(n_rows, 1)}"
-    first_position = f"(({shard}) * {n_rows} + {n_shards - 1}) div {n_shards}"
-    return with_fields(placed, shard=F.expr(f"int({shard})"), slot=F.expr(f"position - {first_position}"))
+    slot = f"position - (({shard}) * {n_rows} + {n_shards - 1}) div {n_shards}"
+    return with_fields(placed, shard=F.expr(f"int({shard})"), slot=F.expr(slot))
 
 
 def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
@@ -81,7 +82,8 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
 def _level(rows: DataFrame, dimension: str, n_levels: int) -> Column:
     """The share of the rows below the middle of a value's own rows, in ``n_levels`` steps."""
     value = F.col(dimension)
-    counts = rows.where(value.isNotNull()).groupBy(F.lit(0).alias("all"), value.alias("value")).count()
+    known = rows.where(value.isNotNull())
+    counts = known.groupBy(F.lit(0).alias("all"), value.alias("value")).count()
     ranked = SortedGroups.of(counts, ["all"], ["value"]).with_columns(
         through=running_sum(F.col("count")), total=group_sum(F.col("count"))
     )

@@ -1,8 +1,8 @@
 """Counting the keys in texts, such as words, and summing a value per key over each text.
 
 The table of keys grows with the corpus and stays distributed. Only its most frequent keys, up to a
-fixed number of bytes, are sent to the tasks. They make up most occurrences and all hot keys, so what
-is left to a join is small and evenly spread.
+fixed number of bytes, are sent to the tasks. They make up most occurrences and all hot keys, so
+what is left to a join is small and evenly spread.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialstar.llm.batches import as_lists, over_texts, share, text_slices
+from trialstar.llm.positions import row_without, with_fields
 from trialstar.operators.checkpoints import staged
 
 # Gives the keys in some texts in portions: the ascending row of each key, and the keys.
@@ -54,7 +55,9 @@ def count_keys(docs: DataFrame, is_training: Column, keys_of: KeysOf, key_type:
         if held:
             yield from _added_up(held).to_batches()
 
-    flagged = docs.select(F.col("text").cast("string"), is_training.eqNullSafe(True).alias("trains"))
+    flagged = docs.select(
+        F.col("text").cast("string"), is_training.eqNullSafe(True).alias("trains")
+    )
     return (
         flagged.mapInArrow(count_in_task, f"key {key_type}, n_all long, n_train long")
         .groupBy("key")
@@ -66,25 +69,21 @@ def sum_over_keys(
     docs: DataFrame, *sources: KeyValues, frequent_bytes: int = FREQUENT_BYTES
 ) -> DataFrame:
     """Each row of ``docs`` without its text, and with each value summed over the text's keys."""
-    names = [name for source in sources for name in source.values]
-    carried = [docs[f"`{name}`"] for name in docs.drop("text", *names).columns]
     parts = {f"part_{i}": source for i, source in enumerate(sources)}
     begun = staged(
         docs.select(
-            F.monotonically_increasing_id().alias("row"),
-            *(column.alias(f"carried_{i}") for i, column in enumerate(carried)),
+            F.monotonically_increasing_id().alias("id"),
+            row_without(docs, "text"),
             *(_frequent_sums(source, frequent_bytes).alias(part) for part, source in parts.items()),
         )
     )
     summed = begun
     for part, source in parts.items():
-        rare = begun.select("row", F.explode(f"{part}.rare_keys").alias("key"))
-        rest = rare.join(source.table, "key").groupBy("row")
-        summed = summed.join(rest.agg(*(F.sum(v).alias(v) for v in source.values)), "row", "left")
-    return summed.select(
-        *(F.col(f"carried_{i}") for i in range(len(carried))),
-        *(F.col(part)[v] + F.zeroifnull(v) for part, source in parts.items() for v in source.values),
-    ).toDF(*docs.drop("text", *names).columns, *names)
+        rare = begun.select("id", F.explode(f"{part}.rare_keys").alias("key"))
+        rest = rare.join(source.table, "key").groupBy("id")
+        summed = summed.join(rest.agg(*(F.sum(v).alias(v) for v in source.values)), "id", "left")
+    totals = {v: F.col(part)[v] + F.zeroifnull(v) for part in parts for v in parts[part].values}
+    return with_fields(summed, **totals)
 
 
 def _portion_counts(batches: Iterator[pa.RecordBatch], keys_of: KeysOf) -> Iterator[pa.Table]:
@@ -95,8 +94,8 @@ def _portion_counts(batches: Iterator[pa.RecordBatch], keys_of: KeysOf) -> Itera
                 coded = keys.dictionary_encode()
                 codes, n_keys = coded.indices.to_numpy(), len(coded.dictionary)
                 n_all = np.bincount(codes, minlength=n_keys)
-                n_other = np.bincount(codes[~trains[first_row:][rows]], minlength=n_keys)
-                yield pa.table({"key": coded.dictionary, "n_all": n_all, "n_train": n_all - n_other})
+                n_train = n_all - np.bincount(codes[~trains[first_row:][rows]], minlength=n_keys)
+                yield pa.table({"key": coded.dictionary, "n_all": n_all, "n_train": n_train})
 
 
 def _added_up(counts: list[pa.Table]) -> pa.Table:

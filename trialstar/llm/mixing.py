@@ -1,4 +1,4 @@
-"""Mixing sources to target weights by Pareto order sampling (Rosén, 1997), in DataFrame functions."""
+"""Mixing sources to target weights by Pareto order sampling (Rosén, 1997)."""
 
 from collections.abc import Mapping, Sequence
 
@@ -66,7 +66,7 @@ def mix_sources(
     rows = staged(
         docs.select(
             F.struct("*").alias("row"),
-            F.struct(F.isnull("source").alias("is_null"), F.nvl("source", F.lit("")).alias("name")).alias("source"),
+            F.expr("struct(source IS NULL AS is_null, nvl(source, '') AS name) AS source"),
             F.greatest(size.cast("long"), F.lit(0)).alias("size"),
             F.least(F.greatest(priority.cast("double"), F.lit(0)), F.lit(1)).alias("priority"),
             ((draw + 0.5) / 2**_DRAW_BITS).alias("draw"),
@@ -92,8 +92,8 @@ def _source_sizes(rows: DataFrame) -> DataFrame:
     # Decimals add up alike in any order, which keeps the ranks the same in every run.
     weighted = F.sum((F.col("priority") * F.col("size")).cast("decimal(28, 6)")).cast("double")
     mean_priority = F.zeroifnull(F.try_divide(weighted, F.sum("size")))
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), mean_priority.alias("mean_priority"))
-    return checkpoint(sizes)
+    figures = F.sum("size").alias("source_size"), mean_priority.alias("mean_priority")
+    return checkpoint(rows.groupBy("source").agg(*figures))
 
 
 def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
@@ -101,7 +101,7 @@ def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
         name = F.when(~F.col("source.is_null"), F.col("source.name"))
         named = (F.when(name.eqNullSafe(source), float(w)) for source, w in weights.items())
         return sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
-    dealt = F.lit([float(weight) for weight in weights])[(F.col("place") % len(weights)).cast("int")]
+    dealt = F.lit([*map(float, weights)])[(F.col("place") % len(weights)).cast("int")]
     return number_rows(sources, ["source"], "place", start=0).withColumn("weight", dealt)
 
 
@@ -109,13 +109,16 @@ def _with_targets(sources: DataFrame, share: float, max_copies: int) -> DataFram
     """Add ``target``: the weight times a level that all sources share, but at most the cap.
 
     Sources reach their caps in the order of cap per weight. Supposing that those before some source
-    are capped and the others are not gives a level that is too low or right, so the highest is right.
+    are capped and the others are not gives a level that is too low or right, so the highest is
+    right.
     """
     weight, cap = F.col("weight"), F.col("source_size") * max_copies
     total = share * sources.agg(F.zeroifnull(F.sum("source_size"))).first()[0]
     weighted = sources.where(weight > 0).withColumn("all", F.lit(0))
     sums = SortedGroups.of(weighted, ["all"], [cap / weight, "source"]).with_columns(
-        caps_so_far=running_sum(cap), weight_so_far=running_sum(weight), all_weight=group_sum(weight)
+        caps_so_far=running_sum(cap),
+        weight_so_far=running_sum(weight),
+        all_weight=group_sum(weight),
     )
     unfilled = total - (F.col("caps_so_far") - cap)
     open_weight = F.col("all_weight") - F.col("weight_so_far") + weight
@@ -144,8 +147,10 @@ def _with_ranks(rows: DataFrame) -> DataFrame:
 
 
 def _last_ranks(ranked: DataFrame) -> DataFrame:
-    """The ``last_rank`` in each source's sample, from a sort in which a source can span many tasks."""
-    candidates = ranked.where(F.col("inclusion") > 0).select("source", "rank", "size", "sample_size")
+    """The ``last_rank`` in each source's sample, from a sort that spreads a large source."""
+    candidates = ranked.where(F.col("inclusion") > 0).select(
+        "source", "rank", "size", "sample_size"
+    )
     in_rank_order = SortedGroups.of(candidates, ["source"], ["rank"])
     filled = in_rank_order.with_columns(so_far=running_sum(F.col("size"))).rows()
     fits = F.col("so_far") - F.col("size") / 2 <= F.col("sample_size")

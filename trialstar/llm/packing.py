@@ -1,8 +1,9 @@
-"""Packing pieces of documents into training sequences by best-fit decreasing (Ding and others, 2024).
+"""Packing pieces into training sequences by best-fit decreasing (Ding and others, 2024).
 
 Pieces of one length are interchangeable, so the packing is worked out on the count of each length,
-which has at most one entry per token of capacity. Tasks then read every piece's place off that plan.
-The result is that of one best-fit pass over the whole corpus, with nothing lost to partitioning.
+which has at most one entry per token of capacity. Tasks then read every piece's place off that
+plan. The result is that of one best-fit pass over the whole corpus, with nothing lost to
+partitioning.
 """
 
 from collections.abc import Iterator, Mapping
@@ -17,7 +18,7 @@ from trialstar.llm.positions import in_order, with_fields
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Put each row, longest first, into the fullest sequence that still has room for its ``length``.
+    """Put each row, longest first, into the fullest sequence that has room for its ``length``.
 
     Repeated rows are packed as often as they occur. Ties go by a hash of the row, so reruns agree.
     A row whose length is null, or not from 1 to ``capacity``, is returned without a place. All
@@ -29,18 +30,20 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     length = F.when(F.col("length").between(1, capacity), F.col("length"))
     placed, _ = in_order(pieces, -F.zeroifnull(length))
-    counts = dict(placed.select("row.*").where(length.isNotNull()).groupBy(length).count().collect())
-    plan = np.array(list(best_fit_decreasing(counts, capacity)), np.int64)
+    counts = dict(placed.select("row.*").groupBy(length.alias("n")).count().dropna().collect())
     if not counts:
         nowhere = F.lit(None).cast("long")
         return with_fields(placed, sequence_id=nowhere, offset=nowhere)
+    plan = np.array(list(best_fit_decreasing(counts, capacity)), np.int64)
 
     def locate(positions: pa.Array) -> pa.Array:
         return _places(Placement(*plan.T), positions.to_numpy())
 
     place = F.arrow_udf(locate, "sequence_id long, offset long")("position")
     located = placed.withColumn("place", place)
-    return with_fields(located, sequence_id=F.col("place.sequence_id"), offset=F.col("place.offset"))
+    return with_fields(
+        located, sequence_id=F.col("place.sequence_id"), offset=F.col("place.offset")
+    )
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -85,7 +88,7 @@ def best_fit_decreasing(counts: Mapping[int, int], capacity: int) -> Iterator[Pl
 
 
 class _RunsByRoom:
-    """Runs of sequences by their remaining room, under a segment tree of the largest room in use."""
+    """Runs of sequences by their remaining room, under a segment tree of the largest room."""
 
     def __init__(self, capacity: int):
         self._first_leaf = 1 << capacity.bit_length()
@@ -115,7 +118,7 @@ class _RunsByRoom:
 
 
 def _places(plan: Placement, positions: np.ndarray) -> pa.Array:
-    """The places of the pieces at ``positions`` in the sort; ``plan`` has an array in each field."""
+    """The places of the pieces at sorted ``positions``. Each field of ``plan`` is an array."""
     sizes = plan.n_sequences * plan.n_each
     starts = np.cumsum(sizes) - sizes
     step = np.searchsorted(starts, positions, side="right") - 1

@@ -34,9 +34,11 @@ class Detector:
     thresholds: Mapping[str, float]
 
     def spans(self, texts: list[str]) -> list[dict[Span, float | None]]:
-        """For each text its strict spans, with ``None``, and the added ones with their probability."""
+        """For each text its strict spans with ``None``, and added ones with their probability."""
         likely: list[dict[Span, float]] = [{} for _ in texts]
-        candidates = ((row, span) for row, text in enumerate(texts) for span in candidate_spans(text))
+        candidates = (
+            (row, span) for row, text in enumerate(texts) for span in candidate_spans(text)
+        )
         while some := list(islice(candidates, _SCORED_AT_ONCE)):
             inputs = _as_inputs([span_features(texts[row], span) for row, span in some])
             probabilities = self.calibration(self.trees.margins(inputs)).tolist()
@@ -47,7 +49,9 @@ class Detector:
 
 
 def fit_detector(
-    labelled: DataFrame, miss_costs: Mapping[str, float] = MISS_COSTS, max_candidates: int = MAX_CANDIDATES
+    labelled: DataFrame,
+    miss_costs: Mapping[str, float] = MISS_COSTS,
+    max_candidates: int = MAX_CANDIDATES,
 ) -> Detector:
     """Learn which candidates are exactly a marked span.
 
@@ -61,8 +65,12 @@ def fit_detector(
     Raises:
         ValueError: If the texts hold no candidate at all.
     """
-    described = over_texts(_described_candidates, f"array<struct<{_SPAN_SQL}, features array<int>>>")
-    is_marked = F.expr("exists(spans, s -> s.kind = kind AND s.start = start AND s.end = end) <=> true")
+    described = over_texts(
+        _described_candidates, f"array<struct<{_SPAN_SQL}, features array<int>>>"
+    )
+    is_marked = F.expr(
+        "exists(spans, s -> s.kind = kind AND s.start = start AND s.end = end) <=> true"
+    )
     sample = (
         labelled.select(F.xxhash64("text").alias("text_hash"), "spans", F.inline_outer(described))
         .where(F.isnotnull("kind"))
@@ -81,12 +89,13 @@ def fit_detector(
 
 
 def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
-    """Add ``spans`` for every whole ``text``, in place of a column of that name. Nothing is shuffled.
+    """Add ``spans`` for every whole ``text``, in place of a column of that name.
 
-    A span has ``kind``, ``start`` and ``end`` in code points, and ``probability``. They are sorted by
-    kind (email, ip, card, phone) and start. Well-formed values always count and have no probability.
-    The detector adds what they do not cover; of overlapping candidates it takes the likeliest, then
-    the earliest, then the longest. A null or empty text has no spans, and repeated rows fare alike.
+    A span has ``kind``, ``start`` and ``end`` in code points, and ``probability``. They are sorted
+    by kind (email, ip, card, phone) and start. Well-formed values always count and have no
+    probability. The detector adds what they do not cover; of overlapping candidates it takes the
+    likeliest, then the earliest, then the longest. A null or empty text has no spans, and repeated
+    rows fare alike.
     """
     shared = share(docs.sparkSession, detector)
 
@@ -97,7 +106,9 @@ def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
         ]
         return pa.array(rows, pa.list_(pa.struct([*_SPAN_FIELDS, ("probability", pa.float64())])))
 
-    return docs.withColumn("spans", over_texts(listed, f"array<struct<{_SPAN_SQL}, probability double>>"))
+    return docs.withColumn(
+        "spans", over_texts(listed, f"array<struct<{_SPAN_SQL}, probability double>>")
+    )
 
 
 def redact(docs: DataFrame, detector: Detector) -> DataFrame:
@@ -111,13 +122,18 @@ def redact(docs: DataFrame, detector: Detector) -> DataFrame:
     def changed(column: pa.Array) -> pa.Array:
         texts = column.to_pylist()
         found = zip(texts, shared.value.spans(texts), strict=True)
-        return pa.array([_redacted(text, spans) if spans else None for text, spans in found], pa.string())
+        return pa.array(
+            [_redacted(text, spans) if spans else None for text, spans in found], pa.string()
+        )
 
     return docs.withColumn("text", F.coalesce(over_texts(changed, "string"), "text"))
 
 
 def _described_candidates(texts: pa.Array) -> pa.Array:
-    rows = [[(*span, span_features(text, span)) for span in candidate_spans(text)] for text in texts.to_pylist()]
+    rows = [
+        [(*span, span_features(text, span)) for span in candidate_spans(text)]
+        for text in texts.to_pylist()
+    ]
     return pa.array(rows, pa.list_(pa.struct([*_SPAN_FIELDS, ("features", pa.list_(pa.int32()))])))
 
 

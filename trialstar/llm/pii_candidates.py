@@ -43,14 +43,17 @@ CUES = {
     "phone": ("phone", "tel", "call", "mobile", "fax", "telefon", "téléphone", "teléfono"),
     "harmless": ("order", "invoice", "isbn", "version", "build", "serial", "id", "total", "ref"),
 }
-_CUE_PATTERNS = {kind: re.compile(rf"\b(?:{'|'.join(words)})\b\D{{0,12}}$") for kind, words in CUES.items()}
+_CUE_PATTERNS = {
+    kind: re.compile(rf"\b(?:{'|'.join(words)})\b\D{{0,12}}$") for kind, words in CUES.items()
+}
 _CONTEXT = 32
-_DATE = re.compile(r"(?<!\d)(?:(?:19|20)\d\d[-./][01]?\d[-./][0-3]?\d|[0-3]?\d[-./][0-3]?\d[-./](?:19|20)\d\d)(?!\d)")
+_YEAR, _DAY_AND_MONTH = r"(?:19|20)\d\d", r"[0-3]?\d[-./][0-3]?\d"
+_DATE = re.compile(rf"(?<!\d)(?:{_YEAR}[-./]{_DAY_AND_MONTH}|{_DAY_AND_MONTH}[-./]{_YEAR})(?!\d)")
 _FILE_ENDINGS = (".png", ".jpg", ".gif", ".svg", ".webp", ".js", ".css")
 
 
 def strict_spans(text: str) -> Iterator[Span]:
-    """The well-formed values: for each kind the leftmost matches, less those that fail its check."""
+    """The well-formed values: each kind's leftmost matches, less those that fail its check."""
     if "@" in text:
         end = 0
         # An address can start in the middle of a word only where the last one ended.

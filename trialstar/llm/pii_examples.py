@@ -1,7 +1,7 @@
-"""Made-up texts with marked personal data, to train a detector where no annotated corpus is at hand.
+"""Made-up texts with marked personal data, to train a detector without an annotated corpus.
 
-Every name and number here is drawn at random. Harmless look-alikes stand beside the personal values,
-often with only a space between them, so that a detector also learns where a value ends.
+Every name and number here is drawn at random. Harmless look-alikes stand beside the personal
+values, often with only a space between them, so that a detector also learns where a value ends.
 """
 
 import re
@@ -22,7 +22,10 @@ _LAYOUTS = {
         *("W@W.com", "W.W@W.co.uk", "W##@W-W.org", "W.##@W#.W.net", "W+W@W.io", "Wé.W@W.fr"),
         *("W@WüW.de", "W [at] W [dot] com", "W(at)W.org", "W at W dot com", "W @ W.es"),
     ),
-    "ip": ("B.B.B.B", "B.B.B.B", "2HHH:HHH:HHHH:H:HHHH:HH:HHHH:HHHH", "2HHH:HHH::HHHH:H", "fe80::HHHH"),
+    "ip": (
+        *["B.B.B.B"] * 2,
+        *("2HHH:HHH:HHHH:H:HHHH:HH:HHHH:HHHH", "2HHH:HHH::HHHH:H", "fe80::HHHH"),
+    ),
     "card": (
         *("4###############", "5###############", "6011############", "37#############"),
         *("4### #### #### ####", "5###-####-####-####", "2### #### #### ####"),
@@ -41,12 +44,15 @@ _HARMLESS_LAYOUTS = (
     *("20##-0N-1#", "1#.0N.19##", "0N/2#/20##", "19##-20##", "1#:3#:4#", "20##-1#-2# 1#:0#"),
     *("N ### ###", "N.###.###", "N#.###.9##.###", "#.#######", "##.######", "N#### N####"),
     *("## ## ## ## ##", "# # # # # # # #", "19## 19## 20## 20##", "N### ### ## #####"),
-    *("##.#.N####.####", "#.#.#", "978-#-###-#####-#", "978##########", "#####-####", "(19##) ##-###"),
-    *("#######", "########", "1#########", "1############", "################", "#### #### #### ####"),
+    *("##.#.N####.####", "#.#.#", "978-#-###-#####-#", "978##########", "#####-####"),
+    *("(19##) ##-###", "#######", "########", "1#########", "1############"),
+    *("################", "#### #### #### ####"),
     *("HHHH########aHHHHHHHHHHH", "#########fHHHHHHHHH", "HHHHHHc##########", "W_##########"),
-    *("HHHHHHHH-####-4###-####-HHHHHHHHHHHH", "HH:HH:HH:HH:HH:HH", "10.####/#######", "W.com/W/########"),
-    *("W@#.##.#", "W@Nx.png", "W at W.com", "W at W.W", "+##.#####", "#. ##. ###. #"),
+    *("HHHHHHHH-####-4###-####-HHHHHHHHHHHH", "HH:HH:HH:HH:HH:HH", "10.####/#######"),
+    *("W.com/W/########", "W@#.##.#", "W@Nx.png", "W at W.com", "W at W.W"),
+    *("+##.#####", "#. ##. ###. #"),
 )
+_GAP_LAYOUTS = (" ", " W ", " W, ", ". W ", ", ", "\n", '" W "', ") W (")
 
 
 def made_up_examples(spark: SparkSession, n_texts: int = N_TEXTS) -> DataFrame:
@@ -57,7 +63,9 @@ def made_up_examples(spark: SparkSession, n_texts: int = N_TEXTS) -> DataFrame:
         example = pa.struct([("text", pa.string()), ("spans", pa.list_(span))])
         return pa.array([made_up_example(seed) for seed in seeds.to_pylist()], example)
 
-    made = F.arrow_udf(examples, "text string, spans array<struct<kind string, start int, end int>>")
+    made = F.arrow_udf(
+        examples, "text string, spans array<struct<kind string, start int, end int>>"
+    )
     return spark.range(n_texts).select(made("id").alias("example")).select("example.*")
 
 
@@ -77,7 +85,7 @@ def made_up_example(seed: int) -> tuple[str, list[Span]]:
             value = _filled(layout, random)
         if kind != "harmless":
             spans.append(Span(kind, len(text), len(text) + len(value)))
-        text += value + _filled(random.choice((" ", " W ", " W, ", ". W ", ", ", "\n", '" W "', ") W (")), random)
+        text += value + _filled(random.choice(_GAP_LAYOUTS), random)
     return text, spans
 
 

@@ -24,6 +24,11 @@ def in_order(rows: DataFrame, *order: Column) -> tuple[DataFrame, int]:
     return number_rows(keyed.frame, keys, "position", start=0).drop(*keys), keyed.n_rows
 
 
+def row_without(rows: DataFrame, column: str) -> Column:
+    """The other columns as the struct ``row``, in which their names cannot clash with any."""
+    return F.struct(*(f"`{name}`" for name in rows.drop(column).columns)).alias("row")
+
+
 def with_fields(rows: DataFrame, **fields: Column) -> DataFrame:
     """Unpack the struct ``row``, with ``fields`` added or in place of those of the same name."""
     row = F.col("row")

@@ -11,7 +11,7 @@ import numpy as np
 NO_NODE = -1
 
 _BATCH = 256
-# A place in a beam is one sortable number: the distance, then the node, then whether it is expanded.
+# A place in a beam is one sortable number: the distance, the node, and whether it is expanded.
 _VACANT = np.iinfo(np.int64).max
 
 
@@ -65,7 +65,9 @@ def beam_search(graph: Graph, targets: np.ndarray, width: int) -> np.ndarray:
     return np.vstack([_search_batch(graph, batch, width)[0] for batch in batches])
 
 
-def robust_prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, shape: GraphShape) -> np.ndarray:
+def robust_prune(
+    points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, shape: GraphShape
+) -> np.ndarray:
     """Choose each node's neighbours: the nearest candidates that no chosen one stands in front of.
 
     The strict rule goes first, so edges that leave a cluster are not crowded out. The rule relaxed
@@ -132,7 +134,8 @@ def _add_reverse_edges(graph: Graph, new: np.ndarray, shape: GraphShape) -> None
     ends = graph.edges[new[row], column]
     order = np.argsort(ends, kind="stable")
     touched, first, which = np.unique(ends[order], return_index=True, return_inverse=True)
-    place = (graph.edges[touched] != NO_NODE).sum(axis=1)[which] + np.arange(len(order)) - first[which]
+    degrees = (graph.edges[touched] != NO_NODE).sum(axis=1)
+    place = degrees[which] + np.arange(len(order)) - first[which]
     n_places = graph.edges.shape[1]
     lists = np.full((len(touched), max(place.max(), n_places) + 1), NO_NODE)
     lists[:, :n_places] = graph.edges[touched]
@@ -144,7 +147,8 @@ def _add_reverse_edges(graph: Graph, new: np.ndarray, shape: GraphShape) -> None
     for start in range(0, len(overflowing), _BATCH):
         some = overflowing[start : start + _BATCH]
         kept = robust_prune(graph.points, touched[some], lists[some, : lengths[some[0]]], shape)
-        graph.edges[touched[some]] = np.pad(kept, [(0, 0), (0, n_places - shape.degree)], constant_values=NO_NODE)
+        graph.edges[touched[some]] = NO_NODE
+        graph.edges[touched[some], : shape.degree] = kept
 
 
 def _unreachable(edges: np.ndarray, entries: np.ndarray) -> np.ndarray:

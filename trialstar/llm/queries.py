@@ -1,4 +1,4 @@
-"""The corpus operators applied to whole tables, each as a function of a session and a data folder."""
+"""The corpus operators applied to the whole tables of a data folder."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,30 @@ from trialstar.llm.simhash import near_duplicate_groups
 from trialstar.llm.toxicity import score_toxicity
 from trialstar.llm.urls import apply_rules, fit_url_model, judge_urls
 
+# The result of :func:`exact_top_products` by brute force, in DuckDB's dialect.
+EXACT_TOP_PRODUCTS_SQL = """
+WITH usable AS (
+    SELECT vec_id, [floor(1024 * x::DOUBLE)::BIGINT FOR x IN embedding] AS steps
+    FROM embeddings
+    WHERE len(embedding) > 0 AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), products AS (
+    SELECT
+        q.vec_id AS query_id,
+        c.vec_id,
+        list_sum([pair[1] * pair[2] FOR pair IN list_zip(q.steps, c.steps)])::BIGINT AS score
+    FROM usable AS q
+    JOIN usable AS c ON len(c.steps) = len(q.steps) AND c.vec_id <> q.vec_id
+    WHERE q.vec_id % 100 = 0
+)
+SELECT
+    query_id,
+    row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+    vec_id,
+    score
+FROM products
+QUALIFY rank <= 10
+"""
+
 
 def context_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability under a model of nine tenths of them, beside a word baseline."""
@@ -30,7 +54,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document has personal data, with counts and a digest of the well-formed values."""
 
     def joined(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ","
+        )
 
     def n_strict(kind: str) -> Column:
         return F.size(F.filter(strict, lambda span: span.kind == kind)).cast("long")

@@ -43,7 +43,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def id_remainder(divisor: int) -> Column:
-    """A fold for each ``doc_id`` that any other tool can work out too: its CRC-32 as text, divided."""
+    """A fold for each ``doc_id`` that other tools can work out too, from its CRC-32 as text."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
 
 
@@ -64,8 +64,10 @@ def personal_data_detector(spark: SparkSession) -> Detector:
 
 
 def mixed(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The columns ``keep`` of each document, with its copies in a mix of as many words as ``docs``."""
-    sized = docs.select(*keep, word_count("text").alias("size"), length_priority("text").alias("priority"))
+    """The columns ``keep`` of each document, with its copies in a mix of equal size."""
+    sized = docs.select(
+        *keep, word_count("text").alias("size"), length_priority("text").alias("priority")
+    )
     return mix_sources(sized, SOURCE_WEIGHTS, F.col("size"), F.col("priority"))
 
 

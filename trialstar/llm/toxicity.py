@@ -1,7 +1,7 @@
 """Scoring toxicity by the nearest labelled examples under exact TF-IDF cosine.
 
-A few words make a text toxic, and over all words its neighbours would merely share its topic. So the
-vectors are taken over the telling terms: those that mostly toxic examples use.
+A few words make a text toxic, and over all words its neighbours would merely share its topic. So
+the vectors are taken over the telling terms: those that mostly toxic examples use.
 """
 
 from dataclasses import dataclass, replace
@@ -67,19 +67,27 @@ class ToxicityModel:
             [self.doc_ids[examples], self.labels[examples], cosines], ["doc_id", "toxic", "cosine"]
         )
         scores = self.calibration(self.votes(*found, len(texts)))
-        return pa.StructArray.from_arrays([scores, as_lists(rows, evidence, len(texts))], ["score", "evidence"])
+        return pa.StructArray.from_arrays(
+            [scores, as_lists(rows, evidence, len(texts))], ["score", "evidence"]
+        )
 
     def neighbours(self, queries: _Counts) -> tuple[np.ndarray, ...]:
         """The query's row, the example and their cosine, for the nearest examples of each query."""
         weights = queries.unit_weights(self.idf)
         found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-        for row, first, n in zip(*np.unique(queries.rows, return_index=True, return_counts=True), strict=True):
+        for row, first, n in zip(
+            *np.unique(queries.rows, return_index=True, return_counts=True), strict=True
+        ):
             own = slice(first, first + n)
-            examples, cosines = self.index.nearest(queries.terms[own], weights[own], self.n_neighbours)
+            examples, cosines = self.index.nearest(
+                queries.terms[own], weights[own], self.n_neighbours
+            )
             found.append((np.full(len(examples), row), examples, cosines))
         return tuple(map(np.concatenate, zip(*found, strict=True)))
 
-    def votes(self, rows: np.ndarray, examples: np.ndarray, cosines: np.ndarray, n_rows: int) -> np.ndarray:
+    def votes(
+        self, rows: np.ndarray, examples: np.ndarray, cosines: np.ndarray, n_rows: int
+    ) -> np.ndarray:
         """The toxic share of each row's votes, in which nearer examples weigh far more."""
         weights = cosines**_VOTE_POWER
         toxic = np.bincount(rows, weights * self.labels[examples], n_rows)
@@ -105,7 +113,7 @@ def fit_toxicity(
         labels: ``doc_id`` and ``toxic``.
         min_toxic_share: A term is telling if, with confidence, at least this share of the examples
             that use it are toxic. It should lie well above the toxic share of all examples. With 0,
-            every term counts.
+            every term of the examples counts.
         max_examples: The most labelled documents to learn from, chosen by a hash of the id.
         max_postings: The most pairs of example and term in the index, which is broadcast. It bounds
             the sample once more: examples are indexed whole, for as long as they fit.
@@ -131,7 +139,9 @@ def fit_toxicity(
     for model, held_out in map(learned_without, range(_FOLDS)):
         votes += model.votes(*model.neighbours(held_out), len(marks))
     model, _ = learned_without(_FOLDS)
-    is_telling = np.isin(np.arange(len(idf)), counts.terms[table[f"tells_without_{_FOLDS}"].to_numpy()])
+    is_telling = np.isin(
+        np.arange(len(idf)), counts.terms[table[f"tells_without_{_FOLDS}"].to_numpy()]
+    )
     model = replace(model, vocabulary=pc.if_else(is_telling, coded.dictionary, None))
     return replace(model, calibration=Calibration.fit(votes, toxic)) if len(marks) else model
 
@@ -140,12 +150,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score`` and ``evidence``, in place of columns of those names. Nothing is shuffled.
 
     The score is the probability that ``text`` is toxic, and depends on nothing else in the row. The
-    evidence lists the voting examples, nearest first, with ``doc_id``, ``toxic`` and ``cosine``. Ties
-    go to the example that comes first in the index. A text without a telling term, such as a null or
-    empty one, has no evidence and gets the toxic share of such examples.
+    evidence lists the voting examples, nearest first, with ``doc_id``, ``toxic`` and ``cosine``.
+    Ties go to the example that comes first in the index. A text without a telling term, such as a
+    null or empty one, has no evidence and gets the toxic share of such examples.
     """
-    judged = docs.withColumn("evidence", _judgement(docs, model))
-    return judged.withColumns({"score": F.col("evidence.score"), "evidence": F.col("evidence.evidence")})
+    judged = docs.withColumn("score", _judgement(docs, model))
+    return judged.withColumns({"score": F.col("score.score"), "evidence": F.col("score.evidence")})
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
@@ -177,7 +187,11 @@ def _term_counts(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[_
 
 def _listed_terms(texts: pa.Array) -> pa.Array:
     (rows, terms, counts), vocabulary = _term_counts(texts)
-    return as_lists(rows, pa.StructArray.from_arrays([vocabulary.take(terms), counts], ["term", "n"]), len(texts))
+    return as_lists(
+        rows,
+        pa.StructArray.from_arrays([vocabulary.take(terms), counts], ["term", "n"]),
+        len(texts),
+    )
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -191,7 +205,9 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
         .limit(max_examples)
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    one_per_id = first_per_key(texts.withColumn("text_hash", F.xxhash64("text")), ["doc_id"], ["text_hash"])
+    one_per_id = first_per_key(
+        texts.withColumn("text_hash", F.xxhash64("text")), ["doc_id"], ["text_hash"]
+    )
     return staged(
         first_per_key(one_per_id, ["text_hash"], [F.desc("toxic"), "doc_id"]).select(
             F.col("doc_id").cast("long"),
@@ -208,7 +224,9 @@ def _telling_postings(examples: DataFrame, min_toxic_share: float) -> DataFrame:
     tests = {}
     for fold in range(_FOLDS + 1):
         is_known = F.col("fold") != fold
-        share_at_least = _wilson_bound(F.count_if(is_known & (F.col("toxic") == 1)), F.count_if(is_known))
+        share_at_least = _wilson_bound(
+            F.count_if(is_known & (F.col("toxic") == 1)), F.count_if(is_known)
+        )
         tests[f"tells_without_{fold}"] = share_at_least >= min_toxic_share
     tested = postings.groupBy("term").agg(*(test.alias(name) for name, test in tests.items()))
     telling = tested.where(F.greatest(*tests))
@@ -221,10 +239,13 @@ def _wilson_bound(n_toxic: Column, n: Column) -> Column:
     return F.zeroifnull((n_toxic + z**2 / 2 - spread) / (n + z**2))
 
 
-def _collected(examples: DataFrame, postings: DataFrame, max_postings: int) -> tuple[pa.Table, pa.Table]:
+def _collected(
+    examples: DataFrame, postings: DataFrame, max_postings: int
+) -> tuple[pa.Table, pa.Table]:
     """The examples that fit the index, and their postings in the same order.
 
-    Examples are sorted by their most used term, so that similar ones share blocks and bounds are tight.
+    Examples are sorted by their most used term, so that similar ones share blocks and bounds are
+    tight.
     """
     summaries = postings.groupBy("doc_id").agg(
         F.count("*").alias("n_postings"), F.max_by("term", F.struct("n", "term")).alias("main_term")

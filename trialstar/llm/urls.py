@@ -1,4 +1,4 @@
-"""Filtering URLs by rules, and by logistic regression where no rule fits, in DataFrame functions."""
+"""Filtering URLs by rules, and by logistic regression where no rule fits."""
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -75,20 +75,19 @@ def fit_url_model(
 ) -> UrlModel:
     """Fit a ridge logistic regression on hashed character n-grams of host and path.
 
-    Each step of the fit is one aggregation of the gradient. Rows with another verdict than ``allow``
-    or ``block`` are ignored, and a repeated row counts once. Without examples all weights are zero.
+    Each step of the fit is one aggregation of the gradient. Rows with another verdict than
+    ``allow`` or ``block`` are ignored, and a repeated row counts once. Without examples all weights
+    are zero.
 
     Args:
         labelled: ``url`` and ``verdict``, from reviews or from :func:`apply_rules`.
         max_examples: The most examples to learn from, chosen by a hash.
     """
     parts = ["host", "path", "verdict"]
-    distinct = with_url_parts(labelled).where(F.col("verdict").isin(ALLOW, BLOCK)).select(parts).distinct()
-    examples = measure(
-        distinct.orderBy(F.xxhash64(*parts), *parts)
-        .limit(max_examples)
-        .select(_features(n_features).alias("features"), (F.col("verdict") == BLOCK).cast("int").alias("label"))
-    )
+    usable = with_url_parts(labelled).where(F.col("verdict").isin(ALLOW, BLOCK)).select(parts)
+    sample = usable.distinct().orderBy(F.xxhash64(*parts), *parts).limit(max_examples)
+    label = (F.col("verdict") == BLOCK).cast("int").alias("label")
+    examples = measure(sample.select(_features(n_features).alias("features"), label))
 
     def loss_and_gradient(weights: np.ndarray) -> tuple[float, np.ndarray]:
         loss, gradient = penalty * weights @ weights / 2, penalty * weights
@@ -103,7 +102,7 @@ def fit_url_model(
 def judge_urls(
     pages: DataFrame, rules: Mapping[str, str], model: UrlModel, threshold: float = 0.5
 ) -> DataFrame:
-    """Give every ``url`` the verdict of its rule, or else block it if the model is over ``threshold``.
+    """Give every ``url`` the verdict of its rule, or else that of the model at ``threshold``.
 
     There is no shuffle. Repeated rows are judged alike, and a null or malformed URL is judged as an
     empty host and path.
@@ -123,15 +122,21 @@ def _features(n_features: int) -> Column:
     def hashed(part: str) -> Column:
         # Slicing an array of characters takes constant time, unlike slicing a long UTF-8 string.
         characters = F.array(F.split(F.concat(F.lit("^"), part, F.lit("$")), ""))
-        by_length = F.transform(characters, lambda cs: F.concat(*(grams(part, cs, n) for n in GRAM_LENGTHS)))
+        by_length = F.transform(
+            characters, lambda cs: F.concat(*(grams(part, cs, n) for n in GRAM_LENGTHS))
+        )
         return F.flatten(by_length)
 
     def grams(part: str, characters: Column, n: int) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(characters) - n + 1, F.lit(1)))
-        return F.transform(starts, lambda start: F.xxhash64(F.lit(part), F.slice(characters, start, n)))
+        return F.transform(
+            starts, lambda start: F.xxhash64(F.lit(part), F.slice(characters, start, n))
+        )
 
     hashes = F.concat(hashed("host"), hashed("path"))
-    return F.array_distinct(F.transform(hashes, lambda h: (1 + F.pmod(h, n_features - 1)).cast("int")))
+    return F.array_distinct(
+        F.transform(hashes, lambda h: (1 + F.pmod(h, n_features - 1)).cast("int"))
+    )
 
 
 def _margin(features: Column, weights: np.ndarray | tuple[float, ...]) -> Column:
@@ -140,7 +145,9 @@ def _margin(features: Column, weights: np.ndarray | tuple[float, ...]) -> Column
     listed = array_literal(rounded, FloatType())
 
     def of(present: Column) -> Column:
-        total = F.aggregate(present, F.lit(0.0), lambda so_far, feature: so_far + F.get(listed, feature))
+        total = F.aggregate(
+            present, F.lit(0.0), lambda so_far, feature: so_far + F.get(listed, feature)
+        )
         return rounded[0] + total / F.sqrt(F.size(present))
 
     return F.transform(F.array(features), of)[0]
@@ -151,13 +158,15 @@ def _sigmoid(margin: Column) -> Column:
 
 
 def _slopes(examples: DataFrame, weights: np.ndarray) -> DataFrame:
-    """Each feature with the summed slope of the log loss; the intercept also has the summed loss."""
+    """Each feature with the summed slope of the log loss; the intercept also has the loss."""
     margin, label, is_intercept = F.col("margin"), F.col("label"), F.col("feature") == 0
     fitted = examples.withColumn("margin", _margin(F.col("features"), weights)).select(
         F.array_prepend("features", 0).alias("features"),
         (1 / F.sqrt(F.size("features"))).alias("value"),
         (_sigmoid(margin) - label).alias("error"),
-        (F.greatest(margin, F.lit(0)) + F.log1p(F.exp(-F.abs(margin))) - label * margin).alias("loss"),
+        (
+            F.greatest(margin, F.lit(0)) + F.log1p(F.exp(-F.abs(margin))) - label * margin
+        ).alias("loss"),
     )
     return (
         fitted.withColumn("feature", F.explode("features"))
@@ -169,7 +178,9 @@ def _slopes(examples: DataFrame, weights: np.ndarray) -> DataFrame:
     )
 
 
-def _minimised(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
+def _minimised(
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray
+) -> np.ndarray:
     """The minimum of a strictly convex function, by limited-memory BFGS with step halving."""
     value, gradient = objective(point)
     history: list[tuple[np.ndarray, np.ndarray]] = []
@@ -188,7 +199,9 @@ def _minimised(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], poin
     raise ArithmeticError(f"the fit did not converge in {_MAX_STEPS} steps; raise the penalty")
 
 
-def _inverse_curvature(history: list[tuple[np.ndarray, np.ndarray]], vector: np.ndarray, scale: float) -> np.ndarray:
+def _inverse_curvature(
+    history: list[tuple[np.ndarray, np.ndarray]], vector: np.ndarray, scale: float
+) -> np.ndarray:
     """``vector`` times the inverse Hessian that the steps and gradient changes so far suggest."""
     if not history:
         return scale * vector

@@ -43,7 +43,12 @@ def as_matrix(vectors: pa.ChunkedArray) -> np.ndarray:
 
 
 def search_shards(
-    shards: DataFrame, n_shards: int, queries: DataFrame, search: ShardSearch, score_type: str, block_rows: int
+    shards: DataFrame,
+    n_shards: int,
+    queries: DataFrame,
+    search: ShardSearch,
+    score_type: str,
+    block_rows: int,
 ) -> DataFrame:
     """Run ``search`` on every shard for every block of the queries of the same width.
 
@@ -57,7 +62,9 @@ def search_shards(
         if len(query_ids):
             ids, scores = zip(*search(shard, query_ids, as_matrix(block["embedding"])), strict=True)
             query_ids = np.repeat(query_ids, list(map(len, ids)))
-        return pa.table({"query_id": query_ids, "vec_id": np.hstack(ids), "score": np.hstack(scores)})
+        return pa.table(
+            {"query_id": query_ids, "vec_id": np.hstack(ids), "score": np.hstack(scores)}
+        )
 
     asked = measure(queries)
     n_blocks = n_parts(asked.n_rows, block_rows)
@@ -65,11 +72,13 @@ def search_shards(
     tile = ("width", "shard", "block")
     left = shards.withColumn("block", _each(n_blocks)).groupBy(*tile)
     right = blocks.withColumn("shard", _each(n_shards)).groupBy(*tile)
-    return left.cogroup(right).applyInArrow(search_tile, f"query_id long, vec_id long, score {score_type}")
+    return left.cogroup(right).applyInArrow(
+        search_tile, f"query_id long, vec_id long, score {score_type}"
+    )
 
 
 def best_per_query(found: DataFrame, k: int, best_first: Column) -> DataFrame:
-    """Merge the shards' results. Spark cuts each task's rows to ``k`` per query before it shuffles."""
+    """Merge the shards' results. Each task shuffles at most ``k`` rows per query."""
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(best_first, "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
