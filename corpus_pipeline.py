@@ -19,7 +19,7 @@ COLUMNS = recipe.TABLE_COLUMNS["documents"]
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are likely toxic. Equal texts fare alike, and null counts as empty."""
+    """Drop the documents that are likely toxic. Equal texts fare alike, and null is empty."""
     docs = docs.select(*COLUMNS)
     return drop_toxic(docs, recipe.toxicity_model(docs, sf_dir), recipe.TOXIC_FROM)
 
