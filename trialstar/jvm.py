@@ -1,6 +1,9 @@
 """The few things that PySpark has no Python interface for. No other module reaches into the JVM."""
 
 import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +21,18 @@ def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toUri().toString() for status in file_system.globStatus(parsed) or ()]
 
 
+@contextmanager
+def own_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder of a new name in ``parent``, and remove only that one after the block."""
+    path = f"{parent}/staging_{uuid.uuid4().hex}"
+    file_system, made = _locate(spark, path)
+    file_system.mkdirs(made)
+    try:
+        yield path
+    finally:
+        file_system.delete(made, True)
+
+
 def input_file_listing(rows: DataFrame) -> str:
     """``rows.inputFiles()`` as one text, fetched in one call rather than in one for each file."""
     files = rows._jdf.inputFiles()

@@ -1,5 +1,7 @@
 """Reliable checkpoints that also measure what they store."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -7,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
-from trialstar.jvm import observed_metrics, without_estimates
+from trialstar.jvm import observed_metrics, own_folder, without_estimates
 from trialstar.session import scratch_path, shared_folder
 
 _WORD_BYTES = 8
@@ -35,9 +37,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def staged(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet, so that each reader gets only its own columns."""
-    path = scratch_path(rows.sparkSession, "staged")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _as_parquet(rows, scratch_path(rows.sparkSession, "staged"))
+
+
+@contextmanager
+def staging(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`staged` for the length of a block, after which the copy is removed."""
+    with own_folder(rows.sparkSession, shared_folder(rows.sparkSession)) as folder:
+        yield _as_parquet(rows, f"{folder}/rows")
 
 
 def measure(rows: DataFrame, **figures: Column) -> Measured:
@@ -54,6 +61,11 @@ def measure(rows: DataFrame, **figures: Column) -> Measured:
     return Measured(frame, seen["n_rows"], seen["n_bytes"], {name: seen[name] for name in figures})
 
 
+def _as_parquet(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _bytes_sql(field: StructField) -> str:
     """About how much memory a value of ``field`` takes in a row."""
     name = f"`{field.name}`"

@@ -67,6 +67,11 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
     for check in checks:
         if check.field not in families[check.key]:
             families[check.key].append(check.field)
+    tables = dict(tables)
+    # Where only a column's sign is tested, its values need not be told apart in the shuffle.
+    told_apart = {field for c in checks if c.test != "not_negative" for field in (c.field, c.key)}
+    for table, column in families.keys() - told_apart:
+        tables[table] = tables[table].withColumn(column, F.sign(column).cast("bigint"))
     values = _stack_values(tables, list(families.values()))
     outcomes = ", ".join(f"'{test}', {failures}" for test, failures in _FAILURES.items())
     found = _profile_members(values, max(map(len, families.values()))).selectExpr(

@@ -1,12 +1,15 @@
 """Joining many rows to a table with few rows per key, whatever its size and their skew."""
 
+import json
 import math
+import zlib
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialstar.operators.checkpoints import Measured, measure
+from trialstar.operators.checkpoints import Measured, checkpoint, measure
 from trialstar.session import shuffle_tasks
 
 # The session setting for the largest table, in measured bytes, that is sent to every executor.
@@ -18,6 +21,7 @@ _HOT_FROM = 1 / 2
 _PIECE_SIZE = 1 / 16
 
 _KEY_HASH_BYTES = 16
+_MAX_CONSTANT_BYTES = 2**20
 _MAX_SKETCH_SIZE = 1_000_000
 _HASH = "_key_hash"
 _SALT = "_salt"
@@ -46,7 +50,7 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if not isinstance(table, Measured):
         table = measure(table)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_BYTES)))
+    limit = broadcast_limit(rows.sparkSession)
     if table.n_bytes <= limit:
         return rows.join(F.broadcast(table.frame), keys, how)
 
@@ -55,12 +59,73 @@ def lookup(
         hashes = F.broadcast(table.frame.select(_key_hash(keys).alias(_HASH)))
         rows = rows.join(hashes, _key_hash(keys) == F.col(_HASH), "left_semi")
     n_tasks = shuffle_tasks(rows.sparkSession)
-    pieces = _hot_key_pieces(rows if skewed_like is None else skewed_like, keys, n_tasks)
+    pieces = hot_key_pieces(rows if skewed_like is None else skewed_like, keys, n_tasks)
     if not pieces:
         return rows.join(table.frame, keys, how)
     return _salted_join(rows, table.frame, keys, how, pieces, n_tasks)
 
 
+def lookup_wide(rows: DataFrame, table: DataFrame | Measured, on: Sequence[str]) -> DataFrame:
+    """A left :func:`lookup` for rows that cost more to shuffle than to read twice.
+
+    Of a table too large to broadcast, the keys that most rows have are broadcast after all, and
+    only the other rows are shuffled. The table must have one row per key.
+    """
+    keys, limit = list(on), broadcast_limit(rows.sparkSession)
+    if not isinstance(table, Measured):
+        table = measure(table)
+    if table.n_bytes <= max(limit, 0):
+        return lookup(rows, table, keys)
+    uses = checkpoint(rows.groupBy(*keys).agg(F.floor(F.log2(F.count("*"))).alias("_band")))
+    bands = sorted(uses.groupBy("_band").count().collect(), reverse=True)
+    most_keys = limit * table.n_rows // table.n_bytes
+    keys_so_far = accumulate(n_keys for _, n_keys in bands)
+    fitting = [band for (band, _), n_keys in zip(bands, keys_so_far) if n_keys <= most_keys]
+    if not fitting:
+        return lookup(rows, table, keys)
+    frequent = measure(
+        table.frame.join(uses.where(F.col("_band") >= fitting[-1]), keys, "left_semi")
+    )
+    others = lookup(rows, frequent, keys, "left_anti")
+    return lookup(rows, frequent, keys, "inner").unionByName(lookup(others, table, keys))
+
+
+def rename_elements(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
+    """Put the texts in the array ``column`` through ``names``, and keep the distinct results.
+
+    A small table becomes a constant of the plan, hashed into short maps, so that nothing is
+    shuffled. With a larger one the elements are joined and gathered again.
+
+    Args:
+        names: Two columns without nulls: a text, only once, and what replaces it.
+    """
+    table = measure(names.toDF(column, "_new"))
+    if table.n_bytes > min(broadcast_limit(rows.sparkSession), _MAX_CONSTANT_BYTES):
+        # The checkpoint pins the row numbers, which a task that is run again could give out anew.
+        numbered = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
+        return (
+            lookup(numbered.withColumn(column, F.explode_outer(column)), table, column)
+            .groupBy(*numbered.drop(column).columns)
+            .agg(F.collect_set(F.coalesce("_new", column)).alias(column))
+            .select(*rows.columns)
+        )
+    buckets: list[dict[str, str]] = [{} for _ in range(table.n_rows // 4 + 1)]
+    for old, new in table.frame.collect():
+        buckets[zlib.crc32(old.encode()) % len(buckets)][old] = new
+    maps = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, string>>")
+
+    def renamed(old: Column) -> Column:
+        bucket = F.get(maps, (F.crc32(old.cast("binary")) % len(buckets)).cast("int"))
+        return F.coalesce(F.try_element_at(bucket, old), old)
+
+    return rows.withColumn(column, F.array_distinct(F.transform(column, renamed)))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's limit, in measured bytes."""
+    return int(spark.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def _salted_join(
     rows: DataFrame,
     table: DataFrame,
@@ -70,12 +135,8 @@ def _salted_join(
     n_tasks: int,
 ) -> DataFrame:
     """Cut the rows of each hot key into ``pieces``, and give every piece the key's table rows."""
-    listed = F.expr(f"map({', '.join(f'{key_hash}L, {n}' for key_hash, n in pieces.items())})")
-    n_pieces = F.coalesce(F.try_element_at(listed, _key_hash(keys)), F.lit(1))
-    # The input partition spreads even exact copies, and is the same when a task is run again.
-    # Marking it as never null lets a semi and an anti join of the same rows share their shuffle.
-    left = rows.withColumn(_SALT, F.zeroifnull(F.spark_partition_id() % n_pieces))
-    right = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_pieces - 1)))
+    left = rows.withColumn(_SALT, own_piece(pieces, keys))
+    right = table.withColumn(_SALT, every_piece(pieces, keys))
 
     # Sending pieces to neighbouring tasks is more even than hashing them. The optimizer would move
     # a semi or anti join below such a shuffle, though, and so shuffle the rows twice.
@@ -87,7 +148,7 @@ def _salted_join(
     return left.join(right, [*keys, _SALT], how).drop(_SALT)
 
 
-def _hot_key_pieces(rows: DataFrame, keys: list[str], n_tasks: int) -> dict[int, int]:
+def hot_key_pieces(rows: DataFrame, keys: list[str], n_tasks: int) -> dict[int, int]:
     """The hash of each hot key with the number of pieces that it needs, from a one-pass sketch."""
     most_keys = math.ceil(n_tasks / _HOT_FROM)
     sketch = f"approx_top_k({_HASH}, {most_keys}, {min(16 * most_keys, _MAX_SKETCH_SIZE)})"
@@ -100,6 +161,23 @@ def _hot_key_pieces(rows: DataFrame, keys: list[str], n_tasks: int) -> dict[int,
     }
 
 
+def own_piece(pieces: dict[int, int], keys: list[str]) -> Column:
+    """The piece of its key that a row belongs to."""
+    # The input partition spreads even exact copies, and is the same when a task is run again.
+    # Marking it as never null lets a semi and an anti join of the same rows share their shuffle.
+    return F.zeroifnull(F.spark_partition_id() % _n_pieces(pieces, keys))
+
+
+def every_piece(pieces: dict[int, int], keys: list[str]) -> Column:
+    """Repeats a row for each piece of its key."""
+    return F.explode(F.sequence(F.lit(0), _n_pieces(pieces, keys) - 1))
+
+
+def _n_pieces(pieces: dict[int, int], keys: list[str]) -> Column:
+    listed = F.expr(f"map({', '.join(f'{key_hash}L, {n}' for key_hash, n in pieces.items())})")
+    return F.coalesce(F.try_element_at(listed.cast("map<bigint, int>"), _key_hash(keys)), F.lit(1))
+
+
 def _key_hash(keys: list[str]) -> Column:
     # As text, a key hashes alike on both sides even if one has a wider number type.
     return F.xxhash64(*(F.col(key).cast("string") for key in keys))

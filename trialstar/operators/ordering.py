@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from trialstar.operators.checkpoints import measure
+from trialstar.operators.checkpoints import Measured, measure
 
 Order = Sequence[Column | str]
 
@@ -43,13 +43,18 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
 
     ``order`` must tell all rows apart for the numbers to be the same in every run.
     """
+    return numbered(rows, order, name, start).frame
+
+
+def numbered(rows: DataFrame, order: Order, name: str, start: int = 1) -> Measured:
+    """:func:`number_rows` with the size of the result, which spares a lookup measuring it again."""
     placed, is_split = _sort_into_slices(rows, order)
     number = _row_in_slice() + start
     if is_split:
-        sizes = dict(placed.groupBy(_SLICE).count().collect())
+        sizes = dict(placed.frame.groupBy(_SLICE).count().collect())
         offsets = accumulate((sizes.get(i, 0) for i in range(max(sizes))), initial=0)
         number += F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[{_SLICE}]")
-    return placed.withColumn(name, number).drop(_POSITION, _SLICE)
+    return replace(placed, frame=placed.frame.withColumn(name, number).drop(_POSITION, _SLICE))
 
 
 @dataclass(frozen=True)
@@ -110,8 +115,8 @@ class SortedGroups:
         """Sort ``rows`` by ``order`` within each value of ``keys``, which must not be null."""
         placed, is_split = _sort_into_slices(rows, [*keys, *order])
         # A group can only span slices if it opens one, so there is at most one for each slice.
-        split_groups = placed.where(_row_in_slice() == 0).select(*keys) if is_split else None
-        return cls(placed, tuple(keys), split_groups)
+        openers = placed.frame.where(_row_in_slice() == 0).select(*keys)
+        return cls(placed.frame, tuple(keys), openers if is_split else None)
 
     def where(self, condition: Column) -> "SortedGroups":
         """Keep some rows, in the same order and without sorting again."""
@@ -150,7 +155,7 @@ def _neighbour(value: Column, at_edge: Callable[..., Column], shift: Callable[..
     return Fold(at_edge(value, _POSITION), lambda edge, slices: shift(edge).over(slices), result)
 
 
-def _sort_into_slices(rows: DataFrame, order: Order) -> tuple[DataFrame, bool]:
+def _sort_into_slices(rows: DataFrame, order: Order) -> tuple[Measured, bool]:
     """Sort ``rows`` and fix each one's slice and position; also tell if there are several slices.
 
     The checkpoint is what makes positions usable: Spark samples new slice bounds in every run of
@@ -161,7 +166,7 @@ def _sort_into_slices(rows: DataFrame, order: Order) -> tuple[DataFrame, bool]:
         positioned.withColumn(_SLICE, F.shiftright(_POSITION, _ROW_BITS).cast("int")),
         last_slice=F.max(_SLICE),
     )
-    return placed.frame, bool(placed.figures["last_slice"])
+    return placed, bool(placed.figures["last_slice"])
 
 
 def _row_in_slice() -> Column:
