@@ -89,7 +89,7 @@ def test_percentages_take_every_half_up(spark):
 def test_json_lists_agree_with_a_strict_parser(spark):
     rng = random.Random(1)
     elements = ["a", "", ",", ", ", '"', '", "', "\\", "]", "[", "é\U0001d6fd", "\t", None]
-    texts = set()
+    texts = {'["A"]],"x":[1', '["A"]],"closed":true}', '1],"content":[["A"]', '["A"],["B"]'}
     for _ in range(1500):
         separators = rng.choice([(",", ":"), (", ", ": "), (" ,", ":")])
         listed = rng.choices(elements, k=rng.randrange(4))

@@ -1,23 +1,31 @@
 """Strict reading of JSON text.
 
-Spark's parser stops after the first value, so it would take ``["a"] and more`` for a list. Here
-the text is put into an envelope whose last field is only reached if the text is exactly one value.
+Spark's parser stops after the first value, so it would take ``["a"] and more`` for a list. Here the
+text is put into an envelope of exactly two entries: a list with the text, and a seal. Their keys
+are drawn at random, so a text that closes the list itself can only lose the seal or add an entry.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Without this session setting, Spark refuses to read an object that repeats a key as a variant.
+ALLOW_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "misfit",
 }
+_CONTENT, _SEAL = (f"k{uuid.uuid4().hex[:16]}" for _ in range(2))
 
 
 def read_envelope(text: Column | str, value_type: str) -> Column:
     """Parse ``text`` once. :func:`envelope_value` takes the value out of the result."""
-    wrapped = F.concat(F.lit('{"content":['), text, F.lit('],"closed":true}'))
-    return F.from_json(wrapped, f"{_envelope_fields(value_type)}, misfit string", _STRICT)
+    opening, closing = f'{{"{_CONTENT}":{{"{_CONTENT}":[', f'],"{_SEAL}":[]}}}}'
+    wrapped = F.concat(F.lit(opening), text, F.lit(closing))
+    return F.from_json(wrapped, f"{_envelope_field(value_type)}, misfit string", _STRICT)
 
 
 def envelope_value(envelope: Column, value_type: str) -> Column:
@@ -27,7 +35,7 @@ def envelope_value(envelope: Column, value_type: str) -> Column:
     text is read again as a variant, so that only the misfitting part becomes null.
     """
     lenient = F.try_parse_json(envelope["misfit"]).try_cast(
-        f"struct<{_envelope_fields(value_type)}>"
+        f"struct<{_envelope_field(value_type)}>"
     )
     return F.when(envelope["misfit"].isNull(), _sole_value(envelope)).otherwise(
         _sole_value(lenient)
@@ -39,10 +47,11 @@ def strict_strings(text: Column | str) -> Column:
     return _sole_value(read_envelope(text, "array<string>"))
 
 
-def _envelope_fields(value_type: str) -> str:
-    return f"content array<{value_type}>, closed boolean"
+def _envelope_field(value_type: str) -> str:
+    return f"{_CONTENT} map<string, array<{value_type}>>"
 
 
 def _sole_value(envelope: Column) -> Column:
-    content = envelope["content"]
-    return F.when(envelope["closed"] & (F.size(content) == 1), F.get(content, 0))
+    entries = envelope[_CONTENT]
+    is_sealed = (F.size(entries) == 2) & F.map_contains_key(entries, _SEAL)
+    return F.when(is_sealed & (F.size(entries[_CONTENT]) == 1), F.get(entries[_CONTENT], 0))

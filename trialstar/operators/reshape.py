@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialstar.functions.json_text import envelope_value, read_envelope
+from trialstar.functions.json_text import ALLOW_REPEATED_KEYS, envelope_value, read_envelope
 from trialstar.functions.lists import ListColumn
 from trialstar.functions.text import trim_spaces
 
@@ -27,7 +27,11 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def with_json(rows: DataFrame, name: str, text: str, value_type: str) -> DataFrame:
-    """Add the value of the JSON column ``text`` as ``name``; null where it is not well-formed."""
+    """Add the value of the JSON column ``text`` as ``name``; null where it is not well-formed.
+
+    Of a key that an object repeats, the last value counts.
+    """
+    rows.sparkSession.conf.set(ALLOW_REPEATED_KEYS, "true")
     parsed = compute_once(rows, _envelope=read_envelope(text, value_type))
     return parsed.withColumn(name, envelope_value(F.col("_envelope"), value_type)).drop("_envelope")
 

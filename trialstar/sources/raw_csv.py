@@ -32,8 +32,10 @@ _TEXT_FIELD = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 _READ_OPTIONS = {"quote": '"', "escape": '"', "emptyValue": "", "nullValue": ""}
 
-# Spark's CSV parser loses some NUL characters, so they pass through it as a Unicode noncharacter.
-_NUL, _NUL_STAND_IN = "chr(0)", r"'\uFDD0'"
+# Spark's CSV parser loses some NUL characters. They pass through it as two Unicode noncharacters,
+# the first of which is escaped in turn, so that the text comes back exactly.
+_ESCAPED = r"replace(replace({0}, '﷐', '﷐﷒'), chr(0), '﷐﷑')"
+_RESTORED = r"replace(replace({0}, '﷐﷑', chr(0)), '﷐﷒', '﷐')"
 
 
 def format_lines(raw: DataFrame) -> DataFrame:
@@ -90,13 +92,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     line = F.col("line_text")
     as_text = ddl(dict.fromkeys(RAW_COLUMNS, "string"))
-    has_nul = F.expr(f"contains(line_text, {_NUL})")
-    safe = F.when(has_nul, F.expr(f"replace(line_text, {_NUL}, {_NUL_STAND_IN})")).otherwise(line)
+    has_nul = F.expr("contains(line_text, chr(0))")
+    safe = F.when(has_nul, F.expr(_ESCAPED.format("line_text"))).otherwise(line)
     fields = F.when(line.rlike(_line_pattern()), F.from_csv(safe, as_text, _READ_OPTIONS))
     split = compute_once(lines.where(holds_record()), _fields=fields, _has_nul=has_nul)
 
-    restored = f"if(_has_nul, replace(_fields.{{0}}, {_NUL_STAND_IN}, {_NUL}), _fields.{{0}})"
-    texts = {name: restored.format(name) for name in RAW_COLUMNS}
+    restored = f"if(_has_nul, {_RESTORED}, {{0}})"
+    texts = {name: restored.format(f"_fields.{name}") for name in RAW_COLUMNS}
     values = {name: f"try_cast({texts[name]} AS {kind})" for name, kind in RAW_TYPES.items()}
     all_fit = " AND ".join(
         f"({texts[name]} IS NULL OR {values[name]} IS NOT NULL)"
