@@ -135,6 +135,24 @@ def test_a_study_is_flattened_into_a_raw_record(spark):
     }
 
 
+def test_a_page_cannot_close_its_envelope_but_may_repeat_a_key(spark):
+    # These bodies are malformed or mistyped on purpose.
+    one = json.dumps({"studies": [study("T1")]})
+    escapes = ['],"closed":true} junk', '],"x":[1', '],"content":[{}', "]}}", ", {}"]
+    mistyped = json.dumps(study("T2", designModule={"phases": "PHASE2"}))
+    repeating = f'{{"totalCount": 1, "totalCount": 2, "studies": [{mistyped}, {{}}]}}'
+    bodies = [repeating, *(one + escape for escape in escapes)]
+    parsed = pages.parse_pages(frame(spark, "api_pages", map(page, range(6), bodies)))
+    readable = parsed.where("is_readable").select("fetch_id", "total_count", F.size("studies"))
+    assert_same_rows(readable, [(0, 2, 2)])
+
+
+def test_a_line_with_a_nul_keeps_its_noncharacters(spark):
+    record = trial(brief_title="\x00\ufdd0", official_title="\ufdd0\ufdd1 \ufdd0\ufdd2\x00\ufdd1")
+    lines = raw_csv.format_lines(frame(spark, "raw_trials", [record]))
+    assert_same_rows(raw_csv.parse_lines(lines).select(*RAW_COLUMNS), [record.values()])
+
+
 def test_pages_can_land_as_json_files(spark, tmp_path):
     for run, name, ids in [("a", "1", ["T1", "T2"]), ("a", "2", ["T3"]), ("b", "1", ["T1"])]:
         (tmp_path / run).mkdir(exist_ok=True)
@@ -187,6 +205,33 @@ def test_merging_gives_the_same_rows_before_and_after_compaction(spark, tmp_path
         assert_same_rows(before, [("all", step)])
 
 
+def test_a_merged_table_never_shuffles_its_full_copy_and_spreads_hot_keys(
+    spark_at_scale, tmp_path, capsys
+):
+    spark, schema = spark_at_scale, "key string, n bigint"
+
+    def opened():
+        return MergedTable(spark, str(tmp_path), schema, ["key"], lambda rows: rows.where("n < 0"))
+
+    key = "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id) END AS key"
+    opened().merge(0, spark.range(0, 3000, numPartitions=8).selectExpr(key, "id AS n"))
+    opened().merge(1, frame(spark, schema, [("hot", -1), ("4", -1), ("new", -1)]))
+    for schema_name in spark.catalog.listDatabases("snapshots_*"):
+        if str(tmp_path) in schema_name.locationUri:
+            spark.sql(f"DROP TABLE {schema_name.name}.version_0")
+    current = opened().read()
+    kept = [(str(i) if i % 3 == 1 else None, i) for i in range(3000) if i % 3 and i != 4]
+    assert_same_rows(current, [*kept, ("hot", -1), ("4", -1), ("new", -1)])
+
+    current.select("*").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Bucketed: true") == plan.count(
+        "REPARTITION_BY_NUM"
+    ) == plan.count("Exchange") == 2
+    stored = spark.read.parquet(f"{tmp_path}/full").select("key", "_metadata.file_name").distinct()
+    assert min(stored.where(F.col("key").eqNullSafe(key)).count() for key in ("hot", None)) > 3
+
+
 def test_schema_names_cannot_carry_sql(spark, tmp_path):
     with pytest.raises(ValueError, match="schema name"):
         Schema.create(spark, "raw` CASCADE", str(tmp_path))

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trialstar.descriptions import COLUMN_DESCRIPTIONS, TABLE_DESCRIPTIONS
 from trialstar.jvm import absolute_path
 from trialstar.session import shared_folder, unique_name
 from trialstar.sources.tables import output_path
@@ -20,6 +21,7 @@ class Schema:
     """A catalog schema whose tables are Parquet folders under ``location``.
 
     The tables are external, so a later session can open them even without a lasting metastore.
+    The library's own tables and columns are published with their descriptions.
     """
 
     spark: SparkSession
@@ -33,8 +35,7 @@ class Schema:
             raise ValueError(f"a schema name holds only letters, digits and '_', not {name!r}")
         # The catalog would look for a relative path under its own folder.
         location = absolute_path(spark, location)
-        quoted = location.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{name}` LOCATION '{quoted}'")
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{name}` LOCATION {_quoted(location)}")
         return cls(spark, name, location)
 
     @classmethod
@@ -49,13 +50,22 @@ class Schema:
 
     def replace_table(self, table: str, rows: DataFrame) -> DataFrame:
         """Create or replace ``table`` and return it as stored."""
-        writer = rows.write.format("parquet").mode("overwrite")
-        writer.saveAsTable(self.qualified(table), path=output_path(rows, self.location, table))
+        described = {
+            name: rows[name].alias(name, metadata={"comment": COLUMN_DESCRIPTIONS[name]})
+            for name in COLUMN_DESCRIPTIONS.keys() & set(rows.columns)
+        }
+        writer = rows.select(*(described.get(name, name) for name in rows.columns)).write
+        path = output_path(rows, self.location, table)
+        writer.saveAsTable(self.qualified(table), "parquet", "overwrite", path=path)
+        self._describe(table)
         return self.spark.table(self.qualified(table))
 
     def replace_view(self, view: str, query: str) -> DataFrame:
         """Create or replace ``view`` and return it."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} AS {query}")
+        names = self.spark.sql(query).columns
+        columns = ", ".join(f"`{name}` {_comment(COLUMN_DESCRIPTIONS, name)}" for name in names)
+        header = f"{self.qualified(view)} ({columns}) {_comment(TABLE_DESCRIPTIONS, view)}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {header} AS {query}")
         return self.spark.table(self.qualified(view))
 
     def open_table(self, table: str) -> DataFrame:
@@ -63,4 +73,18 @@ class Schema:
         name = self.qualified(table)
         if not self.spark.catalog.tableExists(name):
             self.spark.catalog.createTable(name, f"{self.location}/{table}", "parquet")
+            self._describe(table)
         return self.spark.table(name)
+
+    def _describe(self, table: str) -> None:
+        if description := TABLE_DESCRIPTIONS.get(table):
+            self.spark.sql(f"COMMENT ON TABLE {self.qualified(table)} IS {_quoted(description)}")
+
+
+def _comment(descriptions: dict[str, str], name: str) -> str:
+    return f"COMMENT {_quoted(descriptions[name])}" if name in descriptions else ""
+
+
+def _quoted(text: str) -> str:
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
