@@ -1,6 +1,7 @@
 """Small source tables for tests. All trials, sponsors and conditions in them are made up."""
 
 import json
+import os
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -23,6 +24,7 @@ _ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
     "array<int>": pa.list_(pa.int32()),
+    "array<string>": pa.list_(pa.string()),
     "array<double>": pa.list_(pa.float64()),
 }
 
@@ -59,6 +61,13 @@ def update(update_id: int, nct_id: str | None, hour: float, late: float = 0, **v
     return delivery | trial(nct_id, **values)
 
 
+def events(*dated: tuple[str, str]) -> str:
+    """The JSON text of disposition events, each given as its date and its description."""
+    return json.dumps(
+        [{"disposition_date": d, "disposition_description": text} for d, text in dated]
+    )
+
+
 def study(nct_id: str | None, status: str = "COMPLETED", start: str = "2015-01", **modules) -> dict:
     """A nested study that is in scope, with ``modules`` added or replaced."""
     protocol = {
@@ -93,12 +102,16 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[dict | Sequence]) ->
     return spark.createDataFrame(_arrow_table(text, rows), text)
 
 
-def land(data_dir: Path | str, name: str, rows: Iterable[dict | Sequence]) -> str:
+def land(
+    data_dir: Path | str, name: str, rows: Iterable[dict | Sequence], days_old: int = 0
+) -> str:
     """Add a file with ``rows`` to the source table ``name``, and return the table's path."""
     folder = Path(table_path(str(data_dir), name))
     folder.mkdir(parents=True, exist_ok=True)
     file = folder / f"part-{len(list(folder.iterdir())):04d}.parquet"
     pq.write_table(_arrow_table(TABLE_SCHEMAS[name], rows), file)
+    modified = (datetime.now() - timedelta(days=days_old)).timestamp()
+    os.utime(file, (modified, modified))
     return str(folder)
 
 

@@ -16,6 +16,7 @@ from trialstar.streaming.daily_outcomes import DailyOutcomes
 from trialstar.streaming.page_ingest import PageIngest
 from trialstar.streaming.quality_gate import QualityGate
 from trialstar.streaming.running_totals import ConditionOutcomes, StatusCounts
+from trialstar.streaming.seen_updates import SeenUpdates
 
 
 def feed(job, folder, *files):
@@ -26,7 +27,10 @@ def feed(job, folder, *files):
 
 
 def run_roughly(new_job, folder):
-    """Feed the awkward rows in random order, and stop between writing a batch and noting it."""
+    """Feed the awkward rows in random order, and stop between writing a batch and noting it.
+
+    The last file lands with a modification time of a month ago, as a moved or restored one does.
+    """
     job = new_job()
     rows = awkward_tables()[job.source]
     random.Random(1).shuffle(rows)
@@ -40,7 +44,8 @@ def run_roughly(new_job, folder):
     job.apply_batch = write_then_stop
     with pytest.raises(StreamingQueryException, match="stopped on purpose"):
         feed(job, folder, rows[0::3], rows[1::3])
-    feed(new_job(), folder, rows[2::3])
+    land(folder, job.source, rows[2::3], days_old=30)
+    feed(new_job(), folder)
 
     tables = set(folder.rglob("*.parquet"))
     job = new_job()
@@ -121,3 +126,15 @@ def test_the_gate_stages_sound_updates_and_quarantines_others_unchanged(spark, t
     feed(job, tmp_path, [sound, broken], [], [broken, sound])
     assert [str(row.start_date) for row in job.staged.read().collect()] == ["2015-03-01"]
     assert_same_rows(job.quarantine.read(), [(*broken.values(), "id_null,start_date_null")])
+
+
+def test_repeats_are_told_from_few_folders_however_many_batches_came_before(spark, tmp_path):
+    seen = SeenUpdates(spark, str(tmp_path))
+    updates = [update(1000 * i, "T1", 12 * i) for i in range(20)]
+    for number in range(19):
+        seen.add(frame(spark, "trial_updates", [updates[number]]), number)
+        folders = {file.rpartition("/")[0] for file in seen.before(number + 1).inputFiles()}
+        assert len(folders) == (number + 1).bit_count()
+    for number in (7, 19):
+        fresh = seen.first_deliveries(frame(spark, "trial_updates", updates * 2), number)
+        assert_same_rows(fresh, [row.values() for row in updates[number:]])

@@ -19,10 +19,6 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Keeps a sketch for each of a few hundred countries in memory instead of sorting their rows.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
-    # Streaming state is never expired, so it is kept off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # Long-running streams checkpoint in every batch; Spark drops the files once they are unused.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows the building of wide plans.

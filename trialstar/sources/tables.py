@@ -3,6 +3,7 @@
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from trialstar.jvm import find_paths, input_file_listing
 from trialstar.schemas import TABLE_SCHEMAS
@@ -10,6 +11,9 @@ from trialstar.schemas import TABLE_SCHEMAS
 # The most input that one micro-batch takes on, which bounds the work lost in a failure.
 BATCH_BYTES = 256 * 2**30
 
+# By default a stream skips files a week older than its newest, as moved or restored ones can be.
+_MAX_FILE_AGE = "36500d"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the source table ``name``, as one file or a folder of files."""
@@ -31,15 +35,19 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def landed_files(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that gives every file once, whatever its age, in batches of bounded size."""
+    reader = spark.readStream.option("maxFileAge", _MAX_FILE_AGE)
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The source table ``name`` as a stream of the files that land in it."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
+    reader = landed_files(spark, files_per_batch).schema(TABLE_SCHEMAS[name])
     # The file source refuses the path of a single file, but takes a pattern that matches it.
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 

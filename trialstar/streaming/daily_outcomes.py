@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialstar.functions.aggregates import sums
 from trialstar.functions.outcomes import is_abandoned, is_completed
 from trialstar.operators.checkpoints import checkpoint
+from trialstar.schemas import DELIVERY_TYPES
+from trialstar.session import run_together
 from trialstar.sources.versioned import Versions
 from trialstar.streaming.job import StreamingJob
+from trialstar.streaming.seen_updates import SeenUpdates
 
 LATE_AFTER = "INTERVAL 1 HOUR"
 
@@ -20,35 +24,37 @@ _SCHEMA = (
 class DailyOutcomes(StreamingJob):
     """Keeps ``days``, in which a late update corrects the day on which it was extracted.
 
-    The state holds one bit per update and count, in words of 64 neighbouring ids. Setting a bit
-    twice changes nothing, so repeated deliveries need no separate step and collapse before the
-    shuffle, and the state is up to 64 times smaller than with a row for each id.
+    A batch adds the counts of its first deliveries to the days as they stood before it.
     """
 
     name = "daily_outcomes"
-    output_mode = "complete"
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
         self.days = Versions(spark, f"{self.folder}/days", _SCHEMA)
+        self.seen = SeenUpdates(spark, f"{self.folder}/seen")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*DELIVERY_TYPES, "overall_status")
+
+    def apply_batch(self, batch: DataFrame, number: int) -> None:
+        fresh = checkpoint(self.seen.first_deliveries(batch, number))
         is_late = F.expr(f"landed_at - extracted_at > {LATE_AFTER}")
         tests = (F.lit(True), is_completed(), is_abandoned(), is_late)
-        bit = F.expr("shiftleft(1L, int(update_id & 63))")
-        day = F.to_date("extracted_at").alias("extract_day")
-        return stream.groupBy(day, F.shiftright("update_id", 6).alias("word")).agg(
-            *(F.bit_or(F.when(test, bit)).alias(name) for name, test in zip(_COUNTS, tests)),
-            F.max("landed_at").alias("last_landed_at"),
+        added = fresh.select(
+            F.to_date("extracted_at").alias("extract_day"),
+            *(F.when(test, 1).otherwise(0).alias(name) for name, test in zip(_COUNTS, tests)),
+            F.col("landed_at").alias("last_landed_at"),
         )
-
-    def apply_batch(self, batch: DataFrame, number: int) -> None:
-        days = batch.groupBy("extract_day").agg(
-            *(F.zeroifnull(F.sum(F.bit_count(name))).alias(name) for name in _COUNTS),
-            F.max("last_landed_at").alias("last_landed_at"),
+        days = (
+            self.days.read([number - 1] if number else [])
+            .unionByName(added)
+            .groupBy("extract_day")
+            .agg(*sums(*_COUNTS), F.max("last_landed_at").alias("last_landed_at"))
+        )
+        run_together(
+            self.spark, lambda: self.days.write(number, days), lambda: self.seen.add(fresh, number)
         )
-        # Spark saves the state only if the batch is read, so it is read even if already stored.
-        self.days.write(number, checkpoint(days))
 
     def result(self) -> DataFrame:
         return self.days.latest()

@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialstar.operators.checkpoints import checkpoint, measure
-from trialstar.operators.lookup import lookup
-from trialstar.operators.ordering import first_per_key
+from trialstar.operators.checkpoints import checkpoint
 from trialstar.operators.reshape import union_all
 from trialstar.plans.audits.rules import broken_rules
 from trialstar.plans.star.staging import stage
@@ -14,13 +12,11 @@ from trialstar.session import run_together
 from trialstar.settings import DEFAULTS, Settings
 from trialstar.sources.versioned import Versions
 from trialstar.streaming.job import StreamingJob
+from trialstar.streaming.seen_updates import SeenUpdates
 
 
 class QualityGate(StreamingJob):
-    """Appends each update once: to ``staged`` if it is sound, else unchanged to ``quarantine``.
-
-    The two tables are themselves the record of what has been seen, so no state grows beside them.
-    """
+    """Appends each update once: to ``staged`` if it is sound, else unchanged to ``quarantine``."""
 
     name = "quality_gate"
 
@@ -30,15 +26,17 @@ class QualityGate(StreamingJob):
         rejected = f"{TABLE_SCHEMAS['trial_updates']}, broken_rules string"
         self.staged = Versions(spark, f"{self.folder}/staged", ddl(DELIVERY_TYPES | STAGED_TYPES))
         self.quarantine = Versions(spark, f"{self.folder}/quarantine", rejected)
+        self.seen = SeenUpdates(spark, f"{self.folder}/seen")
 
     def apply_batch(self, batch: DataFrame, number: int) -> None:
-        fresh = first_per_key(self._unseen(batch, number), ["update_id"], ["landed_at"])
+        fresh = self.seen.first_deliveries(batch, number)
         judged = checkpoint(fresh.withColumn("broken_rules", broken_rules(settings=self.settings)))
         accepted = judged.where("broken_rules = ''").drop("broken_rules")
         run_together(
             self.spark,
             lambda: self.staged.write(number, stage(accepted, self.settings)),
             lambda: self.quarantine.write(number, judged.where("broken_rules != ''")),
+            lambda: self.seen.add(judged, number),
         )
 
     def result(self) -> DataFrame:
@@ -52,18 +50,3 @@ class QualityGate(StreamingJob):
             F.col("broken_rules").isNull().alias("accepted"),
             F.coalesce("broken_rules", F.lit("")).alias("broken_rules"),
         )
-
-    def _unseen(self, batch: DataFrame, number: int) -> DataFrame:
-        """The rows of the batch whose update no earlier batch has stored."""
-        if number == 0:
-            return batch
-        update_id = F.col("update_id")
-        arrived = batch.select(update_id).distinct()
-        ids = measure(arrived, low=F.min(update_id), high=F.max(update_id))
-        stored = union_all(
-            table.read(range(number)).select(update_id) for table in (self.staged, self.quarantine)
-        )
-        # Ids rise over time, so the range lets the scan skip most older files by their statistics.
-        nearby = stored.where(update_id.between(ids.figures["low"], ids.figures["high"]))
-        seen = lookup(nearby, ids, "update_id", "left_semi")
-        return lookup(batch, seen, "update_id", "left_anti")
