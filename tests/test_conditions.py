@@ -1,6 +1,7 @@
 """The curation aids that SQL cannot state, against brute force and on held-out names."""
 
 import itertools
+import math
 import random
 from collections import Counter
 
@@ -123,6 +124,37 @@ def test_the_matcher_handles_word_order_initials_and_learned_synonyms(either_spa
     assert found["???"].proposed_name in targets
 
 
+def test_the_matcher_proposes_what_a_comparison_with_every_alias_would(spark):
+    rng = random.Random(4)
+    words = [
+        ["Acute", "Chronic"], ["Dralskaic", "Draluskaic", "Morvilal", "Tek"], ["Tremor", "Pox"]
+    ]
+    targets = [" ".join(parts) for parts in itertools.product(*words)]
+    examples = frame(spark, "condition_map", [(name[1:], name) for name in targets])
+    trained = matcher.Matcher.train(examples, examples.select("condition_name_normalized"))
+    assert trained.weights != matcher.Matcher(trained.aliases, trained.index).weights
+    aliases = trained.aliases.frame.collect()
+
+    def score(spelling, alias):
+        text = f" {' '.join(spelling.lower().split())} "
+        covered = sum(piece.share for piece in alias.pieces if piece.piece in text)
+        edits = brute_force.levenshtein(text.replace(" ", ""), alias.alias.replace(" ", ""))
+        signs = 1, covered, min(covered * len(alias.alias) / len(text), 1), max(1 - edits / 3, 0)
+        chance = 1 / (1 + math.exp(-math.sumprod(trained.weights, signs))) / alias.n_meanings
+        return round(chance, 6) if covered else 0.0
+
+    spellings = {
+        "".join(c for c in name if rng.random() < kept)
+        for name in targets
+        for kept in (0.6, 0.8, 0.9)
+    }
+    best = {s: min((-score(s, a), a.condition_name_normalized) for a in aliases) for s in spellings}
+    assert_same_rows(
+        trained.propose(frame(spark, "condition_name_raw string", zip(spellings))),
+        [(spelling, name, -cost) for spelling, (cost, name) in best.items()],
+    )
+
+
 def test_planted_areas_are_found_despite_a_keyword_that_all_trials_share(spark):
     rng = random.Random(3)
     records = []
@@ -138,13 +170,14 @@ def test_planted_areas_are_found_despite_a_keyword_that_all_trials_share(spark):
             )
         )
     records += [records[0], trial("U1", conditions="B Companion|B Pox 1")]
-    loner = trial("U2", conditions="Loner", keywords="one-off|never again")
-    raw = frame(spark, "raw_trials", [*records, loner])
+    records += [trial("U2", conditions="Loner"), trial("U3", conditions="Odd", keywords="one|off")]
+    records += [trial("U4", conditions="C Rare", keywords="rare|rare|seldom|c0")]
+    raw = frame(spark, "raw_trials", records)
     mentions = areas.condition_mentions(raw, frame(spark, "condition_map", []))
     assigned = areas.assign_areas(mentions)
 
     members = assigned.collect()
-    assert len(members) == 32
+    assert len(members) == 34
     assert all(row.area[0] == row[0][0].lower() for row in members if row.evidence != "none")
     assert_same_rows(
         assigned.where("evidence != 'keywords'").drop("area"),
@@ -152,5 +185,5 @@ def test_planted_areas_are_found_despite_a_keyword_that_all_trials_share(spark):
     )
     assert_same_rows(
         areas.area_outcomes(mentions, assigned).select("n_conditions", "n_trials", "a_pct"),
-        [(10, 300, 100.0), (11, 301, 0.0), (10, 300, 0.0), (1, 1, 0.0)],
+        [(10, 300, 100.0), (11, 301, 0.0), (11, 301, 0.0), (1, 1, 0.0), (1, 1, 0.0)],
     )

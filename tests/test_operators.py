@@ -2,6 +2,8 @@
 
 import itertools
 import random
+from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -13,10 +15,11 @@ from tests.builders import frame
 from tests.compare import assert_same_rows
 from trialstar.operators import ordering
 from trialstar.operators.chains import follow_to_end, number_from_start
-from trialstar.operators.checkpoints import checkpoint, measure
+from trialstar.operators.checkpoints import checkpoint, measure, staging
 from trialstar.operators.checks import Check, Field, run_checks
+from trialstar.operators.communities import find_communities
 from trialstar.operators.components import connected_components
-from trialstar.operators.lookup import BROADCAST_LIMIT, lookup
+from trialstar.operators.lookup import BROADCAST_LIMIT, lookup, lookup_wide, rename_elements
 from trialstar.operators.reconcile import reconcile
 from trialstar.operators.regression import fit_logistic
 from trialstar.operators.similarity import one_edit_links, within_distance
@@ -89,6 +92,56 @@ def test_lookup_filters_by_key_hashes_when_only_those_fit(spark, how):
     assert_same_rows(lookup(rows, wide, "id", how), rows.join(wide, "id", how).collect())
 
 
+def test_a_wide_lookup_shuffles_only_the_rows_of_rare_keys(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT, "300")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    keys = [*range(100), *[3, 4, None] * 50]
+    rows = frame(session, "key int", zip(keys))
+    joined = lookup_wide(rows, session.range(90).selectExpr("int(id) AS key", "-id"), ["key"])
+    assert [row.key for row in joined.head(102)].count(3) == 51
+    assert_same_rows(joined, [(key, -key if key in range(90) else None) for key in keys])
+
+
+def test_elements_are_renamed_one_step_and_kept_once(either_spark):
+    names = frame(either_spark, "old string, new string", [("a", "b"), ("b", "c"), ("é", "b")])
+    lists = [(1, ["a", "é", "b", "x"]), (2, []), (2, [])]
+    renamed = rename_elements(
+        frame(either_spark, "id int, names array<string>", lists), "names", names
+    )
+    assert_same_rows(
+        renamed.select("id", F.array_sort("names")), [(1, ["b", "c", "x"]), *lists[1:]]
+    )
+
+
+def test_staging_removes_its_own_copy_even_after_a_failure(spark):
+    with pytest.raises(ZeroDivisionError), staging(spark.range(3)) as rows:
+        file = Path.from_uri(rows.inputFiles()[0])
+        assert file.exists() and rows.count() / 0
+    assert not file.parents[1].exists() and file.parents[2].exists()
+
+
+def test_communities_reach_a_fixed_point_in_which_only_isolated_ones_are_small(spark):
+    rng = random.Random(2)
+    weights = {node: rng.randint(1, 3) for node in range(83)}
+    edges = [(*rng.sample(range(60), 2), rng.randint(1, 3)) for _ in range(90)]
+    # If all nodes moved at once, the two sides of this part would swap their labels for ever.
+    edges += [(a, b, 1) for a in range(60, 70) for b in range(70, 80)] + [(80, 81, 1)]
+    found = find_communities(
+        frame(spark, "node int, weight int", weights.items()),
+        frame(spark, "a int, b int, strength int", edges),
+        min_size=5,
+    )
+    community = dict(found.select("node", "community").collect())
+    sizes, isolated = Counter(community.values()), brute_force.components(e[:2] for e in edges)
+    for node, own in community.items():
+        votes = Counter({own: 0})
+        for *ends, strength in (edge for edge in edges if node in edge[:2]):
+            votes[community[sum(ends) - node]] += strength * weights[sum(ends) - node]
+        assert votes[own] == max(votes.values()) and community[own] == own
+        assert sizes[own] >= min(5, len(next((part for part in isolated if node in part), [node])))
+
+
 def test_lookup_refuses_joins_that_salting_would_falsify(spark):
     with pytest.raises(ValueError, match="full"):
         lookup(spark.range(1), spark.range(1), "id", "full")

@@ -210,3 +210,30 @@ def test_models_still_answer_with_too_little_to_learn_from(spark, older):
     raw = frame(spark, "raw_trials", [*older, newer])
     assert 0 <= forecasts.abandonment_risk(raw).first().risk <= 1
     assert 0 < forecasts.trial_duration(raw).first().predicted_days < math.inf
+
+
+def test_no_term_is_cut_from_a_large_vocabulary(spark):
+    common = "|".join(f"k{i}" for i in range(4200))
+    older = [trial(keywords=common)] * 30 + [
+        trial(keywords=f"{common}|zz", completion_date="2023-01")
+    ] * 30
+    newer = [
+        trial(k[-2:], keywords=k, study_first_posted_date=date(2021, 1, 1))
+        for k in (common, f"{common}|zz")
+    ]
+    forecast = forecasts.trial_duration(frame(spark, "raw_trials", older + newer))
+    days = dict(forecast.select("nct_id", "predicted_days").collect())
+    assert days["zz"] > 2 * days["99"]
+
+
+def test_both_quality_figures_are_exact(either_spark):
+    risks = [("COMPLETED", 0.5), ("TERMINATED", 0.5 + 1e-9), ("COMPLETED", 0.7), ("WITHDRAWN", 0.7)]
+    ranked = forecasts.risk_quality(
+        frame(either_spark, "overall_status string, risk double", risks)
+    )
+    assert_same_rows(ranked, [(4, 2.5 / 4)])
+
+    older = [trial(completion_date=f"2015-01-{day:02d}") for day in (2, 3, 7, 31)]
+    durations = frame(either_spark, "actual_days bigint, predicted_days double", [(1, 1.0)])
+    errors = forecasts.duration_quality(durations, frame(either_spark, "raw_trials", older))
+    assert_same_rows(errors, [(1, 0.0, math.log(4))])

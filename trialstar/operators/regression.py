@@ -4,6 +4,8 @@ MLlib's optimiser needs some forty passes over the data for six digits. Newton's
 seven for twelve, each of them one aggregation whose size depends on the number of features only.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,15 +21,20 @@ _MAX_PASSES = 100
 _GRADIENT, _LOSS = -1, -2
 
 
-def fit_logistic(examples: DataFrame, n_features: int, penalty: float = 1.0) -> np.ndarray | None:
+def fit_logistic(
+    examples: DataFrame, n_features: int, penalty: float = 1.0, prior: Sequence[float] = ()
+) -> np.ndarray | None:
     """Minimise the summed log loss plus ``penalty / 2`` times the squared coefficients.
 
     Args:
         examples: Sparse rows with ``indices``, ascending and counted from 1, and their ``values``.
             A row stands for ``n`` cases, of which ``positives`` have the label 1.
+        prior: An intercept and coefficients to penalise the distance from, instead of from zero.
+            They are the result without examples, and matter less the more there are.
 
     Returns:
-        The unpenalised intercept, then the coefficients; None unless both labels occur.
+        The intercept, then the coefficients. Without a prior the intercept is not penalised, and
+        the result is None unless both labels occur.
     """
     stored = measure(
         examples.selectExpr(
@@ -39,23 +46,24 @@ def fit_logistic(examples: DataFrame, n_features: int, penalty: float = 1.0) ->
         positives=F.sum("positives"),
         negatives=F.sum(F.col("n") - F.col("positives")),
     )
-    if not all(stored.figures.values()):
-        return None
-
     ridge = np.full(n_features + 1, penalty)
-    ridge[0] = 0.0
-    weights = np.zeros(n_features + 1)
-    weights[0] = np.log(stored.figures["positives"] / stored.figures["negatives"])
+    centre = np.array(prior, float) if prior else np.zeros(n_features + 1)
+    weights = centre.copy()
+    if not prior:
+        if not all(stored.figures.values()):
+            return None
+        ridge[0] = 0.0
+        weights[0] = np.log(stored.figures["positives"] / stored.figures["negatives"])
     step, best_loss = np.zeros_like(weights), np.inf
     for _ in range(_MAX_PASSES):
         trial = weights - step
         loss, gradient, hessian = _derivatives(stored.frame, trial)
-        loss += ridge @ trial**2 / 2
+        loss += ridge @ (trial - centre) ** 2 / 2
         if loss > best_loss * (1 + 1e-10):
             step /= 2
             continue
         weights, best_loss = trial, loss
-        step = np.linalg.solve(hessian + np.diag(ridge), gradient + ridge * weights)
+        step = np.linalg.solve(hessian + np.diag(ridge), gradient + ridge * (weights - centre))
         if np.abs(step).max() < _FINAL_STEP:
             return weights - step
     raise RuntimeError(f"the regression did not converge in {_MAX_PASSES} passes")

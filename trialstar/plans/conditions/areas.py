@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialstar.functions.aggregates import sums, top_by
+from trialstar.functions.aggregates import top_by
 from trialstar.functions.lists import KEYWORDS
 from trialstar.functions.outcomes import has_status, is_abandoned, is_completed, outcome_rates
 from trialstar.functions.trials import has_id, is_medical_condition
 from trialstar.operators.checkpoints import Measured, checkpoint, measure
+from trialstar.operators.communities import find_communities
 from trialstar.operators.lookup import lookup
 from trialstar.operators.reshape import explode_entries, union_all
 from trialstar.plans.conditions.mapping import condition_entries
@@ -29,9 +30,7 @@ def condition_mentions(trials: DataFrame, condition_map: DataFrame) -> DataFrame
     return checkpoint(entries.select("nct_id", NAME, "keywords", "is_completed", "is_abandoned"))
 
 
-def assign_areas(
-    mentions: DataFrame, max_passes: int = 6, tolerance: float = 0.05, min_keywords: int = 6
-) -> DataFrame:
+def assign_areas(mentions: DataFrame, min_keywords: int = 6) -> DataFrame:
     """Give every condition an ``area``, labelled with one of the area's keywords.
 
     Areas are the communities that label propagation finds among the keywords, so their number comes
@@ -40,8 +39,7 @@ def assign_areas(
 
     Args:
         mentions: The result of :func:`condition_mentions`.
-        tolerance: Propagation ends when no more than this share of the keywords changes its area.
-        min_keywords: Smaller communities are chance meetings of rare keywords, and get no votes.
+        min_keywords: A smaller community joins the one it has most ties to, if it has any.
 
     Returns:
         ``condition_name``, ``area`` and the ``evidence``: 'keywords', 'trials' or 'none'.
@@ -56,12 +54,13 @@ def assign_areas(
     rarity = F.log(links.figures["uses"] / F.sum("uses"))
     keywords = measure(
         links.frame.groupBy("keyword")
-        .agg(F.ceil(100 * rarity * rarity).alias("weight"))
+        .agg((1 + F.floor(100 * rarity * rarity)).alias("weight"))
         .withColumn("area", F.col("keyword"))
     )
-    settled = _propagate(_keyword_graph(links.frame, keywords), keywords, max_passes, tolerance)
-    broad = settled.frame.groupBy("area").count().where(F.col("count") >= min_keywords)
-    by_keywords = _condition_areas(links.frame, lookup(settled.frame, broad, "area", "left_semi"))
+    nodes = keywords.frame.selectExpr("keyword AS node", "weight")
+    communities = find_communities(nodes, _keyword_ties(links.frame, keywords), min_keywords)
+    settled = communities.withColumnsRenamed({"node": "keyword", "community": "area"})
+    by_keywords = _condition_areas(links.frame, settled)
     by_trials = _companion_areas(mentions, by_keywords)
     return union_all(
         [
@@ -96,32 +95,10 @@ def area_outcomes(mentions: DataFrame, areas: DataFrame) -> DataFrame:
     return conditions.join(outcomes, "area").withColumns(outcome_rates("n_trials"))
 
 
-def _keyword_graph(links: DataFrame, keywords: Measured) -> DataFrame:
-    """How often each ``neighbour`` goes with each ``keyword``; once with itself.
-
-    A condition's keywords are tied to its most telling one rather than all to each other.
-    """
-    ties = lookup(links, _condition_areas(links, keywords), NAME).where("keyword != area")
-    both_ways = ties.selectExpr(
-        "stack(2, keyword, area, area, keyword) AS (neighbour, keyword)", "uses"
-    )
-    loops = keywords.frame.selectExpr("keyword AS neighbour", "keyword", "1L AS uses")
-    return checkpoint(both_ways.union(loops).groupBy("neighbour", "keyword").agg(*sums("uses")))
-
-
-def _propagate(graph: DataFrame, keywords: Measured, max_passes: int, tolerance: float) -> Measured:
-    """Let every keyword adopt the area that most of its ties have, until few of them move."""
-    for _ in range(max_passes):
-        votes = lookup(graph, keywords, "keyword")
-        weight = F.col("uses") * F.col("weight")
-        elected = _elect(votes, "neighbour", weight).withColumnRenamed("neighbour", "keyword")
-        former = keywords.frame.select("keyword", "weight", F.col("area").alias("former_area"))
-        keywords = measure(
-            elected.join(former, "keyword"), moved=F.count_if(F.expr("area != former_area"))
-        )
-        if keywords.figures["moved"] <= tolerance * keywords.n_rows:
-            break
-    return keywords
+def _keyword_ties(links: DataFrame, keywords: Measured) -> DataFrame:
+    """Tie a condition's keywords to its most telling one, rather than all to each other."""
+    ties = lookup(links, _condition_areas(links, keywords), NAME)
+    return ties.selectExpr("keyword AS a", "area AS b", "uses AS strength")
 
 
 def _condition_areas(links: DataFrame, keywords: DataFrame | Measured) -> Measured:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trialstar.functions.lists import CONDITIONS
 from trialstar.functions.text import trim_spaces
 from trialstar.operators.chains import follow_to_end
-from trialstar.operators.lookup import lookup
+from trialstar.operators.lookup import lookup, rename_elements
 from trialstar.operators.reshape import explode_entries
 
 SPELLING = "condition_name_raw"
@@ -30,6 +30,12 @@ def condition_entries(trials: DataFrame, condition_map: DataFrame) -> DataFrame:
     return normalize(explode_entries(trials, CONDITIONS, SPELLING), condition_map)
 
 
+def with_condition_names(trials: DataFrame, condition_map: DataFrame) -> DataFrame:
+    """Turn each record's ``conditions`` into the array of its distinct normalized names."""
+    listed = trials.withColumn(CONDITIONS.name, CONDITIONS.entries())
+    return rename_elements(listed, CONDITIONS.name, chosen_targets(condition_map))
+
+
 def spelling_uses(trials: DataFrame) -> DataFrame:
     """Every spelling in use, with the number of its entries as ``uses``."""
     entries = explode_entries(trials, CONDITIONS, SPELLING)

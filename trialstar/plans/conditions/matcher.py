@@ -6,6 +6,7 @@ keys that do not resemble it, which is how synonyms and abbreviations are learne
 fitted on the curated pairs, then weighs the signs of similarity between a spelling and an alias.
 """
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,8 +22,8 @@ from trialstar.operators.regression import fit_logistic
 from trialstar.operators.reshape import compute_once, explode_entries, union_all
 from trialstar.plans.conditions.mapping import SPELLING, TARGET, chosen_targets
 
-# Every alias of which a spelling covers at least this share, by weight, is certain to be compared.
-ASSURED_COVERAGE = 0.5
+# A spelling is first compared with the aliases of which it may cover this share, by weight.
+CLOSE_COVERAGE = 0.5
 
 # Keys whose length is a multiple of this are kept out of training, to measure the matcher on.
 HOLD_OUT_EVERY = 5
@@ -32,14 +33,15 @@ _PIECE = r"(?=(.\S{3}.| \S{1,2} ))"
 
 # The signs of similarity between a spelling's ``text`` and an ``alias``, each from 0 to 1.
 _SIGNS = {
-    "alias_covered": "covered",
-    "spelling_covered": "least(covered * length(alias) / length(text), 1)",
-    "nearly_same_letters": "if(edits < 0, 0, 1 - edits / 3)",
+    "alias_covered": "{covered}",
+    "spelling_covered": "least({covered} * length(alias) / length(text), 1)",
+    "nearly_same_letters": "if({edits} BETWEEN 0 AND 2, 1 - {edits} / 3, 0)",
 }
 
-# The intercept and the weights of the signs, for a mapping too small to learn them from.
+# The intercept and the weights of the signs that learning starts from and is drawn towards.
 _PRIOR_WEIGHTS = (-7.0, 7.0, 3.0, 2.0)
-_MIN_TRAINING_KEYS = 100
+
+_SCORE_DECIMALS = 6
 
 
 @dataclass(frozen=True)
@@ -55,49 +57,55 @@ class Matcher:
         """Learn from ``examples``, one target per spelling, to choose among ``targets``."""
         aliases = _weigh_pieces(_aliases(examples, targets))
         untrained = cls(aliases, _index(aliases.frame))
-        if examples.count() < _MIN_TRAINING_KEYS:
-            return untrained
-        pairs = untrained._compare(examples.withColumnRenamed(TARGET, "truth")).select(
+        known = _with_text(examples.withColumnRenamed(TARGET, "truth"))
+        pairs = untrained._compare(known, F.col("reach") >= CLOSE_COVERAGE).select(
             F.sequence(F.lit(1), F.lit(len(_SIGNS))).alias("indices"),
-            F.array(*_SIGNS).alias("values"),
+            F.array(*_signs()).alias("values"),
             F.lit(1).alias("n"),
             (F.col(TARGET) == F.col("truth")).cast("int").alias("positives"),
         )
-        weights = fit_logistic(pairs, len(_SIGNS))
-        return untrained if weights is None else replace(untrained, weights=(*weights.tolist(),))
+        weights = fit_logistic(pairs, len(_SIGNS), prior=_PRIOR_WEIGHTS)
+        return replace(untrained, weights=(*weights.tolist(),))
 
     def propose(self, spellings: DataFrame) -> DataFrame:
-        """Add ``proposed_name`` and its ``score`` to rows with distinct spellings.
+        """Add the ``proposed_name`` with the highest ``score`` to rows with distinct spellings.
 
-        A spelling that has nothing in common with any alias gets an arbitrary target and score 0.
+        The close aliases give a score to beat. Of the others, only those are compared that could
+        reach it at the most that they can cover, so the result is that of comparing with all. Ties
+        go to the smallest target, also where nothing is in common and all scores are 0.
         """
-        intercept, *slopes = self.weights
-        log_odds = sum((w * F.col(sign) for w, sign in zip(slopes, _SIGNS)), F.lit(intercept))
-        # Initials often fit several targets, which makes each of them less likely.
-        chance = F.round(logistic(log_odds) / F.col("n_meanings"), 6)
-        score = F.when(F.col("alias_covered") > 0, chance).otherwise(0.0)
-        return (
-            self._compare(spellings)
-            .withColumn("score", score)
-            .groupBy(*spellings.columns)
-            .agg(top_by(TARGET, "score").alias("proposed_name"), F.max("score").alias("score"))
-        )
-
-    def _compare(self, spellings: DataFrame) -> DataFrame:
-        """Each spelling with its signs of similarity to every alias that the index leads to."""
-        probes = compute_once(spellings, text=_spaced(plain_words(SPELLING))).withColumn(
-            "piece", F.explode(F.array_append(_pieces("text"), ""))
-        )
-        found = lookup(probes, self.index, "piece", "inner").drop("piece").distinct()
-        compared = compute_once(
+        is_close = F.col("reach") >= CLOSE_COVERAGE
+        asked = _with_text(spellings)
+        close = checkpoint(self._best(self._compare(asked, is_close), asked.columns))
+        may_win = self._highest_score() + 10**-_SCORE_DECIMALS >= F.col("score")
+        distant = self._best(self._compare(close, ~is_close & may_win), asked.columns)
+        best = _best_target(union_all([close, distant]), spellings.columns)
+        return best.withColumnRenamed(TARGET, "proposed_name")
+
+    def _compare(self, spellings: DataFrame, is_wanted: Column) -> DataFrame:
+        """Each spelling's likeness to every alias to which a wanted entry of the index leads."""
+        probes = spellings.withColumn("piece", F.explode(F.array_append(_pieces("text"), "")))
+        entries = lookup(probes, self.index, "piece", "inner").where(is_wanted)
+        found = entries.select(*spellings.columns, "alias").drop(TARGET, "score").distinct()
+        return compute_once(
             lookup(found, self.aliases, "alias"),
             covered=F.expr(
                 "aggregate(pieces, 0D, (sum, p) -> if(contains(text, p.piece), sum + p.share, sum))"
             ),
             edits=F.expr("levenshtein(replace(text, ' '), replace(alias, ' '), 2)"),
         )
-        signs = (f"{sign} AS {name}" for name, sign in _SIGNS.items())
-        return compared.selectExpr(*spellings.columns, TARGET, "n_meanings", *signs)
+
+    def _best(self, compared: DataFrame, keys: list[str]) -> DataFrame:
+        chance = F.round(_chance(self.weights, _signs()), _SCORE_DECIMALS)
+        score = F.when(F.col("covered") > 0, chance).otherwise(0.0)
+        return _best_target(compared.withColumn("score", score), keys)
+
+    def _highest_score(self) -> Column:
+        """The most that an alias can score if an entry's piece is the rarest that it shares."""
+        length_gap = "abs(length(replace(text, ' ')) - length(replace(alias, ' ')))"
+        intercept, *slopes = self.weights
+        gains = [intercept, *(max(slope, 0.0) for slope in slopes)]
+        return _chance(gains, _signs(covered="reach", edits=length_gap))
 
 
 def propose_names(trials: DataFrame, condition_map: DataFrame) -> DataFrame:
@@ -126,6 +134,26 @@ def held_out_accuracy(proposals: DataFrame, condition_map: DataFrame) -> DataFra
     )
 
 
+def _signs(covered: str = "covered", edits: str = "edits") -> list[Column]:
+    return [F.expr(sign.format(covered=covered, edits=edits)) for sign in _SIGNS.values()]
+
+
+def _chance(weights: Sequence[float], signs: Iterable[Column]) -> Column:
+    intercept, *slopes = weights
+    log_odds = sum((slope * sign for slope, sign in zip(slopes, signs)), F.lit(intercept))
+    # Initials often fit several targets, which makes each of them less likely.
+    return logistic(log_odds) / F.col("n_meanings")
+
+
+def _best_target(scored: DataFrame, keys: list[str]) -> DataFrame:
+    best = top_by(TARGET, "score").alias(TARGET), F.max("score").alias("score")
+    return scored.groupBy(*keys).agg(*best)
+
+
+def _with_text(spellings: DataFrame) -> DataFrame:
+    return compute_once(spellings, text=_spaced(plain_words(SPELLING)))
+
+
 def _spaced(words: Column) -> Column:
     """The words with one space before, between and after them."""
     return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
@@ -141,7 +169,7 @@ def _aliases(examples: DataFrame, targets: DataFrame) -> DataFrame:
     initials = F.expr("array(array_join(transform(target_words, word -> left(word, 1)), ''))")
     pairs = compute_once(examples, words=plain_words(SPELLING), target_words=plain_words(TARGET))
     own, wanted = (_pieces(_spaced(F.col(words))) for words in ("words", "target_words"))
-    is_unlike = F.size(F.array_intersect(own, wanted)) < ASSURED_COVERAGE * F.size(wanted)
+    is_unlike = F.size(F.array_intersect(own, wanted)) < CLOSE_COVERAGE * F.size(wanted)
 
     # An alias means a target of that very name first, then a curated one, then one by initials.
     kinds = (
@@ -160,35 +188,26 @@ def _aliases(examples: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def _weigh_pieces(aliases: DataFrame) -> Measured:
-    """Add each alias's ``pieces`` with their shares of its weight, and those it is ``found_by``.
+    """Add each alias's ``pieces``, with their ``share`` of its weight and their ``reach``.
 
-    A piece weighs less the more aliases have it. An alias is found by its rarest pieces, until the
-    rest weighs too little to reach the assured coverage (prefix filtering). So that a spelling of
-    common words alone still gets a related name, the start of a word also finds one alias with it.
+    A piece weighs less the more aliases have it. Its reach is the share of itself and all commoner
+    pieces: the most that a spelling can cover without a rarer one.
     """
-    piece = F.col("piece")
     distinct_pieces = F.array_distinct(_pieces("alias"))
     held = checkpoint(aliases.withColumn("piece", F.explode_outer(distinct_pieces)))
-    spread = held.groupBy(piece).agg(
-        (1 / F.sqrt(F.count("*"))).alias("weight"), F.min("alias").alias("first_alias")
-    )
+    spread = held.groupBy("piece").agg((1 / F.sqrt(F.count("*"))).alias("weight"))
     whole = Window.partitionBy("alias")
-    rest = whole.orderBy("weight", piece).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    is_rare = F.sum("share").over(rest) >= ASSURED_COVERAGE - 1e-9
-    stands_for_word = piece.startswith(" ") & (F.col("alias") == F.col("first_alias"))
     return measure(
         lookup(held, spread, "piece")
         .withColumn("share", F.col("weight") / F.sum("weight").over(whole))
-        .withColumn("finder", F.when(is_rare | stands_for_word, piece))
+        .withColumn("reach", F.sum("share").over(whole.orderBy("weight", "piece")))
         .groupBy(*aliases.columns)
-        .agg(
-            F.sort_array(F.collect_list(F.struct(piece, "share"))).alias("pieces"),
-            F.collect_list("finder").alias("found_by"),
-        )
+        .agg(F.sort_array(F.collect_list(F.struct("piece", "share", "reach"))).alias("pieces"))
     )
 
 
 def _index(aliases: DataFrame) -> Measured:
-    """The aliases by ``piece``. Every spelling has the empty piece, so none is left without one."""
-    last_resort = aliases.agg(F.lit("").alias("piece"), F.min("alias").alias("alias"))
-    return measure(last_resort.union(aliases.select(F.explode("found_by"), "alias")))
+    """Every piece of every alias. The empty one, which all spellings have, finds any target."""
+    first = aliases.orderBy(TARGET, "alias").limit(1)
+    entries = aliases.select("alias", "n_meanings", F.inline("pieces")).drop("share")
+    return measure(entries.union(first.select("alias", "n_meanings", F.lit(""), F.lit(1.0))))

@@ -9,7 +9,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialstar.functions import lists
@@ -17,13 +17,12 @@ from trialstar.functions.dates import days_between, partial_date
 from trialstar.functions.outcomes import count_outcomes, is_abandoned, is_completed, is_concluded
 from trialstar.functions.trials import enrollment_band
 from trialstar.operators.checkpoints import checkpoint, measure
+from trialstar.operators.ordering import SortedGroups, group_sum, running_sum
 from trialstar.plans.statistics.terms import common_terms, terms_of
 from trialstar.settings import DEFAULTS, Settings
 
-# A term is a feature if one in so many training records has it, up to the number of features that
-# MLlib's one-pass linear solver takes.
+# By default a term is a feature if one in so many training records has it.
 FEATURE_ONE_IN = 500
-MAX_FEATURES = 4_096
 
 # Ridge penalties on the summed loss. They matter less as the training data grows.
 RISK_PENALTY = 20.0
@@ -33,15 +32,18 @@ DURATION_PENALTY = 10.0
 DEFAULT_RISK = 0.5
 DEFAULT_LOG_DAYS = 6.0
 
-# Risks that are equal to this many decimals count as tied in the area under the ROC curve.
-_RISK_DECIMALS = 5
 
-
-def abandonment_risk(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def abandonment_risk(
+    raw: DataFrame, settings: Settings = DEFAULTS, one_in: int = FEATURE_ONE_IN
+) -> DataFrame:
     """The chance that a newer trial is abandoned, given that it concludes.
 
     Enrollment, completion dates and events are no inputs, since they are rewritten when a trial
     stops and would give the outcome away.
+
+    Args:
+        one_in: Every term that at least one in so many training records has is a feature. Rarer
+            ones, such as most sponsors, have too few records to be given a weight of their own.
     """
     older, newer = _split(raw.withColumn("terms", _design_terms()), settings)
     training = older.where(is_concluded()).withColumn("label", is_abandoned().cast("double"))
@@ -52,37 +54,42 @@ def abandonment_risk(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
         newer.select("nct_id", "overall_status", "terms"),
         estimate=vector_to_array(F.col("probability"))[1],
         default=DEFAULT_RISK,
+        one_in=one_in,
     )
     return scored.withColumnRenamed("estimate", "risk")
 
 
 def risk_quality(risks: DataFrame) -> DataFrame:
     """One row: the chance that an abandoned trial got a higher risk than a completed one."""
-    levels = risks.groupBy(F.round("risk", _RISK_DECIMALS).alias("risk")).agg(*count_outcomes())
-    # The rounding bounds the number of rows in this window. Ties count as half.
-    completed_below = F.sum("completed").over(Window.orderBy("risk")) - F.col("completed") / 2
+    levels = risks.groupBy("risk").agg(*count_outcomes()).drop("total")
+    # Ties count as half.
+    completed_below = F.col("through") - F.col("completed") / 2
     n_pairs = F.sum("abandoned").cast("double") * F.sum("completed")
-    return levels.withColumn("below", completed_below).agg(
+    return _cumulated(levels, "risk", "completed").withColumn("below", completed_below).agg(
         F.zeroifnull(F.sum(F.col("abandoned") + F.col("completed"))).alias("n_concluded"),
         F.try_divide(F.sum(F.col("abandoned") * F.col("below")), n_pairs).alias("area_under_roc"),
     )
 
 
-def trial_duration(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def trial_duration(
+    raw: DataFrame, settings: Settings = DEFAULTS, one_in: int = FEATURE_ONE_IN
+) -> DataFrame:
     """How many days a newer trial takes if it completes, next to ``actual_days`` where it has.
 
-    Durations spread by factors, so it is their logarithm that is modelled.
+    Durations spread by factors, so it is their logarithm that is modelled. ``one_in`` chooses the
+    features as in :func:`abandonment_risk`.
     """
     actual = F.col("actual_days")
     described = {"terms": _design_terms(size=enrollment_band()), "actual_days": _actual_days()}
     older, newer = _split(raw.withColumns(described), settings)
     scored = _fit_and_predict(
-        LinearRegression(standardization=False, solver="normal"),
+        LinearRegression(standardization=False, solver="auto"),
         DURATION_PENALTY,
         older.where(actual.isNotNull()).withColumn("label", F.log(actual)),
         newer.select("nct_id", actual, "terms"),
         estimate=F.col("prediction"),
         default=DEFAULT_LOG_DAYS,
+        one_in=one_in,
     )
     return scored.select("nct_id", actual, F.exp("estimate").alias("predicted_days"))
 
@@ -92,7 +99,7 @@ def duration_quality(
 ) -> DataFrame:
     """One row: the mean absolute log error of the model, and of the older trials' median."""
     older, _ = _split(raw, settings)
-    median = older.agg(F.percentile_approx(_actual_days(), 0.5)).scalar()
+    median = _median(older.select(_actual_days().alias("value")).dropna())
     actual = F.col("actual_days")
     judged = durations.where(actual.isNotNull()).withColumn("median_days", median)
     return judged.agg(
@@ -102,6 +109,20 @@ def duration_quality(
     )
 
 
+def _cumulated(levels: DataFrame, level: str, amount: str) -> DataFrame:
+    """Add the sum of ``amount`` up to and ``through`` each level, and its ``total``."""
+    ordered = SortedGroups.of(levels.withColumn("all", F.lit(0)), ["all"], [level])
+    sums = {"through": running_sum(F.col(amount)), "total": group_sum(F.col(amount))}
+    return ordered.with_columns(**sums).rows()
+
+
+def _median(values: DataFrame) -> Column:
+    """The exact median of ``value``: the middle one, or the mean of the two."""
+    counted = _cumulated(values.groupBy("value").count(), "value", "count")
+    middle = counted.where("total / 2 BETWEEN through - count AND through")
+    return middle.agg(F.avg("value")).scalar()
+
+
 def _actual_days() -> Column:
     days = days_between(partial_date("start_date"), partial_date("completion_date"))
     return F.when(is_completed() & (days > 0), days)
@@ -139,6 +160,7 @@ def _fit_and_predict(
     unseen: DataFrame,
     estimate: Column,
     default: float,
+    one_in: int,
 ) -> DataFrame:
     """Learn ``label`` from ``terms``, and replace the terms of ``unseen`` by an ``estimate``."""
     examples = measure(
@@ -147,7 +169,7 @@ def _fit_and_predict(
         varies=F.min("label") < F.max("label"),
     )
     kept = [column for column in unseen.columns if column != "terms"]
-    vocabulary = list(common_terms(examples, FEATURE_ONE_IN))[:MAX_FEATURES]
+    vocabulary = list(common_terms(examples, one_in))
     if not (vocabulary and examples.figures["varies"]):
         return unseen.select(*kept, F.lit(examples.figures["mean"]).alias("estimate"))
 

@@ -5,14 +5,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialstar.functions.lists import CONDITIONS, COUNTRIES, INTERVENTION_TYPES, PHASES
+from trialstar.functions.lists import COUNTRIES, INTERVENTION_TYPES, PHASES
 from trialstar.functions.outcomes import is_abandoned, is_concluded
 from trialstar.functions.text import non_empty
 from trialstar.functions.trials import enrollment_band
-from trialstar.operators.checkpoints import Measured, checkpoint, measure
-from trialstar.operators.lookup import lookup
+from trialstar.operators.checkpoints import Measured, measure
 from trialstar.operators.regression import fit_logistic
-from trialstar.plans.conditions.mapping import SPELLING, TARGET, chosen_targets
+from trialstar.plans.conditions.mapping import with_condition_names
 from trialstar.plans.statistics.terms import common_terms, terms_of
 
 _RESULT = pa.schema([("term", pa.string()), ("n_rows", pa.int64()), ("odds_ratio", pa.float64())])
@@ -41,25 +40,16 @@ def _labelled_terms(raw: DataFrame, condition_map: DataFrame) -> Measured:
             "phase": PHASES.entries(),
             "intervention": INTERVENTION_TYPES.entries(),
             "country": COUNTRIES.entries(),
-            "condition": CONDITIONS.entries(),
         },
     )
-    # The checkpoint pins the record numbers, which a task that is run again could give out anew.
-    numbered = checkpoint(
-        raw.where(is_concluded()).select(
-            F.monotonically_increasing_id().alias("record"),
-            is_abandoned().alias("is_abandoned"),
-            terms.alias("terms"),
-        )
-    )
-    renamed = chosen_targets(condition_map).select(
-        F.concat(F.lit("condition="), SPELLING).alias("term"),
-        F.concat(F.lit("condition="), TARGET).alias("normalized"),
+    records = raw.where(is_concluded()).select(
+        is_abandoned().alias("is_abandoned"), terms.alias("terms"), "conditions"
     )
+    condition_terms = terms_of(single={}, several={"condition": F.col("conditions")})
     return measure(
-        lookup(numbered.withColumn("term", F.explode_outer("terms")), renamed, "term")
-        .groupBy("record", "is_abandoned")
-        .agg(F.collect_set(F.coalesce("normalized", "term")).alias("terms"))
+        with_condition_names(records, condition_map).select(
+            "is_abandoned", F.array_union("terms", condition_terms).alias("terms")
+        )
     )
 
 
