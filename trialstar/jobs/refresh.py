@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trialstar.jobs import warehouse
 from trialstar.jobs.ingest import RAW_TABLE
-from trialstar.operators.checkpoints import measure
+from trialstar.operators.checkpoints import staging
 from trialstar.operators.reshape import union_all
 from trialstar.plans.audits.scope import in_scope
 from trialstar.plans.outcomes.headline import global_rates
@@ -36,17 +36,15 @@ def refresh(
         One row with the counts of each step and the headline rates.
     """
     spark = target.spark
-    flat = measure(
-        pages.flatten_pages(pages.read_landing(spark, landing), keep_empty_pages=True),
-        studies=F.count_if(pages.is_study()),
-    )
-    current = pages.newest_versions(flat.frame).where(in_scope(settings)).select(*RAW_COLUMNS)
-    unreadable = pages.unreadable_pages(flat.frame)
-    raw, _ = run_together(
-        spark,
-        lambda: target.replace_table(RAW_TABLE, current),
-        lambda: write_table(unreadable, target.location, "unreadable_pages"),
-    )
+    landed = pages.read_landing(spark, landing)
+    with staging(pages.flatten_pages(landed, keep_empty_pages=True)) as flat:
+        current = pages.newest_versions(flat).where(in_scope(settings)).select(*RAW_COLUMNS)
+        raw, n_studies, _ = run_together(
+            spark,
+            lambda: target.replace_table(RAW_TABLE, current),
+            flat.where(pages.is_study()).count,
+            lambda: write_table(pages.unreadable_pages(flat), target.location, "unreadable_pages"),
+        )
     models = warehouse.build(target.qualified(RAW_TABLE), condition_map, target, settings)
     checked, _ = run_together(
         spark,
@@ -62,7 +60,7 @@ def refresh(
         "bridge_rows": union_all(models[bridge.name].select("nct_id") for bridge in BRIDGES),
     }
     return global_rates(models[FACT]).select(
-        F.lit(flat.figures["studies"]).cast("bigint").alias("studies_read"),
+        F.lit(n_studies).cast("bigint").alias("studies_read"),
         *(rows.agg(F.count("*")).scalar().alias(name) for name, rows in counted.items()),
         F.lit(checked.n_failed).cast("bigint").alias("failed_tests"),
         "c_pct",

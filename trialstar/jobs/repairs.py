@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialstar.functions.trials import has_id
+from trialstar.operators.checkpoints import staged, staging
 from trialstar.plans.audits.repeats import one_record_per_trial, repeated_ids
 from trialstar.plans.audits.rules import rule_failures, screen_records
 from trialstar.plans.extraction.details import fill_primary_purpose
@@ -20,7 +21,7 @@ def dedupe(raw: DataFrame, output_dir: str) -> DataFrame:
     Returns:
         The kept records with the numbers of their copies and versions.
     """
-    kept = one_record_per_trial(raw)
+    kept = staged(one_record_per_trial(raw))
     if reads_from(raw, f"{output_dir}/deduped_trials") and repeated_ids(raw).isEmpty():
         return kept
     run_together(
@@ -37,14 +38,14 @@ def quarantine(raw: DataFrame, output_dir: str, settings: Settings = DEFAULTS) -
     Returns:
         One row per quarantined record and rule.
     """
-    screened = screen_records(raw, settings)
     is_clean = F.col("broken_rules") == ""
-    clean = screened.where(is_clean).select(*raw.columns)
-    _, quarantined = run_together(
-        raw.sparkSession,
-        lambda: write_table(clean, output_dir, "clean_trials"),
-        lambda: write_table(screened.where(~is_clean), output_dir, "quarantined_trials"),
-    )
+    with staging(screen_records(raw, settings)) as screened:
+        clean = screened.where(is_clean).select(*raw.columns)
+        _, quarantined = run_together(
+            raw.sparkSession,
+            lambda: write_table(clean, output_dir, "clean_trials"),
+            lambda: write_table(screened.where(~is_clean), output_dir, "quarantined_trials"),
+        )
     return rule_failures(quarantined, settings)
 
 

@@ -7,9 +7,11 @@ from trialstar.functions.aggregates import sum_where
 from trialstar.functions.lists import COUNTRIES
 from trialstar.functions.outcomes import is_abandoned, is_completed, percent
 from trialstar.functions.trials import is_medical_condition
+from trialstar.operators.lookup import lookup
 from trialstar.operators.ordering import number_rows
 from trialstar.operators.reshape import compute_once
-from trialstar.plans.conditions.mapping import SPELLING, condition_entries
+from trialstar.plans.audits.repeats import repeated_ids
+from trialstar.plans.conditions.mapping import SPELLING, condition_entries, with_condition_names
 from trialstar.plans.outcomes.sections import well_represented
 from trialstar.plans.outcomes.tallies import bridged, tally_conditions
 from trialstar.settings import DEFAULTS, Settings
@@ -52,15 +54,27 @@ def distinct_outcomes(trials: DataFrame, condition_map: DataFrame) -> DataFrame:
 
 
 def by_country(trials: DataFrame, condition_map: DataFrame) -> DataFrame:
-    """Outcomes for each condition and country that share a record, a trial counting once."""
-    records = compute_once(bridged(trials), hosts=COUNTRIES.values())
+    """Outcomes for each condition and country that share a record, a trial counting once.
+
+    A trial of one record can be counted on the spot. Only the few others carry their id through the
+    shuffle, to be counted once for all their records.
+    """
+    repeated = repeated_ids(trials).select("nct_id", F.col("nct_id").alias("repeated_id"))
+    records = bridged(trials).select("nct_id", "overall_status", "conditions", "countries")
+    named = with_condition_names(lookup(records, repeated, "nct_id"), condition_map)
+    counts = {
+        "n_trials": F.count("*"),
+        "completed": F.count_if(is_completed()),
+        "abandoned": F.count_if(is_abandoned()),
+    }
     return (
-        condition_entries(records, condition_map)
+        compute_once(named, hosts=COUNTRIES.values(), names=F.col("conditions"))
+        .withColumn("condition_name", F.explode("names"))
         .withColumn("country_name", F.explode("hosts"))
-        .groupBy("condition_name", "country_name", "nct_id")
-        .agg(*_any_outcome())
+        .groupBy("condition_name", "country_name", "repeated_id")
+        .agg(*(count.alias(name) for name, count in counts.items()))
         .groupBy("condition_name", "country_name")
-        .agg(*_count_trials())
+        .agg(*(F.sum(F.nvl2("repeated_id", F.least(n, F.lit(1)), n)).alias(n) for n in counts))
     )
 
 
