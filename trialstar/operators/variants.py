@@ -9,13 +9,13 @@ from trialstar.operators.checkpoints import checkpoint
 from trialstar.operators.lookup import lookup
 
 
-def most_used(spellings: DataFrame, name: str, group: str) -> DataFrame:
+def most_used(spellings: DataFrame, name: str, *group: str) -> DataFrame:
     """For each group of several spellings, the one with the most ``uses``.
 
     Returns:
         The group, its ``canonical`` spelling, ``canonical_uses`` and ``n_members``.
     """
-    groups = spellings.groupBy(group).agg(
+    groups = spellings.groupBy(*group).agg(
         top_by(name, "uses").alias("canonical"),
         F.max("uses").alias("canonical_uses"),
         F.count("*").alias("n_members"),
@@ -23,17 +23,19 @@ def most_used(spellings: DataFrame, name: str, group: str) -> DataFrame:
     return groups.where(F.col("n_members") > 1)
 
 
-def spelling_variants(rows: DataFrame, name: str) -> DataFrame:
+def spelling_variants(rows: DataFrame, name: str, *within: str) -> DataFrame:
     """The values of ``name`` that differ from a more used one only in case, spacing or punctuation.
 
+    Only rows that agree in the columns ``within`` are compared.
+
     Returns:
-        ``variant``, ``canonical``, their ``match_key``, ``variant_uses`` and ``canonical_uses``.
+        Those columns, ``variant``, ``canonical``, their ``match_key``, ``variant_uses`` and
+        ``canonical_uses``.
     """
-    counted = rows.groupBy(F.col(name).alias("variant")).agg(F.count("*").alias("uses"))
+    counted = rows.groupBy(*within, F.col(name).alias("variant")).agg(F.count("*").alias("uses"))
     keyed = checkpoint(counted.withColumn("match_key", match_key("variant")))
-    leaders = most_used(keyed.where(F.col("match_key") != ""), "variant", "match_key")
-    return (
-        lookup(keyed, leaders, "match_key", "inner")
-        .where("variant != canonical")
-        .selectExpr("variant", "canonical", "match_key", "uses AS variant_uses", "canonical_uses")
+    leaders = most_used(keyed.where(F.col("match_key") != ""), "variant", *within, "match_key")
+    variants = lookup(keyed, leaders, [*within, "match_key"], "inner").where("variant != canonical")
+    return variants.selectExpr(
+        *within, "variant", "canonical", "match_key", "uses AS variant_uses", "canonical_uses"
     )

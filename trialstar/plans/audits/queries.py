@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trialstar.functions.trials import has_sponsor, sponsor_name
 from trialstar.operators.variants import spelling_variants
 from trialstar.plans.audits import profiles, scope
 from trialstar.plans.star.staging import stage
@@ -35,5 +36,7 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sponsor_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sponsor names that split one sponsor in two through case, spacing or punctuation."""
-    return spelling_variants(read_table(spark, data_dir, "raw_trials"), "lead_sponsor_name")
+    """Names that split one sponsor of a class in two through case, spacing or punctuation."""
+    raw = read_table(spark, data_dir, "raw_trials")
+    sponsors = raw.where(has_sponsor()).select("lead_sponsor_class", sponsor_name())
+    return spelling_variants(sponsors, "sponsor_name", "lead_sponsor_class")

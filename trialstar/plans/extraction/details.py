@@ -9,7 +9,7 @@ from trialstar.functions.text import non_empty, or_label, trim_spaces
 from trialstar.functions.trials import has_id
 from trialstar.operators.lookup import lookup
 from trialstar.operators.ordering import first_per_key
-from trialstar.operators.reshape import compute_once, with_json
+from trialstar.operators.reshape import compute_once, union_all, with_json
 from trialstar.plans.outcomes.tallies import tally
 from trialstar.sources.pages import VERSION_COLUMNS, explode_studies, newest_versions, parse_pages
 from trialstar.vocabulary import NONE_LABEL
@@ -76,12 +76,17 @@ def disposition_events(raw: DataFrame) -> DataFrame:
 
 
 def abandonment_reasons(raw: DataFrame) -> DataFrame:
-    """Why trials were abandoned and how far in, by the last described event of each."""
-    events = disposition_events(raw.where(has_id() & is_abandoned())).dropna(subset="description")
+    """Why trials were abandoned and how far in, by the last event of each.
+
+    Every abandoned trial with an id counts once: under ``(none)`` if it has no event, or if its
+    last one has no description.
+    """
+    abandoned = raw.where(has_id() & is_abandoned())
+    events = union_all([disposition_events(abandoned), abandoned.select("nct_id")])
     latest_first = map(F.desc, ("event_date", "event_no", "description", "days_from_start"))
     return (
         first_per_key(events, ["nct_id"], list(latest_first))
-        .groupBy(F.col("description").alias("reason"))
+        .groupBy(or_label("description", NONE_LABEL).alias("reason"))
         .agg(
             F.count("*").alias("n_trials"),
             F.round(F.avg("days_from_start")).alias("avg_days_from_start"),

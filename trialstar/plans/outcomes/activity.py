@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialstar.functions.aggregates import sum_where
+from trialstar.functions.dates import partial_date
+from trialstar.schemas import DATE_TEXT_COLUMNS
 
 # What each of a record's dates is counted as.
 _MILESTONES = {
@@ -14,12 +16,15 @@ _MILESTONES = {
 }
 
 
-def monthly_activity(staged: DataFrame, calendar: DataFrame) -> DataFrame:
+def monthly_activity(raw: DataFrame, calendar: DataFrame) -> DataFrame:
     """How many records reach each milestone in each month of the calendar, quiet months included.
 
-    Records are counted by day first, so the calendar is joined once and only with other days.
+    Dates count over the whole calendar, not only within the window under study. Like the rates, it
+    counts a repeated record each time. Records are counted by day first, so the calendar is joined
+    once and only with other days.
     """
-    per_day = staged.unpivot([], list(_MILESTONES), "role", "date_id").groupBy("date_id", "role")
+    dated = raw.withColumns({name: partial_date(name) for name in DATE_TEXT_COLUMNS})
+    per_day = dated.unpivot([], list(_MILESTONES), "role", "date_id").groupBy("date_id", "role")
     reached = (
         sum_where(F.col("role") == role, "count").alias(milestone)
         for role, milestone in _MILESTONES.items()

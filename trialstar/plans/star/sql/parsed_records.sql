@@ -34,6 +34,7 @@ SELECT
     overall_status IN ('TERMINATED', 'WITHDRAWN', 'SUSPENDED') AS is_abandoned,
     coalesce(lead_sponsor_name, 'Unknown') AS sponsor_name,
     days[1] AS any_start,
+    days[2] AS any_primary_end,
     days[3] AS any_end,
     window_days[1] AS start_day,
     window_days[2] AS primary_day,
