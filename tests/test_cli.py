@@ -1,8 +1,12 @@
 """The command line, from landed pages to a reconciled export."""
 
+import json
+import os
+
 import pytest
 
 from tests.builders import land, page, study, trial, update
+from tests.compare import assert_same_rows
 from trialstar import cli
 
 
@@ -22,7 +26,11 @@ def test_the_steps_chain_up_and_exit_codes_tell_of_failures(spark, run, tmp_path
     marts = "--raw raw.raw_trials --warehouse @/dw"
     assert run(f"build {marts} --mapping @/map.csv") == 0
     assert run(f"check {marts} --output @/out") == 0
-    assert run(f"report {marts} --output @/out") == 0
+    assert run("--top-countries 3 report --warehouse @/dw --output @/out") == 0
+    assert run(f"document {marts} --output @/out") == 0
+    assert run("dashboard --warehouse @/dw --slice status Withdrawn --output @/out") == 0
+    bars = spark.read.parquet(f"{tmp_path}/out/dashboard")
+    assert {(bar.total_trials, bar.abandoned_trials) for bar in bars.collect()} == {(1, 1)}
     assert run(f"export {marts} --export @/export") == 0
     assert run("tie-out --raw raw.raw_trials --export @/export --output @/out") == 0
     assert spark.read.parquet(f"{tmp_path}/out/overview").first().total_trials == 2
@@ -60,6 +68,42 @@ def test_merged_updates_become_the_raw_table(spark, run):
     assert [row.asDict() for row in spark.table("merged.raw_trials").collect()] == [trial("T1")]
 
 
+def test_json_files_land_in_turns_and_reach_the_marts(spark, run, tmp_path):
+    def resumed():
+        schemas = "--warehouse @/dw --raw-schema resumed --schema resumed_marts"
+        assert run(
+            f"resume-extract --files @/in --progress @/out --mapping @/map.csv {schemas}"
+        ) == 0
+        return spark.table("resumed_marts.fct_trials").select("nct_id", "overall_status")
+
+    responses, fetches = tmp_path / "in" / "responses" / "run 1", tmp_path / "in" / "fetches"
+    responses.mkdir(parents=True)
+    (responses / "1.json").write_text(json.dumps({"studies": [study("T1"), study(None)]}, indent=2))
+    assert_same_rows(resumed(), [("T1", "COMPLETED")])
+
+    (responses / "2.json").write_text(json.dumps({"studies": [study("T1", "OLDER"), study("T2")]}))
+    os.utime(responses / "2.json", (1e9, 1e9))
+    fetches.mkdir()
+    # The second line is cut off on purpose.
+    logged = json.dumps(page(1, {"studies": [study("T2", "WITHDRAWN")]}), default=str)
+    (fetches / "log.json").write_text(f"{logged}\n{logged[:30]}")
+    assert_same_rows(resumed(), [("T1", "COMPLETED"), ("T2", "WITHDRAWN")])
+    for set_aside in ("unreadable_pages", "studies_without_id"):
+        assert spark.read.parquet(f"{tmp_path}/out/page_ingest/{set_aside}").count() == 1
+
+
+def test_streamed_pages_become_the_raw_table(spark, run):
+    run("stream-pages --data @ --output @/out")
+    run("publish-pages --progress @/out --warehouse @/dw --raw-schema streamed")
+    assert_same_rows(spark.table("streamed.raw_trials").select("nct_id"), [("T1",), ("T2",)])
+
+
+def test_a_choice_that_a_command_would_ignore_is_refused(run, capsys):
+    with pytest.raises(SystemExit):
+        run("--window 2015-01-01 2015-12-31 query --name stg_trials --data @ --output @/out")
+    assert "does not follow --window" in capsys.readouterr().err
+
+
 def test_the_help_describes_every_query(capsys):
     with pytest.raises(SystemExit):
         cli.main(["query", "--help"])

@@ -6,8 +6,12 @@ from pyspark.sql import functions as F
 from tests.builders import frame, page, study, trial, update
 from tests.compare import assert_matches_sql, assert_same_rows
 from trialstar.jobs import incremental, repairs
+from trialstar.jobs.mapping_upkeep import apply_proposals
+from trialstar.jobs.star_refresh import IncrementalStar, keys_by_trial
 from trialstar.plans.updates.changes import trial_links
 from trialstar.schemas import RAW_COLUMNS
+from trialstar.sources.catalog import Schema
+from trialstar.sources.mapping_csv import read_mapping
 from trialstar.sources.tables import read_table
 
 
@@ -128,3 +132,53 @@ def test_sponsor_ids_never_change_and_a_rerun_appends_nothing(spark, tmp_path):
     files = set(tmp_path.rglob("*"))
     assert len(extend(4)) == 5
     assert set(tmp_path.rglob("*")) == files
+
+
+def test_the_star_keeps_its_ids_through_a_stop_a_repeat_and_a_late_update(
+    spark, tmp_path, monkeypatch
+):
+    mapping = frame(spark, "condition_map", [("Zoster", "Ague")])
+    star = IncrementalStar(spark, str(tmp_path))
+    star.load(
+        frame(spark, "raw_trials", [trial("T1"), trial("T1"), trial("T2"), trial("T2")]), mapping
+    )
+    changed = {"overall_status": "WITHDRAWN", "conditions": "Boil|Zoster|Boil", "countries": "[]"}
+    first = frame(
+        spark,
+        "trial_updates",
+        [update(1, "T1", 9, **changed), update(2, None, 8, conditions="Pox")],
+    )
+
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(star._by_trial["brg_trial_country"], "merge", lambda *_: 1 / 0)
+        star.apply(first, mapping)
+    star.apply(first, mapping)
+    late = [
+        update(3, "T1", 1, late=99, lead_sponsor_name="Z"),
+        update(4, "T3", 101, lead_sponsor_name="A"),
+    ]
+    star.apply(frame(spark, "trial_updates", late), mapping)
+    assert_same_rows(
+        keys_by_trial(star.read()),
+        [
+            ("T1", 1, 0, 1, "2", "1", "1", "3,4,4", "", "1"),
+            ("T2", 2, 2, 0, "1,1", "1,1", "1,1", "1,1", "1,1", "1,1"),
+            ("T3", 1, 1, 0, "1", "3", "1", "1", "1", "1"),
+        ],
+    )
+
+
+def test_proposals_extend_the_mapping_but_never_overrule_a_curator(spark, tmp_path):
+    raw = frame(spark, "raw_trials", [trial(conditions="pox|pox|POX|Pox|p-ox")])
+    curated = [("pox", "Variola"), ("POX", "Other"), (None, "Pox")]
+    target = Schema.scratch(spark, "marts")
+    moved = apply_proposals(raw, frame(spark, "condition_map", curated), target, str(tmp_path))
+    assert_same_rows(
+        moved.select("condition_name", "total_before", "total_after"),
+        [("Variola", 2, 3), ("Other", 1, 1), ("Pox", 1, 1), ("p-ox", 1, 0)],
+    )
+    extended = read_mapping(spark, f"{tmp_path}/extended_mapping_csv")
+    assert_same_rows(extended, [*curated[:2], ("p-ox", "Variola")])
+    declined = spark.read.parquet(f"{tmp_path}/declined_proposals")
+    assert_same_rows(declined.select("condition_name_raw"), [("POX",), ("Pox",)])
+    assert target.open_table("brg_trial_condition").where("condition_name = 'Variola'").count() == 3

@@ -22,6 +22,11 @@ def test_query_matches_sql(sql_comparisons, name, sql_case):
     sql_comparisons[name, sql_case].result()
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITH_SQL])
+def test_empty_models_are_documented_too(spark, empty_dir):
+    dictionary = QUERIES["document_warehouse"](spark, empty_dir)
+    assert dictionary.select("model_name").distinct().count() == 14
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - {*WITH_SQL, "document_warehouse"}))
 def test_other_queries_give_no_rows_for_no_input(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []

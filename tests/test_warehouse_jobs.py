@@ -11,6 +11,8 @@ from trialstar import DateRange, Settings
 from trialstar.jobs import ingest, reports, warehouse
 from trialstar.jobs.refresh import refresh
 from trialstar.plans.outcomes.dashboard import dashboard
+from trialstar.plans.outcomes.tie_out import factor_figures
+from trialstar.plans.star.disputes import DISPUTED, disputed_records
 from trialstar.plans.star.models import FACT, MARTS, STAGING, build_models
 from trialstar.plans.star.staging import stage
 from trialstar.schemas import RAW_COLUMNS
@@ -53,6 +55,26 @@ def test_a_catalog_that_never_saw_the_warehouse_can_open_it(spark, models, raw_t
     assert_same_rows(warehouse.describe(reopened), warehouse.describe(models).collect())
 
 
+def test_descriptions_are_published_and_outlast_the_catalog(spark, models, raw_table, target):
+    entries = warehouse.data_dictionary(models, target).collect()
+    by_column = {(entry.model_name, entry.column_name): entry for entry in entries}
+    assert len({entry.model_description for entry in entries} - {None}) == 14
+    assert sum(len(entry.tests.split(",")) for entry in entries if entry.tests) == 45
+    assert sum(entry.parent_model is not None for entry in entries) == 14
+    assert by_column[FACT, "sponsor_id"][2:6] == (
+        21, "bigint", "not_null,relationships", "dim_sponsor"
+    )
+    described = [
+        (STAGING, "nct_id"), (FACT, "duration_days"), ("dim_condition", "condition_name_raw")
+    ]
+    assert all(by_column[column].column_description for column in described)
+
+    unaware = Schema.create(spark, unique_name("marts"), target.location)
+    assert_same_rows(
+        warehouse.data_dictionary(warehouse.open_models(raw_table, unaware), unaware), entries
+    )
+
+
 def test_an_export_replaces_the_last_and_keeps_rows_and_types(spark, models, awkward_dir, tmp_path):
     spark.range(3).write.parquet(str(tmp_path / FACT))
     (tmp_path / "notes.txt").write_text("not part of the export")
@@ -77,8 +99,14 @@ def test_data_tests_notice_a_damaged_dimension(models, tmp_path):
     )
 
 
-def test_the_report_holds_sections_and_headline_figures(spark, models, awkward_dir, tmp_path):
-    reports.publish_report(models, str(tmp_path))
+def test_the_report_does_not_change_with_the_raw_table(spark, awkward_dir, tmp_path):
+    target = Schema.scratch(spark, "marts")
+    target.replace_table("source", read_table(spark, awkward_dir, "raw_trials"))
+    warehouse.build(
+        target.qualified("source"), read_table(spark, awkward_dir, "condition_map"), target
+    )
+    target.replace_table("source", frame(spark, "raw_trials", [trial(countries='["Z"]')]))
+    reports.publish_report(warehouse.open_marts(target), str(tmp_path))
     for table, query in [
         ("sections", "outcome_report"),
         ("overview", "kpi_overview"),
@@ -111,6 +139,17 @@ def test_the_tie_out_flags_what_a_lost_fact_row_changes(three_trials, tmp_path):
     )
 
 
+def test_the_factor_tie_out_flags_exactly_the_group_of_a_lost_bridge_row(spark, three_trials):
+    raw, star = three_trials
+    phases = star["brg_trial_phase"].where("nct_id != 'T2'")
+    damaged = star | {"brg_trial_phase": phases, DISPUTED: disputed_records(raw)}
+    figures = factor_figures(raw, frame(spark, "condition_map", []), damaged)
+    assert_same_rows(
+        figures.where("NOT is_match").drop("is_match"),
+        [("phase", "PHASE2", "total", 3, 2), ("phase", "PHASE2", "abandoned", 1, 0)],
+    )
+
+
 def test_slicers_filter_every_visual_and_count_a_trial_once(three_trials):
     slicers = {"phase": ["Phase I", "Phase II"], "sponsor": ["Industry"]}
     bars = dashboard(three_trials[1], slicers, date_role="date_id_completion")

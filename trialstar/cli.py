@@ -7,18 +7,22 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialstar.jobs import incremental, ingest, learning, repairs, reports, warehouse
+from trialstar.jobs import incremental, ingest, learning, repairs, reports, resume, warehouse
+from trialstar.jobs.mapping_upkeep import apply_proposals as apply_mapping_proposals
 from trialstar.jobs.refresh import refresh as refresh_warehouse
+from trialstar.jobs.star_refresh import refresh_star as refresh_stored_star
+from trialstar.plans.outcomes.dashboard import dashboard as dashboard_bars
+from trialstar.plans.star.fact import DATE_ROLES
 from trialstar.plans.star.models import FACT, Models
 from trialstar.queries import named_queries
 from trialstar.schemas import RAW_COLUMNS
 from trialstar.session import get_session
-from trialstar.settings import DEFAULTS, DateRange, Settings
+from trialstar.settings import DEFAULTS, DateRange, Settings, Support
 from trialstar.sources import raw_csv
 from trialstar.sources.catalog import Schema, parquet_table
 from trialstar.sources.mapping_csv import read_mapping
@@ -42,12 +46,38 @@ _OPTIONS = {
     "--export": {"metavar": "DIR", "help": "the folder of the exported marts"},
     "--output": {"metavar": "DIR", "help": "the folder in which the job writes its tables"},
     "--merged": {"metavar": "DIR", "help": "the output folder of upsert"},
+    "--files": {"metavar": "DIR", "help": "a folder with JSON files in responses/ or fetches/"},
+    "--progress": {"metavar": "DIR", "help": "where the page ingest keeps its progress and tables"},
     "--raw-schema": {"default": "raw", "help": "the schema of the loaded tables"},
     "--schema": {"default": "marts", "help": "the schema of the models"},
     "--every": {"default": None, "help": "keep running at this interval, such as '1 minute'"},
     "--name": {"metavar": "QUERY", "choices": named_queries(), "help": "one of those below"},
+    "--date-role": {"default": "date_id_start", "choices": DATE_ROLES, "help": "tells the years"},
+    "--slice": {
+        "default": [],
+        "action": "append",
+        "nargs": 2,
+        "metavar": ("VISUAL", "LABEL"),
+        "help": "keep the trials of this bar; may be given several times",
+    },
 }
 
+# The fields of Settings, each with what makes its value and with its option.
+_DAYS = {"nargs": 2, "type": date.fromisoformat, "metavar": ("FIRST", "LAST")}
+_SIZE = {"nargs": 2, "type": int, "metavar": ("ROWS", "PERCENT")}
+_NUMBER = {"nargs": 1, "type": int, "metavar": "N"}
+_DAY = {"nargs": 1, "type": date.fromisoformat, "metavar": "DAY"}
+_CHOICES = {
+    "window": (DateRange, _DAYS | {"help": "the period under study"}),
+    "calendar": (DateRange, _DAYS | {"help": "the days of the date dimension"}),
+    "group_support": (Support, _SIZE | {"help": "the size from which a group is compared"}),
+    "country_support": (Support, _SIZE | {"help": "the size from which a country is major"}),
+    "top_conditions": (int, _NUMBER | {"help": "how many conditions the report shows"}),
+    "top_countries": (int, _NUMBER | {"help": "how many countries the report shows"}),
+    "model_cutoff": (lambda day: day, _DAY | {"help": "models learn from trials posted before"}),
+}
+_DATES = ("window", "calendar")
+
 
 @dataclass(frozen=True)
 class Run:
@@ -58,7 +88,7 @@ class Run:
 
     @property
     def settings(self) -> Settings:
-        return Settings(DateRange(*self.args.window), DateRange(*self.args.calendar))
+        return replace(DEFAULTS, **_chosen(self.args))
 
     @property
     def raw(self) -> DataFrame:
@@ -77,6 +107,10 @@ class Run:
         target = self.schema(self.args.schema)
         return warehouse.open_models(_sql_name(self.args.raw), target, self.settings)
 
+    @property
+    def marts(self) -> Models:
+        return warehouse.open_marts(self.schema(self.args.schema))
+
     def schema(self, name: str) -> Schema:
         return Schema.create(self.spark, name, f"{self.args.warehouse}/{name}")
 
@@ -86,18 +120,20 @@ class Run:
 
 
 Command = Callable[[Run], int | None]
-_COMMANDS: dict[Command, Sequence[str]] = {}
+_COMMANDS: dict[Command, tuple[Sequence[str], Sequence[str]]] = {}
 
 
-def _command(*options: str) -> Callable[[Command], Command]:
+def _command(*options: str, choices: Sequence[str] = ()) -> Callable[[Command], Command]:
+    """Register a command with its own options and the choices of analysis that it follows."""
+
     def register(command: Command) -> Command:
-        _COMMANDS[command] = options
+        _COMMANDS[command] = options, choices
         return command
 
     return register
 
 
-@_command("--landing", "--mapping", "--warehouse", "--schema", "--export")
+@_command("--landing", "--mapping", "--warehouse", "--schema", "--export", choices=_DATES)
 def refresh(run: Run) -> None:
     """Go all the way from landed pages to tested, exported marts."""
     target = run.schema(run.args.schema)
@@ -110,6 +146,21 @@ def extract(run: Run) -> None:
     ingest.extract_pages(run.args.landing, run.args.output, run.schema(run.args.raw_schema))
 
 
+@_command(
+    "--files", "--progress", "--mapping", "--warehouse", "--raw-schema", "--schema", choices=_DATES
+)
+def resume_extract(run: Run) -> None:
+    """Take in the JSON files that have landed since the last run, and rebuild the warehouse."""
+    schemas = run.schema(run.args.raw_schema), run.schema(run.args.schema)
+    resume.resume_extract(run.args.files, run.args.progress, run.mapping, *schemas, run.settings)
+
+
+@_command("--progress", "--warehouse", "--raw-schema")
+def publish_pages(run: Run) -> None:
+    """Replace the raw table with the trials that stream-pages has kept, ready for a build."""
+    resume.publish_ingested(run.args.progress, run.schema(run.args.raw_schema))
+
+
 @_command("--csv", "--warehouse", "--raw-schema", "--output")
 def load_csv(run: Run) -> None:
     """Load CSV files into the raw table, setting bad lines aside."""
@@ -129,7 +180,7 @@ def load_mapping(run: Run) -> None:
     ingest.load_mapping(run.args.mapping, run.args.output, run.schema(run.args.raw_schema))
 
 
-@_command("--raw", "--mapping", "--warehouse", "--schema")
+@_command("--raw", "--mapping", "--warehouse", "--schema", choices=_DATES)
 def build(run: Run) -> None:
     """Build staging, the dimensions, the fact and the bridges."""
     target = run.schema(run.args.schema)
@@ -137,7 +188,7 @@ def build(run: Run) -> None:
     warehouse.describe(models).show(truncate=False)
 
 
-@_command("--raw", "--warehouse", "--schema", "--output")
+@_command("--raw", "--warehouse", "--schema", "--output", choices=["window"])
 def check(run: Run) -> int:
     """Run the 45 data tests; exit with 1 if any fails."""
     return int(warehouse.check(run.models, run.args.output).n_failed > 0)
@@ -149,13 +200,38 @@ def export(run: Run) -> None:
     warehouse.audit_export(warehouse.export(run.models, run.args.export)).show(truncate=40)
 
 
-@_command("--raw", "--warehouse", "--schema", "--output")
+@_command(
+    "--warehouse",
+    "--schema",
+    "--output",
+    choices=["group_support", "top_conditions", "top_countries"],
+)
 def report(run: Run) -> None:
-    """Write the outcome report over all six factors."""
-    reports.publish_report(run.models, run.args.output, run.settings)
+    """Write the outcome report over all six factors, from the marts alone."""
+    reports.publish_report(run.marts, run.args.output, run.settings)
+
 
+@_command(
+    *("--warehouse", "--schema", "--slice", "--date-role", "--output"),
+    choices=["group_support", "country_support"],
+)
+def dashboard(run: Run) -> None:
+    """Write the measures of every bar of the dashboard, for all trials or a selection."""
+    slicers = {}
+    for visual, label in run.args.slice:
+        slicers.setdefault(visual, []).append(label)
+    bars = dashboard_bars(run.marts, slicers, run.args.date_role, run.settings)
+    write_table(bars, run.args.output, "dashboard")
+
+
+@_command("--raw", "--warehouse", "--schema", "--output")
+def document(run: Run) -> None:
+    """Write the data dictionary of the fourteen models."""
+    dictionary = warehouse.data_dictionary(run.models, run.schema(run.args.schema))
+    write_table(dictionary, run.args.output, "data_dictionary")
 
-@_command("--raw", "--export", "--output")
+
+@_command("--raw", "--export", "--output", choices=["window"])
 def tie_out(run: Run) -> int:
     """Reconcile the export with the raw table; exit with 1 if a figure differs."""
     exported = {t: run.spark.read.parquet(f"{run.args.export}/{t}") for t in (FACT, "dim_status")}
@@ -169,7 +245,7 @@ def dedupe(run: Run) -> None:
     repairs.dedupe(run.raw, run.args.output)
 
 
-@_command("--raw", "--output")
+@_command("--raw", "--output", choices=["window"])
 def quarantine(run: Run) -> None:
     """Split clean records from those that break a rule."""
     repairs.quarantine(run.raw, run.args.output, run.settings)
@@ -206,6 +282,13 @@ def extend_sponsors(run: Run) -> None:
     incremental.extend_sponsors(run.raw, run.updates, run.args.output)
 
 
+@_command("--raw", "--updates", "--mapping", "--output", "--export", choices=_DATES)
+def refresh_star(run: Run) -> None:
+    """Carry updates into stored marts whose ids never change, and export them."""
+    marts = refresh_stored_star(run.raw, run.updates, run.mapping, run.args.output, run.settings)
+    warehouse.export(marts, run.args.export)
+
+
 @_command("--updates", "--output")
 def status_history(run: Run) -> None:
     """Write each trial's status periods."""
@@ -218,19 +301,25 @@ def suggest_mapping(run: Run) -> None:
     learning.suggest_mapping(run.raw, run.args.output)
 
 
+@_command("--raw", "--mapping", "--warehouse", "--schema", "--output")
+def apply_proposals(run: Run) -> None:
+    """Add the proposed mappings to the curated ones, and rebuild the condition models."""
+    apply_mapping_proposals(run.raw, run.mapping, run.schema(run.args.schema), run.args.output)
+
+
 @_command("--raw", "--mapping", "--output")
 def match_conditions(run: Run) -> None:
     """Learn from the mapping to name unmapped spellings."""
     learning.match_conditions(run.raw, run.mapping, run.args.output)
 
 
-@_command("--raw", "--output")
+@_command("--raw", "--output", choices=["model_cutoff"])
 def score_risks(run: Run) -> None:
     """Score newer trials' risk of abandonment."""
     learning.score_risks(run.raw, run.args.output, run.settings)
 
 
-@_command("--raw", "--output")
+@_command("--raw", "--output", choices=["model_cutoff"])
 def forecast_durations(run: Run) -> None:
     """Forecast how long newer trials take."""
     learning.forecast_durations(run.raw, run.args.output, run.settings)
@@ -242,7 +331,7 @@ def stream_pages(run: Run) -> None:
     run.follow(PageIngest(run.spark, run.args.output))
 
 
-@_command("--data", "--output", "--every")
+@_command("--data", "--output", "--every", choices=["window"])
 def stream_gate(run: Run) -> None:
     """Stage or quarantine updates as they land."""
     run.follow(QualityGate(run.spark, run.args.output, run.settings))
@@ -283,7 +372,10 @@ def query(run: Run) -> None:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit code."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if ignored := _chosen(args).keys() - set(args.choices):
+        parser.error(f"this command does not follow {', '.join(map(_option, sorted(ignored)))}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     return args.command(Run(get_session(args.master), args)) or 0
@@ -292,21 +384,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="trialstar", description=__doc__)
     parser.add_argument("--master", help="where Spark runs, if spark-submit does not say")
-    ranges = {
-        "--window": (DEFAULTS.window, "the period under study"),
-        "--calendar": (DEFAULTS.calendar, "the days of the date dimension"),
-    }
-    for option, (default, meaning) in ranges.items():
-        parser.add_argument(
-            option,
-            nargs=2,
-            type=date.fromisoformat,
-            default=(default.first, default.last),
-            metavar=("FIRST", "LAST"),
-            help=f"{meaning}; by default {default.first} {default.last}",
-        )
+    for name, (_, details) in _CHOICES.items():
+        parser.add_argument(_option(name), **details)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command, options in _COMMANDS.items():
+    for command, (options, choices) in _COMMANDS.items():
         subparser = commands.add_parser(
             command.__name__.replace("_", "-"),
             help=command.__doc__,
@@ -314,13 +395,23 @@ def _parser() -> argparse.ArgumentParser:
             epilog=_query_list() if command is query else None,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
-        subparser.set_defaults(command=command)
+        subparser.set_defaults(command=command, choices=choices)
         for option in options:
             details = _OPTIONS[option]
             subparser.add_argument(option, required="default" not in details, **details)
     return parser
 
 
+def _option(choice: str) -> str:
+    return f"--{choice.replace('_', '-')}"
+
+
+def _chosen(args: argparse.Namespace) -> dict[str, object]:
+    """The choices of analysis that the command line makes, as fields of ``Settings``."""
+    given = {name: getattr(args, name) for name in _CHOICES}
+    return {name: _CHOICES[name][0](*values) for name, values in given.items() if values}
+
+
 def _query_list() -> str:
     return "\n".join(f"{name}\n    {inspect.getdoc(f)}" for name, f in named_queries().items())
 

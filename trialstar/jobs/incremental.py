@@ -176,7 +176,7 @@ def extend_sponsors(raw: DataFrame, updates: DataFrame, output_dir: str) -> Data
     )
     dimension = Versions(raw.sparkSession, f"{output_dir}/dim_sponsor", schema)
     if not dimension.numbers():
-        dimension.write(0, sponsor_dimension(raw).withColumn("is_new", F.lit(False)))
+        dimension.write(0, sponsor_dimension(raw).frame.withColumn("is_new", F.lit(False)))
     added = changes.new_sponsors(dimension.read(), updates)
     if not added.isEmpty():
         dimension.write(dimension.next_number(), added.withColumn("is_new", F.lit(True)))

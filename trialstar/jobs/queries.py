@@ -7,7 +7,9 @@ The command line runs the same jobs on locations of your choice.
 from pyspark.sql import DataFrame, SparkSession
 
 from trialstar.jobs import incremental, ingest, learning, repairs, reports, warehouse
+from trialstar.jobs.mapping_upkeep import apply_proposals
 from trialstar.jobs.refresh import refresh
+from trialstar.jobs.star_refresh import keys_by_trial, refresh_star
 from trialstar.plans.extraction.details import purpose_outcomes
 from trialstar.plans.star import dimensions
 from trialstar.plans.star.fact import trial_fact
@@ -45,12 +47,21 @@ def load_condition_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fourteen models, and list them with their sizes."""
-    return warehouse.describe(_scratch_warehouse(spark, data_dir))
+    return warehouse.describe(_build_into(Schema.scratch(spark, "marts"), data_dir))
+
+
+def document_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse, and read its data dictionary back from the catalog."""
+    target = Schema.scratch(spark, "marts")
+    target.replace_table(ingest.RAW_TABLE, read_table(spark, data_dir, "raw_trials"))
+    condition_map = read_table(spark, data_dir, "condition_map")
+    models = warehouse.build(target.qualified(ingest.RAW_TABLE), condition_map, target)
+    return warehouse.data_dictionary(models, target)
 
 
 def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse and report the failures of each of its 45 data tests."""
-    models = _scratch_warehouse(spark, data_dir)
+    models = _build_into(Schema.scratch(spark, "marts"), data_dir)
     return warehouse.check(models, scratch_path(spark, "tests")).results
 
 
@@ -63,8 +74,9 @@ def export_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse and report completion and abandonment by all six factors."""
-    models = _scratch_warehouse(spark, data_dir)
-    return reports.publish_report(models, scratch_path(spark, "report"))
+    target = Schema.scratch(spark, "marts")
+    _build_into(target, data_dir)
+    return reports.publish_report(warehouse.open_marts(target), scratch_path(spark, "report"))
 
 
 def tie_out_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +85,7 @@ def tie_out_report(spark: SparkSession, data_dir: str) -> DataFrame:
     statuses, sponsors = run_together(
         spark, lambda: dimensions.status_dimension(raw), lambda: dimensions.sponsor_dimension(raw)
     )
-    marts = {FACT: trial_fact(stage(raw), statuses, sponsors), "dim_status": statuses}
+    marts = {FACT: trial_fact(stage(raw), statuses, sponsors), "dim_status": statuses.frame}
     folder = scratch_path(spark, "tie_out")
     return reports.tie_out_export(raw, warehouse.export(marts, folder, names=marts), folder)
 
@@ -117,6 +129,12 @@ def refresh_bridges_incrementally(spark: SparkSession, data_dir: str) -> DataFra
     return incremental.refresh_links(raw, updates, scratch_path(spark, "links"))
 
 
+def refresh_star_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the updates into stored marts, and list the ids that each trial then points to."""
+    sources = read_tables(spark, data_dir, "raw_trials", "trial_updates", "condition_map")
+    return keys_by_trial(refresh_star(*sources, scratch_path(spark, "star")))
+
+
 def extend_sponsor_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add newly seen sponsors to the sponsor dimension without renumbering the others."""
     raw, updates = read_tables(spark, data_dir, "raw_trials", "trial_updates")
@@ -136,6 +154,12 @@ def suggest_condition_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.suggest_mapping(raw, scratch_path(spark, "proposals"))
 
 
+def apply_condition_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the proposed mappings, and show each condition's outcome counts before and after."""
+    sources = read_tables(spark, data_dir, "raw_trials", "condition_map")
+    return apply_proposals(*sources, Schema.scratch(spark, "marts"), scratch_path(spark, "upkeep"))
+
+
 def learned_condition_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the mapping to name unmapped spellings, and report the held-out accuracy."""
     raw, condition_map = read_tables(spark, data_dir, "raw_trials", "condition_map")
@@ -154,7 +178,6 @@ def duration_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.forecast_durations(raw, scratch_path(spark, "durations"))
 
 
-def _scratch_warehouse(spark: SparkSession, data_dir: str) -> Models:
+def _build_into(target: Schema, data_dir: str) -> Models:
     raw_table = parquet_table(table_path(data_dir, "raw_trials"))
-    condition_map = read_table(spark, data_dir, "condition_map")
-    return warehouse.build(raw_table, condition_map, Schema.scratch(spark, "marts"))
+    return warehouse.build(raw_table, read_table(target.spark, data_dir, "condition_map"), target)

@@ -1,7 +1,10 @@
 """The dashboard's data: fifteen measures for every bar of its three pages, from the marts.
 
 Dimensions filter the fact, and so do the bridges: a member of a bridged dimension selects the fact
-rows of the trials that list it, each row once, however often the member is listed.
+rows of the trials that list it, each row once, however often the member is listed. So all records
+of a repeated id count for whatever any of them lists, as in a reporting tool over the same star.
+The outcome report counts each record for its own lists instead; after ``dedupe`` that makes no
+difference.
 """
 
 from collections.abc import Collection, Mapping
@@ -14,7 +17,7 @@ from trialstar.functions.aggregates import sums
 from trialstar.functions.outcomes import percent
 from trialstar.functions.text import label_of
 from trialstar.functions.trials import enrollment_band, has_id, is_medical_condition
-from trialstar.operators.checkpoints import measure
+from trialstar.operators.checkpoints import checkpoint, measure
 from trialstar.operators.lookup import lookup
 from trialstar.operators.reshape import union_all
 from trialstar.plans.star import bridges
@@ -56,7 +59,8 @@ def dashboard(
     """One row per ``page``, ``visual`` and ``label``, with the fifteen measures.
 
     The condition chart shows the medical conditions that are large enough to be trusted, and the
-    country chart the major countries; both sizes relate to the selection.
+    country chart the major countries; both sizes relate to the selection. ``share_of_shown`` is a
+    bar's slice in a donut chart: its trials among those of all bars that its visual shows.
 
     Args:
         slicers: The selected labels by visual, such as ``{"phase": ["Phase II"]}``. A trial must
@@ -83,14 +87,21 @@ def dashboard(
     trials = selection.frame.where(has_id()).groupBy("nct_id").agg(*sums(*parts))
     members = union_all(_members(models, visual) for visual in _ON_BRIDGES).distinct()
     linked = lookup(members, trials, "nct_id", skewed_like=selection.frame).where("n_trials > 0")
-    bars = (
+    bars = checkpoint(
         union_all([own_bars, linked])
         .groupBy("visual", "label")
         .agg(*sums(*parts))
         .where(_is_shown(selection.n_rows, settings))
     )
     page = label_of("visual", {name: visual.page for name, visual in VISUALS.items()})
-    return bars.select(page.alias("page"), "visual", "label", *_measures(selection.n_rows))
+    shown = bars.groupBy("visual").agg(F.sum("n_trials").alias("n_shown"))
+    return lookup(bars, shown, "visual").select(
+        page.alias("page"),
+        "visual",
+        "label",
+        *_measures(selection.n_rows),
+        percent("n_trials", "n_shown").alias("share_of_shown"),
+    )
 
 
 def _labelled_facts(models: Models, date_role: str) -> DataFrame:

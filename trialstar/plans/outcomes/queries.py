@@ -13,6 +13,7 @@ from trialstar.plans.outcomes.report import completion_spread
 from trialstar.plans.outcomes.sponsors import scorecard
 from trialstar.plans.outcomes.tallies import tally, tally_conditions, tally_list
 from trialstar.plans.star.dimensions import date_dimension
+from trialstar.plans.star.disputes import DISPUTED, disputed_records
 from trialstar.plans.star.models import build_models
 from trialstar.plans.star.staging import stage
 from trialstar.sources.tables import read_table, read_tables
@@ -39,8 +40,8 @@ def kpi_yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_trial_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many trials were started, ended and registered in each month of the calendar."""
-    return monthly_activity(stage(read_table(spark, data_dir, "raw_trials")), date_dimension(spark))
+    """How many records were started, ended and registered in each month of the calendar."""
+    return monthly_activity(read_table(spark, data_dir, "raw_trials"), date_dimension(spark))
 
 
 def sponsor_class_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,4 +139,5 @@ def dashboard_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def tie_out_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every factor's outcome counts from the raw records, next to those from the star."""
     raw, condition_map = read_tables(spark, data_dir, "raw_trials", "condition_map")
-    return tie_out.factor_figures(raw, condition_map, build_models(stage(raw), condition_map))
+    models = build_models(stage(raw), condition_map) | {DISPUTED: disputed_records(raw)}
+    return tie_out.factor_figures(raw, condition_map, models)

@@ -1,23 +1,21 @@
 """The report over all six factors, and which factor makes the greatest difference."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialstar.functions.aggregates import sums, top_by
-from trialstar.functions.lists import BRIDGED_LISTS, COUNTRIES, INTERVENTION_TYPES, PHASES
-from trialstar.functions.outcomes import COUNT_COLUMNS, has_status
-from trialstar.functions.trials import enrollment_band, has_id
-from trialstar.operators.checkpoints import checkpoint, measure
+from trialstar.functions.lists import COUNTRIES, INTERVENTION_TYPES, PHASES
+from trialstar.functions.outcomes import COUNT_COLUMNS
+from trialstar.functions.trials import enrollment_band
+from trialstar.operators.checkpoints import checkpoint
 from trialstar.operators.lookup import lookup
 from trialstar.operators.ordering import SortedGroups, number_few_rows, running_sum
 from trialstar.operators.reshape import union_all
 from trialstar.plans.outcomes.sections import all_sections
 from trialstar.plans.outcomes.tallies import tally, tally_conditions, tally_list
 from trialstar.plans.star import bridges
-from trialstar.plans.star.models import FACT, STAGING, Models
+from trialstar.plans.star.disputes import DISPUTED, outcome_per_trial
+from trialstar.plans.star.models import FACT, Models
 from trialstar.settings import DEFAULTS, Settings
 
 # The factors that are lists, each with its bridge.
@@ -43,15 +41,12 @@ def mart_tallies(models: Models) -> dict[str, DataFrame]:
     A bridge row names a trial, not one of its records, so joining it with the fact would count a
     trial of ``k`` records ``k * k`` times. It is joined with one outcome per trial instead. Where
     the records of a trial disagree on that, the bridge cannot tell which of them listed an entry,
-    and those few trials are read from staging.
+    and those few trials are read from the disputed records that were stored with the marts.
     """
     fact = models[FACT]
-    trials = measure(_outcome_per_trial(fact))
-    lists = models[STAGING].select("nct_id", "overall_status", *(c.name for c in BRIDGED_LISTS))
-    in_dispute = trials.frame.where("is_disputed").select("nct_id")
-    disputed = checkpoint(lookup(lists, in_dispute, "nct_id", "left_semi"))
+    trials = outcome_per_trial(fact)
     # The condition dimension has the mapping's two columns, as they were when the marts were built.
-    from_staging = _list_tallies(disputed, models["dim_condition"])
+    disputed = _list_tallies(models[DISPUTED], models["dim_condition"])
 
     links = union_all(
         models[bridge.name].selectExpr("nct_id", f"'{name}' AS factor", f"{bridge.label} AS label")
@@ -59,7 +54,7 @@ def mart_tallies(models: Models) -> dict[str, DataFrame]:
     )
     agreed = lookup(links, trials, "nct_id", skewed_like=fact).where("NOT is_disputed")
     counts = checkpoint(
-        union_all([agreed, *(t.withColumn("factor", F.lit(f)) for f, t in from_staging.items())])
+        union_all([agreed, *(t.withColumn("factor", F.lit(f)) for f, t in disputed.items())])
         .groupBy("factor", "label")
         .agg(*sums(*COUNT_COLUMNS))
     )
@@ -115,18 +110,3 @@ def _list_tallies(trials: DataFrame, condition_map: DataFrame) -> dict[str, Data
         "condition": tally_conditions(trials, condition_map),
         "country": tally_list(trials, COUNTRIES),
     }
-
-
-def _outcome_per_trial(fact: DataFrame) -> DataFrame:
-    """What a bridge row of each trial adds to the three counts, unless that ``is_disputed``."""
-    tests = dict(zip(COUNT_COLUMNS, (has_status(), F.col("is_completed"), F.col("is_abandoned"))))
-    is_split = (F.count_if(test).between(1, F.count("*") - 1) for test in tests.values())
-    return (
-        fact.where(has_id())
-        .groupBy("nct_id")
-        .agg(
-            *(F.least(F.count_if(test), F.lit(1)).alias(name) for name, test in tests.items()),
-            reduce(or_, is_split).alias("is_disputed"),
-        )
-        .where("total > 0")
-    )

@@ -39,7 +39,9 @@ SELECT
     round(mean(enrollment_count)) AS avg_enrollment,
     round(mean(end_day - start_day) FILTER (is_completed)) AS avg_duration_days,
     round(mean(end_day - primary_day)) AS avg_reporting_lag_days,
-    (20 * sum(locations_count) + total_trials) // (2 * total_trials) / 10 AS avg_sites
+    (20 * sum(locations_count) + total_trials) // (2 * total_trials) / 10 AS avg_sites,
+    (2000 * total_trials + sum(count(*)) OVER (PARTITION BY visual))
+        // (2 * sum(count(*)) OVER (PARTITION BY visual)) / 10 AS share_of_shown
 FROM (SELECT *, (SELECT count(*) FROM facts) AS selected FROM bars)
 WHERE label IS NOT NULL
 GROUP BY page, visual, label, selected

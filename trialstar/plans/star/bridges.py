@@ -1,11 +1,13 @@
 """The bridges between trials and the dimensions of which a trial can have several members."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialstar.functions.lists import CONDITIONS, COUNTRIES, INTERVENTION_TYPES, PHASES, ListColumn
+from trialstar.operators.checkpoints import Measured
 from trialstar.operators.lookup import lookup
 from trialstar.operators.reshape import explode_entries
 
@@ -32,8 +34,8 @@ class Bridge:
     entry: str | None = None
     shown: str | None = None
 
-    def build(self, trials: DataFrame, dimension: DataFrame) -> DataFrame:
-        """One row per entry of each record, repeats included.
+    def build(self, trials: DataFrame, dimension: Measured, keep: Sequence[str] = ()) -> DataFrame:
+        """One row per entry of each record, repeats included, with its columns ``keep``.
 
         An entry that ``dimension`` lacks gets a null key, which the data tests report.
         """
@@ -42,9 +44,9 @@ class Bridge:
             self.key,
             F.col(self.shown or self.label).alias(self.label),
         )
-        lists = trials.select("nct_id", self.listed.name)
+        lists = trials.select("nct_id", self.listed.name, *keep)
         linked = lookup(explode_entries(lists, self.listed, "entry"), members, "entry")
-        return linked.select("nct_id", self.key, self.label)
+        return linked.select("nct_id", self.key, self.label, *keep)
 
 
 PHASE_BRIDGE = Bridge("brg_trial_phase", "dim_phase", PHASES, "phase_id", "phase_code")

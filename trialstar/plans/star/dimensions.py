@@ -1,6 +1,7 @@
 """The dimensions. Their ids count from 1 without gaps in the order of their values.
 
 Ids therefore shift when new values arrive, and the fact and the bridges must be rebuilt with them.
+A numbered dimension comes with its measured size, by which joins with it choose their strategy.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,8 @@ from trialstar.functions.lists import CONDITIONS, COUNTRIES, INTERVENTION_TYPES,
 from trialstar.functions.outcomes import outcome_flags
 from trialstar.functions.text import label_of
 from trialstar.functions.trials import SPONSOR_KEY, has_sponsor, sponsor_name
-from trialstar.operators.ordering import number_rows
+from trialstar.operators.checkpoints import Measured
+from trialstar.operators.ordering import Order, numbered
 from trialstar.operators.reshape import explode_entries
 from trialstar.plans.conditions.mapping import SPELLING, TARGET, normalize
 from trialstar.settings import DEFAULTS, Settings
@@ -34,37 +36,47 @@ def date_dimension(spark: SparkSession, settings: Settings = DEFAULTS) -> DataFr
     )
 
 
-def status_dimension(trials: DataFrame) -> DataFrame:
+def status_dimension(trials: DataFrame) -> Measured:
     """The statuses in use, null last, with labels and outcome flags that are never null."""
     codes = trials.select(F.col("overall_status").alias("status_code")).distinct()
+    return _with_ids(label_statuses(codes), [F.asc_nulls_last("status_code")], "status_id")
+
+
+def label_statuses(statuses: DataFrame) -> DataFrame:
+    """Add the label and the outcome flags of each ``status_code``."""
     flags = outcome_flags("status_code")
-    return number_rows(codes, [F.asc_nulls_last("status_code")], "status_id").select(
-        "status_id",
-        "status_code",
+    return statuses.select(
+        "*",
         label_of("status_code", STATUS_LABELS).alias("status_label"),
         *(F.coalesce(flag, F.lit(False)).alias(name) for name, flag in flags.items()),
     )
 
 
-def sponsor_dimension(trials: DataFrame) -> DataFrame:
+def sponsor_dimension(trials: DataFrame) -> Measured:
     """The sponsors that have a class.
 
     A missing name is filled in before repeats are removed. The other way around, it would give a
     second row next to a sponsor that is really called so, and the fact would double their trials.
     """
     sponsors = trials.where(has_sponsor()).select("lead_sponsor_class", sponsor_name()).distinct()
-    return label_sponsors(number_rows(sponsors, SPONSOR_KEY, "sponsor_id"))
+    return _with_ids(label_sponsors(sponsors), SPONSOR_KEY, "sponsor_id")
 
 
-def label_sponsors(numbered: DataFrame) -> DataFrame:
-    """Numbered sponsors in the columns of their dimension."""
+def label_sponsors(sponsors: DataFrame) -> DataFrame:
+    """Add the label of each sponsor's class."""
     label = label_of("lead_sponsor_class", SPONSOR_CLASS_LABELS)
-    return numbered.select("sponsor_id", *SPONSOR_KEY, label.alias("sponsor_class_label"))
+    return sponsors.withColumn("sponsor_class_label", label)
 
 
-def phase_dimension(trials: DataFrame) -> DataFrame:
+def phase_dimension(trials: DataFrame) -> Measured:
     """The phase codes in use, with labels and a flag for the four main phases."""
-    return _list_dimension(trials, PHASES, "phase_id", "phase_code").withColumns(
+    phases = label_phases(_distinct_entries(trials, PHASES, "phase_code"))
+    return _with_ids(phases, ["phase_code"], "phase_id")
+
+
+def label_phases(phases: DataFrame) -> DataFrame:
+    """Add the label of each ``phase_code``, and whether it is a main phase."""
+    return phases.withColumns(
         {
             "phase_label": label_of("phase_code", PHASE_LABELS),
             "is_main_phase": F.col("phase_code").isin(*MAIN_PHASES),
@@ -72,14 +84,16 @@ def phase_dimension(trials: DataFrame) -> DataFrame:
     )
 
 
-def country_dimension(trials: DataFrame) -> DataFrame:
+def country_dimension(trials: DataFrame) -> Measured:
     """The countries in use."""
-    return _list_dimension(trials, COUNTRIES, "country_id", "country_name")
+    countries = _distinct_entries(trials, COUNTRIES, "country_name")
+    return _with_ids(countries, ["country_name"], "country_id")
 
 
-def intervention_dimension(trials: DataFrame) -> DataFrame:
+def intervention_dimension(trials: DataFrame) -> Measured:
     """The intervention types in use."""
-    return _list_dimension(trials, INTERVENTION_TYPES, "intervention_type_id", "intervention_name")
+    types = _distinct_entries(trials, INTERVENTION_TYPES, "intervention_name")
+    return _with_ids(types, ["intervention_name"], "intervention_type_id")
 
 
 def normalized_conditions(trials: DataFrame, condition_map: DataFrame) -> DataFrame:
@@ -88,13 +102,15 @@ def normalized_conditions(trials: DataFrame, condition_map: DataFrame) -> DataFr
     return normalize(spellings, condition_map, TARGET)
 
 
-def condition_dimension(normalized: DataFrame) -> DataFrame:
+def condition_dimension(normalized: DataFrame) -> Measured:
     """Numbered spellings; those of one normalized name get consecutive ids."""
-    numbered = number_rows(normalized, [TARGET, SPELLING], "condition_id")
-    return numbered.select("condition_id", SPELLING, TARGET)
+    return _with_ids(normalized.select(SPELLING, TARGET), [TARGET, SPELLING], "condition_id")
 
 
-def _list_dimension(trials: DataFrame, listed: ListColumn, id_column: str, name: str) -> DataFrame:
+def _distinct_entries(trials: DataFrame, listed: ListColumn, name: str) -> DataFrame:
     # These lists repeat a lot, so each is taken apart only once.
-    entries = explode_entries(trials.select(listed.name).distinct(), listed, name)
-    return number_rows(entries.distinct(), [name], id_column).select(id_column, name)
+    return explode_entries(trials.select(listed.name).distinct(), listed, name).distinct()
+
+
+def _with_ids(members: DataFrame, order: Order, key: str) -> Measured:
+    return numbered(members, order, key).select(key, *members.columns)

@@ -1,12 +1,15 @@
 """The fact table: exactly one row for each staged record."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialstar.functions.dates import days_between, keep_within
 from trialstar.functions.outcomes import outcome_flags
 from trialstar.functions.trials import SPONSOR_KEY, sponsor_name
-from trialstar.operators.lookup import lookup
+from trialstar.operators.checkpoints import Measured
+from trialstar.operators.lookup import lookup, lookup_wide
 from trialstar.settings import DEFAULTS, Settings
 
 # The roles that the date dimension plays: each key with the date it stands for.
@@ -57,9 +60,13 @@ def duration_days() -> Column:
 
 
 def trial_fact(
-    staged: DataFrame, statuses: DataFrame, sponsors: DataFrame, settings: Settings = DEFAULTS
+    staged: DataFrame,
+    statuses: Measured,
+    sponsors: Measured,
+    settings: Settings = DEFAULTS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Staged records with their dimension keys, outcome flags and durations.
+    """Staged records with their dimension keys, outcome flags, durations and the columns ``keep``.
 
     A record without a status or a sponsor class keeps its row and gets a null key, which the data
     tests report. The calendar has no gaps and its key is the date itself, so the four date keys
@@ -67,7 +74,7 @@ def trial_fact(
     """
     status_ids = statuses.select(F.col("status_code").alias("overall_status"), "status_id")
     sponsor_ids = sponsors.select(*SPONSOR_KEY, "sponsor_id")
-    keyed = lookup(staged.select("*", sponsor_name()), sponsor_ids, SPONSOR_KEY)
+    keyed = lookup_wide(staged.select("*", sponsor_name()), sponsor_ids, SPONSOR_KEY)
     keyed = lookup(keyed, status_ids, "overall_status")
     derived = {
         **outcome_flags(),
@@ -75,4 +82,4 @@ def trial_fact(
         "duration_days": duration_days(),
         "reporting_lag_days": days_between("primary_completion_date", "completion_date"),
     }
-    return keyed.withColumns(derived).select(*FACT_COLUMNS)
+    return keyed.withColumns(derived).select(*FACT_COLUMNS, *keep)

@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from trialstar.operators.checkpoints import Measured
 from trialstar.plans.star import bridges, dimensions
 from trialstar.plans.star.fact import trial_fact
 from trialstar.session import run_together
@@ -50,18 +51,22 @@ def build_models(
         models[name] = store(name, rows) if store else rows
         return models[name]
 
+    def add_dimension(name: str, members: Measured) -> Measured:
+        add(name, members.frame)
+        return members
+
     def add_fact() -> None:
         statuses, sponsors = run_together(
             spark,
-            lambda: add("dim_status", dimensions.status_dimension(staged)),
-            lambda: add("dim_sponsor", dimensions.sponsor_dimension(staged)),
+            lambda: add_dimension("dim_status", dimensions.status_dimension(staged)),
+            lambda: add_dimension("dim_sponsor", dimensions.sponsor_dimension(staged)),
         )
         add(FACT, trial_fact(staged, statuses, sponsors, settings))
 
-    def add_bridge(bridge: bridges.Bridge, build: Callable[[DataFrame], DataFrame]) -> None:
-        add(bridge.name, bridge.build(staged, add(bridge.dimension, build(staged))))
+    def add_bridge(bridge: bridges.Bridge, build: Callable[[DataFrame], Measured]) -> None:
+        add(bridge.name, bridge.build(staged, add_dimension(bridge.dimension, build(staged))))
 
-    def condition_dimension(trials: DataFrame) -> DataFrame:
+    def condition_dimension(trials: DataFrame) -> Measured:
         normalized = add(INTERMEDIATE, dimensions.normalized_conditions(trials, condition_map))
         return dimensions.condition_dimension(normalized)
 

@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trialstar.operators.checks import run_checks
 from trialstar.plans.star import bridges, dimensions
+from trialstar.plans.star.expectations import WAREHOUSE_CHECKS
 from trialstar.plans.star.fact import trial_fact
+from trialstar.plans.star.models import FACT
 from trialstar.plans.star.staging import stage
 from trialstar.session import run_together
 from trialstar.sources.tables import read_table, read_tables
@@ -22,40 +25,50 @@ def int_condition_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status dimension, with labels and outcome flags."""
-    return dimensions.status_dimension(read_table(spark, data_dir, "raw_trials"))
+    return dimensions.status_dimension(read_table(spark, data_dir, "raw_trials")).frame
 
 
 def dim_phase(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phase dimension."""
-    return dimensions.phase_dimension(read_table(spark, data_dir, "raw_trials"))
+    return dimensions.phase_dimension(read_table(spark, data_dir, "raw_trials")).frame
 
 
 def dim_sponsor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sponsor dimension: one row per class and name."""
-    return dimensions.sponsor_dimension(read_table(spark, data_dir, "raw_trials"))
+    return dimensions.sponsor_dimension(read_table(spark, data_dir, "raw_trials")).frame
 
 
 def dim_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The condition dimension: one row per spelling, with its normalized name."""
-    return dimensions.condition_dimension(int_condition_normalized(spark, data_dir))
+    return dimensions.condition_dimension(int_condition_normalized(spark, data_dir)).frame
 
 
 def dim_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country dimension."""
-    return dimensions.country_dimension(read_table(spark, data_dir, "raw_trials"))
+    return dimensions.country_dimension(read_table(spark, data_dir, "raw_trials")).frame
 
 
 def dim_intervention_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intervention type dimension."""
-    return dimensions.intervention_dimension(read_table(spark, data_dir, "raw_trials"))
+    return dimensions.intervention_dimension(read_table(spark, data_dir, "raw_trials")).frame
 
 
 def fct_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact: every record with its dimension keys, outcome flags and durations."""
+    raw = read_table(spark, data_dir, "raw_trials")
     statuses, sponsors = run_together(
-        spark, lambda: dim_status(spark, data_dir), lambda: dim_sponsor(spark, data_dir)
+        spark, lambda: dimensions.status_dimension(raw), lambda: dimensions.sponsor_dimension(raw)
     )
-    return trial_fact(stg_trials(spark, data_dir), statuses, sponsors)
+    return trial_fact(stage(raw), statuses, sponsors)
+
+
+def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar, once it is checked to hold all four date keys of every row of the fact."""
+    tables = {"dim_date": dimensions.date_dimension(spark), FACT: fct_trials(spark, data_dir)}
+    date_keys = [test for test in WAREHOUSE_CHECKS if test.key.table == "dim_date"]
+    if failed := run_checks(tables, date_keys).where("NOT passed").collect():
+        raise ValueError(f"the calendar does not fit the fact: {failed}")
+    return tables["dim_date"]
 
 
 def brg_trial_phase(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +79,8 @@ def brg_trial_phase(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brg_trial_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bridge between trials and their conditions, carrying normalized names."""
-    raw = read_table(spark, data_dir, "raw_trials")
-    return bridges.CONDITION_BRIDGE.build(raw, dim_condition(spark, data_dir))
+    conditions = dimensions.condition_dimension(int_condition_normalized(spark, data_dir))
+    return bridges.CONDITION_BRIDGE.build(read_table(spark, data_dir, "raw_trials"), conditions)
 
 
 def brg_trial_country(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,7 +112,8 @@ def new_sponsors(dimension: DataFrame, updates: DataFrame) -> DataFrame:
     (last_id,) = dimension.agg(F.zeroifnull(F.max("sponsor_id"))).first()
     unknown = seen.join(dimension, list(SPONSOR_KEY), "left_anti")
     order = ["first_landed_at", *SPONSOR_KEY]
-    return label_sponsors(number_rows(unknown, order, "sponsor_id", start=last_id + 1))
+    numbered = number_rows(unknown, order, "sponsor_id", start=last_id + 1)
+    return label_sponsors(numbered.select("sponsor_id", *SPONSOR_KEY))
 
 
 def _key_values(records: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
