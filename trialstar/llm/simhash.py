@@ -6,20 +6,24 @@ wildcard. Joining on equal signatures and checking the whole distance finds ever
 """
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 from xxhash import xxh64_intdigest
 
 from trialstar.llm.batches import offsets_and_bytes, over_texts, split_words, whole_groups
+from trialstar.llm.positions import array_literal
 from trialstar.operators.checkpoints import Measured, checkpoint, measure
 from trialstar.operators.components import connected_components
 from trialstar.operators.lookup import lookup
 from trialstar.operators.ordering import first_per_key
+from trialstar.operators.reshape import union_all
+from trialstar.session import shuffle_tasks
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -27,6 +31,7 @@ BUCKET_ROWS = 2048
 HASH_SEED = 42
 
 _BITS = 64
+_BUCKET = ("mask", "signature")
 _HELD_LINKS = 500_000
 
 
@@ -51,7 +56,7 @@ def near_duplicate_groups(
     """
     prints = checkpoint(docs.select("doc_id", fingerprint(shingle_words).alias("fingerprint")))
     grouped = _with_leader(prints, F.col("doc_id"), max_distance)
-    return grouped.select("doc_id", "fingerprint", F.coalesce("leader", "doc_id").alias("component_id"))
+    return grouped.selectExpr("doc_id", "fingerprint", "nvl(leader, doc_id) AS component_id")
 
 
 def drop_near_duplicates(
@@ -59,8 +64,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each of the :func:`near_duplicate_groups`, with all its columns unchanged.
 
-    It is the row with the smallest ``doc_id``, null last; a hash of the row breaks ties. Of repeated
-    rows one stays, and so does one of all the texts without words.
+    It is the row with the smallest ``doc_id``, null last; a hash of the row breaks ties. Of
+    repeated rows one stays, and so does one of all the texts without words.
     """
     version = F.struct(
         F.isnull("doc_id").alias("lacks_id"),
@@ -80,7 +85,7 @@ def drop_near_duplicates(
     kept = lookup(rows, verdicts, "version", "left_anti", skewed_like=prints)
     if verdicts.figures["n_repeated_leaders"]:
         repeated = lookup(rows, verdicts.frame.where("leads"), "version", "left_semi", prints)
-        kept = kept.unionByName(first_per_key(repeated, ["version"], [F.xxhash64(F.to_json("row"))]))
+        kept = kept.union(first_per_key(repeated, ["version"], [F.xxhash64(F.to_json("row"))]))
     return kept.select("row.*")
 
 
@@ -96,25 +101,26 @@ def fingerprint_links(
     """
     if not 0 <= max_distance < _BITS // 2 or bucket_rows < 2**max_distance:
         raise ValueError("max_distance must be from 0 to 31, and 2**max_distance <= bucket_rows")
-    bucket = ["mask", "signature"]
-    signature = F.col("fingerprint").bitwiseAND(F.col("mask"))
     varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
-    masks = F.array(*(F.lit(mask).cast("long") for mask in _variant_masks(max_distance)))
-    entries = fingerprints.select("fingerprint", F.explode(masks).alias("mask"))
-    settled = []
+    spread = fingerprints.repartition(shuffle_tasks(fingerprints.sparkSession), "fingerprint")
+    segments = spread.withColumn("segment", F.explode(_segment_masks(max_distance)))
+    entries, settled = _variants(segments, max_distance), []
+    suspects = lookup(
+        entries, _suspect_buckets(segments, max_distance, bucket_rows), _BUCKET, "left_semi"
+    )
     while True:
-        entries = entries.withColumn("signature", signature)
-        sizes = entries.groupBy(*bucket).agg(F.count("*").alias("n"), varying)
+        sizes = suspects.groupBy(*_BUCKET).agg(F.count("*").alias("n"), varying)
         crowded = measure(sizes.where(F.col("n") > bucket_rows).drop("n"))
         if not crowded.n_rows:
             break
-        settled.append(lookup(entries, crowded, bucket, "left_anti"))
-        entries = _lengthened(entries, crowded, max_distance)
+        settled.append(lookup(entries, crowded, _BUCKET, "left_anti"))
+        entries = suspects = _lengthened(entries, crowded, max_distance)
     return (
-        reduce(DataFrame.unionByName, settled, entries)
-        .repartition(*bucket)
-        .sortWithinPartitions(F.xxhash64(*bucket))
-        .select(F.xxhash64(*bucket).alias("bucket"), "fingerprint")
+        union_all([entries, *settled])
+        .select("mask", "fingerprint")
+        .repartition(_bucket_hash())
+        .select(_bucket_hash().alias("bucket"), "fingerprint")
+        .sortWithinPartitions("bucket")
         .mapInArrow(partial(_verified_links, max_distance=max_distance), "a long, b long")
     )
 
@@ -136,11 +142,47 @@ def _with_leader(prints: DataFrame, identity: Column, max_distance: int) -> Data
     return lookup(prints, led, "fingerprint")
 
 
-def _variant_masks(max_distance: int) -> list[int]:
-    """For each bit, the other bits of its segment, as signed 64-bit masks."""
+def _segments(max_distance: int) -> dict[int, np.ndarray]:
+    """The mask of each segment with its single bits, as signed 64-bit numbers."""
     bits = np.left_shift(np.int64(1), np.arange(_BITS))
-    segments = np.array_split(bits, max_distance // 2 + 1)
-    return [int(np.bitwise_or.reduce(segment) ^ bit) for segment in segments for bit in segment]
+    return {int(part.sum()): part for part in np.array_split(bits, max_distance // 2 + 1)}
+
+
+def _segment_masks(max_distance: int) -> Column:
+    return array_literal(list(_segments(max_distance)), LongType())
+
+
+def _variants(segments: DataFrame, max_distance: int) -> DataFrame:
+    """An entry for each bit of each row's ``segment``, in which that bit is a wildcard."""
+    masks = (
+        F.when(F.col("segment") == segment, array_literal((segment ^ bits).tolist(), LongType()))
+        for segment, bits in _segments(max_distance).items()
+    )
+    return _entries(segments, F.coalesce(*masks))
+
+
+def _entries(rows: DataFrame, masks: Column) -> DataFrame:
+    """Each ``fingerprint`` under each ``mask``, with the ``signature`` that is left of it."""
+    masked = rows.select("fingerprint", F.explode(masks).alias("mask"))
+    return masked.withColumn("signature", _signature())
+
+
+def _signature() -> Column:
+    return F.col("fingerprint").bitwiseAND(F.col("mask"))
+
+
+def _bucket_hash() -> Column:
+    return F.xxhash64("mask", _signature())
+
+
+def _suspect_buckets(segments: DataFrame, max_distance: int, bucket_rows: int) -> DataFrame:
+    """The buckets that may be crowded, from counts of segments rather than of all their variants.
+
+    A bucket holds two values of a segment, so one of them must fill at least half of it.
+    """
+    value = F.col("fingerprint").bitwiseAND(F.col("segment")).alias("fingerprint")
+    frequent = segments.groupBy("segment", value).count().where(2 * F.col("count") > bucket_rows)
+    return _variants(frequent, max_distance).select(*_BUCKET).distinct()
 
 
 def _lengthened(entries: DataFrame, crowded: Measured, max_distance: int) -> DataFrame:
@@ -154,12 +196,13 @@ def _lengthened(entries: DataFrame, crowded: Measured, max_distance: int) -> Dat
     part = f"filter({bits}, (bit, i) -> i % {n_parts} = part)"
     mask = f"aggregate({part}, ~varying, (mask, bit) -> mask | bit)"
     masks = F.expr(f"transform(sequence(0, {max_distance}), part -> {mask})")
-    longer = crowded.frame.select("mask", "signature", masks.alias("masks"))
-    members = lookup(entries, longer, ["mask", "signature"], "inner")
-    return checkpoint(members.select("fingerprint", F.explode("masks").alias("mask")).distinct())
+    members = lookup(entries, crowded.frame.withColumn("masks", masks), _BUCKET, "inner")
+    return checkpoint(_entries(members, F.col("masks")).distinct())
 
 
-def _verified_links(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
+def _verified_links(
+    batches: Iterator[pa.RecordBatch], max_distance: int
+) -> Iterator[pa.RecordBatch]:
     """Merge-join sorted buckets with themselves, and give a spanning forest of the close pairs."""
     for entries in whole_groups(batches, "bucket"):
         buckets, prints = entries["bucket"].to_numpy(), entries["fingerprint"].to_numpy()
@@ -171,7 +214,9 @@ def _verified_links(batches: Iterator[pa.RecordBatch], max_distance: int) -> Ite
         yield pa.record_batch({"a": distinct[root[linked]], "b": distinct[linked]})
 
 
-def _close_pairs(buckets: np.ndarray, prints: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
+def _close_pairs(
+    buckets: np.ndarray, prints: np.ndarray, max_distance: int
+) -> Iterator[np.ndarray]:
     """The rows of one bucket that are within ``max_distance``, in portions of two rows by many."""
     bucket_end = np.searchsorted(buckets, buckets, side="right")
     left, gap, held, n_held = np.arange(len(buckets)), 0, [], 0
@@ -209,7 +254,9 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
 def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The row and the hash of every shingle."""
     rows, words = split_words(pc.ascii_lower(texts))
-    offsets, spaced = offsets_and_bytes(pc.binary_join_element_wise(words.cast(pa.string()), "", " "))
+    offsets, spaced = offsets_and_bytes(
+        pc.binary_join_element_wise(words.cast(pa.string()), "", " ")
+    )
     text_end = np.cumsum(np.bincount(rows))[rows]
     opens_text = np.diff(rows, prepend=-1) != 0
     first = np.flatnonzero(opens_text | (np.arange(len(rows)) + shingle_words <= text_end))
