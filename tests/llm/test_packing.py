@@ -13,7 +13,12 @@ from tokenizers import Tokenizer
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, TEXTS, prose, table, with_clashes
 from trialstar.llm import tokens
-from trialstar.llm.packing import assemble_sequences, best_fit_decreasing, pack_pieces
+from trialstar.llm.packing import (
+    assemble_sequences,
+    best_fit_decreasing,
+    pack_pieces,
+    pack_wide_pieces,
+)
 from trialstar.llm.recipe import TOKENIZER
 from trialstar.llm.tokens import token_pieces, tokenizer_path
 
@@ -51,8 +56,11 @@ def test_the_plan_for_trillions_of_pieces_stays_small():
     assert len(plan) < 10 * 4096
 
 
-@pytest.mark.parametrize(("name", "by_word"), [(TOKENIZER, True), ("byte_bpe_50k.json", False)])
-def test_every_text_can_be_read_back_from_the_sequences(spark_at_scale, name, by_word):
+@pytest.mark.parametrize(
+    ("name", "by_word", "pack"),
+    [(TOKENIZER, True, pack_wide_pieces), ("byte_bpe_50k.json", False, pack_pieces)],
+)
+def test_every_text_can_be_read_back_from_the_sequences(spark_at_scale, name, by_word, pack):
     texts = [*ODD_TEXTS, *TRICKY_TEXTS, "a " * 63, "a " * 64, prose(0, 20_000)]
     rows = [
         *enumerate(texts + [prose(n, n) for n in range(40)]), (None, "no id"), *[(3, "One")] * 30
@@ -67,7 +75,7 @@ def test_every_text_can_be_read_back_from_the_sequences(spark_at_scale, name, by
     ]
 
     docs = with_clashes(table(spark_at_scale, TEXTS, rows), "piece ids offset position place")
-    packed = pack_pieces(token_pieces(docs, tokenizer_path(name), 1, 64, by_word), 64)
+    packed = pack(token_pieces(docs, tokenizer_path(name), 1, 64, by_word), 64)
     sequences = {
         s.sequence_id: np.frombuffer(s.ids, "<u4").tolist()
         for s in assemble_sequences(packed).collect()

@@ -80,7 +80,8 @@ def sum_over_keys(
     summed = begun
     for part, source in parts.items():
         rare = begun.select("id", F.explode(f"{part}.rare_keys").alias("key"))
-        rest = rare.join(source.table, "key").groupBy("id")
+        # Spark's size estimate overlooks what explode adds, so it must not choose a broadcast.
+        rest = rare.hint("merge").join(source.table, "key").groupBy("id")
         summed = summed.join(rest.agg(*(F.sum(v).alias(v) for v in source.values)), "id", "left")
     totals = {v: F.col(part)[v] + F.zeroifnull(v) for part in parts for v in parts[part].values}
     return with_fields(summed, **totals)

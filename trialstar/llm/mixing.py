@@ -62,6 +62,8 @@ def mix_sources(
         Every row with ``size``, ``source_size``, ``target``, ``inclusion`` (the probability of one
         more copy) and ``copies``, which replace columns of the same name.
     """
+    if min(weights.values() if isinstance(weights, Mapping) else weights, default=-1) < 0:
+        raise ValueError("there must be weights, and none of them negative")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.to_json(F.struct("*"))), 64 - _DRAW_BITS)
     rows = staged(
         docs.select(

@@ -15,21 +15,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialstar.llm.positions import in_order, with_fields
+from trialstar.operators.checkpoints import staged
+from trialstar.operators.lookup import lookup
 
 
-def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, *ties: str) -> DataFrame:
     """Put each row, longest first, into the fullest sequence that has room for its ``length``.
 
-    Repeated rows are packed as often as they occur. Ties go by a hash of the row, so reruns agree.
-    A row whose length is null, or not from 1 to ``capacity``, is returned without a place. All
-    columns pass through one sort, so leave out wide ones that are not needed afterwards.
+    Repeated rows are packed as often as they occur. Rows of one length go by the columns ``ties``
+    and then by a hash of the row, so reruns agree. A row whose length is null, or not from 1 to
+    ``capacity``, is returned without a place. All columns pass through one sort.
 
     Returns:
         Every row with ``sequence_id``, from 0 without gaps, and ``offset``, the number of tokens
         before it in that sequence. They replace columns of the same name.
     """
     length = F.when(F.col("length").between(1, capacity), F.col("length"))
-    placed, _ = in_order(pieces, -F.zeroifnull(length))
+    placed, _ = in_order(pieces, -F.zeroifnull(length), *map(F.col, ties))
     counts = dict(placed.select("row.*").groupBy(length.alias("n")).count().dropna().collect())
     if not counts:
         nowhere = F.lit(None).cast("long")
@@ -46,6 +48,16 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     )
 
 
+def pack_wide_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
+    """:func:`pack_pieces` for rows that carry their ids, which are stored once and never sorted."""
+    row = F.struct("*").alias("row")
+    keys = F.xxhash64(row).alias("row_hash"), F.monotonically_increasing_id().alias("row_id")
+    stored = staged(pieces.select(row, "length", *keys))
+    places = pack_pieces(stored.drop("row"), capacity, "row_hash").drop("length", "row_hash")
+    placed = lookup(stored, places, "row_id")
+    return with_fields(placed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """Join packed pieces into rows of ``sequence_id``, ``ids`` and ``offsets``, where pieces start.
 

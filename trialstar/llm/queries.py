@@ -8,6 +8,7 @@ from trialstar.llm.context_tree import score_texts
 from trialstar.llm.exact_search import top_inner_products
 from trialstar.llm.graph_search import build_index, nearest_neighbours
 from trialstar.llm.hilbert import assign_shards
+from trialstar.llm.packing import pack_pieces
 from trialstar.llm.pii import find_personal_data
 from trialstar.llm.pii_candidates import KINDS
 from trialstar.llm.recipe import id_remainder, read_corpus_table
@@ -122,7 +123,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return recipe.packing_list(read_corpus_table(spark, data_dir, "documents"))
+    pieces = recipe.pieces(read_corpus_table(spark, data_dir, "documents"))
+    return pack_pieces(pieces.drop("ids"), recipe.SEQUENCE_TOKENS)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

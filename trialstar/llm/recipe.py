@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialstar.llm.mixing import length_priority, mix_sources, word_count
-from trialstar.llm.packing import pack_pieces
 from trialstar.llm.pii import Detector, fit_detector
 from trialstar.llm.pii_examples import made_up_examples
 from trialstar.llm.tokens import token_pieces, tokenizer_path
@@ -71,8 +70,8 @@ def mixed(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
     return mix_sources(sized, SOURCE_WEIGHTS, F.col("size"), F.col("priority"))
 
 
-def packing_list(docs: DataFrame) -> DataFrame:
-    """Each piece's place in the sequences, with a checksum in place of its ids."""
+def pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of each document that fit a sequence, with their ids and a checksum of those."""
     texts, tokenizer = docs.select("doc_id", "text"), tokenizer_path(TOKENIZER)
-    pieces = token_pieces(texts, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS, by_word=True)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    cut = token_pieces(texts, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS, by_word=True)
+    return cut.withColumn("ids_crc32", F.crc32("ids"))

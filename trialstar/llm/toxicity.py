@@ -5,7 +5,7 @@ the vectors are taken over the telling terms: those that mostly toxic examples u
 """
 
 from dataclasses import dataclass, replace
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from trialstar.llm.batches import as_lists, non_empty_elements, over_texts, share, split_words
 from trialstar.llm.block_max import BlockMaxIndex
 from trialstar.llm.calibration import Calibration
-from trialstar.operators.checkpoints import checkpoint, staged
+from trialstar.operators.checkpoints import checkpoint, staging
 from trialstar.operators.lookup import lookup
 from trialstar.operators.ordering import first_per_key
 
@@ -58,7 +58,7 @@ class ToxicityModel:
     doc_ids: np.ndarray
     labels: np.ndarray
     n_neighbours: int
-    calibration: Calibration
+    calibration: Calibration = Calibration(slope=0.0, intercept=-np.inf)
 
     def judge(self, texts: pa.Array) -> pa.Array:
         """Each text's ``score`` and ``evidence``."""
@@ -75,14 +75,10 @@ class ToxicityModel:
         """The query's row, the example and their cosine, for the nearest examples of each query."""
         weights = queries.unit_weights(self.idf)
         found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-        for row, first, n in zip(
-            *np.unique(queries.rows, return_index=True, return_counts=True), strict=True
-        ):
-            own = slice(first, first + n)
-            examples, cosines = self.index.nearest(
-                queries.terms[own], weights[own], self.n_neighbours
-            )
-            found.append((np.full(len(examples), row), examples, cosines))
+        for first, stop in pairwise(np.flatnonzero(np.diff(queries.rows, prepend=-1, append=-1))):
+            query = queries.terms[first:stop], weights[first:stop]
+            examples, cosines = self.index.nearest(*query, self.n_neighbours)
+            found.append((np.full(len(examples), queries.rows[first]), examples, cosines))
         return tuple(map(np.concatenate, zip(*found, strict=True)))
 
     def votes(
@@ -118,31 +114,27 @@ def fit_toxicity(
         max_postings: The most pairs of example and term in the index, which is broadcast. It bounds
             the sample once more: examples are indexed whole, for as long as they fit.
     """
-    examples = _examples(docs, labels, max_examples)
-    postings = _telling_postings(examples, min_toxic_share)
-    marks, table = _collected(examples, postings, max_postings)
-    coded = table["term"].combine_chunks().dictionary_encode()
-    idf = _inverse_frequencies(docs, coded.dictionary)
-    rows = pc.index_in(table["doc_id"], marks["doc_id"]).to_numpy()
-    counts = _Counts(rows, coded.indices.to_numpy(), table["n"].to_numpy())
+    with staging(_examples(docs, labels, max_examples)) as examples:
+        postings = _telling_postings(examples, min_toxic_share)
+        marks, table = _collected(examples, postings, max_postings)
+    terms = table["term"].combine_chunks().dictionary_encode()
+    idf = _inverse_frequencies(docs, terms.dictionary)
+    counts = _Counts(table["row"].to_numpy(), terms.indices.to_numpy(), table["n"].to_numpy())
     doc_ids, toxic, folds = (marks[name].to_numpy() for name in ("doc_id", "toxic", "fold"))
 
     def learned_without(fold: int) -> tuple[ToxicityModel, _Counts]:
         telling = counts.where(table[f"tells_without_{fold}"].to_numpy())
         known = telling.where(folds[telling.rows] != fold)
+        vocabulary = pc.if_else(np.isin(np.arange(len(idf)), known.terms), terms.dictionary, None)
         index = BlockMaxIndex(known.rows, known.terms, known.unit_weights(idf), len(idf))
-        never = Calibration(0.0, -np.inf)
-        model = ToxicityModel(coded.dictionary, idf, index, doc_ids, toxic, n_neighbours, never)
+        model = ToxicityModel(vocabulary, idf, index, doc_ids, toxic, n_neighbours)
         return model, telling.where(folds[telling.rows] == fold)
 
-    votes = np.zeros(len(marks))
-    for model, held_out in map(learned_without, range(_FOLDS)):
-        votes += model.votes(*model.neighbours(held_out), len(marks))
-    model, _ = learned_without(_FOLDS)
-    is_telling = np.isin(
-        np.arange(len(idf)), counts.terms[table[f"tells_without_{_FOLDS}"].to_numpy()]
+    votes = sum(
+        model.votes(*model.neighbours(held_out), len(marks))
+        for model, held_out in map(learned_without, range(_FOLDS))
     )
-    model = replace(model, vocabulary=pc.if_else(is_telling, coded.dictionary, None))
+    model, _ = learned_without(_FOLDS)
     return replace(model, calibration=Calibration.fit(votes, toxic)) if len(marks) else model
 
 
@@ -205,16 +197,13 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
         .limit(max_examples)
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    one_per_id = first_per_key(
-        texts.withColumn("text_hash", F.xxhash64("text")), ["doc_id"], ["text_hash"]
-    )
-    return staged(
-        first_per_key(one_per_id, ["text_hash"], [F.desc("toxic"), "doc_id"]).select(
-            F.col("doc_id").cast("long"),
-            "toxic",
-            F.pmod("text_hash", F.lit(_FOLDS)).alias("fold"),
-            over_texts(_listed_terms, "array<struct<term string, n long>>").alias("terms"),
-        )
+    hashed = texts.withColumn("text_hash", F.xxhash64("text"))
+    one_per_id = first_per_key(hashed, ["doc_id"], ["text_hash"])
+    return first_per_key(one_per_id, ["text_hash"], [F.desc("toxic"), "doc_id"]).select(
+        F.col("doc_id").cast("long"),
+        "toxic",
+        F.pmod("text_hash", F.lit(_FOLDS)).alias("fold"),
+        over_texts(_listed_terms, "array<struct<term string, n long>>").alias("terms"),
     )
 
 
