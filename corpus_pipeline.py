@@ -5,15 +5,20 @@ the last return the five columns of ``documents`` and leave out any others. No s
 repeated rows or an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialstar.llm import recipe
 from trialstar.llm.mixing import repeat_copies
+from trialstar.llm.packing import assemble_sequences, pack_wide_pieces
 from trialstar.llm.pii import redact
 from trialstar.llm.simhash import drop_near_duplicates
 from trialstar.llm.toxicity import drop_toxic
 from trialstar.operators.checkpoints import staged
+from trialstar.session import get_session
+from trialstar.sources.tables import write_table
 
 COLUMNS = recipe.TABLE_COLUMNS["documents"]
 
@@ -41,8 +46,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row, copies included. A null text is only its end token."""
-    return recipe.packing_list(docs)
+    """Give every piece of every row its token ids and place. A null text is one end token."""
+    return pack_wide_pieces(recipe.pieces(docs), recipe.SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -60,3 +65,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Write the training ``sequences``, and the ``pieces`` that tell where each document went."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="the folder of documents and labels")
+    parser.add_argument("--output", required=True, help="the folder for the two tables")
+    args = parser.parse_args()
+    packed = run(get_session(), args.data)
+    write_table(assemble_sequences(packed), args.output, "sequences")
+    write_table(packed.drop("ids"), args.output, "pieces")
+
+
+if __name__ == "__main__":
+    main()
