@@ -44,6 +44,8 @@ def text_slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[tuple[i
     cuts = np.flatnonzero(np.diff(ends // n_bytes)) + 1
     for start, stop in pairwise([0, *cuts.tolist(), len(texts)]):
         yield start, texts[start:stop].fill_null("")
+        # Arrow's allocator would otherwise hold on to several times what a slice needs.
+        pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from trialstar.llm.batches import over_texts, share, spanned, split_words
-from trialstar.llm.positions import with_fields
+from trialstar.llm.positions import row_without, with_fields
 
 ID_BYTES = 4
 
 _IDS = pa.list_(pa.uint32())
-_SLICE_BYTES = 6 * 2**20
-_REMEMBERED_BYTES = 64 * 2**20
+_SLICE_BYTES = 4 * 2**20
+_REMEMBERED_BYTES = 48 * 2**20
 _ENCODED_AT_ONCE = 512
 
 
@@ -49,9 +49,8 @@ def token_pieces(
         "array<binary>",
         _SLICE_BYTES,
     )
-    others = [docs[f"`{name}`"] for name in docs.drop("text").columns]
     return with_fields(
-        docs.select(F.struct(*others).alias("row"), F.posexplode_outer(pieces).alias("piece", "ids")),
+        docs.select(row_without(docs, "text"), F.posexplode_outer(pieces).alias("piece", "ids")),
         piece=F.col("piece"),
         start=F.col("piece").cast("long") * max_length,
         length=F.expr(f"octet_length(ids) div {ID_BYTES}"),
@@ -60,7 +59,7 @@ def token_pieces(
 
 
 def _cut(ids: np.ndarray, ends: np.ndarray, end_id: int, max_length: int) -> pa.Array:
-    """The pieces of each text, from the ids of all texts and the place where each text's ids end."""
+    """The pieces of each text, from the ids of all texts and where each text's ids end."""
     ids = np.insert(ids, ends, end_id).astype("<u4", copy=False)
     lengths = np.diff(ends, prepend=0) + 1
     n_pieces = -(-lengths // max_length)
@@ -72,7 +71,7 @@ def _cut(ids: np.ndarray, ends: np.ndarray, end_id: int, max_length: int) -> pa.
 
 
 class _Encoder:
-    """A tokenizer that can remember the ids of the most recently seen words."""
+    """A tokenizer that can remember words. When its memory is full, it keeps only the latest."""
 
     def __init__(self, definition: str, by_word: bool):
         self._definition, self._by_word = definition, by_word
@@ -97,12 +96,11 @@ class _Encoder:
         recalled = self._remembered["ids"].filter(place.is_valid())
         origin = np.empty(len(words), np.int64)
         origin[np.concatenate([known, new])] = np.arange(len(words))
-        ids = pa.concat_arrays([*recalled.chunks, self._tokenize(words.take(new))]).take(origin)
-
-        older = self._remembered.filter(place.is_null()).combine_chunks()
-        latest_first = pa.concat_tables([pa.table({"word": words, "ids": ids}), older])
-        n_fitting = len(latest_first) * _REMEMBERED_BYTES // max(latest_first.nbytes, 1)
-        self._remembered = latest_first[:n_fitting]
+        learned = pa.table({"word": words.take(new), "ids": self._tokenize(words.take(new))})
+        ids = pa.concat_arrays([*recalled.chunks, *learned["ids"].chunks]).take(origin)
+        self._remembered = pa.concat_tables([self._remembered, learned])
+        if self._remembered.nbytes > _REMEMBERED_BYTES:
+            self._remembered = pa.table({"word": words, "ids": ids})
         return ids
 
     def _tokenize(self, texts: pa.Array) -> pa.Array:
