@@ -1,6 +1,7 @@
 """Packing against a plain best-fit loop, and an exact round trip of the token ids."""
 
 import itertools
+import random
 from collections import Counter
 
 import numpy as np
@@ -57,10 +58,9 @@ def test_the_plan_for_trillions_of_pieces_stays_small():
 
 
 @pytest.mark.parametrize(
-    ("name", "by_word", "pack"),
-    [(TOKENIZER, True, pack_wide_pieces), ("byte_bpe_50k.json", False, pack_pieces)],
+    ("name", "pack"), [(TOKENIZER, pack_wide_pieces), ("byte_bpe_50k.json", pack_pieces)]
 )
-def test_every_text_can_be_read_back_from_the_sequences(spark_at_scale, name, by_word, pack):
+def test_every_text_can_be_read_back_from_the_sequences(spark_at_scale, name, pack):
     texts = [*ODD_TEXTS, *TRICKY_TEXTS, "a " * 63, "a " * 64, prose(0, 20_000)]
     rows = [
         *enumerate(texts + [prose(n, n) for n in range(40)]), (None, "no id"), *[(3, "One")] * 30
@@ -75,7 +75,7 @@ def test_every_text_can_be_read_back_from_the_sequences(spark_at_scale, name, by
     ]
 
     docs = with_clashes(table(spark_at_scale, TEXTS, rows), "piece ids offset position place")
-    packed = pack(token_pieces(docs, tokenizer_path(name), 1, 64, by_word), 64)
+    packed = pack(token_pieces(docs, tokenizer_path(name), 1, 64), 64)
     sequences = {
         s.sequence_id: np.frombuffer(s.ids, "<u4").tolist()
         for s in assemble_sequences(packed).collect()
@@ -99,11 +99,15 @@ def test_every_text_can_be_read_back_from_the_sequences(spark_at_scale, name, by
 def test_remembering_and_forgetting_words_changes_no_id(monkeypatch, remembered_bytes):
     monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", remembered_bytes)
     tokenizer = Tokenizer.from_file(tokenizer_path(TOKENIZER))
-    encoder = tokens._Encoder(tokenizer.to_str(), by_word=True)
-    for text in ["", *(prose(seed, 200) for seed in range(6)), "", *TRICKY_TEXTS]:
-        ids, ends = encoder.encode(pa.array([text]))
-        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
-        assert ends.tolist() == [len(ids)]
+    encoder = tokens._Encoder(tokenizer.to_str())
+    assert encoder.goes_by_word
+    fragments = [
+        *" \n\t.,!'sJÉßİΣ7×\u030c\u00a0", "<|endoftext|>", "<|ENDOFTEXT|>", "Word", "word "
+    ]
+    soups = ["".join(random.Random(seed).choices(fragments, k=seed % 30)) for seed in range(3000)]
+    for texts in ([""], *([prose(seed, 200)] for seed in range(6)), TRICKY_TEXTS, soups):
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert encoder.encode(pa.array(texts)).to_pylist() == expected
 
 
 @pytest.mark.parametrize("lengths", [[], [None], [None, 0, 9, 8]])

@@ -73,5 +73,5 @@ def mixed(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
 def pieces(docs: DataFrame) -> DataFrame:
     """The pieces of each document that fit a sequence, with their ids and a checksum of those."""
     texts, tokenizer = docs.select("doc_id", "text"), tokenizer_path(TOKENIZER)
-    cut = token_pieces(texts, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS, by_word=True)
+    cut = token_pieces(texts, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS)
     return cut.withColumn("ids_crc32", F.crc32("ids"))

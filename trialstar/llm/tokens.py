@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from trialstar.llm.batches import over_texts, share, spanned, split_words
+from trialstar.llm.batches import offsets_and_bytes, over_texts, share, spanned, text_slices
 from trialstar.llm.positions import row_without, with_fields
 
 ID_BYTES = 4
@@ -18,7 +18,13 @@ ID_BYTES = 4
 _IDS = pa.list_(pa.uint32())
 _SLICE_BYTES = 4 * 2**20
 _REMEMBERED_BYTES = 48 * 2**20
-_ENCODED_AT_ONCE = 512
+_ENCODED_BYTES = 2**14
+_WORDS_PER_LINE = 100
+
+# The letters of Latin-1 whose case and normal form do not depend on their neighbours.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_PUNCTUATION = ".,;:!?"
+_PROBE = f" {_LETTERS}{_PUNCTUATION} It's  one,\ttwo.\n\nTHREE 45 "
 
 
 def tokenizer_path(name: str) -> str:
@@ -26,26 +32,22 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def token_pieces(
-    docs: DataFrame, tokenizer_file: str, end_id: int, max_length: int, by_word: bool = False
-) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_length: int) -> DataFrame:
     """Encode each whole ``text``, add ``end_id``, and cut only those longer than ``max_length``.
 
     A null or empty text is one piece that holds ``end_id``. Repeated rows each get their pieces.
 
     Args:
         tokenizer_file: A file of the ``tokenizers`` library on the submitting machine.
-        by_word: Encode each distinct word once, which is several times faster. It is only right
-            for a tokenizer that splits at white space and drops it.
 
     Returns:
         For each piece, the columns other than ``text``, and in place of any of the same name:
         ``piece`` from 0, ``start`` (the text's ids before it), ``length``, and ``ids`` as
         little-endian unsigned 32-bit numbers.
     """
-    encoder = share(docs.sparkSession, _Encoder(Path(tokenizer_file).read_text("utf-8"), by_word))
+    encoder = share(docs.sparkSession, _Encoder(Path(tokenizer_file).read_text("utf-8")))
     pieces = over_texts(
-        lambda texts: _cut(*encoder.value.encode(texts), end_id, max_length),
+        lambda texts: _cut(encoder.value.encode(texts), end_id, max_length),
         "array<binary>",
         _SLICE_BYTES,
     )
@@ -58,10 +60,11 @@ def token_pieces(
     )
 
 
-def _cut(ids: np.ndarray, ends: np.ndarray, end_id: int, max_length: int) -> pa.Array:
-    """The pieces of each text, from the ids of all texts and where each text's ids end."""
-    ids = np.insert(ids, ends, end_id).astype("<u4", copy=False)
-    lengths = np.diff(ends, prepend=0) + 1
+def _cut(encoded: pa.Array, end_id: int, max_length: int) -> pa.Array:
+    """The pieces of each text, from its list of ids."""
+    bounds = encoded.offsets.to_numpy().astype(np.int64)
+    ids = np.insert(encoded.values.to_numpy(), bounds[1:], end_id).astype("<u4", copy=False)
+    lengths = np.diff(bounds) + 1
     n_pieces = -(-lengths // max_length)
     piece = spanned(np.zeros_like(n_pieces), n_pieces)
     starts = np.repeat(np.cumsum(lengths) - lengths, n_pieces) + piece * max_length
@@ -71,48 +74,89 @@ def _cut(ids: np.ndarray, ends: np.ndarray, end_id: int, max_length: int) -> pa.
 
 
 class _Encoder:
-    """A tokenizer that can remember words. When its memory is full, it keeps only the latest."""
+    """A tokenizer that encodes each distinct word only once, if that cannot change its ids.
 
-    def __init__(self, definition: str, by_word: bool):
-        self._definition, self._by_word = definition, by_word
-        self._tokenizer: Tokenizer | None = None
-        self._remembered = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], _IDS)})
+    That holds for one that marks the ends of words, drops white space, ignores case and splits
+    punctuation from letters, all of which is tried out first. Any other gets whole texts.
+    """
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all ``texts`` in a row, and where those of each text end."""
-        if self._by_word:
-            rows, words = split_words(texts)
-            coded = words.cast(pa.string()).dictionary_encode()
-            ids = self._of_words(coded.dictionary).take(coded.indices)
-        else:
-            rows, ids = np.arange(len(texts)), self._tokenize(texts)
-        stops = np.searchsorted(rows, np.arange(len(texts)), side="right")
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[stops].astype(np.int64)
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._remembered = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], _IDS)})
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab() if suffix else {}
+        self._word_ends = np.array([i for token, i in vocabulary.items() if token.endswith(suffix)])
+        probe = pa.array([_PROBE])
+        self.goes_by_word = bool(suffix) and self._by_word(probe).equals(self._one_by_one(probe))
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The list of ids of each text."""
+        return self._by_word(texts) if self.goes_by_word else self._one_by_one(texts)
+
+    def _by_word(self, texts: pa.Array) -> pa.Array:
+        offsets, content = offsets_and_bytes(texts)
+        characters = np.frombuffer(content, np.uint8)
+        is_cut = np.append(True, (characters == ord(" ")) | (characters == ord("\n")))
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        words = pa.StringArray.from_buffers(
+            len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content)
+        )
+        coded = words.dictionary_encode()
+        ids = self._of_words(pc.ascii_rtrim(coded.dictionary, " \n")).take(coded.indices)
+        return _joined(ids, np.searchsorted(cuts, offsets))
 
     def _of_words(self, words: pa.Array) -> pa.Array:
+        """A plain word is looked up in lower case, and apart from the punctuation after it."""
+        is_plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_PUNCTUATION}]*$")
+        stems = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, _PUNCTUATION)), words)
+        endings = pc.if_else(is_plain, pc.utf8_ltrim(words, _LETTERS), "")
+        parts = pa.concat_arrays([stems, endings]).dictionary_encode()
+        in_turns = parts.indices.to_numpy().reshape(2, -1).T.ravel()
+        return _joined(
+            self._recalled(parts.dictionary).take(in_turns), 2 * np.arange(len(words) + 1)
+        )
+
+    def _recalled(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, mostly from memory. A full memory keeps only these words."""
         place = pc.index_in(self._remembered["word"], words)
         known = place.drop_null().to_numpy()
         new = np.flatnonzero(np.bincount(known, minlength=len(words)) == 0)
+        is_plain = np.array(pc.match_substring_regex(words.take(new), f"^[{_LETTERS}]+$"), bool)
+        plain, others = new[is_plain], new[~is_plain]
+        order = np.concatenate([known, plain, others])
+        learned = [self._together(words.take(plain)), self._one_by_one(words.take(others))]
         recalled = self._remembered["ids"].filter(place.is_valid())
-        origin = np.empty(len(words), np.int64)
-        origin[np.concatenate([known, new])] = np.arange(len(words))
-        learned = pa.table({"word": words.take(new), "ids": self._tokenize(words.take(new))})
-        ids = pa.concat_arrays([*recalled.chunks, *learned["ids"].chunks]).take(origin)
-        self._remembered = pa.concat_tables([self._remembered, learned])
+        ids = pa.concat_arrays([*recalled.chunks, *learned]).take(pc.inverse_permutation(order))
+
+        added = pa.table(
+            {"word": words.take(order[len(known) :]), "ids": pa.concat_arrays(learned)}
+        )
+        self._remembered = pa.concat_tables([self._remembered, added])
         if self._remembered.nbytes > _REMEMBERED_BYTES:
             self._remembered = pa.table({"word": words, "ids": ids})
         return ids
 
-    def _tokenize(self, texts: pa.Array) -> pa.Array:
-        if self._tokenizer is None:
-            # Spark already runs a task on every core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        parts = [pa.array([], _IDS)]
-        for start in range(0, len(texts), _ENCODED_AT_ONCE):
-            some = texts[start : start + _ENCODED_AT_ONCE].to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+    def _together(self, words: pa.Array) -> pa.Array:
+        """Words of letters are encoded in lines, twice as fast, and cut at their end marks."""
+        starts = np.append(np.arange(0, len(words), _WORDS_PER_LINE), len(words))
+        ids = self._one_by_one(pc.binary_join(pa.ListArray.from_arrays(starts, words), " ")).values
+        ends = np.flatnonzero(np.isin(ids, self._word_ends, kind="table")) + 1
+        return pa.ListArray.from_arrays(np.append(0, ends), ids)
+
+    def _one_by_one(self, texts: pa.Array) -> pa.Array:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        parts = []
+        for _, some in text_slices(texts, _ENCODED_BYTES):
+            listed = some.to_numpy(zero_copy_only=False).tolist()
+            encodings = self._tokenizer.encode_batch_fast(listed, add_special_tokens=False)
             parts.append(pa.array([encoding.ids for encoding in encodings], _IDS))
         return pa.concat_arrays(parts)
+
+
+def _joined(lists: pa.Array, firsts: np.ndarray) -> pa.Array:
+    """Join the lists from each of ``firsts`` up to the next."""
+    return pa.ListArray.from_arrays(lists.offsets.take(firsts), lists.values)
