@@ -100,6 +100,6 @@ def test_portions_of_a_long_text_keep_their_context(monkeypatch):
 
 
 def test_without_training_a_byte_costs_eight_bits_and_without_rows_there_are_none(spark):
-    untrained = score_texts(table(spark, TEXTS, [(1, "né")]), F.lit(False))
+    untrained = score_texts(table(spark, "text string", [("né",)]), F.lit(False))
     assert_same_rows(untrained.select("n_bytes", "bits_per_byte", "n_known"), [(4, 8.0, 0)])
     assert score_texts(table(spark, TEXTS, []), F.lit(True)).collect() == []

@@ -70,6 +70,8 @@ def sum_over_keys(
 ) -> DataFrame:
     """Each row of ``docs`` without its text, and with each value summed over the text's keys."""
     parts = {f"part_{i}": source for i, source in enumerate(sources)}
+    # With the places of the sums in it, the struct of a row is never empty, which Parquet refuses.
+    docs = docs.withColumns({name: F.lit(0.0) for source in sources for name in source.values})
     begun = staged(
         docs.select(
             F.monotonically_increasing_id().alias("id"),

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialstar.llm.positions import in_order, with_fields
+from trialstar.llm.positions import in_order, row_without, with_fields
 from trialstar.operators.checkpoints import staged
 from trialstar.operators.lookup import lookup
 
@@ -49,10 +49,10 @@ def pack_pieces(pieces: DataFrame, capacity: int, *ties: str) -> DataFrame:
 
 
 def pack_wide_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
-    """:func:`pack_pieces` for rows that carry their ids, which are stored once and never sorted."""
-    row = F.struct("*").alias("row")
-    keys = F.xxhash64(row).alias("row_hash"), F.monotonically_increasing_id().alias("row_id")
-    stored = staged(pieces.select(row, "length", *keys))
+    """:func:`pack_pieces` for rows that carry ``ids``, which are stored once and never sorted."""
+    row_hash = F.xxhash64(F.to_json(row_without(pieces, "ids")), "ids").alias("row_hash")
+    row_id = F.monotonically_increasing_id().alias("row_id")
+    stored = staged(pieces.select(F.struct("*").alias("row"), "length", row_hash, row_id))
     places = pack_pieces(stored.drop("row"), capacity, "row_hash").drop("length", "row_hash")
     placed = lookup(stored, places, "row_id")
     return with_fields(placed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
