@@ -1,12 +1,15 @@
 """Finding personal data. Every address and number here is made up for the test."""
 
 import re
+import subprocess
+import sys
 import time
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.cloudpickle import dumps
 
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, TEXTS, prose, table, with_clashes
@@ -121,6 +124,11 @@ def test_odd_rows_are_searched_whole_and_redacted(spark, detector):
     assert spans[8] == [("phone", len(filler) + 6, len(filler) + 20)]
 
 
+def test_a_worker_needs_no_copy_of_the_package(detector):
+    worker = "import pickle, sys; assert pickle.load(sys.stdin.buffer).spans(['10.0.0.1'])[0]"
+    subprocess.run([sys.executable, "-I", "-c", worker], input=dumps(detector), check=True)
+
+
 def test_empty_tables(spark, detector):
     empty = table(spark, TEXTS, [])
     assert find_personal_data(empty, detector).collect() == redact(empty, detector).collect() == []

@@ -21,9 +21,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trialstar.functions.aggregates import sums
 from trialstar.llm.batches import offsets_and_bytes, share, split_words, whole_groups
 from trialstar.llm.key_sums import FREQUENT_BYTES, KeyValues, count_keys, sum_over_keys
-from trialstar.operators.checkpoints import staged
+from trialstar.operators.checkpoints import staged, staging
 
 # Tasks weigh the subtrees from this depth on; the levels above have under 2**16 nodes.
 SUBTREE_DEPTH = 2
@@ -35,6 +36,8 @@ WORD_SMOOTHING = 0.1
 _BOUNDARY = b"\xff"
 _GRAMS_AT_ONCE = 2**21
 _TABULATED_COUNTS = 256
+_ROOT_SCHEMA = "parent long, zeros double, ones double, log_weighted double"
+_SCORE_SCHEMA = "key long, n_all long, score double"
 
 
 def score_texts(
@@ -63,9 +66,9 @@ def score_texts(
         raise ValueError(f"depth must be from {SUBTREE_DEPTH} to {MAX_DEPTH}")
     words, train_tokens = _word_model(docs, is_training)
     grams = _gram_model(docs, is_training, depth)
-    sums = sum_over_keys(docs, grams, words, frequent_bytes=frequent_bytes)
+    scored = sum_over_keys(docs, grams, words, frequent_bytes=frequent_bytes)
     counts = {name: F.col(name).cast("long") for name in ("n_bytes", "n_tokens", "n_known")}
-    return sums.withColumns(
+    return scored.withColumns(
         {
             **counts,
             "bits_per_byte": -F.col("score") * math.log2(10) / F.col("n_bytes"),
@@ -100,24 +103,15 @@ def _tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:
 def _gram_model(docs: DataFrame, is_training: Column, depth: int) -> KeyValues:
     """The log10 probability of the last byte of each gram in ``docs``, given the others."""
     grams_of = partial(_grams, depth=depth)
-    context = F.shiftright("key", 8 * (depth - SUBTREE_DEPTH)) % 256**SUBTREE_DEPTH
-    grams = (
-        staged(count_keys(docs, is_training, grams_of, "long"))
-        .withColumn("subtree", context)
-        .repartition("subtree")
-        .sortWithinPartitions("subtree")
-    )
-    figures = ("zeros", "ones", "log_weighted")
-    roots = grams.mapInArrow(
-        partial(_subtree_roots, depth=depth), f"parent long, {' double, '.join(figures)} double"
-    )
-    totals = roots.groupBy("parent").agg(*(F.sum(name).alias(name) for name in figures))
-    top = share(docs.sparkSession, _top_mixture(totals.toArrow().sort_by("parent")))
-    scored = grams.mapInArrow(
-        lambda batches: _gram_scores(batches, depth, top.value),
-        "key long, n_all long, score double",
-    )
-    table = staged(scored).withColumn("n_bytes", F.lit(1.0))
+    subtree = F.shiftright("key", 8 * (depth - SUBTREE_DEPTH)) % 256**SUBTREE_DEPTH
+    with staging(count_keys(docs, is_training, grams_of, "long")) as counts:
+        grams = counts.withColumn("subtree", subtree).repartition("subtree")
+        grams = grams.sortWithinPartitions("subtree")
+        roots = grams.mapInArrow(partial(_subtree_roots, depth=depth), _ROOT_SCHEMA)
+        totals = roots.groupBy("parent").agg(*sums("zeros", "ones", "log_weighted"))
+        top = share(docs.sparkSession, _top_mixture(totals.toArrow().sort_by("parent")))
+        scores = grams.mapInArrow(lambda rows: _gram_scores(rows, depth, top.value), _SCORE_SCHEMA)
+        table = staged(scores).withColumn("n_bytes", F.lit(1.0))
     return KeyValues(grams_of, table, ("score", "n_bytes"))
 
 

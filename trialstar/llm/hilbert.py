@@ -49,9 +49,9 @@ def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) ->
     """Write the result of :func:`assign_shards` to a new folder, one Parquet folder per shard.
 
     Each file is a stretch of the curve, so its minimum and maximum statistics are tight in every
-    dimension. Many tasks share the writing of a large shard.
+    dimension. The rows are not shuffled again, and many tasks share the writing of a large shard.
     """
-    writer = sharded.orderBy("shard", "slot").write.partitionBy("shard")
+    writer = sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard")
     writer.option("maxRecordsPerFile", rows_per_file).parquet(path)
 
 

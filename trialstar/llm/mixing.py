@@ -1,4 +1,7 @@
-"""Mixing sources to target weights by Pareto order sampling (Rosén, 1997)."""
+"""Mixing sources to target weights by Pareto order sampling (Rosén, 1997).
+
+Everything is DataFrame functions, and only sizes and ranks are shuffled.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -150,9 +153,7 @@ def _with_ranks(rows: DataFrame) -> DataFrame:
 
 def _last_ranks(ranked: DataFrame) -> DataFrame:
     """The ``last_rank`` in each source's sample, from a sort that spreads a large source."""
-    candidates = ranked.where(F.col("inclusion") > 0).select(
-        "source", "rank", "size", "sample_size"
-    )
+    candidates = ranked.where("inclusion > 0").select("source", "rank", "size", "sample_size")
     in_rank_order = SortedGroups.of(candidates, ["source"], ["rank"])
     filled = in_rank_order.with_columns(so_far=running_sum(F.col("size"))).rows()
     fits = F.col("so_far") - F.col("size") / 2 <= F.col("sample_size")

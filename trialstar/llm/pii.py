@@ -21,7 +21,6 @@ MISS_COSTS = {"email": 2.0, "ip": 1.0, "card": 3.0, "phone": 1.0}
 
 _CALIBRATES_ONE_IN = 4
 _SCORED_AT_ONCE = 20_000
-_SPAN_SQL = "kind string, start int, end int"
 _SPAN_FIELDS = [("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]
 
 
@@ -65,12 +64,8 @@ def fit_detector(
     Raises:
         ValueError: If the texts hold no candidate at all.
     """
-    described = over_texts(
-        _described_candidates, f"array<struct<{_SPAN_SQL}, features array<int>>>"
-    )
-    is_marked = F.expr(
-        "exists(spans, s -> s.kind = kind AND s.start = start AND s.end = end) <=> true"
-    )
+    described = over_texts(_described_candidates, _spans_with("features array<int>"))
+    is_marked = F.expr("exists(spans, s -> (s.kind, s.start, s.end) = (kind, start, end)) <=> true")
     sample = (
         labelled.select(F.xxhash64("text").alias("text_hash"), "spans", F.inline_outer(described))
         .where(F.isnotnull("kind"))
@@ -106,9 +101,7 @@ def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
         ]
         return pa.array(rows, pa.list_(pa.struct([*_SPAN_FIELDS, ("probability", pa.float64())])))
 
-    return docs.withColumn(
-        "spans", over_texts(listed, f"array<struct<{_SPAN_SQL}, probability double>>")
-    )
+    return docs.withColumn("spans", over_texts(listed, _spans_with("probability double")))
 
 
 def redact(docs: DataFrame, detector: Detector) -> DataFrame:
@@ -129,6 +122,10 @@ def redact(docs: DataFrame, detector: Detector) -> DataFrame:
     return docs.withColumn("text", F.coalesce(over_texts(changed, "string"), "text"))
 
 
+def _spans_with(field: str) -> str:
+    return f"array<struct<kind string, start int, end int, {field}>>"
+
+
 def _described_candidates(texts: pa.Array) -> pa.Array:
     rows = [
         [(*span, span_features(text, span)) for span in candidate_spans(text)]

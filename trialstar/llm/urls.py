@@ -1,4 +1,7 @@
-"""Filtering URLs by rules, and by logistic regression where no rule fits."""
+"""Filtering URLs by rules, and by logistic regression where no rule fits.
+
+Features, gradients and verdicts are all DataFrame functions, so executors run no Python.
+"""
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -119,24 +122,20 @@ def judge_urls(
 def _features(n_features: int) -> Column:
     """The distinct hashed n-grams of ``host`` and ``path``, as numbers from 1."""
 
-    def hashed(part: str) -> Column:
-        # Slicing an array of characters takes constant time, unlike slicing a long UTF-8 string.
-        characters = F.array(F.split(F.concat(F.lit("^"), part, F.lit("$")), ""))
-        by_length = F.transform(
-            characters, lambda cs: F.concat(*(grams(part, cs, n) for n in GRAM_LENGTHS))
-        )
-        return F.flatten(by_length)
+    def grams(part: str, n: int, characters: Column) -> Column:
+        def feature(start: Column) -> Column:
+            hashed = F.xxhash64(F.lit(part), F.slice(characters, start, n))
+            return (1 + F.pmod(hashed, n_features - 1)).cast("int")
 
-    def grams(part: str, characters: Column, n: int) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(characters) - n + 1, F.lit(1)))
-        return F.transform(
-            starts, lambda start: F.xxhash64(F.lit(part), F.slice(characters, start, n))
-        )
+        last_start = F.greatest(F.size(characters) - n + 1, F.lit(1))
+        return F.transform(F.sequence(F.lit(1), last_start), feature)
 
-    hashes = F.concat(hashed("host"), hashed("path"))
-    return F.array_distinct(
-        F.transform(hashes, lambda h: (1 + F.pmod(h, n_features - 1)).cast("int"))
-    )
+    def of(part: str) -> Column:
+        # Slicing an array of characters takes constant time, unlike slicing a long UTF-8 string.
+        characters = F.split(F.concat(F.lit("^"), part, F.lit("$")), "")
+        return _once(characters, lambda it: F.concat(*(grams(part, n, it) for n in GRAM_LENGTHS)))
+
+    return F.array_union(of("host"), of("path"))
 
 
 def _margin(features: Column, weights: np.ndarray | tuple[float, ...]) -> Column:
@@ -145,12 +144,15 @@ def _margin(features: Column, weights: np.ndarray | tuple[float, ...]) -> Column
     listed = array_literal(rounded, FloatType())
 
     def of(present: Column) -> Column:
-        total = F.aggregate(
-            present, F.lit(0.0), lambda so_far, feature: so_far + F.get(listed, feature)
-        )
+        total = F.aggregate(present, F.lit(0.0), lambda so_far, i: so_far + F.get(listed, i))
         return rounded[0] + total / F.sqrt(F.size(present))
 
-    return F.transform(F.array(features), of)[0]
+    return _once(features, of)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _sigmoid(margin: Column) -> Column:
@@ -160,13 +162,12 @@ def _sigmoid(margin: Column) -> Column:
 def _slopes(examples: DataFrame, weights: np.ndarray) -> DataFrame:
     """Each feature with the summed slope of the log loss; the intercept also has the loss."""
     margin, label, is_intercept = F.col("margin"), F.col("label"), F.col("feature") == 0
+    loss = F.greatest(margin, F.lit(0)) + F.log1p(F.exp(-F.abs(margin))) - label * margin
     fitted = examples.withColumn("margin", _margin(F.col("features"), weights)).select(
         F.array_prepend("features", 0).alias("features"),
         (1 / F.sqrt(F.size("features"))).alias("value"),
         (_sigmoid(margin) - label).alias("error"),
-        (
-            F.greatest(margin, F.lit(0)) + F.log1p(F.exp(-F.abs(margin))) - label * margin
-        ).alias("loss"),
+        loss.alias("loss"),
     )
     return (
         fitted.withColumn("feature", F.explode("features"))
