@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 * 2**20
 
+# Spark's default of 64 MiB is held several times over, outside the heap and again in Python.
+_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
+
 
 def share(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast ``model`` together with its class. Each Python worker loads it once."""
@@ -35,13 +38,21 @@ def over_texts(
     def by_slice(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([work(part) for _, part in text_slices(texts, slice_bytes)])
 
+    prefer_small_batches(SparkSession.active())
     return F.arrow_udf(by_slice, returns)(F.col("text").cast("string"))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session has a limit of its own."""
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
+
+
 def text_slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
     """Runs of whole texts of about ``n_bytes``, each with its first row. Null becomes empty."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // n_bytes)) + 1
+    total = ends.max(initial=0) + 1
+    cuts = np.flatnonzero(np.diff(ends * round(total / n_bytes) // total)) + 1
     for start, stop in pairwise([0, *cuts.tolist(), len(texts)]):
         yield start, texts[start:stop].fill_null("")
         # Arrow's allocator would otherwise hold on to several times what a slice needs.

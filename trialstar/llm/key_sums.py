@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialstar.llm.batches import as_lists, over_texts, share, text_slices
+from trialstar.llm.batches import as_lists, over_texts, prefer_small_batches, share, text_slices
 from trialstar.llm.positions import row_without, with_fields
 from trialstar.operators.checkpoints import staged
 
@@ -55,9 +55,9 @@ def count_keys(docs: DataFrame, is_training: Column, keys_of: KeysOf, key_type:
         if held:
             yield from _added_up(held).to_batches()
 
-    flagged = docs.select(
-        F.col("text").cast("string"), is_training.eqNullSafe(True).alias("trains")
-    )
+    prefer_small_batches(docs.sparkSession)
+    trains = is_training.eqNullSafe(True).alias("trains")
+    flagged = docs.select(F.col("text").cast("string"), trains)
     return (
         flagged.mapInArrow(count_in_task, f"key {key_type}, n_all long, n_train long")
         .groupBy("key")

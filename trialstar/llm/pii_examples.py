@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialstar.llm.pii_candidates import CUES, KINDS, Span, passes_luhn
+from trialstar.operators.checkpoints import checkpoint
 
 N_TEXTS = 3000
 
@@ -66,7 +67,8 @@ def made_up_examples(spark: SparkSession, n_texts: int = N_TEXTS) -> DataFrame:
     made = F.arrow_udf(
         examples, "text string, spans array<struct<kind string, start int, end int>>"
     )
-    return spark.range(n_texts).select(made("id").alias("example")).select("example.*")
+    # Chained to the Python step that reads them, every core would keep a second worker alive.
+    return checkpoint(spark.range(n_texts).select(made("id").alias("made")).select("made.*"))
 
 
 def made_up_example(seed: int) -> tuple[str, list[Span]]:
