@@ -21,6 +21,7 @@ from trialstar.operators.lookup import lookup
 from trialstar.operators.regression import fit_logistic
 from trialstar.operators.reshape import compute_once, explode_entries, union_all
 from trialstar.plans.conditions.mapping import SPELLING, TARGET, chosen_targets
+from trialstar.session import shuffle_tasks
 
 # A spelling is first compared with the aliases of which it may cover this share, by weight.
 CLOSE_COVERAGE = 0.5
@@ -34,7 +35,7 @@ _PIECE = r"(?=(.\S{3}.| \S{1,2} ))"
 # The signs of similarity between a spelling's ``text`` and an ``alias``, each from 0 to 1.
 _SIGNS = {
     "alias_covered": "{covered}",
-    "spelling_covered": "least({covered} * length(alias) / length(text), 1)",
+    "spelling_covered": "least({covered} * alias_length / text_length, 1)",
     "nearly_same_letters": "if({edits} BETWEEN 0 AND 2, 1 - {edits} / 3, 0)",
 }
 
@@ -55,10 +56,10 @@ class Matcher:
     @classmethod
     def train(cls, examples: DataFrame, targets: DataFrame) -> "Matcher":
         """Learn from ``examples``, one target per spelling, to choose among ``targets``."""
-        aliases = _weigh_pieces(_aliases(examples, targets))
+        aliases = _weigh_pieces(_with_lengths(_aliases(examples, targets), "alias"))
         untrained = cls(aliases, _index(aliases.frame))
         known = _with_text(examples.withColumnRenamed(TARGET, "truth"))
-        pairs = untrained._compare(known, F.col("reach") >= CLOSE_COVERAGE).select(
+        pairs = untrained._compare(known, F.col("is_close")).select(
             F.sequence(F.lit(1), F.lit(len(_SIGNS))).alias("indices"),
             F.array(*_signs()).alias("values"),
             F.lit(1).alias("n"),
@@ -74,7 +75,7 @@ class Matcher:
         reach it at the most that they can cover, so the result is that of comparing with all. Ties
         go to the smallest target, also where nothing is in common and all scores are 0.
         """
-        is_close = F.col("reach") >= CLOSE_COVERAGE
+        is_close = F.col("is_close")
         asked = _with_text(spellings)
         close = checkpoint(self._best(self._compare(asked, is_close), asked.columns))
         may_win = self._highest_score() + 10**-_SCORE_DECIMALS >= F.col("score")
@@ -84,7 +85,9 @@ class Matcher:
 
     def _compare(self, spellings: DataFrame, is_wanted: Column) -> DataFrame:
         """Each spelling's likeness to every alias to which a wanted entry of the index leads."""
-        probes = spellings.withColumn("piece", F.explode(F.array_append(_pieces("text"), "")))
+        # A few spellings make many pairs. Spread out first, they need no further shuffle.
+        spread = spellings.repartition(shuffle_tasks(spellings.sparkSession), SPELLING)
+        probes = spread.withColumn("piece", F.explode(F.array_append(_pieces("text"), "")))
         entries = lookup(probes, self.index, "piece", "inner").where(is_wanted)
         found = entries.select(*spellings.columns, "alias").drop(TARGET, "score").distinct()
         return compute_once(
@@ -102,10 +105,9 @@ class Matcher:
 
     def _highest_score(self) -> Column:
         """The most that an alias can score if an entry's piece is the rarest that it shares."""
-        length_gap = "abs(length(replace(text, ' ')) - length(replace(alias, ' ')))"
         intercept, *slopes = self.weights
         gains = [intercept, *(max(slope, 0.0) for slope in slopes)]
-        return _chance(gains, _signs(covered="reach", edits=length_gap))
+        return _chance(gains, _signs(covered="reach", edits="abs(text_letters - alias_letters)"))
 
 
 def propose_names(trials: DataFrame, condition_map: DataFrame) -> DataFrame:
@@ -151,7 +153,13 @@ def _best_target(scored: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _with_text(spellings: DataFrame) -> DataFrame:
-    return compute_once(spellings, text=_spaced(plain_words(SPELLING)))
+    return _with_lengths(compute_once(spellings, text=_spaced(plain_words(SPELLING))), "text")
+
+
+def _with_lengths(rows: DataFrame, name: str) -> DataFrame:
+    """Count the characters of ``name``, with and without spaces, once instead of in every pair."""
+    letters = F.length(F.replace(name, F.lit(" ")))
+    return rows.withColumns({f"{name}_length": F.length(name), f"{name}_letters": letters})
 
 
 def _spaced(words: Column) -> Column:
@@ -207,7 +215,14 @@ def _weigh_pieces(aliases: DataFrame) -> Measured:
 
 
 def _index(aliases: DataFrame) -> Measured:
-    """Every piece of every alias. The empty one, which all spellings have, finds any target."""
+    """Every piece of every alias. The empty one, which all spellings have, finds any target.
+
+    A piece also counts as close for the alias of which it makes up most, so that a spelling of
+    common words alone has a good score to beat.
+    """
     first = aliases.orderBy(TARGET, "alias").limit(1)
-    entries = aliases.select("alias", "n_meanings", F.inline("pieces")).drop("share")
-    return measure(entries.union(first.select("alias", "n_meanings", F.lit(""), F.lit(1.0))))
+    described = aliases.drop(TARGET, "pieces").columns
+    entries = aliases.select(*described, F.inline("pieces"))
+    entries = entries.union(first.select(*described, *map(F.lit, ("", 1.0, 1.0))))
+    leads = F.row_number().over(Window.partitionBy("piece").orderBy(F.desc("share"), "alias")) == 1
+    return measure(entries.withColumn("is_close", leads | (F.col("reach") >= CLOSE_COVERAGE)))
