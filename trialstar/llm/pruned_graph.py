@@ -11,6 +11,7 @@ import numpy as np
 NO_NODE = -1
 
 _BATCH = 256
+_DISTANCES_AT_ONCE = 2**21
 # A place in a beam is one sortable number: the distance, the node, and whether it is expanded.
 _VACANT = np.iinfo(np.int64).max
 
@@ -73,45 +74,52 @@ def robust_prune(
     The strict rule goes first, so edges that leave a cluster are not crowded out. The rule relaxed
     by ``alpha`` then fills the remaining places.
     """
-    gaps = points[candidates] - points[nodes, None]
-    to_node = np.einsum("ncd,ncd->nc", gaps, gaps)
-    is_left = candidates != NO_NODE
-    to_chosen = np.full(to_node.shape, np.inf, np.float32)
+    if len(nodes) > 1 and candidates.size * candidates.shape[1] > _DISTANCES_AT_ONCE:
+        halves = zip(np.array_split(nodes, 2), np.array_split(candidates, 2), strict=True)
+        return np.vstack([robust_prune(points, *half, shape) for half in halves])
+    gaps = points.take(candidates, axis=0)
+    gaps -= points[nodes, None]
+    products = gaps @ gaps.transpose(0, 2, 1)
+    to_node = np.einsum("ncc->nc", products).copy()
+    # At distance zero from a chosen neighbour, a candidate is closed under either rule.
+    to_chosen = np.where(candidates == NO_NODE, 0, np.inf).astype(np.float32)
     chosen, n_chosen = np.full((len(nodes), shape.degree), NO_NODE), np.zeros(len(nodes), int)
     every = np.arange(len(nodes))
     for factor in (1.0, shape.alpha**2):
         while True:
-            is_open = is_left & (factor * to_chosen > to_node)
+            is_open = factor * to_chosen > to_node
             pick = np.where(is_open, to_node, np.inf).argmin(axis=1)
             rows = np.flatnonzero(is_open[every, pick] & (n_chosen < shape.degree))
             if not len(rows):
                 break
-            chosen[rows, n_chosen[rows]] = candidates[rows, pick[rows]]
+            pick = pick[rows]
+            chosen[rows, n_chosen[rows]] = candidates[rows, pick]
             n_chosen[rows] += 1
-            is_left[rows, pick[rows]] = False
-            products = (gaps @ gaps[every, pick, :, None])[:, :, 0]
-            to_pick = to_node + to_node[every, pick, None] - 2 * products
-            to_chosen[rows] = np.minimum(to_chosen[rows], to_pick[rows])
+            to_pick = to_node[rows] + to_node[rows, pick, None] - 2 * products[rows, pick]
+            to_chosen[rows] = np.minimum(to_chosen[rows], to_pick)
     return chosen
 
 
 def _search_batch(graph: Graph, targets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Each target's final beam, and the nodes that were expanded on the way."""
     beam = np.full((len(targets), width), _VACANT)
-    is_seen = np.zeros((len(targets), len(graph.points) + 1), bool)
-    is_seen[:, NO_NODE] = True
+    # Each search has a mark for every node, and before those one for NO_NODE, which is always set.
+    n_marks = len(graph.points) + 1
+    is_seen = np.zeros(len(targets) * n_marks, bool)
+    is_seen[::n_marks] = True
     active = np.arange(len(targets))
     proposed = np.tile(graph.entries, (len(targets), 1))
     visited = []
     while len(active):
-        row, column = np.nonzero(~is_seen[active[:, None], proposed])
-        search, node = active[row], proposed[row, column]
-        is_seen[search, node] = True
+        marks = proposed + (active * n_marks - NO_NODE)[:, None]
+        fresh = np.flatnonzero(~is_seen.take(marks))
+        is_seen[marks.take(fresh)] = True
+        search, node = active.take(fresh // proposed.shape[1]), proposed.take(fresh)
         gaps = graph.points.take(node, axis=0)
         gaps -= targets.take(search, axis=0)
         distance = np.einsum("nd,nd->n", gaps, gaps).view(np.int32).astype(np.int64)
         offers = np.full(proposed.shape, _VACANT)
-        offers[row, column] = distance << 32 | node << 1
+        offers.put(fresh, distance << 32 | node << 1)
         beam[active] = best = np.sort(np.hstack([beam[active], offers]), axis=1)[:, :width]
 
         is_open = best & 1 == 0
