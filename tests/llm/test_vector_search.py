@@ -10,6 +10,7 @@ from tests.llm.corpus import VECTORS, table, with_clashes
 from trialstar.llm.exact_search import surviving_candidates, top_inner_products
 from trialstar.llm.graph_search import build_index, measure_recall, nearest_neighbours
 from trialstar.llm.pruned_graph import NO_NODE, GraphShape, beam_search, build_graph, robust_prune
+from trialstar.llm.vectors import usable_vectors
 
 UNUSABLE = [
     (900, None), (901, []), (902, [1.0, None]), (903, [math.nan, 1.0]), (904, [-math.inf, 1.0])
@@ -48,6 +49,28 @@ def test_exact_search_equals_brute_force_across_shards_and_blocks(spark_at_scale
     )
 
 
+def test_vectors_with_ids_of_their_own_are_neither_widened_nor_shuffled(spark, capsys):
+    usable = usable_vectors(table(spark, VECTORS, random_rows(20, 3)))
+    assert dict(usable.dtypes)["embedding"] == "array<float>"
+    usable.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_a_row_that_fills_half_the_table_counts_once(either_spark):
+    rows = [*random_rows(300, 3), (0, [1.0])]
+    vectors = table(either_spark, VECTORS, rows + rows[:1] * 300 + UNUSABLE * 2)
+    assert sorted(map(tuple, usable_vectors(vectors).collect())) == sorted(rows)
+
+
+def test_vectors_in_double_precision_keep_it(spark):
+    rows = [(1, [1.0]), (2, [1 - 2.0**-40]), (3, [1 + 2.0**-41])]
+    vectors = table(spark, "vec_id long, embedding array<double>", rows)
+    nearest = nearest_neighbours(build_index(vectors), vectors).collect()
+    assert sorted(nearest) == [*ranked(rows, rows, math.dist)]
+    products = [(*row, -cost) for *row, cost in ranked(rows, rows, negative_product)]
+    assert sorted(top_inner_products(vectors, vectors).collect()) == products
+
+
 def test_bounds_discard_most_candidates_before_their_last_dimensions():
     class CountingColumns(np.ndarray):
         n_read = 0
@@ -126,6 +149,13 @@ def test_pruning_keeps_an_edge_per_direction_and_relaxing_it_adds_long_ones():
     assert kept(1.2) == [1, 3, 4, NO_NODE]
 
 
+def test_pruning_many_long_lists_at_once_equals_pruning_each_alone():
+    points = np.random.default_rng(2).integers(-50, 50, (400, 8)).astype(np.float32)
+    nodes, candidates = np.arange(40), np.tile(np.arange(40, 400), (40, 1))
+    alone = [robust_prune(points, nodes[[i]], candidates[[i]], GraphShape()) for i in nodes]
+    assert np.array_equal(robust_prune(points, nodes, candidates, GraphShape()), np.vstack(alone))
+
+
 def test_every_node_can_be_reached_even_in_a_very_sparse_graph():
     points = np.float32([vector for _, vector in random_rows(600, 16)])
     graph = build_graph(points, GraphShape(degree=2, beam=4, n_entries=1))

@@ -26,7 +26,7 @@ SHARD_ROWS = 4096
 SEARCH_BEAM = 64
 
 _NODE_SCHEMA = (
-    "width int, shard int, node int, vec_ids array<long>, embedding array<double>, "
+    "width int, shard int, node int, vec_ids array<long>, embedding {embedding}, "
     "neighbours array<int>, is_entry boolean"
 )
 
@@ -58,7 +58,8 @@ def build_index(
 
     n_shards = n_parts(vectors.count(), shard_rows)
     shards = with_shards(_non_zero(vectors), n_shards).repartitionById(n_shards, "shard")
-    nodes = shards.groupBy("width", "shard").applyInArrow(build_shard, _NODE_SCHEMA)
+    schema = _NODE_SCHEMA.format_map(dict(shards.dtypes))
+    nodes = shards.groupBy("width", "shard").applyInArrow(build_shard, schema)
     return GraphIndex(checkpoint(nodes), n_shards)
 
 
@@ -117,7 +118,7 @@ def _nodes(shard: pa.Table, shape: GraphShape) -> pa.Table:
             "shard": shard["shard"][: len(node)],
             "node": node,
             "vec_ids": as_lists(node_of_row[by_node], ids[by_node], len(node)),
-            "embedding": _row_lists(points),
+            "embedding": _row_lists(points).cast(shard["embedding"].type),
             "neighbours": _row_lists(graph.edges.astype(np.int32)),
             "is_entry": np.isin(node, graph.entries),
         }
@@ -131,7 +132,7 @@ def _search_shard(
     points, id_lists = as_matrix(shard["embedding"]), shard["vec_ids"].combine_chunks()
     all_ids, offsets = id_lists.values.to_numpy(), id_lists.offsets.to_numpy()
     if beam:
-        edges = as_matrix(shard["neighbours"]).astype(np.int64)
+        edges = as_matrix(shard["neighbours"], np.int64)
         graph = Graph(_single_precision(points, points), edges, np.flatnonzero(shard["is_entry"]))
         beams = beam_search(graph, _single_precision(queries, points), beam)
     else:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialstar.operators.checkpoints import measure
+from trialstar.operators.lookup import lookup
 
 QUERY_BLOCK_ROWS = 16_384
 
@@ -17,15 +18,22 @@ ShardSearch = Callable[[pa.Table, np.ndarray, np.ndarray], Iterable[tuple[np.nda
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
-    """The distinct pairs of ``vec_id`` and ``embedding``, as long and doubles.
+    """The distinct pairs of ``vec_id`` and ``embedding``, which stays as narrow as it is stored.
 
     Rows without an id take no part, nor do vectors that are null or empty or have a null or
     non-finite component. Different vectors under one id are separate candidates; as queries they
-    share one ranking.
+    share one ranking. Repeats are found from the ids, so only their own vectors are compared.
     """
-    typed = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    stored_as = rows.select("embedding").dtypes[0][1]
+    kept_as = stored_as if stored_as == "array<float>" else "array<double>"
+    typed = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kept_as))
     is_finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
-    return typed.where(F.isnotnull("vec_id") & (F.size("embedding") > 0) & is_finite).distinct()
+    usable = typed.where(F.isnotnull("vec_id") & (F.size("embedding") > 0) & is_finite)
+    repeated = measure(typed.groupBy("vec_id").count().where("count > 1").select("vec_id"))
+    if not repeated.n_rows:
+        return usable
+    single = lookup(usable, repeated, "vec_id", "left_anti")
+    return single.union(lookup(usable, repeated, "vec_id", "left_semi").distinct())
 
 
 def with_shards(vectors: DataFrame, n_shards: int) -> DataFrame:
@@ -37,9 +45,9 @@ def n_parts(n_rows: int, rows_per_part: int) -> int:
     return max(1, math.ceil(n_rows / rows_per_part))
 
 
-def as_matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+def as_matrix(vectors: pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
     """Lists of one length as the rows of a matrix."""
-    return vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
+    return vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1).astype(dtype)
 
 
 def search_shards(
