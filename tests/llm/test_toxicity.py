@@ -11,7 +11,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, TEXTS, prose, table, with_clashes
 from trialstar.llm.block_max import BlockMaxIndex
-from trialstar.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from trialstar.llm.toxicity import STEM_LENGTHS, drop_toxic, fit_toxicity, score_toxicity
 
 LABELS = "doc_id long, toxic int"
 INSULTS = ["grubnik", "Snarlop,", "“drözzel”", "VEXWIT!", "plonkard"]
@@ -22,6 +22,11 @@ def made_up_text(doc_id):
     return " ".join([prose(doc_id, 80), *insults])
 
 
+def plain_terms(text, stem_lengths):
+    words = re.findall(r"\w+", text.lower())
+    return words + [f"{word[:n]}*" for word in words for n in stem_lengths if len(word) >= n]
+
+
 def test_the_index_finds_the_exact_best_rows_and_skips_most_blocks(monkeypatch):
     rng = np.random.default_rng(0)
     dense = rng.integers(1, 3, (6000, 30)) * (rng.random((6000, 30)) < 0.1)
@@ -42,9 +47,10 @@ def test_the_index_finds_the_exact_best_rows_and_skips_most_blocks(monkeypatch):
     assert len(index.nearest(np.array([30]), np.ones(1), 10)[0]) == 0
 
 
-def test_the_evidence_is_the_nearest_examples_by_tf_idf_over_all_documents(spark):
+@pytest.mark.parametrize("stem_lengths", [(), STEM_LENGTHS])
+def test_the_evidence_is_the_nearest_examples_by_tf_idf_over_all_documents(spark, stem_lengths):
     texts = [made_up_text(i) for i in range(150)]
-    counts = [Counter(re.findall(r"\w+", text.lower())) for text in texts]
+    counts = [Counter(plain_terms(text, stem_lengths)) for text in texts]
     n_using = Counter(term for terms in counts for term in terms)
 
     def unit_vector(terms):
@@ -57,7 +63,7 @@ def test_the_evidence_is_the_nearest_examples_by_tf_idf_over_all_documents(spark
     vectors = [unit_vector({t: n for t, n in terms.items() if t in known}) for terms in counts]
     docs = table(spark, TEXTS, enumerate(texts))
     labels = table(spark, LABELS, [(i, int(i % 7 == 0)) for i in range(100)])
-    model = fit_toxicity(docs, labels, n_neighbours=5, min_toxic_share=0)
+    model = fit_toxicity(docs, labels, n_neighbours=5, min_toxic_share=0, stem_lengths=stem_lengths)
     for row in score_toxicity(docs, model).collect():
         cosines = [
             sum(w * other.get(t, 0) for t, w in vectors[row.doc_id].items())
@@ -88,6 +94,15 @@ def test_held_out_and_odd_texts_are_judged_by_their_words_alone(either_spark):
     assert_same_rows(drop_toxic(docs, model, 0.3), [(*row, *["mine"] * 5) for row in clean])
 
 
+@pytest.mark.parametrize(("stem_lengths", "is_caught"), [((), False), (STEM_LENGTHS, True)])
+def test_stems_catch_forms_of_an_insult_that_no_example_has(spark, stem_lengths, is_caught):
+    rows = [(i, prose(i, 40) + (f" grubnik{i}" if i % 7 == 0 else "")) for i in range(300)]
+    docs = table(spark, TEXTS, rows)
+    labels = table(spark, LABELS, [(i, int(i % 7 == 0)) for i in range(200)])
+    kept = drop_toxic(docs, fit_toxicity(docs, labels, stem_lengths=stem_lengths), 0.3)
+    assert_same_rows(kept, [row for row in rows if row[0] % 7 or not is_caught])
+
+
 def test_the_index_holds_whole_examples_up_to_its_bound(spark):
     docs = table(spark, TEXTS, [(i, f"a{i} b{i} c{i}") for i in range(20)])
     labels = table(spark, LABELS, [(i, i % 2) for i in range(20)])

@@ -1,10 +1,13 @@
 """Scoring toxicity by the nearest labelled examples under exact TF-IDF cosine.
 
 A few words make a text toxic, and over all words its neighbours would merely share its topic. So
-the vectors are taken over the telling terms: those that mostly toxic examples use.
+the vectors are taken over the telling terms: those that mostly toxic examples use. Terms are words
+and their stems, so that the forms of an insult count together even if each of them is rare.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
@@ -25,6 +28,7 @@ N_NEIGHBOURS = 15
 MAX_EXAMPLES = 20_000
 MAX_POSTINGS = 2_000_000
 MIN_TOXIC_SHARE = 0.45
+STEM_LENGTHS = (4, 5, 6)
 
 _FOLDS = 5
 _STANDARD_ERRORS = 2
@@ -58,11 +62,13 @@ class ToxicityModel:
     doc_ids: np.ndarray
     labels: np.ndarray
     n_neighbours: int
+    stem_lengths: Sequence[int]
     calibration: Calibration = Calibration(slope=0.0, intercept=-np.inf)
 
     def judge(self, texts: pa.Array) -> pa.Array:
         """Each text's ``score`` and ``evidence``."""
-        rows, examples, cosines = found = self.neighbours(_term_counts(texts, self.vocabulary)[0])
+        counts, _ = _term_counts(texts, self.stem_lengths, self.vocabulary)
+        rows, examples, cosines = found = self.neighbours(counts)
         evidence = pa.StructArray.from_arrays(
             [self.doc_ids[examples], self.labels[examples], cosines], ["doc_id", "toxic", "cosine"]
         )
@@ -97,6 +103,7 @@ def fit_toxicity(
     min_toxic_share: float = MIN_TOXIC_SHARE,
     max_examples: int = MAX_EXAMPLES,
     max_postings: int = MAX_POSTINGS,
+    stem_lengths: Sequence[int] = STEM_LENGTHS,
 ) -> ToxicityModel:
     """Index labelled documents, with document frequencies counted over all of ``docs``.
 
@@ -113,12 +120,14 @@ def fit_toxicity(
         max_examples: The most labelled documents to learn from, chosen by a hash of the id.
         max_postings: The most pairs of example and term in the index, which is broadcast. It bounds
             the sample once more: examples are indexed whole, for as long as they fit.
+        stem_lengths: A word also counts as its first so many characters, for each of these lengths
+            that it reaches.
     """
-    with staging(_examples(docs, labels, max_examples)) as examples:
+    with staging(_examples(docs, labels, max_examples, stem_lengths)) as examples:
         postings = _telling_postings(examples, min_toxic_share)
         marks, table = _collected(examples, postings, max_postings)
     terms = table["term"].combine_chunks().dictionary_encode()
-    idf = _inverse_frequencies(docs, terms.dictionary)
+    idf = _inverse_frequencies(docs, terms.dictionary, stem_lengths)
     counts = _Counts(table["row"].to_numpy(), terms.indices.to_numpy(), table["n"].to_numpy())
     doc_ids, toxic, folds = (marks[name].to_numpy() for name in ("doc_id", "toxic", "fold"))
 
@@ -127,7 +136,7 @@ def fit_toxicity(
         known = telling.where(folds[telling.rows] != fold)
         vocabulary = pc.if_else(np.isin(np.arange(len(idf)), known.terms), terms.dictionary, None)
         index = BlockMaxIndex(known.rows, known.terms, known.unit_weights(idf), len(idf))
-        model = ToxicityModel(vocabulary, idf, index, doc_ids, toxic, n_neighbours)
+        model = ToxicityModel(vocabulary, idf, index, doc_ids, toxic, n_neighbours, stem_lengths)
         return model, telling.where(folds[telling.rows] == fold)
 
     votes = sum(
@@ -161,24 +170,40 @@ def _judgement(docs: DataFrame, model: ToxicityModel) -> Column:
     return over_texts(lambda texts: shared.value.judge(texts), returns)
 
 
-def _term_counts(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[_Counts, pa.Array]:
-    """Count the lower-cased runs of letters and digits that are in ``vocabulary``, or else all."""
+def _term_counts(
+    texts: pa.Array, stem_lengths: Sequence[int], vocabulary: pa.Array | None = None
+) -> tuple[_Counts, pa.Array]:
+    """Count the terms that are in ``vocabulary``, or else all."""
     rows, words = split_words(texts)
     coded = words.cast(pa.string()).dictionary_encode()
-    runs = pc.split_pattern_regex(pc.utf8_lower(coded.dictionary), r"[^\pL\pM\pN]+")
-    word_of_term, terms = non_empty_elements(runs)
+    word_of_term, terms = _terms(coded.dictionary, stem_lengths)
     if vocabulary is None:
         vocabulary = terms.unique()
     ids = pc.index_in(terms, vocabulary)
     known = np.flatnonzero(ids.is_valid())
-    used = as_lists(word_of_term[known], ids.take(known), len(runs)).take(coded.indices)
+    known = known[np.argsort(word_of_term[known], kind="stable")]
+    used = as_lists(word_of_term[known], ids.take(known), len(coded.dictionary)).take(coded.indices)
     pairs = rows[pc.list_parent_indices(used).to_numpy()] << 32 | used.flatten().to_numpy()
     pairs, counts = np.unique(pairs, return_counts=True)
     return _Counts(*np.divmod(pairs, 2**32), counts), vocabulary
 
 
-def _listed_terms(texts: pa.Array) -> pa.Array:
-    (rows, terms, counts), vocabulary = _term_counts(texts)
+def _terms(words: pa.Array, stem_lengths: Sequence[int]) -> tuple[np.ndarray, pa.Array]:
+    """The word of each term, and the terms: lower-cased runs of letters and digits, and stems."""
+    split = pc.split_pattern_regex(pc.utf8_lower(words), r"[^\pL\pM\pN]+")
+    word_of_run, runs = non_empty_elements(split)
+    lengths = pc.utf8_length(runs).to_numpy()
+    word_of_term, terms = [word_of_run], [runs]
+    for length in stem_lengths:
+        reaches = lengths >= length
+        stems = pc.utf8_slice_codeunits(runs.filter(reaches), 0, length)
+        word_of_term.append(word_of_run[reaches])
+        terms.append(pc.binary_join_element_wise(stems, "*", ""))
+    return np.concatenate(word_of_term), pa.concat_arrays(terms)
+
+
+def _listed_terms(texts: pa.Array, stem_lengths: Sequence[int]) -> pa.Array:
+    (rows, terms, counts), vocabulary = _term_counts(texts, stem_lengths)
     return as_lists(
         rows,
         pa.StructArray.from_arrays([vocabulary.take(terms), counts], ["term", "n"]),
@@ -186,7 +211,9 @@ def _listed_terms(texts: pa.Array) -> pa.Array:
     )
 
 
-def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+def _examples(
+    docs: DataFrame, labels: DataFrame, max_examples: int, stem_lengths: Sequence[int]
+) -> DataFrame:
     """At most ``max_examples`` distinct texts, as ``doc_id``, ``toxic``, ``fold`` and ``terms``."""
     chosen = (
         labels.where(F.col("toxic").isin(0, 1))
@@ -199,11 +226,12 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     hashed = texts.withColumn("text_hash", F.xxhash64("text"))
     one_per_id = first_per_key(hashed, ["doc_id"], ["text_hash"])
+    listed = partial(_listed_terms, stem_lengths=stem_lengths)
     return first_per_key(one_per_id, ["text_hash"], [F.desc("toxic"), "doc_id"]).select(
         F.col("doc_id").cast("long"),
         "toxic",
         F.pmod("text_hash", F.lit(_FOLDS)).alias("fold"),
-        over_texts(_listed_terms, "array<struct<term string, n long>>").alias("terms"),
+        over_texts(listed, "array<struct<term string, n long>>").alias("terms"),
     )
 
 
@@ -248,12 +276,14 @@ def _collected(
     return marks, table.sort_by([("row", "ascending"), ("term", "ascending")])
 
 
-def _inverse_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
+def _inverse_frequencies(
+    docs: DataFrame, vocabulary: pa.Array, stem_lengths: Sequence[int]
+) -> np.ndarray:
     """The smoothed IDF of each term over all rows of ``docs``."""
     shared = share(docs.sparkSession, vocabulary)
 
     def used_terms(texts: pa.Array) -> pa.Array:
-        (rows, terms, _), _ = _term_counts(texts, shared.value)
+        (rows, terms, _), _ = _term_counts(texts, stem_lengths, shared.value)
         return as_lists(rows, terms, len(texts))
 
     used = docs.select(F.explode_outer(over_texts(used_terms, "array<long>")).alias("term"))
