@@ -31,6 +31,8 @@ MIN_TOXIC_SHARE = 0.45
 STEM_LENGTHS = (4, 5, 6)
 
 _FOLDS = 5
+# Listing every term of a text takes many times its size.
+_LISTED_BYTES = 2**19
 _STANDARD_ERRORS = 2
 _VOTE_POWER = 3
 # The weight of a standing vote for "clean", which few or distant neighbours cannot outvote.
@@ -123,8 +125,8 @@ def fit_toxicity(
         stem_lengths: A word also counts as its first so many characters, for each of these lengths
             that it reaches.
     """
-    with staging(_examples(docs, labels, max_examples, stem_lengths)) as examples:
-        postings = _telling_postings(examples, min_toxic_share)
+    with staging(_examples(docs, labels, max_examples)) as examples:
+        postings = _telling(_postings(examples, stem_lengths), min_toxic_share)
         marks, table = _collected(examples, postings, max_postings)
     terms = table["term"].combine_chunks().dictionary_encode()
     idf = _inverse_frequencies(docs, terms.dictionary, stem_lengths)
@@ -211,10 +213,8 @@ def _listed_terms(texts: pa.Array, stem_lengths: Sequence[int]) -> pa.Array:
     )
 
 
-def _examples(
-    docs: DataFrame, labels: DataFrame, max_examples: int, stem_lengths: Sequence[int]
-) -> DataFrame:
-    """At most ``max_examples`` distinct texts, as ``doc_id``, ``toxic``, ``fold`` and ``terms``."""
+def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """At most ``max_examples`` distinct texts, as ``doc_id``, ``toxic``, ``fold`` and ``text``."""
     chosen = (
         labels.where(F.col("toxic").isin(0, 1))
         .groupBy("doc_id")
@@ -226,18 +226,23 @@ def _examples(
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     hashed = texts.withColumn("text_hash", F.xxhash64("text"))
     one_per_id = first_per_key(hashed, ["doc_id"], ["text_hash"])
-    listed = partial(_listed_terms, stem_lengths=stem_lengths)
     return first_per_key(one_per_id, ["text_hash"], [F.desc("toxic"), "doc_id"]).select(
         F.col("doc_id").cast("long"),
         "toxic",
         F.pmod("text_hash", F.lit(_FOLDS)).alias("fold"),
-        over_texts(listed, "array<struct<term string, n long>>").alias("terms"),
+        "text",
     )
 
 
-def _telling_postings(examples: DataFrame, min_toxic_share: float) -> DataFrame:
-    """The examples' terms that are telling without some fold; the fold after the last is empty."""
-    postings = examples.select("doc_id", "toxic", "fold", F.inline("terms"))
+def _postings(examples: DataFrame, stem_lengths: Sequence[int]) -> DataFrame:
+    """A row for each ``term`` of each example, with its count ``n``."""
+    listed = partial(_listed_terms, stem_lengths=stem_lengths)
+    terms = over_texts(listed, "array<struct<term string, n long>>", _LISTED_BYTES)
+    return examples.select("doc_id", "toxic", "fold", F.inline_outer(terms)).dropna(subset="term")
+
+
+def _telling(postings: DataFrame, min_toxic_share: float) -> DataFrame:
+    """The postings whose term is telling without some fold; the fold after the last is empty."""
     tests = {}
     for fold in range(_FOLDS + 1):
         is_known = F.col("fold") != fold
@@ -267,7 +272,7 @@ def _collected(
     summaries = postings.groupBy("doc_id").agg(
         F.count("*").alias("n_postings"), F.max_by("term", F.struct("n", "term")).alias("main_term")
     )
-    marks = examples.drop("terms").join(summaries, "doc_id", "left").fillna({"n_postings": 0})
+    marks = examples.drop("text").join(summaries, "doc_id", "left").fillna({"n_postings": 0})
     marks = marks.withColumn("draw", F.xxhash64("doc_id")).toArrow().sort_by("draw")
     marks = marks[: sum(n <= max_postings for n in accumulate(marks["n_postings"].to_pylist()))]
     table = postings.where(F.xxhash64("doc_id") <= F.lit(pc.max(marks["draw"]).as_py())).toArrow()
