@@ -28,9 +28,11 @@ def test_the_curve_visits_every_cell_in_unit_steps_and_fills_one_cube_at_a_time(
 
 def test_shards_are_even_runs_of_the_curve_despite_a_hot_repeated_row(either_spark):
     rng = random.Random(0)
-    choices = [None, "", "de", "Éire", "x" * 100_000], [None, *range(-5, 300)], [
-        None, date(2020, 1, 2), date.max
-    ]
+    choices = (
+        [None, "", "de", "Éire", "x" * 100_000],
+        [None, *range(-5, 300)],
+        [None, date(2020, 1, 2), date.max],
+    )
     rows = [tuple(map(rng.choice, choices)) for _ in range(200)] + [("de", 7, None)] * 103
 
     def level(value, dimension):
@@ -41,14 +43,12 @@ def test_shards_are_even_runs_of_the_curve_despite_a_hot_repeated_row(either_spa
     docs = with_clashes(
         table(either_spark, "lang string, n int, day date", rows), "shard row position"
     )
-    sharded = assign_shards(docs, ["lang", "n", "day"], 8, bits=4).orderBy(
-        "shard", "slot"
-    ).collect()
+    assigned = assign_shards(docs, ["lang", "n", "day"], 8, bits=4)
+    sharded = assigned.orderBy("shard", "slot").collect()
     assert Counter(row[:3] for row in sharded) == Counter(rows)
     cells = np.array([[level(row[i], i) for i in range(3)] for row in sharded])
-    assert [row.curve_index for row in sharded] == [*hilbert_index(cells, 4)] == sorted(
-        hilbert_index(cells, 4)
-    )
+    on_curve = hilbert_index(cells, 4).tolist()
+    assert [row.curve_index for row in sharded] == on_curve == sorted(on_curve)
     sizes = Counter(row.shard for row in sharded)
     assert sorted(sizes) == [*range(8)] and set(sizes.values()) == {37, 38}
     assert [row.slot for row in sharded] == [slot for n in sizes.values() for slot in range(n)]

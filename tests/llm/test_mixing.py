@@ -56,9 +56,8 @@ def test_each_source_meets_its_target_to_half_a_row_and_reruns_agree(either_spar
 def test_a_sample_of_rows_has_its_fixed_size_and_follows_unequal_probabilities(spark):
     rows = [(i, "web", 1, float(i % 2)) for i in range(6000)] + [(0, "unlisted", 4000, 1.0)]
     mixed = mix(table(spark, SIZED, rows), {"web": 1, "absent": 9}, share=0.84)
-    figures = mixed.groupBy(
-        "source", "inclusion"
-    ).agg(F.avg("copies")).orderBy("inclusion").collect()
+    mean_copies = mixed.groupBy("source", "inclusion").agg(F.avg("copies"))
+    figures = mean_copies.orderBy("inclusion").collect()
     assert [row[1] for row in figures] == pytest.approx([0, 0.28, 0.52])
     assert [row[2] for row in figures] == pytest.approx([0, 1.28, 1.52], abs=0.02)
     assert_same_rows(repeat_copies(mixed).groupBy("source").count(), [("web", 8400)])

@@ -37,9 +37,8 @@ def test_the_index_finds_the_exact_best_rows_and_skips_most_blocks(monkeypatch):
         index, "_scores", lambda runs, f: n_runs_read.append(len(runs)) or read(runs, f)
     )
     for _ in range(50):
-        terms, weights = np.sort(
-            rng.choice(30, 3, replace=False)
-        ), rng.integers(1, 4, 3).astype(float)
+        terms = np.sort(rng.choice(30, 3, replace=False))
+        weights = rng.integers(1, 4, 3).astype(float)
         products = dense[:, terms] @ weights
         best = np.argsort(-products, kind="stable")[:10]
         assert np.array_equal(index.nearest(terms, weights, 10), [best, products[best]])
@@ -75,21 +74,18 @@ def test_the_evidence_is_the_nearest_examples_by_tf_idf_over_all_documents(spark
 
 def test_held_out_and_odd_texts_are_judged_by_their_words_alone(either_spark):
     rows = [(i, made_up_text(i)) for i in range(700)]
-    clean = [row for row in rows if row[0] % 7] + [
-        (None, text) for text in ODD_TEXTS
-    ] + [rows[1]] * 300
+    clean = [row for row in rows if row[0] % 7]
+    clean += [(None, text) for text in ODD_TEXTS] + [rows[1]] * 300
     toxic = [*rows[::7], (None, rows[7][1]), (800, f"{prose(0, 400_000)} grubnik")]
-    marks = [(i, int(i % 7 == 0)) for i in range(500)] + [
-        (7, 0), (8, None), (9, 5), (None, 1), (9999, 1)
-    ]
+    marks = [(i, int(i % 7 == 0)) for i in range(500)]
+    marks += [(7, 0), (8, None), (9, 5), (None, 1), (9999, 1)]
     docs = with_clashes(table(either_spark, TEXTS, clean + toxic), "score evidence toxic fold")
     model = fit_toxicity(docs, table(either_spark, LABELS, marks), max_examples=450)
     assert len(model.doc_ids) == 450
 
     scores = [row.score for row in score_toxicity(docs, model).select("score").collect()]
-    assert 0 < max(
-        scores[: len(clean)]
-    ) < 0.05 and 0.5 < min(scores[len(clean) :]) <= max(scores) < 1
+    assert 0 < max(scores[: len(clean)]) < 0.05
+    assert 0.5 < min(scores[len(clean) :]) <= max(scores) < 1
     assert scores[-2] == scores[len(clean) + 1]
     assert_same_rows(drop_toxic(docs, model, 0.3), [(*row, *["mine"] * 5) for row in clean])
 
