@@ -10,6 +10,7 @@ from trialstar.jobs.mapping_upkeep import apply_proposals
 from trialstar.jobs.star_refresh import IncrementalStar, keys_by_trial
 from trialstar.plans.updates.changes import trial_links
 from trialstar.schemas import RAW_COLUMNS
+from trialstar.sources import versioned
 from trialstar.sources.catalog import Schema
 from trialstar.sources.mapping_csv import read_mapping
 from trialstar.sources.tables import read_table
@@ -104,6 +105,37 @@ def test_refreshed_links_equal_those_of_a_full_reload(spark, raw, updates, tmp_p
     assert_same_rows(links.read(), reloaded)
 
 
+def test_loading_links_shuffles_records_once_and_explodes_them_afterwards(
+    spark, sample_dir, tmp_path, monkeypatch, capsys
+):
+    def explaining_writer(rows, writer=versioned._marking_writer):
+        rows.explain()
+        return writer(rows)
+
+    monkeypatch.setattr(versioned, "_marking_writer", explaining_writer)
+    incremental.TrialLinks(spark, str(tmp_path)).load(read_table(spark, sample_dir, "raw_trials"))
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1
+    assert plan.rindex("Generate") < plan.index("Exchange")
+
+
+def test_links_are_stored_once_whether_a_trial_is_single_repeated_or_hot(either_spark, tmp_path):
+    # The torn list of countries is made up for the test.
+    records = [trial(f"T{i}", conditions=f"Pox| Pox||C{i}") for i in range(400)]
+    records += [trial("T1"), trial("T1"), trial("T2", countries='["Nor', phases=None), trial("")]
+    records += [trial(key, conditions=f"C{i % 50}") for i in range(150) for key in ("HOT", None)]
+    raw = frame(either_spark, "raw_trials", records).repartition(5)
+    links = incremental.TrialLinks(either_spark, str(tmp_path))
+    links.load(raw)
+    assert_same_rows(links.read(), set(trial_links(raw).collect()))
+
+    feed = [update(i, key, 1, conditions="C1|New") for i, key in enumerate(["HOT", "T1", "T999"])]
+    updates = frame(either_spark, "trial_updates", feed)
+    links.apply(links.refresh(updates))
+    untouched = trial_links(raw.where("nct_id NOT IN ('HOT', 'T1')"))
+    assert_same_rows(links.read(), set(untouched.union(trial_links(updates)).collect()))
+
+
 def test_a_late_older_update_does_not_bring_back_old_links(spark, tmp_path):
     raw = frame(spark, "raw_trials", [trial("T1", conditions="Fever")])
 

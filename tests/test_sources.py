@@ -232,6 +232,18 @@ def test_a_merged_table_never_shuffles_its_full_copy_and_spreads_hot_keys(
     assert min(stored.where(F.col("key").eqNullSafe(key)).count() for key in ("hot", None)) > 3
 
 
+def test_a_full_copy_that_is_bucketed_by_other_keys_is_still_merged(spark_at_scale, tmp_path):
+    spark, schema = spark_at_scale, "key string, n bigint"
+
+    def keyed_by(*keys):
+        return MergedTable(spark, str(tmp_path), schema, keys, lambda rows: rows.where("n < 0"))
+
+    stored, changed = [(str(i), i) for i in range(60)], [(str(i), -1) for i in range(30)]
+    keyed_by("key", "n").merge(0, frame(spark, schema, stored))
+    keyed_by("key").merge(1, frame(spark, schema, changed))
+    assert_same_rows(keyed_by("key").read(), changed + stored[30:])
+
+
 def test_schema_names_cannot_carry_sql(spark, tmp_path):
     with pytest.raises(ValueError, match="schema name"):
         Schema.create(spark, "raw` CASCADE", str(tmp_path))

refresh_bridges_incrementally: shuffle records, not their links

Symptom: Loading and refreshing the links shuffled 214 MB for 0.06 GB of input.
Evidence: The 2.7 million exploded links crossed three shuffles: a distinct for the hot-key sketch (63 MB), that distinct again (63 MB) and the bucketing (70 MB).
Fix: Bucket the links by trial, shuffle each record's lists once, and explode them and drop repeats in the bucket; hot trials are still spread, and layouts now record their keys so that copies bucketed the old way are still joined rightly.
Effect: at 1 GB of input CPU 936 -> 524 s, shuffle 2.27 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.35 GB, longest task 19 -> 4 s, peak JVM execution memory of a task 369 -> 109 MB; at 6 GB of input CPU 3737 -> 1513 s, shuffle 14.03 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 1.99 GB, longest task 29 -> 6 s, peak JVM execution memory of a task 537 -> 419 MB; with hot keys, at 1 GB of input CPU 919 -> 579 s, shuffle 2.24 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.34 GB, longest task 19 -> 4 s, peak JVM execution memory of a task 369 -> 109 MB.

@@ -81,7 +81,7 @@ class TrialLinks:
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self._table = MergedTable(
-            spark, f"{output_dir}/trial_links", self._SCHEMA, LINK_KEY, self._resolve
+            spark, f"{output_dir}/trial_links", self._SCHEMA, ["nct_id"], self._resolve
         )
         path = f"{output_dir}/linked_updates"
         self._sources = MergedTable(
@@ -90,8 +90,8 @@ class TrialLinks:
 
     def load(self, raw: DataFrame) -> None:
         """Store the distinct links of the raw records, unless the table exists."""
-        links = changes.trial_links(raw).distinct()
-        self._table.merge(0, links.withColumns({"is_linked": F.lit(True), "step": F.lit(0)}))
+        lists = raw.where(has_id()).select("nct_id", *(listed.name for listed in BRIDGED_LISTS))
+        self._table.load_exploded(lists, self._loaded_links)
 
     def refresh(self, updates: DataFrame) -> DataFrame:
         """Apply and return the changes that ``updates`` call for. A late, older one has none."""
@@ -118,6 +118,11 @@ class TrialLinks:
         """The links that hold now."""
         return self._table.read().where("is_linked").select(*LINK_KEY)
 
+    @staticmethod
+    def _loaded_links(records: DataFrame, keep: list[str]) -> DataFrame:
+        links = changes.trial_links(records, keep)
+        return links.withColumns({"is_linked": F.lit(True), "step": F.lit(0)})
+
     @staticmethod
     def _resolve(rows: DataFrame) -> DataFrame:
         last = [F.max_by("is_linked", "step").alias("is_linked"), F.max("step").alias("step")]

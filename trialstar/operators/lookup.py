@@ -161,6 +161,11 @@ def hot_key_pieces(rows: DataFrame, keys: list[str], n_tasks: int) -> dict[int,
     }
 
 
+def is_hot(pieces: dict[int, int], keys: list[str]) -> Column:
+    """Whether a row's key is cut into several pieces."""
+    return _n_pieces(pieces, keys) > 1
+
+
 def own_piece(pieces: dict[int, int], keys: list[str]) -> Column:
     """The piece of its key that a row belongs to."""
     # The input partition spreads even exact copies, and is the same when a task is run again.

@@ -79,10 +79,10 @@ def orphan_values(raw: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def trial_links(records: DataFrame) -> DataFrame:
+def trial_links(records: DataFrame, keep: Iterable[str] = ("nct_id",)) -> DataFrame:
     """One row for each record with an id and each distinct value of its four bridged lists."""
     values = {listed.name: listed.values() for listed in BRIDGED_LISTS}
-    return explode_labelled(records.where(has_id()), values, *LINK_KEY[1:], keep=["nct_id"])
+    return explode_labelled(records.where(has_id()), values, *LINK_KEY[1:], keep=keep)
 
 
 def link_changes(links: DataFrame, records: DataFrame) -> DataFrame:
