@@ -13,7 +13,7 @@ from trialstar.schemas import RAW_COLUMNS
 from trialstar.sources import versioned
 from trialstar.sources.catalog import Schema
 from trialstar.sources.mapping_csv import read_mapping
-from trialstar.sources.tables import read_table
+from trialstar.sources.tables import read_table, reads_from
 
 
 @pytest.fixture
@@ -47,6 +47,48 @@ def test_a_job_never_replaces_the_table_that_it_reads(spark, raw, tmp_path):
     assert_same_rows(kept, [(*record, 1, 1) for record in before])
 
 
+def test_deduping_makes_three_passes_and_returns_the_table_that_it_wrote(spark, tmp_path):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    records = [trial(f"T{i}") for i in range(50)] + [trial("T1"), trial(None)]
+    raw = frame(spark, "raw_trials", records)
+    kept = repairs.dedupe(raw.mapInArrow(counted, raw.schema), str(tmp_path))
+    assert len(kept.collect()) == 50
+    assert n_read.value == 3 * len(records)
+    assert reads_from(kept, f"{tmp_path}/deduped_trials")
+
+
+def test_deduping_counts_copies_and_sets_every_record_without_an_id_aside(either_spark, tmp_path):
+    single, blank = trial("T0", enrollment_count=None), trial("")
+    frequent, rare = trial("T1", brief_title="A"), trial("T1", brief_title="Z")
+    lesser, greater = trial("T2"), trial("T2", brief_title="")
+    without_id = [trial(None)] * 3 + [trial(None, brief_title="A"), dict.fromkeys(RAW_COLUMNS)]
+    records = [single, blank, blank, frequent, rare, frequent, lesser, greater, *without_id]
+    kept = repairs.dedupe(frame(either_spark, "raw_trials", records), str(tmp_path))
+    expected = [(single, 1, 1), (blank, 2, 1), (frequent, 3, 2), (greater, 2, 2)]
+    assert_same_rows(kept, [(*record.values(), *counts) for record, *counts in expected])
+    set_aside = either_spark.read.parquet(f"{tmp_path}/trials_without_id")
+    assert_same_rows(set_aside, [record.values() for record in without_id])
+
+
+def test_deduping_repairs_its_own_table_after_an_append_but_refuses_its_quarantine(spark, tmp_path):
+    raw = frame(spark, "raw_trials", [trial("T1"), trial("T2"), trial(None)])
+    repairs.dedupe(raw, str(tmp_path))
+    with pytest.raises(ValueError, match="cannot replace"):
+        repairs.dedupe(spark.read.parquet(f"{tmp_path}/trials_without_id"), str(tmp_path))
+
+    path = f"{tmp_path}/deduped_trials"
+    raw.where("nct_id = 'T1'").write.mode("append").parquet(path)
+    kept = repairs.dedupe(spark.read.parquet(path), str(tmp_path))
+    assert_same_rows(kept.select("nct_id", "n_copies"), [("T1", 2), ("T2", 1)])
+    assert_same_rows(spark.read.parquet(path), raw.dropna(subset="nct_id").collect())
+
+
 def test_every_record_is_either_clean_or_quarantined(spark, raw, tmp_path):
     repairs.quarantine(raw, str(tmp_path))
     clean = spark.read.parquet(f"{tmp_path}/clean_trials")

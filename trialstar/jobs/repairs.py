dedupe_raw_trials: stage only the records that need repair

Symptom: The job read 2,979,022 rows for a table of 500,000 and wrote every kept record an extra time.
Evidence: It scanned the input four times, once only for the records without an id, and staged the whole result just to scan it twice more.
Fix: Pick out repeated and id-less records in one pass and stage only those; write the repaired table directly and return it with the repeats' counts, so one_record_per_trial now gives the kept records, the counts and the id-less records together.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 544 -> 426 s, shuffle 0.12 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 1.89 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 1818 -> 1292 s, shuffle 0.73 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 19.06 -> 11.29 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 526 -> 441 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 1.87 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from trialstar.functions.trials import has_id
 from trialstar.operators.checkpoints import staged, staging
-from trialstar.plans.audits.repeats import one_record_per_trial, repeated_ids
+from trialstar.operators.lookup import broadcast_limit, lookup
+from trialstar.plans.audits.repeats import COUNTS, one_record_per_trial
 from trialstar.plans.audits.rules import rule_failures, screen_records
 from trialstar.plans.extraction.details import fill_primary_purpose
 from trialstar.session import run_together
@@ -21,15 +22,22 @@ def dedupe(raw: DataFrame, output_dir: str) -> DataFrame:
     Returns:
         The kept records with the numbers of their copies and versions.
     """
-    kept = staged(one_record_per_trial(raw))
-    if reads_from(raw, f"{output_dir}/deduped_trials") and repeated_ids(raw).isEmpty():
-        return kept
-    run_together(
+    if reads_from(raw, path := f"{output_dir}/trials_without_id"):
+        raise ValueError(f"cannot replace {path} with rows that are read from it")
+    kept, repeats, without_id = one_record_per_trial(raw)
+    if reads_from(raw, f"{output_dir}/deduped_trials"):
+        if not repeats.n_rows:
+            return kept
+        kept = staged(kept)
+    deduped, _ = run_together(
         raw.sparkSession,
         lambda: write_table(kept.select(*raw.columns), output_dir, "deduped_trials"),
-        lambda: write_table(raw.where(~has_id()), output_dir, "trials_without_id"),
+        lambda: write_table(without_id, output_dir, "trials_without_id"),
     )
-    return kept
+    # Reading the written table back pays only while joining the counts does not shuffle it.
+    if repeats.n_bytes > broadcast_limit(raw.sparkSession):
+        return kept
+    return lookup(deduped, repeats, "nct_id").fillna(1, COUNTS)
 
 
 def quarantine(raw: DataFrame, output_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,11 +1,32 @@
 """Trials that a restarted extraction appended to the raw table more than once."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialstar.functions.trials import has_id
-from trialstar.operators.checkpoints import measure
-from trialstar.operators.lookup import lookup
+from trialstar.operators.checkpoints import Measured, measure, staged
+from trialstar.operators.lookup import broadcast_limit, lookup
+
+COUNTS = ("n_copies", "n_versions")
+
+_COUNTS_BYTES = 16
+_REPEATED = "_repeated"
+
+
+class Deduplicated(NamedTuple):
+    """What becomes of the raw records.
+
+    Attributes:
+        kept: One record for each id, with its ``COUNTS``.
+        repeats: The ``nct_id`` and ``COUNTS`` of just the ids that several records have.
+        without_id: The records that have no id, repeats included.
+    """
+
+    kept: DataFrame
+    repeats: Measured
+    without_id: DataFrame
 
 
 def repeated_ids(raw: DataFrame) -> DataFrame:
@@ -14,30 +35,43 @@ def repeated_ids(raw: DataFrame) -> DataFrame:
     return counted.where(F.col("n_copies") > 1)
 
 
-def one_record_per_trial(raw: DataFrame) -> DataFrame:
+def one_record_per_trial(raw: DataFrame) -> Deduplicated:
     """One whole record for each id, with its ``n_copies`` and how many distinct ``n_versions``.
 
     Nothing tells which of differing copies is newer. The most frequent one is kept, and of those
     the greatest column by column, so that every run keeps the same. Only the few repeated trials
-    are compared in full; the others are just passed on.
+    and the records without an id are compared in full and stored; the others are just passed on.
     """
-    identified = raw.where(has_id())
     repeated = measure(repeated_ids(raw).select("nct_id"))
+    marked = lookup(raw, repeated.select("nct_id", F.lit(True).alias(_REPEATED)), "nct_id")
+    if repeated.n_bytes > broadcast_limit(raw.sparkSession):
+        # This lookup shuffles all records, which each use of it would do again.
+        marked = staged(marked)
+    is_single = has_id() & F.isnull(_REPEATED)
     once = F.lit(1).cast("bigint")
-    single = lookup(identified, repeated, "nct_id", "left_anti").withColumns(
-        {"n_copies": once, "n_versions": once}
+    single = marked.where(is_single).drop(_REPEATED).withColumns(dict.fromkeys(COUNTS, once))
+    others = staged(_merged_copies(marked.where(~is_single).select(*raw.columns)))
+    merged = others.where(has_id())
+    repeats_bytes = repeated.n_bytes + _COUNTS_BYTES * repeated.n_rows
+    every_copy = F.explode(F.sequence(once, "n_copies"))
+    return Deduplicated(
+        kept=single.unionByName(merged),
+        repeats=Measured(merged.select("nct_id", *COUNTS), repeated.n_rows, repeats_bytes, {}),
+        without_id=others.where(~has_id()).withColumn("_copy", every_copy).select(*raw.columns),
     )
-    merged = (
-        lookup(identified, repeated, "nct_id", "left_semi")
-        .groupBy(*raw.columns)
+
+
+def _merged_copies(records: DataFrame) -> DataFrame:
+    """The record to keep of each id, and each distinct record without one, with their counts."""
+    return (
+        records.groupBy(*records.columns)
         .agg(F.count("*").alias("copies"))
-        .groupBy("nct_id")
+        .groupBy("nct_id", F.when(~has_id(), F.struct(*records.columns)))
         .agg(
-            F.max(F.struct("copies", *raw.columns)).alias("kept"),
+            F.max(F.struct("copies", *records.columns)).alias("kept"),
             F.sum("copies").alias("n_copies"),
             F.count("*").alias("n_versions"),
         )
-        .select("kept.*", "n_copies", "n_versions")
+        .select("kept.*", *COUNTS)
         .drop("copies")
     )
-    return single.unionByName(merged)
