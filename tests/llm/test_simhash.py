@@ -68,6 +68,37 @@ def test_no_link_is_lost_in_chains_or_crowded_buckets(spark_at_scale, max_distan
     assert sorted(map(sorted, found)) == sorted(map(sorted, expected))
 
 
+def test_a_fingerprint_is_shuffled_once_per_stem_not_once_per_signature(spark, monkeypatch):
+    prints = spark.range(500).selectExpr("xxhash64(id) AS fingerprint")
+    shuffled = []
+
+    def counting(rows, *by, repartition=type(prints).repartition):
+        shuffled.append(rows.count())
+        return repartition(rows, *by)
+
+    monkeypatch.setattr(type(prints), "repartition", counting)
+    assert fingerprint_links(prints).collect() == []
+    assert max(shuffled) == 9 * 500
+
+
+@pytest.mark.parametrize("bucket_rows", [2048, 32])
+def test_pairs_that_share_only_one_signature_are_linked_for_every_wildcard(spark, bucket_rows):
+    rng, segments = random.Random(1), [range(22), range(22, 43), range(43, 64)]
+    prints = {0, -1}
+    for wildcard in range(64):
+        others = [bits for bits in segments if wildcard not in bits]
+        flipped = [wildcard, *(bit for bits in others for bit in rng.sample(bits, 2))]
+        value = rng.getrandbits(64)
+        prints |= {signed(value), signed(value ^ sum(1 << bit for bit in flipped))}
+        # With small buckets, these strangers make the segment frequent for just one of the pair.
+        outside = sum(1 << bit for bits in others for bit in bits)
+        prints |= {signed(value ^ rng.getrandbits(64) & outside) for _ in range(18)}
+    links = fingerprint_links(table(spark, "fingerprint long", zip(prints)), 5, bucket_rows)
+    expected = sorted(sorted(group) for group in groups_of(prints, 5) if len(group) > 1)
+    assert len(expected) == 64
+    assert sorted(map(sorted, brute_force.components(links.collect()))) == expected
+
+
 def test_one_row_of_each_group_stays_even_among_repeats_and_null_ids(either_spark):
     first, second, third = (prose(seed, 2000) for seed in range(3))
     kept = [(2, f"{first} more"), (7, second), (7, "same id"), (None, third), (8, None)]

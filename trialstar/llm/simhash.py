@@ -3,6 +3,9 @@
 Fingerprints within ``d`` bits of each other differ by at most one bit in one of ``d // 2 + 1``
 segments (Zhang and others, 2013). So they share a signature: that segment with one bit as a
 wildcard. Joining on equal signatures and checking the whole distance finds every link.
+
+They then also share a stem: that segment without the third of it in which the wildcard lies. So a
+fingerprint is shuffled once for each stem, and its signatures are made where it arrives.
 """
 
 from collections.abc import Iterator
@@ -34,6 +37,9 @@ _BITS = 64
 _BUCKET = ("mask", "signature")
 _HELD_LINKS = 500_000
 
+# Fewer stems would shuffle less, but be too short to spread the fingerprints over many tasks.
+_STEMS_PER_SEGMENT = 3
+
 
 def fingerprint(shingle_words: int = SHINGLE_WORDS) -> Column:
     """The SimHash of ``text`` as a long: the bits set in over half of its shingles' XXH64 hashes.
@@ -101,24 +107,20 @@ def fingerprint_links(
     """
     if not 0 <= max_distance < _BITS // 2 or bucket_rows < 2**max_distance:
         raise ValueError("max_distance must be from 0 to 31, and 2**max_distance <= bucket_rows")
-    varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
-    spread = fingerprints.repartition(shuffle_tasks(fingerprints.sparkSession), "fingerprint")
+    n_tasks = shuffle_tasks(fingerprints.sparkSession)
+    spread = fingerprints.repartition(n_tasks, "fingerprint")
     segments = spread.withColumn("segment", F.explode(_segment_masks(max_distance)))
-    entries, settled = _variants(segments, max_distance), []
-    suspects = lookup(
-        entries, _suspect_buckets(segments, max_distance, bucket_rows), _BUCKET, "left_semi"
-    )
-    while True:
-        sizes = suspects.groupBy(*_BUCKET).agg(F.count("*").alias("n"), varying)
-        crowded = measure(sizes.where(F.col("n") > bucket_rows).drop("n"))
-        if not crowded.n_rows:
-            break
-        settled.append(lookup(entries, crowded, _BUCKET, "left_anti"))
-        entries = suspects = _lengthened(entries, crowded, max_distance)
+    entries = _stems(segments, max_distance)
+    suspects = measure(_suspect_buckets(segments, max_distance, bucket_rows))
+    if suspects.n_rows:
+        # A frequent stem would fill one task, so its members are shuffled by signature instead.
+        frequent = lookup(entries, suspects, "stem", "left_semi")
+        signatures = _uncrowded(_variants(frequent, max_distance), max_distance, bucket_rows)
+        entries = union_all([lookup(entries, suspects, "stem", "left_anti"), signatures])
+    # Left to itself, Spark would size the tasks by the stems rather than by all their variants.
+    gathered = entries.select("mask", "fingerprint").repartition(n_tasks, _bucket_hash())
     return (
-        union_all([entries, *settled])
-        .select("mask", "fingerprint")
-        .repartition(_bucket_hash())
+        _variants(gathered, max_distance)
         .select(_bucket_hash().alias("bucket"), "fingerprint")
         .sortWithinPartitions("bucket")
         .mapInArrow(partial(_verified_links, max_distance=max_distance), "a long, b long")
@@ -152,13 +154,29 @@ def _segment_masks(max_distance: int) -> Column:
     return array_literal(list(_segments(max_distance)), LongType())
 
 
-def _variants(segments: DataFrame, max_distance: int) -> DataFrame:
-    """An entry for each bit of each row's ``segment``, in which that bit is a wildcard."""
+def _stem_masks(bits: np.ndarray) -> dict[int, list[int]]:
+    """The mask of each stem of the segment with these ``bits``, and the masks of its variants."""
+    segment, parts = int(bits.sum()), np.array_split(bits, _STEMS_PER_SEGMENT)
+    return {segment ^ int(part.sum()): (segment ^ part).tolist() for part in parts}
+
+
+def _stems(segments: DataFrame, max_distance: int) -> DataFrame:
+    """An entry for each stem of each row's ``segment``, with its hash as ``stem``."""
     masks = (
-        F.when(F.col("segment") == segment, array_literal((segment ^ bits).tolist(), LongType()))
+        F.when(F.col("segment") == segment, array_literal(list(_stem_masks(bits)), LongType()))
         for segment, bits in _segments(max_distance).items()
     )
-    return _entries(segments, F.coalesce(*masks))
+    return _entries(segments, F.coalesce(*masks)).withColumn("stem", _bucket_hash())
+
+
+def _variants(entries: DataFrame, max_distance: int) -> DataFrame:
+    """An entry for each bit that a stem lacks, with just that bit as a wildcard. Others stay."""
+    masks = (
+        F.when(F.col("mask") == stem, array_literal(variants, LongType()))
+        for bits in _segments(max_distance).values()
+        for stem, variants in _stem_masks(bits).items()
+    )
+    return _entries(entries, F.coalesce(*masks, F.array("mask")))
 
 
 def _entries(rows: DataFrame, masks: Column) -> DataFrame:
@@ -176,13 +194,26 @@ def _bucket_hash() -> Column:
 
 
 def _suspect_buckets(segments: DataFrame, max_distance: int, bucket_rows: int) -> DataFrame:
-    """The buckets that may be crowded, from counts of segments rather than of all their variants.
+    """The stems whose buckets may be crowded, from counts of segments rather than of all variants.
 
     A bucket holds two values of a segment, so one of them must fill at least half of it.
     """
     value = F.col("fingerprint").bitwiseAND(F.col("segment")).alias("fingerprint")
     frequent = segments.groupBy("segment", value).count().where(2 * F.col("count") > bucket_rows)
-    return _variants(frequent, max_distance).select(*_BUCKET).distinct()
+    return _stems(frequent, max_distance).select("stem").distinct()
+
+
+def _uncrowded(entries: DataFrame, max_distance: int, bucket_rows: int) -> DataFrame:
+    """Lengthen the signatures of whole buckets until none has more than ``bucket_rows`` members."""
+    varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
+    settled = []
+    while True:
+        sizes = entries.groupBy(*_BUCKET).agg(F.count("*").alias("n"), varying)
+        crowded = measure(sizes.where(F.col("n") > bucket_rows).drop("n"))
+        if not crowded.n_rows:
+            return union_all([entries, *settled])
+        settled.append(lookup(entries, crowded, _BUCKET, "left_anti"))
+        entries = _lengthened(entries, crowded, max_distance)
 
 
 def _lengthened(entries: DataFrame, crowded: Measured, max_distance: int) -> DataFrame:
